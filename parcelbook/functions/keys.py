@@ -11,8 +11,8 @@ def digest(*parts: str) -> Column:
 
     Each part is written as ``<length>:<text>``, so ("ab", "c") and ("a", "bc") differ.
     """
-    texts = [F.col(part).cast("string") for part in parts]
-    return F.md5(F.concat(*[F.concat(F.length(text).cast("string"), F.lit(":"), text) for text in texts]))
+    texts = [f"CAST({part} AS string)" for part in parts]
+    return F.md5(F.expr(" || ".join(f"CAST(length({text}) AS string) || ':' || {text}" for text in texts)))
 
 
 def _unsigned_key(*parts: str) -> Column:

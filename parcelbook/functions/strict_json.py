@@ -22,15 +22,19 @@ _QUOTE_ESCAPES = r'\\(\\|"|u0022)'
 
 
 def _parse_whole(text: Column, schema: str, seal_json: str, read_seal: Callable[[Column], Column]) -> Column:
-    """Parse ``[text, seal]``; null unless ``text`` is exactly one value that fits ``schema``.
+    """Parse ``[text, seal]``; null unless ``text`` is exactly one value and all of it fits ``schema``.
 
     The seal holds a hash of the text. The parser finds it in second place only if it has consumed
     the whole text as a single value.
     """
     seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(","), F.format_string(seal_json, seal), F.lit("]"))
-    parsed = F.from_json(wrapped, f"array<{schema}>", _STRICT)
-    return F.get(F.filter(F.array(parsed), lambda pair: read_seal(F.get(pair, 1)) == seal), 0)
+    wrapped = F.concat(F.lit('{"pair":['), text, F.format_string(f",{seal_json}]}}", seal))
+    parsed = F.from_json(wrapped, f"pair array<{schema}>, flawed string", _STRICT | {"columnNameOfCorruptRecord": "flawed"})
+
+    def is_whole(result: Column) -> Column:
+        return result["flawed"].isNull() & (read_seal(F.get(result["pair"], 1)) == seal)
+
+    return F.get(F.filter(F.array(parsed), is_whole), 0)["pair"]
 
 
 def is_json(text: Column) -> Column:
@@ -44,15 +48,34 @@ def array_objects(text: Column, keys: Sequence[str]) -> Column:
     A field is null where the element lacks the key or is no object. Keys are matched with their
     case, others are ignored, and the last value of a repeated key counts.
     """
-    element = "struct<" + "".join(f"`{key}`: variant, " for key in keys) + "_seal: string>"
-    all_objects = _parse_whole(text, f"array<{element}>", '[{"_seal":"%s"}]', lambda seal: F.get(seal, 0)["_seal"])
+    schema = f"array<{_object_schema(keys, 'variant')}>"
+    at_once = _parse_whole(text, schema, '[{"_seal":"%s"}]', lambda seal: F.get(seal, 0)["_seal"])
+    return F.coalesce(F.get(at_once, 0), _one_by_one(text, keys))
+
+
+def _object_schema(keys: Sequence[str], sql_type: str) -> str:
+    return "struct<" + "".join(f"`{key}`: {sql_type}, " for key in keys) + "_seal: string>"
+
 
-    # One element of another kind fails the parse above, so such arrays are read element by element.
+def _one_by_one(text: Column, keys: Sequence[str]) -> Column:
+    """The slow way, for arrays in which some element is no object or some value makes no variant."""
     # Without its escaped quotes, an element that is a string cannot pass for an object.
     defused = F.regexp_replace(text, _QUOTE_ESCAPES, "_")
-    mixed = _parse_whole(defused, "array<string>", '["%s"]', lambda seal: F.get(seal, 0))
-    one_by_one = F.transform(F.get(mixed, 0), lambda item: F.from_json(item, element, _STRICT))
-    return F.coalesce(F.get(all_objects, 0), one_by_one)
+    items = F.get(_parse_whole(defused, "array<string>", '["%s"]', lambda seal: F.get(seal, 0)), 0)
+
+    def parsed(sql_type: str) -> Column:
+        return F.transform(items, lambda item: F.from_json(item, _object_schema(keys, sql_type), _STRICT))
+
+    def last_values(variants: Column, texts: Column) -> Column:
+        """A nested object that repeats a key makes no variant, and would leave an earlier value standing."""
+
+        def last(key: str) -> Column:
+            nested = texts[key].rlike(r"^[\[{]") & ~texts[key].eqNullSafe(variants[key].cast("string"))
+            return F.when(nested, None).otherwise(variants[key]).alias(key)
+
+        return F.struct(*map(last, [*keys, "_seal"]))
+
+    return F.zip_with(parsed("variant"), parsed("string"), last_values)
 
 
 def typed_value(value: Column, sql_type: str) -> Column:

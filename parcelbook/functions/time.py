@@ -1,6 +1,6 @@
 """Arithmetic on times without a zone.
 
-``date_trunc``, ``unix_micros`` and ``lit(datetime)`` pass through a time zone and would shift
+``date_trunc``, ``timestampdiff`` and ``lit(datetime)`` pass through a time zone and would shift
 times that fall into a daylight-saving gap. These expressions give the same result in any zone.
 """
 
@@ -20,11 +20,17 @@ def _column(value: Column | str) -> Column:
 
 def moment(value: date) -> Column:
     """A ``timestamp_ntz`` constant that Spark pushes down into scans."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
+
+
+def elapsed(unit: str, start: Column | str, end: Column | str) -> Column:
+    """The whole units, such as ``SECOND``, from ``start`` to ``end``."""
+    return F.call_function("div", _column(end) - _column(start), F.expr(f"INTERVAL 1 {unit}"))
 
 
 def whole_seconds(time: Column | str) -> Column:
-    return _column(time) - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), time) % 1)
+    origin = moment(datetime.min)
+    return origin + elapsed("SECOND", origin, time) * F.expr("INTERVAL 1 SECOND")
 
 
 def day_of(time: Column | str) -> Column:
@@ -42,7 +48,7 @@ def months_apart(start: Column | str, end: Column | str) -> Column:
 
 
 def epoch_micros(time: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", moment(EPOCH), time)
+    return elapsed("MICROSECOND", moment(EPOCH), time)
 
 
 def calendar_days(start: datetime, end: datetime) -> Column:

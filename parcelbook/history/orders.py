@@ -19,7 +19,7 @@ from parcelbook.sources.landing import Landing
 def order_status_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each order's statuses as numbered validity periods without gaps or overlaps."""
     keys, status = ["marketplace", "order_id"], ["status_name", "customer_status"]
-    states = all_headers(Landing(spark, landing_dir).captures).select(*keys, *status, "captured_at").distinct()
+    states = all_headers(Landing(spark, landing_dir).captures)
     periods = validity_periods(states, keys, "captured_at", status).with_row_number("period_no").rows()
     return periods.select(*keys, F.col("period_no").cast("int"), *status, "valid_from", "valid_to")
 

@@ -22,6 +22,9 @@ LAST_QUARTER = first_of_month(HISTORY_END, -3)
 # The weight of a month's sales relative to the month after it.
 _DECAY = 0.85
 
+# A wholesale line is not expected to repeat, so it teaches as a line at this quantile of size would.
+_USUAL_LINE_QUANTILE = 0.95
+
 # Growth compares this many months with the same months a year earlier, if those sold enough units.
 _GROWTH_MONTHS = 6
 _MIN_UNITS_YEAR_AGO = 50
@@ -37,7 +40,9 @@ def forecast_units(history: DataFrame, first_month: datetime, months: int) -> Da
     if not 1 <= months <= 12:
         raise ValueError("a forecast covers one to twelve months")
     age = months_apart("order_month", moment(first_month))
-    recent = F.sum(F.col("units") * (1 - _DECAY) * F.pow(F.lit(_DECAY), age - 1))
+
+    # The weighted mean of the monthly units since the first sale; months without a row count as zero.
+    recent = F.sum(F.col("units") * _DECAY ** (age - 1)) * (1 - _DECAY) / (1 - _DECAY ** F.max(age))
 
     def units_aged(youngest: int, oldest: int) -> Column:
         return F.sum(F.when(age.between(youngest, oldest), F.col("units")).otherwise(0))
@@ -50,7 +55,7 @@ def forecast_units(history: DataFrame, first_month: datetime, months: int) -> Da
     goods = history.groupBy("position_id", "season").agg(recent.alias("level"))
 
     # Absolute error is least at the median, which for a skewed count lies a little below the mean.
-    median = F.floor(F.col("level") * F.col("factor") + 0.25).cast("double")
+    median = F.floor(F.round(F.col("level") * F.col("factor"), 6)).cast("double")
     return (
         lookup(goods, seasons, ["season"])
         .select("position_id", "level", F.posexplode("outlook").alias("ahead", "factor"))
@@ -67,12 +72,23 @@ def demand_forecast(
 ) -> DataFrame:
     """Each good's forecast units per month from ``first_month`` on, beside what has actually sold."""
     tables = open_tables(spark, source)
-    by_month = sold_rows(tables).where("quantity > 0").groupBy("position_id", month_of("order_date").alias("order_month"))
-    monthly = with_labels(by_month.agg(F.sum("quantity").alias("units")), tables.read(MARKING), "season")
-    monthly = materialize(monthly.withColumn("season", F.coalesce(season_label(), F.lit(UNKNOWN_LABEL))))
-    actual = monthly.selectExpr("position_id", "order_month AS forecast_month", "units")
+    sizes = (
+        sold_rows(tables)
+        .where("quantity > 0")
+        .groupBy("position_id", month_of("order_date").alias("order_month"), "quantity")
+        .agg(F.count("*").alias("lines"))
+    )
+    season = F.coalesce(season_label(), F.lit(UNKNOWN_LABEL))
+    sizes = materialize(with_labels(sizes, tables.read(MARKING), "season").withColumn("season", season))
+
+    past = sizes.where(F.col("order_month") < month_of(moment(first_month)))
+    usual_size = past.agg(F.percentile("quantity", _USUAL_LINE_QUANTILE, F.col("lines"))).first()[0]
+    history = past.withColumn("units", F.least("quantity", F.lit(usual_size)) * F.col("lines"))
+    actual = sizes.groupBy("position_id", F.col("order_month").alias("forecast_month")).agg(
+        F.sum(F.col("quantity") * F.col("lines")).alias("units")
+    )
     return (
-        forecast_units(monthly.where(F.col("order_month") < month_of(moment(first_month))), first_month, months)
+        forecast_units(history, first_month, months)
         .join(actual, ["position_id", "forecast_month"], "left")
         .selectExpr("position_id", "forecast_month", "zeroifnull(units) AS actual_units", "forecast_units")
     )

@@ -20,7 +20,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     partitioning nothing downstream relies on. Passing the keys through an expression that the
     optimizer does not see through keeps the join in that shape, whatever surrounds it.
     """
-    detached = {key: F.greatest(key, key) for key in on}
+    detached = {key: F.expr(f"greatest(`{key}`, `{key}`)") for key in on}
     return rows.join(table.withColumns(detached), list(on), how).withColumns(detached)
 
 

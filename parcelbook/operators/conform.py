@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ def bind_by_position(rows: DataFrame, names: Sequence[str], *, ignore_extra: boo
         raise BatchMismatch(f"{width} columns cannot be bound to {list(names)}")
     if len(set(names)) < len(names):
         raise BatchMismatch(f"a column is listed twice in {list(names)}")
-    return rows.toDF(*names, *[f"_extra_{place}" for place in range(len(names), width)]).select(*names)
+    extra = [f"_extra_{place}" for place in range(len(names), width)]
+    return rows.toDF(*names, *extra).drop(*extra)
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -40,21 +41,25 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
         raise BatchMismatch(f"{spec.name} has no columns {unknown}")
     if lacking := [name for name in spec.never_null if name not in supplied and name not in spec.defaults]:
         raise BatchMismatch(f"{spec.name} requires the columns {lacking}")
-    columns = [
-        (F.col(name) if name in supplied else F.lit(spec.defaults.get(name))).cast(sql_type).alias(name)
-        for name, sql_type in spec.columns.items()
-    ]
-    return rows.select(*columns, *[name for name in supplied if name == REJECTION])
+    if omitted := {name: F.lit(spec.defaults.get(name)) for name in spec.columns if name not in supplied}:
+        rows = rows.withColumns(omitted)
+    return cast_columns(rows, spec.columns, *[name for name in supplied if name == REJECTION])
+
+
+def cast_columns(rows: DataFrame, columns: Mapping[str, str], *others: str) -> DataFrame:
+    """Select the named columns with the given SQL types, and then the ``others`` as they are."""
+    return rows.selectExpr(*[f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()], *others)
 
 
 def null_columns(names: Iterable[str]) -> Column:
     """The names of the null columns among ``names``, joined by commas; null if there is none."""
-    return names_where({name: F.col(name).isNull() for name in names})
+    return names_where({name: f"`{name}` IS NULL" for name in names})
 
 
-def names_where(conditions: dict[str, Column]) -> Column:
-    """The names whose condition holds, joined by commas; null if there is none."""
-    return F.nullif(F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()]), F.lit(""))
+def names_where(conditions: Mapping[str, str]) -> Column:
+    """The names whose SQL condition holds, joined by commas; null if there is none."""
+    names = "".join(f", CASE WHEN {holds} THEN '{name}' END" for name, holds in conditions.items())
+    return F.expr(f"nullif(concat_ws(','{names}), '')")
 
 
 def record_json(names: Iterable[str]) -> Column:

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def greatest_by_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
+def greatest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by ``order``, whole. Nulls are lowest and NaN is highest.
 
     Spark applies the rank filter before the shuffle as well (a partial ``WindowGroupLimit``), so a
     hot key sends one row per input partition however many rows it has.
     """
-    descending = [(F.col(column) if isinstance(column, str) else column).desc() for column in order]
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*descending))
+    partition, descending = ", ".join(f"`{name}`" for name in keys), ", ".join(f"`{name}` DESC" for name in order)
+    rank = F.expr(f"row_number() OVER (PARTITION BY {partition} ORDER BY {descending})")
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 

@@ -1,6 +1,6 @@
 """Window functions over groups that may be too large for one task.
 
-A plain window sends a whole group to one task. Here the groups are counted first. Ordinary groups
+A plain window sends a whole group to one task. Here the groups are sized first. Ordinary groups
 get the plain window. Crowded ones are cut into ranges of their order, each range gets a window of
 its own, and one summary row per range carries the result across the cuts. Results are exact.
 """
@@ -20,10 +20,14 @@ from parcelbook.storage.scratch import materialize
 GROUP_LIMIT_SETTING = "spark.parcelbook.maxRowsPerGroup"
 DEFAULT_GROUP_LIMIT = 100_000
 
+# Sizes are estimated from a sample that holds about this many rows of a group at the limit. The
+# estimate only decides which way a group goes, never what comes out.
+_SAMPLED_AT_LIMIT = 200
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups of equal ``keys``, ascending in ``order``, which must be unique within a group."""
+    """Rows in groups of equal ``keys``, each ascending in ``order``."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -31,19 +35,36 @@ class OrderedGroups:
     crowded: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Measure the groups and cut the crowded ones. ``rows`` are read more than once."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        merge_ties: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> OrderedGroups:
+        """Size the groups and cut the crowded ones. ``rows`` are read more than once.
+
+        ``order`` must be unique within a group, or be made so by ``merge_ties``. For ordinary
+        groups that step shares the window's shuffle.
+        """
+
+        def gathered(ordinary: DataFrame) -> DataFrame:
+            return merge_ties(ordinary.repartition(*keys) if keys else ordinary)
+
         limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-        large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-        if large.isEmpty():
-            return cls(keys, order, rows, None)
+        fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
 
         # As a struct, null keys join like any other, and so does the single group of no keys at all.
-        group = F.struct(F.lit(0).alias("_all"), *keys).alias("_group")
-        large, grouped = materialize(large.select(group)), rows.select("*", group)
-        ranges = lookup(grouped, large, ["_group"], "left_semi").repartitionByRange(*keys, *order)
+        grouped = rows.withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))
+        large = grouped.select("_group").sample(fraction, seed=0).groupBy("_group").count()
+        large = large.where(F.col("count") > limit * fraction).drop("count")
+        if large.isEmpty():
+            return cls(keys, order, gathered(rows), None)
+
+        large = materialize(large)
+        ranges = merge_ties(lookup(grouped, large, ["_group"], "left_semi")).repartitionByRange(*keys, *order)
         crowded = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-        return cls(keys, order, lookup(grouped, large, ["_group"], "left_anti").drop("_group"), crowded)
+        return cls(keys, order, gathered(lookup(grouped, large, ["_group"], "left_anti").drop("_group")), crowded)
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the last non-null ``value`` among the earlier rows of the group."""
@@ -81,6 +102,9 @@ class OrderedGroups:
     def where(self, condition: Column) -> OrderedGroups:
         return self._map(lambda rows: rows.where(condition))
 
+    def drop(self, name: str) -> OrderedGroups:
+        return self._map(lambda rows: rows.drop(name))
+
     def rows(self) -> DataFrame:
         if self.crowded is None:
             return self.ordinary
@@ -117,14 +141,15 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
 def validity_periods(states: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> OrderedGroups:
     """One row per unbroken run of equal ``values``, with ``valid_from`` and ``valid_to``.
 
-    ``states`` has one row per key and time. Two nulls are equal, and the last run has no end.
+    States of one key and time must be copies. Two nulls are equal, and the last run has no end.
     """
     state = F.struct(*values)
+    timeline = states.select(*keys, *values, F.col(time).alias("valid_from"))
     return (
-        OrderedGroups.of(states.select(*keys, *values, F.col(time).alias("valid_from")), keys, ["valid_from"])
+        OrderedGroups.of(timeline, keys, ["valid_from"], merge_ties=lambda rows: rows.distinct())
         .with_previous("_before", state)
         .where(~state.eqNullSafe(F.col("_before")))
-        ._map(lambda rows: rows.drop("_before"))
+        .drop("_before")
         .with_next("valid_to", F.col("valid_from"))
     )
 
@@ -141,6 +166,7 @@ def as_of_join(
 
     Each order starts with the time, and the rest breaks ties: the greatest record wins. Rows and
     records are merged into one timeline, so no row is ever paired with more than one record.
+    A null key matches nothing.
     """
 
     def timeline(side: DataFrame, order: Sequence[Column | str], tie: str, payload: str) -> DataFrame:
@@ -148,6 +174,7 @@ def as_of_join(
         return side.select(*on, time.alias("_time"), F.struct(*ties).alias(tie), F.struct("*").alias(payload))
 
     # A record's ``_row_tie`` is null, which puts it ahead of the rows of the same instant.
-    merged = union_all([timeline(rows, row_order, "_row_tie", "_row"), timeline(records, record_order, "_tie", "_record")])
+    keyed = records.dropna(subset=list(on))
+    merged = union_all([timeline(rows, row_order, "_row_tie", "_row"), timeline(keyed, record_order, "_tie", "_record")])
     ordered = OrderedGroups.of(materialize(merged), on, ["_time", "_row_tie", "_tie"])
     return ordered.with_previous(name, F.col("_record")).rows().where("_row IS NOT NULL").select("_row.*", name)

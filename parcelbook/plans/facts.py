@@ -20,15 +20,6 @@ from parcelbook.operators.latest import greatest_by_key, latest_by_key
 from parcelbook.periods import Load
 from parcelbook.plans.dimensions import RETURN_TYPE, UNLISTED_OZON_TYPE
 
-# What a fact row takes from its header, by the header's name for it.
-_FROM_HEADER = {
-    "order_number": "order_number",
-    "posting_number": "posting_number",
-    "from_d": "order_date",
-    "to_d": "end_date",
-    "customer_id": "customer_id",
-}
-
 
 def with_listed_type(headers: DataFrame, types: DataFrame, marketplace: Marketplace) -> DataFrame:
     """Add ``listed_type``: the greatest dictionary id with the header's exact status, or null.
@@ -84,16 +75,21 @@ def return_candidates(headers: DataFrame, lines: DataFrame, returns: DataFrame,
     )
     returned_goods = returns.select("order_id", F.col("good_id").alias("position_id")).distinct()
     returned_postings = lookup(returned_goods, _postings(headers, load), ["order_id"])
+
+    # The prices are used twice but shuffled once, as long as both uses need the same rows and columns.
+    # No key is null after the join; saying so keeps Spark from adding null checks to just one use.
     prices = (
         lookup(_priced(lines), returned_postings, order_good)
-        .groupBy("posting", *order_good, "price", "sale_price")
+        .fillna(0, order_good)
+        .withColumn("sale", F.struct("posting.*", "position_id", "price", "sale_price"))
+        .groupBy("order_id", "sale")
         .agg(F.count("*").alias("lines"))
     )
     groups = (
-        lookup(claims, _prices_that_can_win(prices), order_good)
-        .groupBy("posting", "position_id", "price", "sale_price", "market_price")
-        .agg(F.sum(F.col("records") * F.col("lines")).alias("pairs"), F.max("return_id").alias("return_id"))
-        .select("*", "posting.*", F.col("pairs").try_cast("int").alias("quantity"), F.lit(RETURN_TYPE).alias("type_id"))
+        lookup(claims, _prices_that_can_win(prices).select("*", "sale.position_id"), order_good)
+        .groupBy("sale", "market_price")
+        .agg(F.expr("try_cast(sum(records * lines) AS int) AS quantity"), F.max("return_id").alias("return_id"))
+        .select("*", "sale.*", F.lit(RETURN_TYPE).alias("type_id"))
     )
     return _as_candidates(groups, return_key("order_number", "posting_number", "position_id", "return_id"), load)
 
@@ -106,13 +102,10 @@ def _prices_that_can_win(prices: DataFrame) -> DataFrame:
     for one good would pair each with each. A posting has one header, or two if it was entered
     twice; a price that stands on more than two is simply kept.
     """
-    price = ["posting", "position_id", "price", "sale_price"]
-    headers = prices.groupBy(*price).agg(
-        F.min("order_id").alias("first"), F.max("order_id").alias("last"), F.count("*").alias("headers")
-    )
-    apart = F.when(F.col("headers") > 2, F.struct("price", "sale_price"))
-    highest = greatest_by_key(headers, ["position_id", "first", "last", apart], ["price", "sale_price"])
-    return lookup(prices, highest.select(*price), price, "left_semi")
+    apart = "if(count_if(lines > 0) > 2, sale, NULL)"
+    rivalry = f"struct(sale.position_id, min(order_id), max(order_id), {apart}) AS rivalry"
+    highest = greatest_by_key(prices.groupBy("sale").agg(F.expr(rivalry)), ["rivalry"], ["sale"])
+    return lookup(prices, highest.select("sale"), ["sale"], "left_semi")
 
 
 def fact_candidates(
@@ -141,10 +134,9 @@ def fact_rows(candidates: DataFrame) -> DataFrame:
 
 
 def _postings(headers: DataFrame, load: Load, *extra: str) -> DataFrame:
-    """Headers in the window, their values in one struct so that joins treat null end dates as equal."""
-    posting = F.struct(*[F.col(name).alias(fact_name) for name, fact_name in _FROM_HEADER.items()])
-    in_window = headers.where(F.col("from_d") >= moment(load.cursor))
-    return in_window.select(F.col("id").alias("order_id"), posting.alias("posting"), *extra)
+    """The headers in the window, with what a fact row takes from them in one struct."""
+    posting = "struct(order_number, posting_number, from_d AS order_date, to_d AS end_date, customer_id) AS posting"
+    return headers.where(F.col("from_d") >= moment(load.cursor)).selectExpr("id AS order_id", posting, *extra)
 
 
 def _priced(lines: DataFrame) -> DataFrame:
@@ -154,4 +146,4 @@ def _priced(lines: DataFrame) -> DataFrame:
 
 
 def _as_candidates(rows: DataFrame, key: Column, load: Load, *extra: str) -> DataFrame:
-    return rows.withColumns({"id": key, "update_date": moment(load.load_time)}).select(*FACT.columns, *extra)
+    return rows.withColumns({"id": key, "update_date": moment(load.load_time)}).selectExpr(*FACT.columns, *extra)

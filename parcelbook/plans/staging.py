@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelbook.catalog import MARKETPLACE_OF, UNKNOWN_ID, Marketplace, TableSpec
 from parcelbook.functions.time import moment, whole_seconds
 from parcelbook.operators.combine import lookup
-from parcelbook.operators.conform import REJECTION
+from parcelbook.operators.conform import REJECTION, cast_columns
 from parcelbook.operators.latest import current_rows, greatest_by_key
 from parcelbook.periods import Load
 from parcelbook.sources.feeds import ARRIVAL_ORDER, Feed, elements_and_rejections
@@ -32,9 +32,7 @@ def to_staging(states: DataFrame, spec: TableSpec, update_date: Column) -> DataF
         values["customer_id"] = F.coalesce("customer_id", F.lit(UNKNOWN_ID))
     elif spec is marketplace.lines:
         values["sale_price"] = F.coalesce("sale_price", "total_price")
-    return states.select(
-        *[values.get(name, F.col(name)).cast(sql_type).alias(name) for name, sql_type in spec.columns.items()]
-    )
+    return cast_columns(states.withColumns(values), spec.columns)
 
 
 def header_batch(headers: DataFrame, spec: TableSpec, cursor: datetime, update_date: Column) -> DataFrame:

@@ -163,7 +163,7 @@ def compare_facts(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     both = stored.select("id", F.struct(*FACT_VALUES).alias("stored")).join(
         rebuilt.select("id", F.struct(*FACT_VALUES).alias("rebuilt")), "id", "full"
     )
-    changed_columns = names_where({name: ~old[name].eqNullSafe(new[name]) for name in FACT_VALUES})
+    changed_columns = names_where({name: f"stored.{name} IS DISTINCT FROM rebuilt.{name}" for name in FACT_VALUES})
     return both.where(~old.eqNullSafe(new)).select(
         "id",
         F.when(old.isNull(), "missing").when(new.isNull(), "stale").otherwise("changed").alias("difference"),

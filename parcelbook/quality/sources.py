@@ -13,6 +13,7 @@ from parcelbook.operators.combine import inline_rows, lookup, union_all
 from parcelbook.operators.conform import null_columns, record_json
 from parcelbook.operators.latest import current_rows
 from parcelbook.operators.ordered import OrderedGroups
+from parcelbook.plans.derived import all_headers
 from parcelbook.plans.staging import current_states
 from parcelbook.sources.feeds import FEEDS, judge_responses
 from parcelbook.sources.landing import Landing, source_columns
@@ -23,6 +24,8 @@ from parcelbook.storage.table import Table
 _LINE_NEEDS = ("good_id", "total_price", "market_price", "order_id", "quantity")
 _RETURN_NEEDS = ("good_id", "market_price", "order_id", "return_id")
 
+_RECORD = ("table_name", "id")
+
 VIOLATIONS = TableSpec(
     "required_column_violations",
     {"table_name": "string", "id": "bigint", "captured_at": "timestamp_ntz", "missing": "string", "record": "string"},
@@ -152,26 +155,29 @@ def source_column_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
 def late_change_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How many months after an order its records still arrive or change: how far back loads must look."""
     landing = Landing(spark, landing_dir)
-
-    def states(spec: TableSpec, captures: DataFrame, order_id: str) -> DataFrame:
-        """One row for each state, and one more for each record's first state."""
-        rows = captures.select("id", "captured_at", F.col(order_id).alias("order_id"))
-        firsts = rows.groupBy("id").agg(
-            F.min("captured_at").alias("captured_at"), F.min_by("order_id", "captured_at").alias("order_id")
+    order = ["marketplace", "order_id"]
+    captures = union_all(
+        landing.captures(spec).select(
+            _named(spec),
+            "id",
+            "captured_at",
+            F.lit(marketplace.name).alias("marketplace"),
+            F.col("id" if spec is marketplace.orders else "order_id").alias("order_id"),
         )
-        tagged = union_all([rows.distinct().withColumn("states", F.lit(1)), firsts.withColumn("firsts", F.lit(1))])
-        return tagged.select(_named(spec), "order_id", month_of("captured_at").alias("month"), "states", "firsts")
-
-    def dated(marketplace: Marketplace) -> DataFrame:
-        headers = landing.captures(marketplace.orders)
-        children = [states(spec, landing.captures(spec), "order_id") for spec in marketplace.children]
-        placed = current_rows(headers).where(F.col("from_d").isNotNull()).selectExpr("id AS order_id", "from_d")
-        return lookup(union_all([states(marketplace.orders, headers, "id"), *children]), placed, ["order_id"])
-
+        for spec, marketplace in MARKETPLACE_OF.items()
+    )
+    by_order = (
+        OrderedGroups.of(captures, _RECORD, ["captured_at"], merge_ties=lambda rows: rows.distinct())
+        .with_previous("previous", F.col("captured_at"))
+        .rows()
+        .groupBy("table_name", *order, month_of("captured_at").alias("month"))
+        .agg(F.count("*").alias("states"), F.count_if(F.isnull("previous")).alias("firsts"))
+    )
+    placed = all_headers(lambda spec: current_rows(landing.captures(spec))).where("from_d IS NOT NULL")
     lags = (
-        union_all(map(dated, MARKETPLACES))
+        by_order.join(placed, order)
         .groupBy("table_name", months_apart("from_d", "month").alias("lag_months"))
-        .agg(F.count("states").alias("state_count"), F.count("firsts").alias("first_count"))
+        .agg(F.sum("states").alias("state_count"), F.sum("firsts").alias("first_count"))
     )
     by_table = Window.partitionBy("table_name")
     covered = F.sum("state_count").over(by_table.orderBy("lag_months")) / F.sum("state_count").over(by_table)
@@ -181,12 +187,15 @@ def late_change_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 def load_change_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The inserts, real updates and needless re-reads that each source delivers per month."""
     landing = Landing(spark, landing_dir)
-    identity = ["table_name", "id", "captured_at"]
     rows = union_all(landing.captures(spec).select(_named(spec), "*") for spec in MARKETPLACE_OF)
-    state = F.struct(*[name for name in rows.columns if name not in identity])
-    states = rows.groupBy(*identity).agg(F.first(state).alias("state"), F.count("*").alias("copies"))
+    state = F.struct(*rows.drop(*_RECORD, "captured_at").columns)
+    states = rows.select(*_RECORD, "captured_at", state.alias("state"))
+
+    def count_copies(captures: DataFrame) -> DataFrame:
+        return captures.groupBy(*captures.columns).agg(F.count("*").alias("copies"))
+
     return (
-        OrderedGroups.of(states, ["table_name", "id"], ["captured_at"])
+        OrderedGroups.of(states, _RECORD, ["captured_at"], merge_ties=count_copies)
         .with_previous("previous", F.col("state"))
         .rows()
         .groupBy("table_name", month_of("captured_at").alias("capture_month"))

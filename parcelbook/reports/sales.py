@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelbook.catalog import FACT, MARKING, ORDER_TYPE, OZON, UNKNOWN_ID, WB
-from parcelbook.functions.time import calendar_days, day_of, moment, month_of
+from parcelbook.functions.time import calendar_days, day_of, elapsed, moment, month_of
 from parcelbook.operators.combine import lookup
 from parcelbook.operators.ordered import OrderedGroups
 from parcelbook.periods import HISTORY_END, HISTORY_START
@@ -93,7 +93,7 @@ def delivery_time_percentiles(spark: SparkSession, source: Source, percents: Seq
         all_headers(open_tables(spark, source).read)
         .where((status == "delivered") | ((status == "sold") & (F.col("marketplace") == WB.name)))
         .where(F.col("to_d") >= F.col("from_d"))
-        .withColumns({"order_month": month_of("from_d"), "seconds": F.timestamp_diff("SECOND", "from_d", "to_d")})
+        .withColumns({"order_month": month_of("from_d"), "seconds": elapsed("SECOND", "from_d", "to_d")})
         .groupBy(*keys, "seconds")
         .agg(F.count("*").alias("orders"))
     )

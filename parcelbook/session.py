@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -25,10 +25,8 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.appName("parcelbook").config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("parcelbook").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

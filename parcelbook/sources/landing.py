@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from parcelbook.catalog import MARKETPLACE_OF, OZON_ORDER_RETURN, TableSpec, ddl
 from parcelbook.functions.time import moment, month_of
 from parcelbook.operators.combine import inline_rows, union_all
-from parcelbook.operators.conform import bind_by_position
+from parcelbook.operators.conform import bind_by_position, cast_columns
 from parcelbook.sources.feeds import FEEDS, RESPONSE_COLUMNS, Feed
 from parcelbook.storage.files import Folder
 
@@ -53,12 +53,9 @@ def bind_captures(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     ``captured_at`` is added on landing rather than by the source, so it is found by name.
     """
-    declared = capture_columns(spec)
-    from_source = [f"`{name}`" for name in rows.columns if name != "captured_at"]
-    bound = bind_by_position(
-        rows.select("captured_at", *from_source), ["captured_at", *source_columns(spec)], ignore_extra=True
-    )
-    return bound.selectExpr(*[f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in declared.items()])
+    time_first = rows.selectExpr("captured_at", "* EXCEPT (captured_at)")
+    bound = bind_by_position(time_first, ["captured_at", *source_columns(spec)], ignore_extra=True)
+    return cast_columns(bound, capture_columns(spec))
 
 
 @dataclass(frozen=True)
