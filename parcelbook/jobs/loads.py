@@ -14,7 +14,7 @@ from parcelbook.catalog import DIMENSION_SOURCES, FACT, MARKETPLACES, ORDER_TYPE
 from parcelbook.periods import Load
 from parcelbook.plans.dimensions import built_in_types, dimension_batch, last_edits
 from parcelbook.plans.facts import fact_candidates
-from parcelbook.plans.staging import current_states, feed_batch, marketplace_batches
+from parcelbook.plans.staging import current_states, feed_batch, marketplace_batches, order_id_span, recent_states
 from parcelbook.session import side_by_side
 from parcelbook.sources.feeds import FEED_OF, FEEDS, Feed
 from parcelbook.sources.landing import Landing
@@ -43,7 +43,11 @@ def stage_marketplace(landing: Landing, warehouse: Warehouse, marketplace: Marke
     is empty, and no table is written.
     """
     with warehouse.staging(marketplace.name, load.load_time):
-        batches = marketplace_batches(current_states(landing, marketplace), marketplace, load)
+        if warehouse.table(marketplace.orders).has_files():
+            states = recent_states(landing, marketplace, load.cursor)
+        else:
+            states = current_states(landing, marketplace)
+        batches = marketplace_batches(states, marketplace, load)
         tables = {warehouse.table(spec): rows for spec, rows in batches.items()}
         upsert_together(tables, strict=load.strict, unique=True)
 
@@ -83,7 +87,13 @@ def load_fact(warehouse: Warehouse, load: Load, marketplaces: Sequence[Marketpla
     after it was loaded keeps its rows.
     """
     warehouse.require_staged(marketplace.name for marketplace in marketplaces)
-    warehouse.table(FACT).upsert(fact_candidates(warehouse.read, load, marketplaces), strict=load.strict)
+    fact, staged = warehouse.table(FACT), {ORDER_TYPE: warehouse.read(ORDER_TYPE)}
+    for marketplace in marketplaces:
+        staged |= {spec: warehouse.read(spec) for spec in marketplace.tables}
+        if fact.has_files():
+            recent = order_id_span(staged[marketplace.orders], load.cursor)
+            staged |= {spec: staged[spec].where(recent) for spec in marketplace.children}
+    fact.upsert(fact_candidates(staged.get, load, marketplaces), strict=load.strict)
 
 
 def run_loads(

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelbook.catalog import TableSpec
+from parcelbook.operators.combine import lookup
+
 
 def greatest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by ``order``, whole. Nulls are lowest and NaN is highest.
@@ -32,3 +35,24 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 def current_rows(captures: DataFrame) -> DataFrame:
     """The last captured state of each source record. Rows of one id and time are copies."""
     return greatest_by_key(captures, ["id"], ["captured_at"])
+
+
+def merge_latest(
+    stored: DataFrame,
+    incoming: DataFrame,
+    spec: TableSpec,
+    withdraw: DataFrame | None = None,
+    *,
+    in_key_ranges: bool = False,
+) -> DataFrame:
+    """The greatest version of each key; on a tie an incoming row beats a stored one.
+
+    Stored rows that match a row of ``withdraw`` on its columns are left out. With ``in_key_ranges``
+    the one shuffle is by key range, so that later batches of recent keys touch few files.
+    """
+    if withdraw is not None:
+        stored = lookup(stored, withdraw, withdraw.columns, "left_anti")
+    both = incoming.withColumn("_incoming", F.lit(True)).unionByName(stored.withColumn("_incoming", F.lit(False)))
+    if in_key_ranges:
+        both = both.repartitionByRange(*spec.key)
+    return latest_by_key(both, spec.key, [*spec.precedence, "_incoming"]).drop("_incoming")

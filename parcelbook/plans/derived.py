@@ -14,7 +14,7 @@ from parcelbook.operators.conform import acceptable_rows
 from parcelbook.operators.latest import current_rows
 from parcelbook.periods import FULL_LOAD, Load
 from parcelbook.plans.dimensions import SOLD_TYPES, dimension_batch, order_types
-from parcelbook.plans.facts import fact_candidates, fact_rows
+from parcelbook.plans.facts import fact_candidates, fact_rows, sale_rows
 from parcelbook.plans.staging import feed_batch, marketplace_batches, to_staging
 from parcelbook.sources.feeds import FEED_OF
 from parcelbook.sources.landing import Landing
@@ -73,7 +73,7 @@ def fact_inputs(spark: SparkSession, source: Source) -> Callable[[TableSpec], Da
 def sold_rows(tables: Warehouse | DerivedWarehouse) -> DataFrame:
     """The fact rows of completed sales. Returns have keys of their own, so they need not be derived."""
     if isinstance(tables, DerivedWarehouse):
-        fact = fact_rows(fact_candidates(tables.fact_input, tables.load, returns=False))
+        fact = sale_rows(fact_candidates(tables.fact_input, tables.load, returns=False))
     else:
         fact = tables.read(FACT)
     return fact.where(F.col("type_id").isin(*SOLD_TYPES))

@@ -20,6 +20,8 @@ from parcelbook.operators.latest import greatest_by_key, latest_by_key
 from parcelbook.periods import Load
 from parcelbook.plans.dimensions import RETURN_TYPE, UNLISTED_OZON_TYPE
 
+_SALE_KEY = ("order_number", "posting_number", "position_id")
+
 
 def with_listed_type(headers: DataFrame, types: DataFrame, marketplace: Marketplace) -> DataFrame:
     """Add ``listed_type``: the greatest dictionary id with the header's exact status, or null.
@@ -59,7 +61,7 @@ def sale_candidates(
     typed = with_listed_type(headers, types, marketplace).withColumn("type_id", sale_type(marketplace))
     postings = _postings(typed.where(F.col("type_id").isNotNull()), load, "type_id")
     sales = lookup(_priced(lines), postings, ["order_id"]).select("*", "posting.*")
-    return _as_candidates(sales, sale_key("order_number", "posting_number", "position_id"), load, *keep)
+    return _as_candidates(sales, sale_key(*_SALE_KEY), load, *keep)
 
 
 def return_candidates(headers: DataFrame, lines: DataFrame, returns: DataFrame, load: Load) -> DataFrame:
@@ -91,7 +93,7 @@ def return_candidates(headers: DataFrame, lines: DataFrame, returns: DataFrame,
         .agg(F.expr("try_cast(sum(records * lines) AS int) AS quantity"), F.max("return_id").alias("return_id"))
         .select("*", "sale.*", F.lit(RETURN_TYPE).alias("type_id"))
     )
-    return _as_candidates(groups, return_key("order_number", "posting_number", "position_id", "return_id"), load)
+    return _as_candidates(groups, return_key(*_SALE_KEY, "return_id"), load)
 
 
 def _prices_that_can_win(prices: DataFrame) -> DataFrame:
@@ -133,6 +135,15 @@ def fact_rows(candidates: DataFrame) -> DataFrame:
     return latest_by_key(acceptable_rows(candidates, FACT), FACT.key, FACT.precedence)
 
 
+def sale_rows(candidates: DataFrame) -> DataFrame:
+    """As ``fact_rows`` for sales alone, but grouped by the parts of the key instead of their MD5.
+
+    A report that does not show ids then never computes them. A cheap hash leads, to keep the sort fast.
+    """
+    complete = candidates.dropna(subset=[*_SALE_KEY, *FACT.required]).withColumn("_hash", F.xxhash64(*_SALE_KEY))
+    return greatest_by_key(complete, ["_hash", *_SALE_KEY], FACT.tie_breakers).drop("_hash")
+
+
 def _postings(headers: DataFrame, load: Load, *extra: str) -> DataFrame:
     """The headers in the window, with what a fact row takes from them in one struct."""
     posting = "struct(order_number, posting_number, from_d AS order_date, to_d AS end_date, customer_id) AS posting"

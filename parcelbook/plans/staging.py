@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelbook.catalog import MARKETPLACE_OF, UNKNOWN_ID, Marketplace, TableSpec
 from parcelbook.functions.time import moment, whole_seconds
-from parcelbook.operators.combine import lookup
+from parcelbook.operators.combine import lookup, union_all
 from parcelbook.operators.conform import REJECTION, cast_columns
 from parcelbook.operators.latest import current_rows, greatest_by_key
 from parcelbook.periods import Load
@@ -52,6 +52,31 @@ def current_states(landing: Landing, marketplace: Marketplace) -> dict[TableSpec
     return {spec: current_rows(landing.captures(spec)) for spec in marketplace.tables}
 
 
+def recent_states(landing: Landing, marketplace: Marketplace, cursor: datetime) -> dict[TableSpec, DataFrame]:
+    """As ``current_states`` for a recurring load, without shuffling the whole landed history.
+
+    A state that the load stages belongs to an order in the window, and only a later capture can
+    replace it. So everything captured before the first such state is skipped in the scan. Undated
+    headers are kept from the cursor on; older ones went to quarantine in earlier runs.
+    """
+    in_window, start = F.col("from_d") >= moment(cursor), moment(cursor)
+    headers = landing.captures(marketplace.orders)
+    may_be_staged = dict.fromkeys(marketplace.children, order_id_span(headers, cursor)) | {marketplace.orders: in_window}
+    captures = {spec: landing.captures(spec) for spec in marketplace.children} | {marketplace.orders: headers}
+    times = union_all(rows.where(may_be_staged[spec]).select("captured_at") for spec, rows in captures.items())
+    first = times.agg(F.least(F.min("captured_at"), start)).first()[0]
+    return {spec: current_rows(rows.where(F.col("captured_at") >= moment(first))) for spec, rows in captures.items()}
+
+
+def order_id_span(headers: DataFrame, cursor: datetime) -> Column:
+    """A range test on ``order_id`` that every child of an order in the window passes.
+
+    Unlike the join that follows, it reaches the scan. Where ids grow with time it skips most files.
+    """
+    low, high = headers.where(F.col("from_d") >= moment(cursor)).agg(F.min("id"), F.max("id")).first()
+    return F.col("order_id").between(F.lit(low), F.lit(high))
+
+
 def marketplace_batches(
     states: Mapping[TableSpec, DataFrame], marketplace: Marketplace, load: Load
 ) -> dict[TableSpec, DataFrame]:

@@ -92,6 +92,11 @@ def judge_responses(responses: DataFrame, feed: Feed) -> DataFrame:
         .when(elements.isNull(), "not_array")
         .otherwise("bad_element")
     )
+
+    # JSON packs so tightly that a few small files can hold minutes of parsing.
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if len(responses.inputFiles()) < cores:
+        responses = responses.repartition(cores, "response_id")
     return (
         responses.withColumn("_raw", array_objects(body, list(feed.keys)))
         .withColumn("elements", F.zip_with("_raw", F.transform("_raw", typed), unless_faulty))

@@ -16,16 +16,17 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelbook.catalog import TableSpec, ddl
 from parcelbook.functions.time import month_of
 from parcelbook.operators.combine import inline_rows, lookup, union_all
 from parcelbook.operators.conform import REJECTION, REJECTION_FIELDS, BatchMismatch, bind_by_position, mark_rejections
-from parcelbook.operators.latest import latest_by_key
+from parcelbook.operators.latest import latest_by_key, merge_latest
 from parcelbook.session import side_by_side
 from parcelbook.storage.files import Folder, Journal, OwnFolder
+from parcelbook.storage.scratch import materialize
 
 # Up to this size, rewriting a whole table is cheaper than finding the files that a batch touches.
 SMALL_TABLE_BYTES = 128 << 20
@@ -51,6 +52,9 @@ class Table:
         if change.is_first:
             change.publish()
 
+    def has_files(self) -> bool:
+        return bool(self.manifests.read().get("pieces"))
+
     def read(self, *, with_month: bool = False) -> DataFrame:
         """The stored rows. ``with_month`` adds the folder column, on which filters skip folders."""
         month = self.spec.month_folders[:1] if with_month else ()
@@ -166,12 +170,10 @@ class Change:
         if not unique:
             batch = latest_by_key(batch, [*spec.key, REJECTION], spec.precedence)
         added = self._write_batch(batch)
-        touched = self._touched_pieces(added, withdraw)
-        if touched:
-            stored = self.rows(touched)
-            if withdraw is not None:
-                stored = lookup(stored, withdraw, withdraw.columns, "left_anti")
-            added = self._rewrite(self._merge(stored, self.rows(added)))
+        touched: set[str] = set()
+        if self.pieces and (added or withdraw is not None):
+            touched, merged = (self._merge_months if self._month_folder else self._merge_files)(added, withdraw)
+            added = self._rewrite(merged) if touched else added
         self.pieces = {piece: size for piece, size in self.pieces.items() if piece not in touched} | added
         return bool(added or touched)
 
@@ -206,10 +208,6 @@ class Change:
     def _month_folder(self) -> tuple[str, ...]:
         return self._spec.month_folders[:1] if self._spec.month_folders else ()
 
-    @property
-    def _is_small(self) -> bool:
-        return sum(self.pieces.values()) <= self._table.small_bytes
-
     def _with_month(self, rows: DataFrame) -> DataFrame:
         if not self._spec.month_folders:
             return rows
@@ -244,32 +242,40 @@ class Change:
         rows.write.partitionBy(*self._month_folder).parquet(f"{folder.path}/{_ACCEPTED}")
         return self._pieces_in(folder)
 
-    def _touched_pieces(self, added: Mapping[str, int], withdraw: DataFrame | None) -> set[str]:
-        """The pieces to rewrite, found by key, because a key's row can lie in any file or month."""
-        if not self.pieces or (not added and withdraw is None):
-            return set()
-        if self._month_folder:
-            name = F.concat(F.lit(f"{self._month_folder[0]}="), self._month_folder[0])
-        elif self._is_small:
-            return set(self.pieces)
-        else:
-            name = F.col("_metadata.file_name")
-        stored = self._table.scan(self.pieces).withColumn("_piece", name)
-        wanted = [self.rows(added).select(*self._spec.key), *([] if withdraw is None else [withdraw])]
-        hits = union_all(lookup(stored, keys, keys.columns, "left_semi").select("_piece") for keys in wanted)
-
-        # At most one name per entry of the manifest. The months of the batch itself are rewritten
-        # too, so that a month stays in one folder.
-        names = {row["_piece"] for row in hits.distinct().collect()} | {_base_name(piece) for piece in added}
-        return {piece for piece in self.pieces if _base_name(piece) in names}
+    def _merge_files(self, added: Mapping[str, int], withdraw: DataFrame | None) -> tuple[set[str], DataFrame]:
+        """The files that a written batch touches, and the rows that replace them and the batch."""
+        incoming = self.rows(added)
+        if sum(self.pieces.values()) <= self._table.small_bytes:
+            return set(self.pieces), merge_latest(self.rows(), incoming, self._spec, withdraw)
+        hits = self._hits(self.pieces, F.col("_metadata.file_name"), incoming, withdraw)
+        touched = self._pieces_named(hits)
+        return touched, merge_latest(self.rows(touched), incoming, self._spec, withdraw, in_key_ranges=True)
 
-    def _merge(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        spec = self._spec
-        both = incoming.withColumn("_incoming", F.lit(True)).unionByName(stored.withColumn("_incoming", F.lit(False)))
-        if not self._month_folder and not self._is_small:
-            # The merge's one shuffle is by key range, so later batches of recent keys touch few files.
-            both = both.repartitionByRange(*spec.key)
-        return self._gather_months(latest_by_key(both, spec.key, [*spec.precedence, "_incoming"]).drop("_incoming"))
+    def _merge_months(self, added: Mapping[str, int], withdraw: DataFrame | None) -> tuple[set[str], DataFrame]:
+        """The months that a written batch touches, and the rows that replace them and the batch.
+
+        A key says nothing about its month, so the other months are searched for the batch's keys.
+        They rarely hold many. Only those rows join the merge, and the rest is copied unshuffled.
+        """
+        incoming, key, [month] = self.rows(added), self._spec.key, self._month_folder
+        shared = {piece for piece in self.pieces if _base_name(piece) in set(map(_base_name, added))}
+        folder_name = F.concat(F.lit(f"{month}="), month)
+        hits = materialize(self._hits(self.pieces.keys() - shared, folder_name, incoming, withdraw))
+        others = self._pieces_named(hits)
+        rivals, bystanders = (lookup(self.rows(others), hits, key, how) for how in ("left_semi", "left_anti"))
+        merged = merge_latest(self.rows(shared).unionByName(rivals), incoming, self._spec, withdraw)
+        return shared | others, self._gather_months(merged).unionByName(self._with_month(bystanders))
+
+    def _hits(self, pieces: Iterable[str], name: Column, incoming: DataFrame, withdraw: DataFrame | None) -> DataFrame:
+        """The key and the piece's name of each row in ``pieces`` that is contested or withdrawn."""
+        stored, key = self._table.scan(pieces).withColumn("_piece", name), self._spec.key
+        wanted = [incoming.select(*key), *([] if withdraw is None else [withdraw])]
+        return union_all(lookup(stored, each, each.columns, "left_semi").select(*key, "_piece") for each in wanted)
+
+    def _pieces_named(self, hits: DataFrame) -> set[str]:
+        """Collects at most one name per entry of the manifest."""
+        names = {row["_piece"] for row in hits.select("_piece").distinct().collect()}
+        return {piece for piece in self.pieces if _base_name(piece) in names}
 
 
 def upsert_together(batches: Mapping[Table, DataFrame], *, strict: bool = False, unique: bool = False) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelbook.catalog import CORE_TABLES, STAGING_TABLES, TableSpec
 from parcelbook.operators.combine import inline_rows, union_all
+from parcelbook.session import side_by_side
 from parcelbook.storage.files import Journal
 from parcelbook.storage.scratch import scratch_path
 from parcelbook.storage.table import Table
@@ -53,8 +54,7 @@ class Warehouse:
 
     def create_tables(self) -> None:
         """Declare whichever of the eleven tables are absent."""
-        for spec in (*STAGING_TABLES, *CORE_TABLES):
-            self.table(spec).create()
+        side_by_side(self.spark, [self.table(spec).create for spec in (*STAGING_TABLES, *CORE_TABLES)])
 
     def progress(self, job: str) -> Journal:
         """Where a job keeps its cursor or other state between runs."""
