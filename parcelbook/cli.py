@@ -18,6 +18,7 @@ from parcelbook.jobs import loads, maintenance, monthly, transfers
 from parcelbook.learning import demand, recommendations, risk, seasons, segments
 from parcelbook.operators.combine import inline_rows
 from parcelbook.periods import HISTORY_START, Load
+from parcelbook.quality import drift
 from parcelbook.quality import loads as load_audits
 from parcelbook.quality import sources as source_audits
 from parcelbook.reports import baskets, customers, estimates, goods, sales, star
@@ -38,6 +39,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     for report in (
         source_audits.required_column_violations,
         source_audits.erp_feed_audit,
+        source_audits.stale_erp_rows,
         source_audits.orphan_children,
         source_audits.order_total_mismatches,
         source_audits.source_column_profile,
@@ -50,14 +52,19 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         load_audits.fact_key_collisions,
         load_audits.return_quantity_audit,
         load_audits.goods_missing_from_dimensions,
-        load_audits.fact_rebuild_diff,
+        load_audits.price_outliers,
+        drift.quarantine_summary,
+        drift.staging_gaps,
+        drift.fact_rebuild_diff,
         order_history.order_status_history,
+        order_history.status_transitions,
         order_history.open_order_backlog,
         good_history.position_changes,
         good_history.marking_changes,
         good_history.marking_history,
         good_history.month_end_stock,
         good_history.sales_cost_as_of,
+        good_history.gross_margin,
         star.order_star_table,
         sales.monthly_net_sales,
         sales.sales_cube,

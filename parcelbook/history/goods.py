@@ -7,11 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelbook.catalog import MARKING
 from parcelbook.functions.time import moment, month_of, months_apart
 from parcelbook.operators.latest import greatest_by_key
 from parcelbook.operators.ordered import as_of_join, validity_periods
 from parcelbook.periods import HISTORY_END, HISTORY_START
 from parcelbook.plans.derived import open_tables, sold_rows
+from parcelbook.reports.star import with_labels
 from parcelbook.sources.feeds import ARRIVAL_ORDER, MARKINGS, POSITIONS, accepted_elements
 from parcelbook.sources.landing import Landing
 from parcelbook.storage.scratch import materialize
@@ -74,7 +76,7 @@ def sales_cost_as_of(spark: SparkSession, landing_dir: str, warehouse: Warehouse
     sales = sold_rows(open_tables(spark, warehouse or landing_dir))
     costs = (
         position_changes(spark, landing_dir)
-        .where("quantity > 0 AND total_price IS NOT NULL AND good_id IS NOT NULL")
+        .where("quantity > 0 AND total_price IS NOT NULL")
         .selectExpr("good_id AS position_id", "last_date", "total_price / quantity AS unit_cost", *ARRIVAL_ORDER)
     )
     columns = ["id", "position_id", "order_date", "sale_price"]
@@ -89,3 +91,19 @@ def sales_cost_as_of(spark: SparkSession, landing_dir: str, warehouse: Warehouse
     return valued.selectExpr(
         *columns, "cost.last_date AS cost_date", "cost.unit_cost", "cost.unit_cost * quantity AS line_cost"
     )
+
+
+def gross_margin(spark: SparkSession, landing_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Revenue and margin per month and product type. Only sales with a known cost count towards the margin."""
+    markings = open_tables(spark, warehouse or landing_dir).read(MARKING)
+    costed = F.when(F.col("line_cost").isNotNull(), F.col("sale_price"))
+    return (
+        with_labels(sales_cost_as_of(spark, landing_dir, warehouse), markings, "type_code")
+        .groupBy(month_of("order_date").alias("order_month"), "type_code")
+        .agg(
+            F.sum("sale_price").alias("revenue"),
+            F.sum(costed).alias("costed_revenue"),
+            F.sum("line_cost").alias("cost"),
+        )
+        .withColumn("margin", F.col("costed_revenue") - F.col("cost"))
+    )

@@ -8,20 +8,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelbook.catalog import MARKETPLACES
-from parcelbook.functions.time import calendar_days, day_of, moment
+from parcelbook.functions.time import calendar_days, day_of, elapsed, moment
 from parcelbook.operators.combine import inline_rows, union_all
-from parcelbook.operators.ordered import validity_periods
+from parcelbook.operators.ordered import OrderedGroups, validity_periods
 from parcelbook.periods import HISTORY_END, HISTORY_START
 from parcelbook.plans.derived import Source, all_headers, open_tables
 from parcelbook.sources.landing import Landing
 
+_ORDER = ("marketplace", "order_id")
+_STATUS = ("status_name", "customer_status")
+
+
+def _status_periods(spark: SparkSession, landing_dir: str) -> OrderedGroups:
+    return validity_periods(all_headers(Landing(spark, landing_dir).captures), _ORDER, "captured_at", _STATUS)
+
 
 def order_status_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each order's statuses as numbered validity periods without gaps or overlaps."""
-    keys, status = ["marketplace", "order_id"], ["status_name", "customer_status"]
-    states = all_headers(Landing(spark, landing_dir).captures)
-    periods = validity_periods(states, keys, "captured_at", status).with_row_number("period_no").rows()
-    return periods.select(*keys, F.col("period_no").cast("int"), *status, "valid_from", "valid_to")
+    periods = _status_periods(spark, landing_dir).with_row_number("period_no").rows()
+    return periods.select(*_ORDER, F.col("period_no").cast("int"), *_STATUS, "valid_from", "valid_to")
+
+
+def status_transitions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How often orders move from one status to another, and after how long: where fulfilment stalls."""
+    return (
+        _status_periods(spark, landing_dir)
+        .with_next("next", F.struct(*_STATUS))
+        .rows()
+        .where(F.col("valid_to").isNotNull())
+        .groupBy("marketplace", *_STATUS, *[F.col("next")[name].alias(f"next_{name}") for name in _STATUS])
+        .agg(F.count("*").alias("moves"), F.avg(elapsed("SECOND", "valid_from", "valid_to")).alias("mean_seconds"))
+    )
 
 
 def open_order_backlog(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ from parcelbook.periods import FULL_LOAD, HISTORY_END, HISTORY_START, LAST_HALF_
 from parcelbook.plans.derived import DerivedWarehouse
 from parcelbook.plans.facts import fact_candidates
 from parcelbook.plans.staging import table_batch
+from parcelbook.session import side_by_side
 from parcelbook.sources.feeds import FEED_OF, FEEDS, MARKINGS, POSITIONS, Feed
 from parcelbook.sources.landing import Landing, capture_table
 from parcelbook.storage.warehouse import Warehouse
@@ -49,11 +51,36 @@ SECOND_RUN = Load(cursor_after(LAST_HALF_YEAR), HISTORY_END)
 HOUR_AFTER_STAGING = Load(HISTORY_START, HISTORY_END + timedelta(hours=1))
 
 
+def loaded_once(spark: SparkSession, landing_dir: str) -> Warehouse:
+    """A temporary warehouse after one run of all loads over the whole history."""
+    warehouse = Warehouse.temporary(spark)
+    run_loads(Landing(spark, landing_dir), warehouse, FULL_LOAD)
+    return warehouse
+
+
+def loaded_twice(spark: SparkSession, landing_dir: str) -> Warehouse:
+    """A temporary warehouse after two runs of the marketplaces' staging and fact loads."""
+    warehouse = Warehouse.temporary(spark)
+    for landing, load, _ in _two_runs(spark, landing_dir):
+        run_loads(landing, warehouse, load, feeds=())
+    return warehouse
+
+
+def staged_twice(
+    spark: SparkSession, landing_dir: str, marketplaces: Sequence[Marketplace] = MARKETPLACES
+) -> Warehouse:
+    """A temporary warehouse after two runs of the marketplaces' staging loads."""
+    warehouse = Warehouse.temporary(spark)
+    for landing, load, _ in _two_runs(spark, landing_dir):
+        side_by_side(spark, [partial(stage_marketplace, landing, warehouse, each, load) for each in marketplaces])
+    return warehouse
+
+
 def init_warehouse(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every column of a new warehouse's tables, after initialising it twice to show that this is safe."""
     warehouse = Warehouse.temporary(spark)
-    initialise(warehouse, Landing(spark, landing_dir))
-    initialise(warehouse)
+    for _ in range(2):
+        initialise(warehouse, Landing(spark, landing_dir))
     return warehouse.describe()
 
 
@@ -142,12 +169,12 @@ def fact_ozon_returns(spark: SparkSession, landing_dir: str, load: Load = FULL_L
 
 def load_wb_staging(spark: SparkSession, landing_dir: str) -> DataFrame:
     """A summary of each WB header and line in staging after two runs, and of which run wrote it."""
-    return _staging_summary(_stage_twice(spark, landing_dir, WB), WB)
+    return _staging_summary(staged_twice(spark, landing_dir, [WB]), WB)
 
 
 def load_ozon_staging(spark: SparkSession, landing_dir: str) -> DataFrame:
     """A summary of each Ozon header, line and return in staging after two runs."""
-    return _staging_summary(_stage_twice(spark, landing_dir, OZON), OZON)
+    return _staging_summary(staged_twice(spark, landing_dir, [OZON]), OZON)
 
 
 def load_erp_staging(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -175,14 +202,6 @@ def monthly_warehouse_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     return warehouse.read(FACT)
 
 
-def incremental_fact(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The fact after two runs of the marketplace loads alone."""
-    warehouse = Warehouse.temporary(spark)
-    for landing, load, _ in _two_runs(spark, landing_dir):
-        run_loads(landing, warehouse, load, feeds=())
-    return warehouse.read(FACT)
-
-
 def monthly_catch_up(spark: SparkSession, landing_dir: str) -> DataFrame:
     """A summary of Ozon staging after catching up on every monthly run of the history."""
     warehouse = Warehouse.temporary(spark)
@@ -247,13 +266,6 @@ def _first_dimension(spark: SparkSession, landing_dir: str, spec: TableSpec, loa
     return warehouse.read(spec)
 
 
-def _stage_twice(spark: SparkSession, landing_dir: str, marketplace: Marketplace) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    for landing, load, _ in _two_runs(spark, landing_dir):
-        stage_marketplace(landing, warehouse, marketplace, load)
-    return warehouse
-
-
 def _staging_summary(warehouse: Warehouse, marketplace: Marketplace) -> DataFrame:
     def summary(spec: TableSpec, order_id: str, status: Column, price: str) -> DataFrame:
         return warehouse.read(spec).select(

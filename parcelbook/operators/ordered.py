@@ -7,7 +7,7 @@ its own, and one summary row per range carries the result across the cuts. Resul
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -154,6 +154,26 @@ def validity_periods(states: DataFrame, keys: Sequence[str], time: str, values:
     )
 
 
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], with_mean: str | None = None
+) -> DataFrame:
+    """Per group its number of ``rows`` and, under each name, the least value that so many percent do not exceed.
+
+    They are read off a running count over the distinct values, so no task holds a group's values.
+    ``with_mean`` names a column for the mean. Keys and values must not be null.
+    """
+    histogram = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_equal")))
+    totals = histogram.groupBy(*keys).agg(F.sum("_equal").alias("rows"))
+    running = OrderedGroups.of(histogram, keys, [value]).with_sum_before("_smaller", F.col("_equal")).rows()
+    measures = [
+        F.min(F.when(F.expr(f"(_smaller + _equal) * 100 >= rows * {percent}"), F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
+    if with_mean:
+        measures.insert(0, (F.sum(F.col(value).cast("double") * F.col("_equal")) / F.sum("_equal")).alias(with_mean))
+    return lookup(running, totals, keys).groupBy(*keys, "rows").agg(*measures)
+
+
 def as_of_join(
     rows: DataFrame,
     records: DataFrame,

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from parcelbook.catalog import FACT, FACT_VALUES, MARKETPLACES, MARKING, ORDER_TYPE, OZON, POSITION, Marketplace
 from parcelbook.functions.keys import return_key, sale_key
 from parcelbook.functions.time import moment
-from parcelbook.jobs.dry_runs import incremental_fact
 from parcelbook.operators.combine import lookup, union_all
-from parcelbook.operators.conform import names_where, null_columns
+from parcelbook.operators.conform import null_columns
+from parcelbook.operators.ordered import exact_percentiles
 from parcelbook.periods import FULL_LOAD, Load
 from parcelbook.plans.derived import DerivedWarehouse, Source, fact_inputs, open_tables
 from parcelbook.plans.facts import sale_candidates, sale_type, with_listed_type
 from parcelbook.sources.landing import Landing
-from parcelbook.storage.warehouse import Warehouse
+from parcelbook.storage.scratch import materialize
 
 
 def line_fate_reconciliation(spark: SparkSession, landing_dir: str, load: Load = FULL_LOAD) -> DataFrame:
@@ -157,23 +157,17 @@ def goods_missing_from_dimensions(spark: SparkSession, source: Source) -> DataFr
     )
 
 
-def compare_facts(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The ids that are ``missing`` from the stored fact, ``stale`` in it, or ``changed``, and in which columns."""
-    old, new = F.col("stored"), F.col("rebuilt")
-    both = stored.select("id", F.struct(*FACT_VALUES).alias("stored")).join(
-        rebuilt.select("id", F.struct(*FACT_VALUES).alias("rebuilt")), "id", "full"
-    )
-    changed_columns = names_where({name: f"stored.{name} IS DISTINCT FROM rebuilt.{name}" for name in FACT_VALUES})
-    return both.where(~old.eqNullSafe(new)).select(
-        "id",
-        F.when(old.isNull(), "missing").when(new.isNull(), "stale").otherwise("changed").alias("difference"),
-        F.when(old.isNotNull() & new.isNotNull(), changed_columns).alias("changed_columns"),
-        old["type_id"].alias("stored_type_id"),
-        new["type_id"].alias("rebuilt_type_id"),
-    )
-
+def price_outliers(spark: SparkSession, source: Source, factor: float = 20.0, min_lines: int = 5) -> DataFrame:
+    """The staged lines whose unit price is at least ``factor`` times their good's median.
 
-def fact_rebuild_diff(spark: SparkSession, landing_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """How far the fact of ``warehouse``, or that of two replayed runs, has drifted from a full rebuild."""
-    stored = warehouse.read(FACT) if warehouse else incremental_fact(spark, landing_dir)
-    return compare_facts(stored, DerivedWarehouse(Landing(spark, landing_dir)).read(FACT))
+    No load rule stops an amount that was entered in kopecks, and one such line can distort a month.
+    """
+    tables = open_tables(spark, source)
+    lines = materialize(
+        union_all(tables.read(each.lines).withColumn("marketplace", F.lit(each.name)) for each in MARKETPLACES)
+        .where("good_id IS NOT NULL AND total_price > 0 AND quantity > 0")
+        .selectExpr("marketplace", "id AS line_id", "good_id", "total_price / quantity AS unit_price")
+    )
+    medians = exact_percentiles(lines, ["good_id"], "unit_price", {"median_price": 50})
+    compared = lookup(lines, medians.where(F.col("rows") >= min_lines), ["good_id"])
+    return compared.where(F.col("unit_price") >= F.col("median_price") * factor).select(*lines.columns, "median_price")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from parcelbook.operators.latest import current_rows
 from parcelbook.operators.ordered import OrderedGroups
 from parcelbook.plans.derived import all_headers
 from parcelbook.plans.staging import current_states
-from parcelbook.sources.feeds import FEEDS, judge_responses
+from parcelbook.sources.feeds import ARRIVAL_ORDER, FEEDS, accepted_elements, judge_responses
 from parcelbook.sources.landing import Landing, source_columns
 from parcelbook.storage.scratch import scratch_path
 from parcelbook.storage.table import Table
@@ -74,6 +75,20 @@ def erp_feed_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def stale_erp_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The positions and markings that are staged in an old version, because it was sent again last."""
+    landing = Landing(spark, landing_dir)
+    sent = union_all(
+        accepted_elements(landing.responses(feed), feed).withColumn("feed", F.lit(feed.name)) for feed in FEEDS
+    )
+    return (
+        sent.groupBy("feed", "id")
+        .agg(F.max(F.struct(*ARRIVAL_ORDER, "last_date")).alias("staged"), F.max("last_date").alias("newest_date"))
+        .selectExpr("feed", "id", "staged.response_id", "staged.last_date AS staged_date", "newest_date")
+        .where("staged_date < newest_date")
+    )
+
+
 def orphan_children(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines and returns that the loads' joins drop silently, because their header or line is missing."""
     landing = Landing(spark, landing_dir)
@@ -109,37 +124,29 @@ def order_total_mismatches(spark: SparkSession, landing_dir: str, tolerance: flo
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts of rows, nulls, empty texts and distinct values for every column of the tables.
 
-    Each table is read once. Its cells are counted by value, which merges repeats before the shuffle
-    and spreads even a column of unique values over all tasks.
+    Each column is read once, together with the others of its type. Its cells are counted by value,
+    which merges repeats before the shuffle and spreads even unique values over all tasks.
     """
-    types = sorted({sql_type for rows in tables.values() for _, sql_type in rows.dtypes})
-    slots = [f"value_{place}" for place in range(len(types))]
     columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
-
-    def cell(table: str, name: str, sql_type: str) -> str:
-        values = [f"`{name}`" if each == sql_type else f"CAST(NULL AS {each})" for each in types]
-        fields = ", ".join(f"{value} AS {slot}" for value, slot in zip(values, slots))
-        kind = f"CASE WHEN `{name}` IS NULL THEN 0" + (f" WHEN `{name}` = '' THEN 1" if sql_type == "string" else "")
-        return f"struct({columns.index((table, name))} AS column_no, {kind} ELSE 2 END AS kind, {fields})"
-
-    cells = union_all(
-        rows.selectExpr(f"inline(array({', '.join(cell(table, *column) for column in rows.dtypes)}))")
-        for table, rows in tables.items()
-    )
-    null, empty, cell_count = F.col("kind") == 0, F.col("kind") == 1, F.col("count")
-    counts = (
-        cells.groupBy("column_no", "kind", *slots)
-        .count()
-        .groupBy("column_no")
-        .agg(
-            F.sum(cell_count).alias("row_count"),
-            F.sum(F.when(null, cell_count)).alias("null_count"),
-            F.sum(F.when(empty, cell_count)).alias("empty_count"),
-            F.count_if(~null).alias("distinct_count"),
+    cells = defaultdict(list)
+    for table, rows in tables.items():
+        for sql_type in dict.fromkeys(dict(rows.dtypes).values()):
+            numbered = [rows[name].alias(str(columns.index((table, name)))) for name, kind in rows.dtypes if kind == sql_type]
+            cells[sql_type].append(rows.unpivot([], numbered, "column_no", "value"))
+
+    def profile(sql_type: str) -> DataFrame:
+        is_empty = F.col("value") == "" if sql_type == "string" else F.lit(False)
+        by_value = union_all(cells[sql_type]).groupBy(F.col("column_no").cast("int").alias("column_no"), "value").count()
+        return by_value.groupBy("column_no").agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+            F.sum(F.when(is_empty, F.col("count"))).alias("empty_count"),
+            F.count("value").alias("distinct_count"),
         )
-    )
+
+    counts = union_all(map(profile, cells))
     names = inline_rows(
-        cells.sparkSession,
+        counts.sparkSession,
         {"column_no": "int", "table_name": "string", "column_name": "string"},
         [(number, *column) for number, column in enumerate(columns)],
     )

@@ -65,9 +65,9 @@ def approx_distinct_customers(spark: SparkSession, source: Source, location: str
 def approx_price_quantiles(
     spark: SparkSession, source: Source, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Quantiles of the line amounts of each product type, within a tenth of a percent in rank."""
+    """Quantiles of the line amounts of each product type, within a hundredth of a percent in rank."""
     tables = open_tables(spark, source)
-    quantiles = F.percentile_approx(F.col("sale_price").cast("double"), [each / 100 for each in percents], 1000)
+    quantiles = F.percentile_approx(F.col("sale_price").cast("double"), [each / 100 for each in percents])
     return (
         with_labels(sold_rows(tables), tables.read(MARKING), "type_code")
         .groupBy("type_code")

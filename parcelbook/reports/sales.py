@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from parcelbook.catalog import FACT, MARKING, ORDER_TYPE, OZON, UNKNOWN_ID, WB
 from parcelbook.functions.time import calendar_days, day_of, elapsed, moment, month_of
-from parcelbook.operators.combine import lookup
-from parcelbook.operators.ordered import OrderedGroups
+from parcelbook.operators.ordered import exact_percentiles
 from parcelbook.periods import HISTORY_END, HISTORY_START
 from parcelbook.plans.derived import Source, all_headers, open_tables, sold_rows
 from parcelbook.plans.dimensions import RETURN_TYPE, SOLD_TYPES, WB_SOLD_TYPES
 from parcelbook.reports.star import with_labels, with_status
-from parcelbook.storage.scratch import materialize
 
 
 def monthly_net_sales(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,30 +81,17 @@ def order_status_mix(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def delivery_time_percentiles(spark: SparkSession, source: Source, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Exact percentiles of the seconds from order to delivery, per marketplace and month.
-
-    They are read off a running count over the distinct durations, so no task holds a month's values.
-    """
-    keys = ["marketplace", "order_month"]
+    """Exact percentiles of the seconds from order to delivery, per marketplace and month."""
     status = F.col("buyer_status")
-    histogram = materialize(
+    deliveries = (
         all_headers(open_tables(spark, source).read)
         .where((status == "delivered") | ((status == "sold") & (F.col("marketplace") == WB.name)))
         .where(F.col("to_d") >= F.col("from_d"))
         .withColumns({"order_month": month_of("from_d"), "seconds": elapsed("SECOND", "from_d", "to_d")})
-        .groupBy(*keys, "seconds")
-        .agg(F.count("*").alias("orders"))
     )
-    totals = histogram.groupBy(*keys).agg(F.sum("orders").alias("order_count"))
-    running = OrderedGroups.of(histogram, keys, ["seconds"]).with_sum_before("faster", F.col("orders")).rows()
-
-    def percentile(percent: int) -> Column:
-        reached = (F.col("faster") + F.col("orders")) * 100 >= F.col("order_count") * percent
-        return F.min(F.when(reached, F.col("seconds"))).alias(f"p{percent}_seconds")
-
-    mean = F.sum(F.col("seconds").cast("double") * F.col("orders")) / F.sum("orders")
-    by_month = lookup(running, totals, keys).groupBy(*keys, "order_count")
-    return by_month.agg(mean.alias("mean_seconds"), *map(percentile, percents))
+    named = {f"p{percent}_seconds": percent for percent in percents}
+    summary = exact_percentiles(deliveries, ["marketplace", "order_month"], "seconds", named, with_mean="mean_seconds")
+    return summary.withColumnRenamed("rows", "order_count")
 
 
 def daily_sales_trend(

@@ -111,13 +111,12 @@ class Landing:
         return self.spark.read.schema(ddl(STATUS_EDIT_COLUMNS)).parquet(f"{self.location}/{_STATUS_EDITS}")
 
     def stream(self, source: TableSpec | Feed, bytes_per_batch: str | None = None) -> DataFrame:
-        """A source's files as they land. Its folder is created if nothing has landed yet."""
+        """A source's files as they land. A pattern names them, so the stream can start before the first."""
         columns = RESPONSE_COLUMNS if isinstance(source, Feed) else capture_columns(source)
-        Folder(self.spark, self.path(source)).create()
         reader = self.spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        return reader.parquet(self.path(source))
+        return reader.parquet(f"{self.path(source)}*")
 
     def land_captures(self, spec: TableSpec, rows: DataFrame) -> None:
         bind_captures(rows, spec).write.mode("append").parquet(self.path(spec))

@@ -24,12 +24,9 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
-    def exists(self, name: str = "") -> bool:
+    def exists(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
-    def create(self) -> None:
-        self._system.mkdirs(self._to_path(self.path))
-
     def sizes(self, pattern: str) -> dict[str, int]:
         """The bytes of each entry that matches a glob pattern, by its path within this folder."""
         depth = pattern.count("/") + 1
@@ -70,7 +67,7 @@ class OwnFolder(Folder):
         self._system.delete(self._to_path(self.path), True)
 
     def discard_on_exit(self) -> None:
-        self.create()
+        self._system.mkdirs(self._to_path(self.path))
         self._system.deleteOnExit(self._to_path(self.path))
 
 

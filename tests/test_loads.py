@@ -11,6 +11,7 @@ from parcelbook.jobs import dry_runs, loads
 from parcelbook.jobs.loads import initialise, load_dimensions, load_fact, run_loads, stage_feeds, stage_marketplace
 from parcelbook.jobs.monthly import backfill, catch_up, run_month, stored_cursor
 from parcelbook.periods import HISTORY_START, Load, first_of_month
+from parcelbook.quality.drift import quarantine_summary
 from parcelbook.sources.landing import Landing
 from parcelbook.sql import statement
 from parcelbook.storage.table import RejectedRows
@@ -43,7 +44,7 @@ def test_initialising_completes_a_half_made_warehouse_and_then_changes_nothing(s
     }
 
 
-def test_wb_fact(land, landing, warehouse):
+def test_wb_fact(spark, land, landing, warehouse):
     land(
         wb_order=[
             header(1, from_d=APRIL.cursor, customer_id=None),
@@ -69,8 +70,10 @@ def test_wb_fact(land, landing, warehouse):
         ("N2", 4, 7, 100, 10, 9, 11, 1),
         ("N5", 15, 7, 100, 40, 9, 11, 2),
     ]
-    assert values(warehouse.table(WB.orders).quarantined(), "reason") == [("null: posting_number",)]
-    assert values(warehouse.table(FACT).quarantined(), "reason") == [("null: quantity",)]
+    assert values(quarantine_summary(spark, land.location, warehouse)) == [
+        ("order", "null: quantity", 1),
+        ("wb_order", "null: posting_number", 1),
+    ]
     assert (6,) in values(warehouse.read(WB.lines), "order_id")
 
 
