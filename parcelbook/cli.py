@@ -191,7 +191,8 @@ class Commands:
     def fetch(self) -> None:
         """land the ERP feeds' changes since the stored cursor"""
         urls = inline_rows(self.spark, {"name": "string", "base_url": "string"}, [(u, u) for u in self.args.endpoints])
-        if unanswered := transfers.fetch_feeds(dict.fromkeys(FEEDS, urls), self.landing, self.warehouse, self.load_time):
+        endpoints = dict.fromkeys(FEEDS, urls)
+        if unanswered := transfers.fetch_feeds(endpoints, self.landing, self.warehouse, self.load_time):
             raise SystemExit(f"{unanswered} requests were not answered")
 
     @_takes("--load-time", "--strict")
@@ -260,7 +261,8 @@ class Commands:
     @_takes("stream", "--location", "--every", "--bytes-per-batch")
     def stream(self) -> None:
         """run a streaming job over the landing folder"""
-        STREAMS[self.args.stream](StreamRun(self.landing, self.args.location, self.args.every, self.args.bytes_per_batch))
+        run = StreamRun(self.landing, self.args.location, self.args.every, self.args.bytes_per_batch)
+        STREAMS[self.args.stream](run)
 
     @_takes("report", "--set", "--output")
     def report(self) -> None:

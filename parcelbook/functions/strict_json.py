@@ -29,7 +29,8 @@ def _parse_whole(text: Column, schema: str, seal_json: str, read_seal: Callable[
     """
     seal = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit('{"pair":['), text, F.format_string(f",{seal_json}]}}", seal))
-    parsed = F.from_json(wrapped, f"pair array<{schema}>, flawed string", _STRICT | {"columnNameOfCorruptRecord": "flawed"})
+    options = _STRICT | {"columnNameOfCorruptRecord": "flawed"}
+    parsed = F.from_json(wrapped, f"pair array<{schema}>, flawed string", options)
 
     def is_whole(result: Column) -> Column:
         return result["flawed"].isNull() & (read_seal(F.get(result["pair"], 1)) == seal)

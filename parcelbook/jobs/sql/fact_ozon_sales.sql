@@ -1,6 +1,7 @@
 -- uses: stage_ozon_order, stage_ozon_order_position, dim_order_type
 WITH sales AS (
-    SELECT order_number, posting_number, from_d AS order_date, to_d AS end_date, coalesce(t.id, 0) AS type_id, customer_id,
+    SELECT order_number, posting_number, from_d AS order_date, to_d AS end_date, coalesce(t.id, 0) AS type_id,
+        customer_id,
         good_id AS position_id, l.total_price AS price, sale_price, market_price, quantity, h.update_date
     FROM stage_ozon_order h
     JOIN stage_ozon_order_position l ON l.order_id = h.id AND l.total_price > 0

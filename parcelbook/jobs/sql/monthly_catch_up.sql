@@ -7,7 +7,8 @@ WITH runs AS (
     QUALIFY row_number() OVER (PARTITION BY due, id ORDER BY captured_at DESC) = 1 AND from_d >= since
 ), children AS (
     SELECT * FROM (
-        SELECT 'ozon_order_position' AS table_name, id, order_id, coalesce(sale_price, total_price) AS price, captured_at
+        SELECT 'ozon_order_position' AS table_name, id, order_id, coalesce(sale_price, total_price) AS price,
+            captured_at
         FROM ozon_order_position
         UNION ALL
         SELECT 'ozon_order_return', id, order_id, market_price, captured_at FROM ozon_order_return

@@ -8,4 +8,6 @@ WITH sent AS (
 SELECT kind, id, last_date, total_price, weight,
     if(fetched_at < '2021-07-01', TIMESTAMP '2021-07-01', TIMESTAMP '2022-01-01') AS update_date
 FROM sent
-QUALIFY row_number() OVER (PARTITION BY kind, id, update_date ORDER BY fetched_at DESC, response_id DESC, place DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY kind, id, update_date ORDER BY fetched_at DESC, response_id DESC, place DESC
+) = 1

@@ -79,7 +79,7 @@ class Recommender:
 
         # Without a rule a good scores its share, so it can only place if at most ``places`` - 1 goods
         # that the customer lacks rank above it.
-        ranks = histories.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("history") + places)).alias("rank"))
+        ranks = histories.selectExpr("customer_id", f"explode(sequence(1, history + {places})) AS rank")
         by_rank = lookup(ranks, self.goods, ["rank"])
 
         offers = (

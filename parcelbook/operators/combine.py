@@ -32,5 +32,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def inline_rows(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Sequence[object]] = ()) -> DataFrame:
     """A few constant rows, or none, as a relation whose size the optimizer knows."""
     if not rows:
-        return spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]).limit(0)
+        nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
+        return spark.range(0).selectExpr(*nulls).limit(0)
     return spark.createDataFrame(pa.table(list(zip(*rows)), names=list(columns)), ddl(columns))

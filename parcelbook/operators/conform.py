@@ -48,7 +48,8 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def cast_columns(rows: DataFrame, columns: Mapping[str, str], *others: str) -> DataFrame:
     """Select the named columns with the given SQL types, and then the ``others`` as they are."""
-    return rows.selectExpr(*[f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()], *others)
+    casts = [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
+    return rows.selectExpr(*casts, *others)
 
 
 def null_columns(names: Iterable[str]) -> Column:

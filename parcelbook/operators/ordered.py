@@ -195,6 +195,6 @@ def as_of_join(
 
     # A record's ``_row_tie`` is null, which puts it ahead of the rows of the same instant.
     keyed = records.dropna(subset=list(on))
-    merged = union_all([timeline(rows, row_order, "_row_tie", "_row"), timeline(keyed, record_order, "_tie", "_record")])
-    ordered = OrderedGroups.of(materialize(merged), on, ["_time", "_row_tie", "_tie"])
+    sides = [timeline(rows, row_order, "_row_tie", "_row"), timeline(keyed, record_order, "_tie", "_record")]
+    ordered = OrderedGroups.of(materialize(union_all(sides)), on, ["_time", "_row_tie", "_tie"])
     return ordered.with_previous(name, F.col("_record")).rows().where("_row IS NOT NULL").select("_row.*", name)

@@ -1 +1 @@
-"""The rules of the loads as lazy DataFrame plans. Nothing here writes."""
+"""The rules of the loads as DataFrame transformations. Nothing here writes."""

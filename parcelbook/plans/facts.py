@@ -19,6 +19,7 @@ from parcelbook.operators.conform import acceptable_rows
 from parcelbook.operators.latest import greatest_by_key, latest_by_key
 from parcelbook.periods import Load
 from parcelbook.plans.dimensions import RETURN_TYPE, UNLISTED_OZON_TYPE
+from parcelbook.plans.staging import placed_since
 
 _SALE_KEY = ("order_number", "posting_number", "position_id")
 
@@ -147,7 +148,7 @@ def sale_rows(candidates: DataFrame) -> DataFrame:
 def _postings(headers: DataFrame, load: Load, *extra: str) -> DataFrame:
     """The headers in the window, with what a fact row takes from them in one struct."""
     posting = "struct(order_number, posting_number, from_d AS order_date, to_d AS end_date, customer_id) AS posting"
-    return headers.where(F.col("from_d") >= moment(load.cursor)).selectExpr("id AS order_id", posting, *extra)
+    return headers.where(placed_since(load.cursor)).selectExpr("id AS order_id", posting, *extra)
 
 
 def _priced(lines: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ WITH elements AS (
 ), typed AS (
     SELECT
         CASE WHEN json_type(e, '$.id') IN ('BIGINT', 'UBIGINT') THEN try_cast(e ->> '$.id' AS BIGINT) END AS id,
-        CASE WHEN json_type(e, '$.goodId') IN ('BIGINT', 'UBIGINT') THEN try_cast(e ->> '$.goodId' AS BIGINT) END AS good_id,
-        CASE WHEN json_type(e, '$.count') IN ('BIGINT', 'UBIGINT') THEN try_cast(e ->> '$.count' AS INT) END AS quantity,
+        CASE WHEN json_type(e, '$.goodId') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(e ->> '$.goodId' AS BIGINT) END AS good_id,
+        CASE WHEN json_type(e, '$.count') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(e ->> '$.count' AS INT) END AS quantity,
         CASE WHEN json_type(e, '$.totalPrice') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN try_cast(e ->> '$.totalPrice' AS DOUBLE)::FLOAT END AS total_price,
         try_strptime(e ->> '$.lastDate', '%Y-%m-%d %H:%M:%S') AS last_date,

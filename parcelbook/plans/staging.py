@@ -35,15 +35,20 @@ def to_staging(states: DataFrame, spec: TableSpec, update_date: Column) -> DataF
     return cast_columns(states.withColumns(values), spec.columns)
 
 
+def placed_since(cursor: datetime) -> Column:
+    """The window of a load: inclusive, without an end, and by when an order was placed, not changed."""
+    return F.col("from_d") >= moment(cursor)
+
+
 def header_batch(headers: DataFrame, spec: TableSpec, cursor: datetime, update_date: Column) -> DataFrame:
     """The headers that are not dated before the cursor. One without a date goes on, to be rejected."""
-    in_window = F.col("from_d").isNull() | (F.col("from_d") >= moment(cursor))
+    in_window = F.col("from_d").isNull() | placed_since(cursor)
     return to_staging(headers.where(in_window), spec, update_date)
 
 
 def children_in_window(children: DataFrame, headers: DataFrame, cursor: datetime) -> DataFrame:
     """The lines or returns of orders placed at or after the cursor, whatever else the header lacks."""
-    orders = headers.where(F.col("from_d") >= moment(cursor)).select(F.col("id").alias("order_id"))
+    orders = headers.where(placed_since(cursor)).select(F.col("id").alias("order_id"))
     return lookup(children, orders, ["order_id"], "left_semi")
 
 
@@ -59,13 +64,12 @@ def recent_states(landing: Landing, marketplace: Marketplace, cursor: datetime)
     replace it. So everything captured before the first such state is skipped in the scan. Undated
     headers are kept from the cursor on; older ones went to quarantine in earlier runs.
     """
-    in_window, start = F.col("from_d") >= moment(cursor), moment(cursor)
-    headers = landing.captures(marketplace.orders)
-    may_be_staged = dict.fromkeys(marketplace.children, order_id_span(headers, cursor)) | {marketplace.orders: in_window}
-    captures = {spec: landing.captures(spec) for spec in marketplace.children} | {marketplace.orders: headers}
-    times = union_all(rows.where(may_be_staged[spec]).select("captured_at") for spec, rows in captures.items())
-    first = times.agg(F.least(F.min("captured_at"), start)).first()[0]
-    return {spec: current_rows(rows.where(F.col("captured_at") >= moment(first))) for spec, rows in captures.items()}
+    captures = {spec: landing.captures(spec) for spec in marketplace.tables}
+    headers, span = captures[marketplace.orders], order_id_span(captures[marketplace.orders], cursor)
+    stageable = [headers.where(placed_since(cursor)), *[captures[spec].where(span) for spec in marketplace.children]]
+    first = union_all(rows.select("captured_at") for rows in stageable).agg(F.min("captured_at")).first()[0]
+    recent = F.col("captured_at") >= moment(min(first or cursor, cursor))
+    return {spec: current_rows(rows.where(recent)) for spec, rows in captures.items()}
 
 
 def order_id_span(headers: DataFrame, cursor: datetime) -> Column:
@@ -73,7 +77,7 @@ def order_id_span(headers: DataFrame, cursor: datetime) -> Column:
 
     Unlike the join that follows, it reaches the scan. Where ids grow with time it skips most files.
     """
-    low, high = headers.where(F.col("from_d") >= moment(cursor)).agg(F.min("id"), F.max("id")).first()
+    low, high = headers.where(placed_since(cursor)).agg(F.min("id"), F.max("id")).first()
     return F.col("order_id").between(F.lit(low), F.lit(high))
 
 

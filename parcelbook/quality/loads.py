@@ -144,10 +144,12 @@ def goods_missing_from_dimensions(spark: SparkSession, source: Source) -> DataFr
     tables = open_tables(spark, source)
     by_good = tables.read(FACT).groupBy("position_id")
     goods = by_good.agg(
-        F.count("*").alias("fact_rows"), F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order")
+        F.count("*").alias("fact_rows"),
+        F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"),
     )
     marked = tables.read(MARKING).selectExpr("id AS position_id", "true AS has_marking")
-    stocked = tables.read(POSITION).selectExpr("good_id AS position_id").distinct().withColumn("has_position", F.lit(True))
+    stocked = tables.read(POSITION).selectExpr("good_id AS position_id", "true AS has_position").distinct()
     return (
         goods.join(marked, "position_id", "left")
         .join(stocked, "position_id", "left")

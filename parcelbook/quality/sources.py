@@ -131,12 +131,14 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     cells = defaultdict(list)
     for table, rows in tables.items():
         for sql_type in dict.fromkeys(dict(rows.dtypes).values()):
-            numbered = [rows[name].alias(str(columns.index((table, name)))) for name, kind in rows.dtypes if kind == sql_type]
+            names = [name for name, kind in rows.dtypes if kind == sql_type]
+            numbered = [rows[name].alias(str(columns.index((table, name)))) for name in names]
             cells[sql_type].append(rows.unpivot([], numbered, "column_no", "value"))
 
     def profile(sql_type: str) -> DataFrame:
         is_empty = F.col("value") == "" if sql_type == "string" else F.lit(False)
-        by_value = union_all(cells[sql_type]).groupBy(F.col("column_no").cast("int").alias("column_no"), "value").count()
+        column_no = F.col("column_no").cast("int").alias("column_no")
+        by_value = union_all(cells[sql_type]).groupBy(column_no, "value").count()
         return by_value.groupBy("column_no").agg(
             F.sum("count").alias("row_count"),
             F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),

@@ -5,7 +5,8 @@ WITH captures(table_name, id, captured_at, state) AS (
     UNION ALL
     SELECT 'ozon_order', id, captured_at, json_array(*COLUMNS(* EXCLUDE (captured_at))) FROM ozon_order
     UNION ALL
-    SELECT 'ozon_order_position', id, captured_at, json_array(*COLUMNS(* EXCLUDE (captured_at))) FROM ozon_order_position
+    SELECT 'ozon_order_position', id, captured_at,
+        json_array(*COLUMNS(* EXCLUDE (captured_at))) FROM ozon_order_position
     UNION ALL
     SELECT 'ozon_order_return', id, captured_at, json_array(*COLUMNS(* EXCLUDE (captured_at))) FROM ozon_order_return
 ), kinds AS (

@@ -62,4 +62,5 @@ def good_families(spark: SparkSession, source: Source, one_in: int = 20) -> Data
     contents = basket_contents(spark, source)
     pairs = _frequent_pairs(contents, MIN_TOGETHER)
     links = pairs.where(F.col("together") * one_in >= F.greatest("baskets_a", "baskets_b")).select("good_a", "good_b")
-    return connected_components(contents.select("item").distinct(), links).toDF("position_id", "family_id", "family_size")
+    families = connected_components(contents.select("item").distinct(), links)
+    return families.toDF("position_id", "family_id", "family_size")

@@ -90,7 +90,7 @@ def abc_goods(spark: SparkSession, source: Source, a_percent: int = 80, b_percen
 
     abc_class = F.when(earlier_places_below(a_percent), "A").when(earlier_places_below(b_percent), "B").otherwise("C")
     share = (F.col("earlier") + revenue).cast("double") / total.cast("double")
-    return ranked.select("position_id", "revenue", "place", share.alias("cumulative_share"), abc_class.alias("abc_class"))
+    return ranked.withColumns({"cumulative_share": share, "abc_class": abc_class}).drop("behind", "earlier")
 
 
 def stock_cover(spark: SparkSession, source: Source, as_of: datetime = HISTORY_END, days: int = 90) -> DataFrame:

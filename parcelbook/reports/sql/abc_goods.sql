@@ -8,6 +8,7 @@ WITH goods AS (
     WINDOW best AS (ORDER BY revenue DESC, position_id)
 )
 SELECT position_id, revenue, place, so_far / total AS cumulative_share,
-    CASE WHEN (so_far - revenue) * 100 < total * 80 THEN 'A' WHEN (so_far - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END
+    CASE WHEN (so_far - revenue) * 100 < total * 80 THEN 'A'
+        WHEN (so_far - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END
         AS abc_class
 FROM ranked

@@ -1,6 +1,7 @@
 -- uses: sold_rows
 WITH ranked AS (
-    SELECT order_month, (row_number() OVER (PARTITION BY order_month ORDER BY sum(quantity) DESC, position_id))::INT AS place,
+    SELECT order_month,
+        (row_number() OVER (PARTITION BY order_month ORDER BY sum(quantity) DESC, position_id))::INT AS place,
         position_id, sum(quantity)::BIGINT AS units, sum(sale_price) AS amount
     FROM sold_rows
     GROUP BY order_month, position_id

@@ -187,6 +187,7 @@ class Change:
         self.pieces = self._rewrite(ranges.sortWithinPartitions(*order))
 
     def commit(self) -> None:
+        """Publish the writes, if they changed anything, and drop the folders that were only steps on the way."""
         if self.pieces != self._before.get("pieces", {}) or self._quarantine != self._before.get("quarantine", []):
             self.publish()
         listed = {path.split("/")[0] for path in (*self.pieces, *self._quarantine)}
@@ -248,7 +249,7 @@ class Change:
         if sum(self.pieces.values()) <= self._table.small_bytes:
             return set(self.pieces), merge_latest(self.rows(), incoming, self._spec, withdraw)
         hits = self._hits(self.pieces, F.col("_metadata.file_name"), incoming, withdraw)
-        touched = self._pieces_named(hits)
+        touched = self._pieces_hit(hits)
         return touched, merge_latest(self.rows(touched), incoming, self._spec, withdraw, in_key_ranges=True)
 
     def _merge_months(self, added: Mapping[str, int], withdraw: DataFrame | None) -> tuple[set[str], DataFrame]:
@@ -258,10 +259,10 @@ class Change:
         They rarely hold many. Only those rows join the merge, and the rest is copied unshuffled.
         """
         incoming, key, [month] = self.rows(added), self._spec.key, self._month_folder
-        shared = {piece for piece in self.pieces if _base_name(piece) in set(map(_base_name, added))}
+        shared = self._pieces_named({_base_name(piece) for piece in added})
         folder_name = F.concat(F.lit(f"{month}="), month)
         hits = materialize(self._hits(self.pieces.keys() - shared, folder_name, incoming, withdraw))
-        others = self._pieces_named(hits)
+        others = self._pieces_hit(hits)
         rivals, bystanders = (lookup(self.rows(others), hits, key, how) for how in ("left_semi", "left_anti"))
         merged = merge_latest(self.rows(shared).unionByName(rivals), incoming, self._spec, withdraw)
         return shared | others, self._gather_months(merged).unionByName(self._with_month(bystanders))
@@ -272,9 +273,11 @@ class Change:
         wanted = [incoming.select(*key), *([] if withdraw is None else [withdraw])]
         return union_all(lookup(stored, each, each.columns, "left_semi").select(*key, "_piece") for each in wanted)
 
-    def _pieces_named(self, hits: DataFrame) -> set[str]:
+    def _pieces_hit(self, hits: DataFrame) -> set[str]:
         """Collects at most one name per entry of the manifest."""
-        names = {row["_piece"] for row in hits.select("_piece").distinct().collect()}
+        return self._pieces_named({row["_piece"] for row in hits.select("_piece").distinct().collect()})
+
+    def _pieces_named(self, names: set[str]) -> set[str]:
         return {piece for piece in self.pieces if _base_name(piece) in names}
 
 

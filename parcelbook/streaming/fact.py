@@ -37,33 +37,37 @@ Records = Mapping[TableSpec, DataFrame]
 
 def stream_fact(run: StreamRun, cursor: datetime = HISTORY_START) -> Table:
     """Keep the fact equal to a full rebuild: unlike the monthly load, withdraw rows that lose their basis."""
-    fact = run.table(LIVE_FACT)
-
-    def apply(batch: DataFrame) -> None:
-        batch = materialize(batch)
-        arrived = {
-            spec: batch.where(F.col("source") == spec.name).select(*capture_columns(spec)) for spec in MARKETPLACE_OF
-        }
-
-        # The record tables commit after the fact. Until they do, a repeated batch still finds the
-        # old states, and with them the postings that its records have left.
-        with ExitStack() as stack:
-            changes = {spec: stack.enter_context(run.table(capture_table(spec)).change()) for spec in arrived}
+    records = union_all(run.source(spec).withColumn("source", F.lit(spec.name)) for spec in MARKETPLACE_OF)
+    run.for_each_batch(records, lambda batch: _apply(run, _by_source(materialize(batch)), cursor))
+    return run.table(LIVE_FACT)
+
+
+def _by_source(batch: DataFrame) -> Records:
+    return {spec: batch.where(F.col("source") == spec.name).select(*capture_columns(spec)) for spec in MARKETPLACE_OF}
+
+
+def _apply(run: StreamRun, arrived: Records, cursor: datetime) -> None:
+    """Merge a batch into the record tables and the fact.
+
+    The record tables commit after the fact. Until they do, a repeated batch still finds the old
+    states, and with them the postings that its records have left.
+    """
+    with ExitStack() as stack:
+        changes = {spec: stack.enter_context(run.table(capture_table(spec)).change()) for spec in arrived}
+        touched = None
+        if any(change.pieces for change in changes.values()):
             before = {spec: change.rows() for spec, change in changes.items()}
-            side_by_side(fact.spark, [partial(change.upsert, arrived[spec]) for spec, change in changes.items()])
-            after = {spec: change.rows() for spec, change in changes.items()}
-
-            touched = None
-            if not all(change.is_first for change in changes.values()):
-                touched = materialize(_touched_postings(arrived, before))
-                after |= {each.orders: lookup(after[each.orders], touched, _POSTING, "left_semi") for each in MARKETPLACES}
-            load = Load(cursor, load_time=cursor)
-            candidates = fact_candidates(DerivedWarehouse(run.landing, load, after).fact_input, load)
-            with fact.change() as change:
-                change.upsert(candidates.drop("update_date"), withdraw=touched)
-
-    run.for_each_batch(union_all(run.source(spec).withColumn("source", F.lit(spec.name)) for spec in MARKETPLACE_OF), apply)
-    return fact
+            touched = materialize(_touched_postings(arrived, before))
+
+        side_by_side(run.landing.spark, [partial(change.upsert, arrived[spec]) for spec, change in changes.items()])
+        after = {spec: change.rows() for spec, change in changes.items()}
+        if touched is not None:
+            for marketplace in MARKETPLACES:
+                after[marketplace.orders] = lookup(after[marketplace.orders], touched, _POSTING, "left_semi")
+
+        staged = DerivedWarehouse(run.landing, Load(cursor, load_time=cursor), after)
+        with run.table(LIVE_FACT).change() as fact:
+            fact.upsert(fact_candidates(staged.fact_input, staged.load).drop("update_date"), withdraw=touched)
 
 
 def _touched_postings(arrived: Records, before: Records) -> DataFrame:

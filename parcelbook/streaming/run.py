@@ -37,7 +37,8 @@ class StreamRun:
 
     def run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer.option("checkpointLocation", f"{self.location}/_checkpoint").trigger(**trigger).start().awaitTermination()
+        query = writer.option("checkpointLocation", f"{self.location}/_checkpoint").trigger(**trigger).start()
+        query.awaitTermination()
 
     def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame], object]) -> None:
         """After a stop Spark delivers the last batch again, so ``apply`` must be safe to repeat."""

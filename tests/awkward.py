@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
-from tests.records import LandingBuilder, at, claim, edit, header, line, marking, position, response
+from tests.records import at, edit, header, line, marking, position, response
 
 _TICK = timedelta(microseconds=1)
 
@@ -19,102 +19,117 @@ _STATUS_PAIRS += [("Complete", "sold "), ("complete", "defect")]
 _OZON_STATUSES = ["delivered"] * 9 + ["cancelled", "on_hold", "Delivered", "sold", "", None]
 _GOODS = [100] * 4 + [101, 101, 102, 102, 103, 104, 105, 9, -1, 2**62]
 
-
-def awkward_records(seed: int, orders: int = 150) -> dict[str, list[dict]]:
-    rng = random.Random(seed)
-    pick = rng.choice
-
-    def or_null(value, share=0.04):
-        return None if rng.random() < share else value
-
-    def time() -> datetime:
-        if rng.random() < 0.3:
-            return at(pick(_EDGES)) + pick([-1, 0, 0, 1]) * _TICK
-        return at("2019-11-01") + timedelta(seconds=rng.uniform(0, 830 * 86400))
-
-    def later(start: datetime) -> datetime:
-        return start + timedelta(days=pick([0, 0, 1, 7, 7, 30, 30, 70])) + pick([0, 0, 1]) * _TICK
-
-    def captures(first: datetime, state) -> list[dict]:
+# The last two texts sort differently by code point and by UTF-16 unit.
+_CLAIM_NUMBERS = [None, "9", "10", "95", "", "Я", "📦", "￮"]
+
+_STATUS_EDITS = [
+    edit(4, 30, "on_hold", None, "OZON"),
+    edit(1, 30, "new", "waiting", "WB"),
+    edit(2, 29, "on_hold", "on_hold", "OZON"),
+    edit(3, 31, "complete", "defect", None),
+    edit(5, 17, "complete", None, "WB"),
+    edit(-6, 4, "cancel", "canceled", "ozon"),
+]
+
+
+class _Draw:
+    """A repeatable source of such values and records."""
+
+    def __init__(self, seed: int, orders: int):
+        self.rng = random.Random(seed)
+        self.pick = self.rng.choice
+        self.order_ids = [-(2**63), 2**63 - 1, *range(orders)]
+
+        # Several headers of either marketplace are entered for each of these.
+        self.postings = [self.posting() for _ in range(orders // 2)]
+
+    def or_null(self, value, share=0.04):
+        return None if self.rng.random() < share else value
+
+    def time(self) -> datetime:
+        if self.rng.random() < 0.3:
+            return at(self.pick(_EDGES)) + self.pick([-1, 0, 0, 1]) * _TICK
+        return at("2019-11-01") + timedelta(seconds=self.rng.uniform(0, 830 * 86400))
+
+    def later(self, start: datetime) -> datetime:
+        return start + timedelta(days=self.pick([0, 0, 1, 7, 7, 30, 30, 70])) + self.pick([0, 0, 1]) * _TICK
+
+    def price(self) -> float | None:
+        return self.or_null(self.pick([10.1, 10.1, 20.2, 20.2, 30.3, 499978.59, 7.0, 0.0, -0.0, -5.5, 1e-60]))
+
+    def posting(self) -> dict:
+        placed = self.time()
+        return {
+            "order_number": self.pick(["", "007", "7 ", "Я📦'\"", *"ABCDEFGHIJKLMNOP"]),
+            "posting_number": self.pick(["", "1", "2"]),
+            "from_d": placed,
+            "to_d": self.or_null(self.pick([self.later(placed)] * 9 + [at("1969-12-31 23:59:59.5")]), 0.3),
+            "customer_id": self.or_null(self.pick([-1, *range(1, 25)]), 0.1),
+        }
+
+    def header(self, id: int, posting: dict) -> dict:
+        entered = self.pick([posting] * 9 + [self.pick(self.postings)])
+        statuses = dict(zip(["wb_status", "wb_customer_status"], self.pick(_STATUS_PAIRS)))
+        values = {name: self.or_null(value, 0.02) for name, value in entered.items()}
+        return header(id, total_price=self.price(), ozon_status=self.pick(_OZON_STATUSES), **statuses, **values)
+
+    def line(self, id: int, order_id: int) -> dict:
+        link = self.or_null(self.pick([order_id] * 12 + [self.pick(self.order_ids), 999_999]))
+        prices = {name: self.price() for name in ("total_price", "sale_price", "market_price")}
+        quantity = self.or_null(self.pick([1, 1, 2, 5, 0, -1]))
+        return line(id, link, self.or_null(self.pick(_GOODS)), quantity=quantity, **prices)
+
+    def claim(self, id: int, order_id: int) -> dict:
+        values = {"return_id": self.pick(_CLAIM_NUMBERS), "market_price": self.or_null(self.pick([1.5, 2.5]))}
+        return self.line(id, order_id) | values
+
+    def captures(self, first: datetime, state, *arguments) -> list[dict]:
         """A record's states, of which some repeat the one before and some are landed twice."""
-        rows, current = [], state()
-        for captured_at in sorted({later(first) for _ in range(pick([1, 1, 2, 3, 4]))}):
-            current = pick([current, state()])
-            rows += [current | {"captured_at": captured_at}] * pick([1, 1, 1, 2])
+        rows, current = [], state(*arguments)
+        for captured_at in sorted({self.later(first) for _ in range(self.pick([1, 1, 2, 3, 4]))}):
+            current = self.pick([current, state(*arguments)])
+            rows += [current | {"captured_at": captured_at}] * self.pick([1, 1, 1, 2])
         return rows
 
-    def price():
-        return or_null(pick([10.1, 10.1, 20.2, 20.2, 30.3, 499978.59, 7.0, 0.0, -0.0, -5.5, 1e-60]))
-
-    # Several headers of either marketplace are entered for each of these.
-    postings = [
-        {"order_number": pick(["", "007", "7 ", "Я📦'\"", *"ABCDEFGHIJKLMNOP"]), "posting_number": pick(["", "1", "2"])}
-        | {"from_d": (placed := time()), "to_d": or_null(pick([later(placed)] * 9 + [at("1969-12-31 23:59:59.5")]), 0.3)}
-        | {"customer_id": or_null(pick([-1, *range(1, 25)]), 0.1)}
-        for _ in range(orders // 2)
-    ]
-    ids = [-(2**63), 2**63 - 1, *range(orders)]
-    records: dict[str, list[dict]] = {"ozon_order_return": []}
-    for marketplace in ("wb", "ozon"):
-        headers, lines = records[f"{marketplace}_order"], records[f"{marketplace}_order_position"] = [], []
-        for id in ids:
-            posting = pick(postings)
-
-            def header_state() -> dict:
-                seller, customer = pick(_STATUS_PAIRS)
-                entered = {name: or_null(value, 0.02) for name, value in pick([posting] * 9 + [pick(postings)]).items()}
-                statuses = {"wb_status": seller, "wb_customer_status": customer, "ozon_status": pick(_OZON_STATUSES)}
-                return header(id, total_price=price(), **entered, **statuses)
-
-            def child_state(build, number: int, **values) -> dict:
-                order_id = or_null(pick([id] * 12 + [pick(ids), 999_999]))
-                quantity = or_null(pick([1, 1, 2, 5, 0, -1]))
-                return build(number, order_id, good_id=or_null(pick(_GOODS)), quantity=quantity, **values)
-
-            headers += captures(posting["from_d"], header_state)
-            for _ in range(pick([0, 1, 3, 6, 9])):
-                lines += captures(
-                    posting["from_d"] - timedelta(days=pick([0, 0, 0, 40])),
-                    lambda: child_state(line, len(lines), total_price=price(), sale_price=price(), market_price=price()),
-                )
-            returns = records["ozon_order_return"]
-            for _ in range(pick([0, 1, 5]) if marketplace == "ozon" else 0):
-                numbers = ["9", "10", "95", "", "Я", "📦", "￮", None]
-                returns += captures(
-                    posting["from_d"],
-                    lambda: child_state(claim, len(returns), return_id=pick(numbers), market_price=or_null(pick([1.5, 2.5]))),
-                )
-
-    def feed_time() -> str:
-        moment = pick([time(), at(pick(_EDGES))])
-        return pick([f"{moment:%Y-%m-%d %H:%M:%S}", "{}-{}-{} {}:{}:{}".format(*moment.timetuple())])
-
-    def stock() -> dict:
-        fields = {"goodId": or_null(pick(_GOODS[:-3])), "count": pick([3, 7, 0, -2]), "totalPrice": price()}
-        return position(rng.randrange(30), lastDate=feed_time(), **fields)
-
-    def card() -> dict:
-        labels = {name: pick(["а", "а", "А ", "", "-1", None]) for name in rng.sample(["country", "season", "color"], 1)}
-        return marking(pick(_GOODS[:-4]), typeCode=pick(["007", "7", "-1"]), updatedDate=feed_time(), **labels)
-
-    for name, element in (("erp_position_feed", stock), ("erp_marking_feed", card)):
-        bodies = [[element() for _ in range(rng.randrange(6))] for _ in range(60)]
-        bodies += [None, "", "null", "<html>", '{"rows": []}', '[{"id": 1', [element(), None], [5, element(), {"id": 1}]]
-        numbers = rng.sample(range(1000), len(bodies))
-        records[name] = [response(n, body, pick([time(), at(pick(_EDGES))]), time()) for n, body in zip(numbers, bodies)]
-
-    records["type_order_edit"] = [
-        edit(4, 30, "on_hold", None, "OZON"),
-        edit(1, 30, "new", "waiting", "WB"),
-        edit(2, 29, "on_hold", "on_hold", "OZON"),
-        edit(3, 31, "complete", "defect", None),
-        edit(5, 17, "complete", None, "WB"),
-        edit(-6, 4, "cancel", "canceled", "ozon"),
-    ]
-    for rows in records.values():
-        rng.shuffle(rows)
-    return records
+    def marketplace(self) -> tuple[list[dict], list[dict], list[dict]]:
+        headers, lines, returns = [], [], []
+        for id in self.order_ids:
+            posting = self.pick(self.postings)
+            headers += self.captures(posting["from_d"], self.header, id, posting)
+            for _ in range(self.pick([0, 1, 3, 6, 9])):
+                first_seen = posting["from_d"] - timedelta(days=self.pick([0, 0, 0, 40]))
+                lines += self.captures(first_seen, self.line, len(lines), id)
+            for _ in range(self.pick([0, 1, 5])):
+                returns += self.captures(posting["from_d"], self.claim, len(returns), id)
+        return headers, lines, returns
+
+    def feed_time(self) -> str:
+        time = self.time()
+        return self.pick([f"{time:%Y-%m-%d %H:%M:%S}", "{}-{}-{} {}:{}:{}".format(*time.timetuple())])
+
+    def position(self) -> dict:
+        values = {"goodId": self.or_null(self.pick(_GOODS[:-3])), "count": self.pick([3, 7, 0, -2])}
+        return position(self.rng.randrange(30), totalPrice=self.price(), lastDate=self.feed_time(), **values)
+
+    def marking(self) -> dict:
+        label = {self.pick(["country", "season", "color"]): self.pick(["а", "а", "А ", "", "-1", None])}
+        code = self.pick(["007", "7", "-1"])
+        return marking(self.pick(_GOODS[:-4]), typeCode=code, updatedDate=self.feed_time(), **label)
+
+    def feed(self, element) -> list[dict]:
+        bodies = [[element() for _ in range(self.rng.randrange(6))] for _ in range(60)]
+        bodies += [None, "", "null", "<html>", '{"rows": []}', '[{"id": 1']
+        bodies += [[element(), None], [5, element(), {"id": 1}]]
+        numbers = self.rng.sample(range(1000), len(bodies))
+        return [response(number, body, self.time(), self.time()) for number, body in zip(numbers, bodies)]
 
 
-def land_awkward_records(land: LandingBuilder, seed: int) -> None:
-    land(**awkward_records(seed))
+def awkward_records(seed: int, orders: int = 150) -> dict[str, list[dict]]:
+    """The rows of every source, in no order."""
+    draw, records = _Draw(seed, orders), {"type_order_edit": list(_STATUS_EDITS)}
+    records["wb_order"], records["wb_order_position"], _ = draw.marketplace()
+    records["ozon_order"], records["ozon_order_position"], records["ozon_order_return"] = draw.marketplace()
+    records["erp_position_feed"], records["erp_marking_feed"] = draw.feed(draw.position), draw.feed(draw.marking)
+    for rows in records.values():
+        draw.rng.shuffle(rows)
+    return records

@@ -10,7 +10,7 @@ from parcelbook.session import build_session
 from parcelbook.sources.database import Database
 from parcelbook.sources.landing import Landing
 from parcelbook.storage.warehouse import Warehouse
-from tests.awkward import land_awkward_records
+from tests.awkward import awkward_records
 from tests.records import LandingBuilder
 
 
@@ -60,7 +60,7 @@ def sample() -> str:
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     builder = LandingBuilder(tmp_path_factory.mktemp("awkward"))
-    land_awkward_records(builder, seed=1)
+    builder(**awkward_records(seed=1))
     return builder.location
 
 

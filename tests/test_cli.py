@@ -73,6 +73,7 @@ def empty_warehouse(spark):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs_before_any_data_has_come(spark, command, land, empty_warehouse, tmp_path, name):
-    command(f"--landing {land.location} --warehouse {empty_warehouse.location} report {name} --output {tmp_path}/result")
+    folders = f"--landing {land.location} --warehouse {empty_warehouse.location}"
+    command(f"{folders} report {name} --output {tmp_path}/result")
     always_listed = {"open_order_backlog": 2 * 731, "source_column_profile": 44}
     assert spark.read.parquet(f"{tmp_path}/result").count() == always_listed.get(name, 0)

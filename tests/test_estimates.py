@@ -34,7 +34,7 @@ def test_a_summary_stays_small_with_a_million_customers(spark):
     fact = spark.range(2_000_000).selectExpr("id DIV 2 AS customer_id", "make_date(2021, 1 + id % 2, 1) AS order_date")
     sketches = estimates.monthly_customer_sketches(fact)
     assert all(len(row.customers) < 70_000 for row in sketches.collect())
-    assert [row.customers for row in estimates.customers_per_period(sketches).collect()] == [pytest.approx(1e6, rel=0.02)] * 5
+    assert values(estimates.customers_per_period(sketches), "customers") == [(pytest.approx(1e6, rel=0.02),)] * 5
 
 
 def test_price_quantiles_lie_within_one_percent_in_rank(spark, folder):

@@ -59,19 +59,22 @@ def judge(body, feed):
 
 def tricky_bodies(sound: dict) -> list:
     text = json.dumps(sound, ensure_ascii=False)
-    literals = ["null", "true", "0", "-0", "1.0", "1e2", "1E-2", "0.1", "1e39", "2147483647", "2147483648", "-2147483648"]
+    literals = ["null", "true", "0", "-0", "1.0", "1e2", "1E-2", "0.1", "1e39"]
+    literals += ["2147483647", "2147483648", "-2147483648"]
     literals += ["9223372036854775807", "9223372036854775808", "1" * 50, "0." + "3" * 50, "01", "+1", "1.", ".5", "0x1"]
     literals += ["NaN", "Infinity", "-Infinity", '"NaN"', '"7"', '""', "'x'", "[]", "[1]", "{}", '{"a":1,"a":2}']
-    literals += ['"a\nb"', '"a\tb"', r'"a\qb"', r'"\u12"', r'"Ж📦 \" \\ \/ ""', '"null"', "nul"]
+    literals += ['"a\nb"', '"a\tb"', r'"a\qb"', r'"\u12"', '"null"', "nul"]
+    literals += [r'"\u0416\ud83d\udce6 \" \\ \/ \u0022"']
     literals += ['"2021-3-5 1:2:3"', '"2020-02-29 23:59:59"', '"2021-02-29 00:00:00"', '"2021-01-01 24:00:00"']
     literals += ['"2021-01-01 00:00:60"', '"2021-01-01T00:00:00"', '"2021-01-01"', '" 2021-01-01 00:00:00"']
     literals += [r'"2021-01-01 00:00:00\n"', '"2021-01-01 00:00:00.5"', '"0000-01-01 00:00:00"', '"21-01-01 00:00:00"']
     literals += ['"0001-01-01 00:00:00"', '"1582-10-10 00:00:00"', '"2021-03-28 02:30:00"', '"٢٠٢١-01-01 00:00:00"']
 
-    bodies = [None, "", " ", "[]", " [ ]\r\n", "[", "]", "[,]", text, f"[{text},]", f"[{text}] x", f"[{text}]]", "<html>"]
-    bodies += [f"[{text}][{text}]", f"[{text}],[{text}]", f"﻿[{text}]", f"[{text}] // note", f"[[{text}]]"]
+    bodies = [None, "", " ", "[]", " [ ]\r\n", "[", "]", "[,]", "<html>"]
+    bodies += [text, f"[{text},]", f"[{text}] x", f"[{text}]]"]
+    bodies += [f"[{text}][{text}]", f"[{text}],[{text}]", f"\ufeff[{text}]", f"[{text}] // note", f"[[{text}]]"]
     bodies += [json.dumps([text]), json.dumps([sound, text]).replace('\\"', "\\u0022"), json.dumps(f"[{text}]")]
-    bodies += [json.dumps([sound, sound], indent=2), f"[{text}]".replace('"id"', r'"id"'), f"[{text}]\0"]
+    bodies += [json.dumps([sound, sound], indent=2), f"[{text}]".replace('"id"', r'"\u0069d"'), f"[{text}]\0"]
     bodies += [f"[{text}]"[:length] for length in range(1, len(text), 7)]
     for literal in literals:
         bodies += [literal, f"[{text},{literal},{text}]", f'[{text[:-1]},"extra":{literal}}}]']
@@ -87,13 +90,14 @@ def tricky_bodies(sound: dict) -> list:
     return bodies
 
 
-@pytest.mark.parametrize("feed, sound", [(POSITIONS, position(1)), (MARKINGS, marking(1))], ids=["positions", "markings"])
+@pytest.mark.parametrize("feed, sound", [(POSITIONS, position(1)), (MARKINGS, marking(1))])
 def test_verdicts_and_values_equal_those_of_a_strict_parser(spark, land, landing, feed, sound):
     bodies = tricky_bodies(sound)
     land(**{f"{feed.table.name}_feed": [response(number, body) for number, body in enumerate(bodies)]})
     audit = {row.response_id: row[2:] for row in erp_feed_audit(spark, land.location).collect()}
     accepted = {}
-    for number, _, *element in values(accepted_elements(landing.responses(feed), feed), "response_id", "place", *feed.keys.values()):
+    loaded = accepted_elements(landing.responses(feed), feed)
+    for number, _, *element in values(loaded, "response_id", "place", *feed.keys.values()):
         accepted.setdefault(number, []).append(tuple(element))
 
     wrong = []
@@ -108,6 +112,7 @@ def test_verdicts_and_values_equal_those_of_a_strict_parser(spark, land, landing
 
 
 def test_null_labels_are_filled_and_empty_ones_kept(land, landing):
-    land(erp_marking_feed=[response(1, [marking(5, country=None, color="", weight=None, updatedDate="2021-3-5 1:2:3")])])
+    card = marking(5, country=None, color="", weight=None, updatedDate="2021-3-5 1:2:3")
+    land(erp_marking_feed=[response(1, [card])])
     elements = accepted_elements(landing.responses(MARKINGS), MARKINGS)
     assert values(elements, "country", "color", "weight", "last_date") == [("-1", "", None, at("2021-03-05 01:02:03"))]

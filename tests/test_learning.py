@@ -25,7 +25,7 @@ def area_under_curve(outcomes, scores):
 
 def test_return_risk_ranks_lines_better_than_their_product_type(spark, sample, tmp_path):
     headers = frame(sample, "stage_ozon_order").query("ozon_status == 'delivered'").set_index("id")
-    lines = frame(sample, "stage_ozon_order_position").dropna(subset=["good_id"]).query("total_price > 0").set_index("id")
+    lines = frame(sample, "stage_ozon_order_position").query("good_id.notna() and total_price > 0").set_index("id")
     lines = lines[lines.order_id.isin(headers.index)]
     returned = frame(sample, "stage_ozon_order_return")[["order_id", "good_id"]].dropna().itertuples(index=False)
     lines = lines.assign(
@@ -47,10 +47,11 @@ def test_cancellation_risk_ranks_orders_better_than_their_amount_without_seeing_
     orders = orders[orders.buyer_status.isin([*risk.COMPLETED_STATUSES, *risk.CANCELLED_STATUSES])]
     cancelled, early = orders.buyer_status.isin(risk.CANCELLED_STATUSES), orders.from_d < "2021-07-01"
 
-    scored = risk.cancellation_risk(spark, sample, location=str(tmp_path)).toPandas().sort_values(["marketplace", "order_id"])
+    scored = risk.cancellation_risk(spark, sample, location=str(tmp_path)).sort("marketplace", "order_id").toPandas()
     assert (list(scored.order_id), list(scored.cancelled)) == (list(orders.id[~early]), list(cancelled[~early]))
     assert scored.probability.mean() == pytest.approx(cancelled[early].mean(), abs=0.05)
-    assert area_under_curve(scored.cancelled, scored.probability) > area_under_curve(scored.cancelled, orders.total_price[~early])
+    by_amount = area_under_curve(scored.cancelled, orders.total_price[~early])
+    assert area_under_curve(scored.cancelled, scored.probability) > by_amount
 
     blind = risk.cancellation_examples(spark, sample).where("from_d >= '2021-07-01'").drop("outcome")
     again = values(risk.RiskModel.load(spark, str(tmp_path)).score(blind), "marketplace", "order_id", "probability")
@@ -59,7 +60,7 @@ def test_cancellation_risk_ranks_orders_better_than_their_amount_without_seeing_
 
 def test_the_forecast_errs_less_than_repeating_the_last_month(spark, sample):
     sales = frame(sample, "sold_rows").query("quantity > 0")
-    units = sales.pivot_table(index="position_id", columns="order_month", values="quantity", aggfunc="sum", fill_value=0)
+    units = sales.groupby(["position_id", "order_month"]).quantity.sum().unstack(fill_value=0).sort_index(axis=1)
     units = units[units.loc[:, :"2021-09-01"].sum(axis=1) > 0]
     actual = units.loc[:, "2021-10-01":"2021-12-01"]
 
@@ -88,7 +89,8 @@ def test_proposed_seasons_err_far_less_than_the_commonest_season(spark, sample,
     held_out = result.dropna(subset=["known_season"])
     assert sorted(result.id) == sorted(labels.index.difference(training.index))
     assert set(result.predicted_season) <= set(training) and result.confidence.between(0, 1).all()
-    wrong, commonest_wrong = (held_out.known_season.ne(each).sum() for each in (held_out.predicted_season, training.mode()[0]))
+    wrong = (held_out.known_season != held_out.predicted_season).sum()
+    commonest_wrong = (held_out.known_season != training.mode()[0]).sum()
     assert wrong <= 0.6 * commonest_wrong
     assert set(PipelineModel.load(f"{tmp_path}/model").stages[0].labels) == set(training)
 
@@ -112,7 +114,8 @@ def test_segments_are_tight_and_the_stored_model_gives_the_same(spark, sample, t
     assert sorted(customers.customer_id) == sorted(frame(sample, "customer_value_scores").customer_id)
     assert list(centres.index) == [1, 2, 3, 4, 5]
     assert (own <= distances.min(axis=1)).mean() >= 0.97 and own.sum() <= 0.4 * (points**2).to_numpy().sum()
-    assert values(segments.assign_segments(PipelineModel.load(f"{tmp_path}/model"), result.drop("segment"))) == values(result)
+    stored = PipelineModel.load(f"{tmp_path}/model")
+    assert values(segments.assign_segments(stored, result.drop("segment"))) == values(result)
 
 
 def test_equal_customers_share_a_segment(spark, land):
@@ -124,7 +127,8 @@ def test_recommendations_are_new_goods_and_hit_about_as_often_as_the_best_seller
     sales = frame(sample, "sold_rows").query("customer_id != -1")
     history, future = sales[sales.order_date < "2021-07-01"], sales[sales.order_date >= "2021-07-01"]
     owned, bought_later = (rows.groupby("customer_id").position_id.agg(set) for rows in (history, future))
-    popular = list(history.groupby("position_id").customer_id.nunique().sort_values(ascending=False, kind="stable").index)
+    buyers = history.groupby("position_id").customer_id.nunique()
+    popular = list(buyers.sort_values(ascending=False, kind="stable").index)
 
     result = recommendations.good_recommendations(spark, sample).toPandas().sort_values(["customer_id", "place"])
     offers = result.groupby("customer_id").position_id.agg(set)
@@ -134,7 +138,8 @@ def test_recommendations_are_new_goods_and_hit_about_as_often_as_the_best_seller
 
     returning = owned.index.intersection(bought_later.index)
     best_sellers = {c: [good for good in popular[: 10 + len(owned[c])] if good not in owned[c]][:10] for c in returning}
-    hits, plain_hits = (sum(not bought_later[c].isdisjoint(lists[c]) for c in returning) for lists in (offers, best_sellers))
+    hits = sum(not bought_later[c].isdisjoint(offers[c]) for c in returning)
+    plain_hits = sum(not bought_later[c].isdisjoint(best_sellers[c]) for c in returning)
     assert hits >= 0.9 * plain_hits
 
 
@@ -143,5 +148,6 @@ def test_a_companion_of_a_bought_good_beats_a_better_seller(spark, tmp_path):
     pairs += [(customer, 3) for customer in range(30, 70)] + [(70, 1), (71, 4), *[(72, good) for good in (1, 2, 3, 4)]]
     purchases = inline_rows(spark, {"customer_id": "bigint", "position_id": "bigint"}, pairs)
     recommendations.Recommender.train(purchases, str(tmp_path))
-    offers = recommendations.Recommender.load(spark, str(tmp_path)).recommend(purchases.where(F.col("customer_id") >= 70))
+    stored = recommendations.Recommender.load(spark, str(tmp_path))
+    offers = stored.recommend(purchases.where(F.col("customer_id") >= 70))
     assert values(offers.drop("score")) == [(70, 1, 2), (70, 2, 3), (70, 3, 4), (71, 1, 3), (71, 2, 1), (71, 3, 2)]

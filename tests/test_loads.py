@@ -22,13 +22,14 @@ from tests.records import at, claim, data_files, edit, header, line, marking, po
 APRIL = Load(cursor=at("2021-03-01"), load_time=at("2021-04-01"))
 MAY = Load(cursor=at("2021-03-01"), load_time=at("2021-05-01"))
 STRICT = Load(APRIL.cursor, APRIL.load_time, strict=True)
-FACT_COLUMNS = ("order_number", "type_id", "customer_id", "position_id", "price", "sale_price", "market_price", "quantity")
+FACT_COLUMNS = "order_number type_id customer_id position_id price sale_price market_price quantity".split()
 
 
 def test_initialising_completes_a_half_made_warehouse_and_then_changes_nothing(spark, tmp_path, land, landing):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "raw", "mart")
     warehouse.table(WB.orders).create()
-    land(type_order_edit=[edit(2, 18, "packing", None, "OZON"), edit(1, 18, "first try", "", ""), edit(3, 40, "x", "y", None)])
+    edits = [edit(2, 18, "packing", None, "OZON"), edit(1, 18, "first try", "", ""), edit(3, 40, "x", "y", None)]
+    land(type_order_edit=edits)
     initialise(warehouse, landing)
     files = sorted(Path(warehouse.location).rglob("*"))
     initialise(warehouse, landing)
@@ -81,14 +82,20 @@ def test_ozon_fact_over_two_loads(land, landing, warehouse):
     land(
         ozon_order=[header(1), header(2, ozon_status="cancelled"), header(3, ozon_status="disputed")],
         ozon_order_position=[line(1, 1, quantity=5), line(2, 2), line(3, 2), line(4, 3)],
-        ozon_order_return=[claim(1, 1, "9", quantity=2), claim(2, 1, "10", quantity=3), claim(3, 2, "7"), claim(4, 3, None)],
+        ozon_order_return=[
+            claim(1, 1, "9", quantity=2),
+            claim(2, 1, "10", quantity=3),
+            claim(3, 2, "7"),
+            claim(4, 3, None),
+        ],
     )
     run_loads(landing, warehouse, APRIL, marketplaces=[OZON], feeds=())
     summary = ("order_number", "type_id", "quantity")
     assert values(warehouse.read(FACT), *summary) == [("N1", 15, 5), ("N1", 16, 2), ("N2", 16, 2), ("N3", 0, 1)]
     assert values(warehouse.table(FACT).quarantined(), "reason") == [("null: id",)]
 
-    land(ozon_order=[header(3, ozon_status="cancelled", captured_at="2021-04-09")], ozon_order_return=[claim(5, 1, "95")])
+    land(ozon_order=[header(3, ozon_status="cancelled", captured_at="2021-04-09")])
+    land(ozon_order_return=[claim(5, 1, "95")])
     run_loads(landing, warehouse, MAY, marketplaces=[OZON], feeds=())
     assert values(warehouse.read(FACT), *summary, "update_date") == [
         ("N1", 15, 5, MAY.load_time),
@@ -109,7 +116,8 @@ def test_a_shared_key_goes_to_the_greater_row_whichever_marketplace_loads_last(l
 
 
 def test_without_a_header_in_the_window_nothing_is_written(land, landing, warehouse):
-    land(ozon_order=[header(1, from_d="2020-05-01")], ozon_order_position=[line(1, 1)], ozon_order_return=[claim(1, 1, "1")])
+    land(ozon_order=[header(1, from_d="2020-05-01")])
+    land(ozon_order_position=[line(1, 1)], ozon_order_return=[claim(1, 1, "1")])
     stage_marketplace(landing, warehouse, OZON, APRIL)
     assert not data_files(warehouse.location)
 
@@ -125,7 +133,8 @@ def test_a_strict_load_writes_nothing_and_holds_up_the_fact(land, landing, wareh
 
 def test_a_failing_feed_does_not_block_the_other_but_holds_up_the_dimensions(land, landing, warehouse):
     faulty = response(2, [position(2), position(3, count="many")])
-    land(erp_position_feed=[response(1, [position(1)]), faulty, response(3, [])], erp_marking_feed=[response(1, [marking(9)])])
+    land(erp_position_feed=[response(1, [position(1)]), faulty, response(3, [])])
+    land(erp_marking_feed=[response(1, [marking(9)])])
     with pytest.raises(RejectedRows, match="bad_element"):
         stage_feeds(landing, warehouse, STRICT)
     assert (values(warehouse.read(ERP_POSITION)), values(warehouse.read(ERP_MARKING), "id")) == ([], [(9,)])
@@ -138,7 +147,7 @@ def test_a_failing_feed_does_not_block_the_other_but_holds_up_the_dimensions(lan
     assert (reason, json.loads(record)["body"]) == ("bad_element", faulty["body"])
 
 
-def test_a_stopped_monthly_run_keeps_its_cursor_and_completes_when_started_again(spark, awkward, warehouse, monkeypatch):
+def test_a_stopped_monthly_run_keeps_its_cursor_and_can_be_restarted(spark, awkward, warehouse, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
@@ -178,7 +187,8 @@ def test_catching_up_in_two_calls_equals_running_each_month(spark, awkward, tmp_
 
 def test_a_backfill_takes_its_months_with_their_lines_and_leaves_the_cursor(land, landing, warehouse):
     days = ["2021-01-31 23:59:59", "2021-02-01", "2021-03-31 23:59:59.9", "2021-04-01"]
-    land(wb_order=[header(id, from_d=day) for id, day in enumerate(days)], wb_order_position=[line(id, id) for id in range(4)])
+    land(wb_order=[header(id, from_d=day) for id, day in enumerate(days)])
+    land(wb_order_position=[line(id, id) for id in range(4)])
     backfill(landing, warehouse, WB, at("2021-06-02"), date(2021, 2, 1), date(2021, 3, 1))
     assert values(warehouse.read(WB.orders), "id") == values(warehouse.read(WB.lines), "id") == [(1,), (2,)]
     backfill(landing, warehouse, WB, at("2021-06-03"), date(2021, 3, 1))
@@ -188,6 +198,7 @@ def test_a_backfill_takes_its_months_with_their_lines_and_leaves_the_cursor(land
 
 def test_compaction_keeps_the_current_row_of_each_record_in_key_order(spark, awkward):
     compacted = dry_runs.compact_sorted(spark, awkward)
-    assert_matches_sql(compacted.drop("file_no", "row_no"), duckdb_over(awkward), statement("current_wb_order_position"))
+    current = statement("current_wb_order_position")
+    assert_matches_sql(compacted.drop("file_no", "row_no"), duckdb_over(awkward), current)
     ids = [id for _, _, id in values(compacted, "file_no", "row_no", "id")]
     assert ids == sorted(ids)

@@ -24,7 +24,8 @@ def numbers(spark, names, rows):
 
 
 def test_the_last_write_wins_whole_and_ties_go_to_the_greater_row(spark):
-    writes = [(1, 1, "z", 9.0), (1, 2, None, None), (None, 5, "a", 1.0), (None, 5, "a", float("nan")), (None, 5, None, 2.0)]
+    writes = [(1, 1, "z", 9.0), (1, 2, None, None)]
+    writes += [(None, 5, "a", 1.0), (None, 5, "a", float("nan")), (None, 5, None, 2.0)]
     log = inline_rows(spark, {"key": "bigint", "seq": "bigint", "text": "string", "value": "double"}, writes * 2)
     assert str(values(latest_by_key(log, ["key"], ["seq"]))) == "[(None, 5, 'a', nan), (1, 2, None, None)]"
 
@@ -38,7 +39,7 @@ def test_binding_by_position(spark):
 
 
 def test_defaults_fill_omitted_columns_but_not_supplied_nulls(spark):
-    columns = {"id": "bigint", "type_id": "bigint", "customer_id": "bigint", "color": "string", "end_date": "timestamp_ntz"}
+    columns = dict.fromkeys(["id", "type_id", "customer_id"], "bigint") | {"color": "string", "end_date": "date"}
     spec = TableSpec("target", columns, version=None, defaults={**FACT.defaults, **MARKING.defaults})
     assert values(conform(numbers(spark, "customer_id id", [(None, 1), (5, 2)]), spec)) == [
         (1, -1, None, "-1", None),
@@ -52,7 +53,8 @@ def test_defaults_fill_omitted_columns_but_not_supplied_nulls(spark):
 @pytest.mark.parametrize("keys", [["key"], []], ids=["keyed", "one group"])
 def test_ordered_groups_carry_results_across_their_ranges(spark, settings, keys):
     rng = random.Random(2)
-    rows = [(rng.choice([1, 1, None, rng.randrange(99)]), time, rng.choice([None] * 30 + [-3, 5])) for time in range(400)]
+    sparse = [None] * 30 + [-3, 5]
+    rows = [(rng.choice([1, 1, None, rng.randrange(99)]), time, rng.choice(sparse)) for time in range(400)]
     groups = defaultdict(list)
     for row in rows:
         groups[row[0] if keys else 0].append(row)
@@ -73,10 +75,11 @@ def test_ordered_groups_carry_results_across_their_ranges(spark, settings, keys)
 
 def test_as_of_join_takes_the_greatest_record_at_or_before_the_row(spark, settings):
     rng = random.Random(3)
-    rows, records = ([(rng.choice([1, 1, 1, 2, n, None]), rng.randrange(40), n) for n in range(size)] for size in (200, 50))
+    rows = [(rng.choice([1, 1, 1, 2, n, None]), rng.randrange(40), n) for n in range(200)]
+    records = [(rng.choice([1, 1, 1, 2, n, None]), rng.randrange(40), n) for n in range(50)]
     expected = [
-        (*row, max(((time, tie) for key, time, tie in records if key == row[0] is not None and time <= row[1]), default=None))
-        for row in rows
+        (key, time, id, max((r[1:] for r in records if key is not None and r[0] == key and r[1] <= time), default=None))
+        for key, time, id in rows
     ]
     with settings(MANY_RANGES):
         left, right = numbers(spark, "key time id", rows), numbers(spark, "key since tie", records)
@@ -85,7 +88,7 @@ def test_as_of_join_takes_the_greatest_record_at_or_before_the_row(spark, settin
 
 
 def found_sets(spark, baskets, *arguments):
-    contents = numbers(spark, "basket item", [(number, item) for number, basket in enumerate(baskets) for item in basket])
+    contents = numbers(spark, "basket item", [(n, item) for n, basket in enumerate(baskets) for item in basket])
     found = itemsets.frequent_sets(contents, *arguments).collect()
     return sorted((tuple(sorted(each.item for each in row["items"])), row.baskets) for row in found)
 

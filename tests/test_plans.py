@@ -67,7 +67,8 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark, set
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.shuffle.partitions": "32",
     }
-    lines = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 9973) AS key", "xxhash64(id) AS noise")
+    lines = spark.range(300_000, numPartitions=8)
+    lines = lines.selectExpr("if(id % 3 = 0, 0, id % 9973) AS key", "xxhash64(id) AS noise")
     orders = spark.range(20_000).groupBy((F.col("id") % 9973).alias("key")).count()
     with settings(NO_BROADCAST | small_thresholds):
         totals = lookup(lines, orders, ["key"]).groupBy("key").agg(F.max("noise"), F.sum("count"))

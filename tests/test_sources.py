@@ -51,13 +51,13 @@ def test_landed_bodies_come_back_unchanged_from_the_cursor_on(land, landing, fre
 @pytest.mark.parametrize(
     "url, namespace, expected",
     [
-        ("jdbc:mysql://host/shop", ["shop"], "`shop`.`order` WHERE `from\"D` >= TIMESTAMP '2021-01-01 00:00:00'"),
-        ("jdbc:postgresql://host/shop", ["shop", "a"], '"shop"."a"."order" WHERE "from""D" >= TIMESTAMP \'2021-01-01 00:00:00\''),
+        ("jdbc:mysql://host/shop", ["shop"], '`shop`.`order` WHERE `from"D`'),
+        ("jdbc:postgresql://host/shop", ["shop", "a"], '"shop"."a"."order" WHERE "from""D"'),
     ],
 )
 def test_reserved_names_are_quoted_for_each_dialect(spark, url, namespace, expected):
     query = Database(spark, url, namespace=namespace).since_query("order", 'from"D', at("2021-01-01"))
-    assert query == f"SELECT * FROM {expected}"
+    assert query == f"SELECT * FROM {expected} >= TIMESTAMP '2021-01-01 00:00:00'"
 
 
 def test_a_connection_does_not_show_its_login(spark):
@@ -78,8 +78,15 @@ def test_readers_share_the_rows_evenly_whatever_gaps_the_ids_have(spark, databas
 def test_an_extract_lands_the_window_unchanged(land, landing, fresh_landing, database):
     odd = {"order_number": ODD_TEXT, "posting_number": "", "ozon_status": None, "to_d": "2021-03-28 02:30:00.123456"}
     land(
-        ozon_order=[header(1, from_d="2021-03-01", **odd), header(2, from_d="2021-02-28 23:59:59.999999"), header(3, from_d=None)],
-        ozon_order_position=[line(1, 1, sale_price=None, total_price=0.1), line(2, 2), line(3, 3), line(4, None), line(5, 9)],
+        ozon_order=[
+            header(1, from_d="2021-03-01", **odd),
+            header(2, from_d="2021-02-28 23:59:59.999999"),
+            header(3, from_d=None),
+        ],
+        ozon_order_position=[
+            line(1, 1, sale_price=None, total_price=0.1),
+            *[line(id, order_id) for id, order_id in enumerate([2, 3, None, 9], start=2)],
+        ],
         ozon_order_return=[claim(1, 1, "007", quantity=3), claim(2, 2, "8")],
     )
     sources = [landing.captures(spec).drop("captured_at") for spec in OZON.tables]
@@ -101,7 +108,8 @@ def test_publishing_replaces_rows_and_survives_doubled_and_failed_writes(spark,
     second = inline_rows(spark, FACT.columns, [fact_row(2**64 - 1, ODD_TEXT), fact_row(2**64 - 2, "added")])
     publish_fact(first, database)
     with pytest.raises(Exception, match="lost"):
-        publish_fact(second.repartition(2).withColumn("price", F.expr("if(order_number = 'added', raise_error('lost'), price)")), database)
+        failing = F.expr("if(order_number = 'added', raise_error('lost'), price)")
+        publish_fact(second.repartition(2).withColumn("price", failing), database)
     assert values(published_fact(database)) == values(first)
 
     for _ in range(2):
@@ -112,12 +120,12 @@ def test_publishing_replaces_rows_and_survives_doubled_and_failed_writes(spark,
 def test_a_batch_that_the_database_refuses_changes_nothing(spark, database):
     database.upsert(inline_rows(spark, ORDER_TYPE.columns, [(1, "old", None, "WB")]), "types")
     with pytest.raises(Exception, match="NULL"):
-        database.upsert(inline_rows(spark, ORDER_TYPE.columns, [(1, "new", "", "WB"), (None, "no id", "", "WB")]), "types")
+        database.upsert(inline_rows(spark, ORDER_TYPE.columns, [(1, "new", "", ""), (None, "no id", "", "")]), "types")
     assert values(database.read('SELECT * FROM "types"')) == [(1, "old", None, "WB")]
 
 
 def test_feeds_are_fetched_with_the_stored_cursor(spark, tmp_path, fresh_landing, warehouse):
-    (tmp_path / "positions?date=2021-06-01 00:00:00").write_text("﻿" + ODD_TEXT, encoding="utf-8", newline="")
+    (tmp_path / "positions?date=2021-06-01 00:00:00").write_text("\ufeff" + ODD_TEXT, encoding="utf-8", newline="")
     warehouse.progress("monthly_run").write({"next_cursor": at("2021-06-01")})
     urls = [("up", f"{tmp_path.as_uri()}/"), ("down", (tmp_path / "nowhere").as_uri())]
     endpoints = inline_rows(spark, {"name": "string", "base_url": "string"}, urls)
@@ -139,7 +147,7 @@ def answer(code: int, body: bytes, charset: str = "utf-8"):
 @pytest.mark.parametrize(
     "answers, expected",
     [
-        ([URLError(ConnectionRefusedError()), answer(503, b"busy"), answer(200, "ёж".encode("cp1251"), "cp1251")], "ёж"),
+        ([URLError("refused"), answer(503, b"busy"), answer(200, "ёж".encode("cp1251"), "cp1251")], "ёж"),
         ([answer(500, b"a"), answer(429, b"b"), answer(502, b"gateway")], "gateway"),
         ([answer(404, b"gone")], "gone"),
         ([TimeoutError()] * 3, None),

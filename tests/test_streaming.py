@@ -75,7 +75,8 @@ def test_headers_keep_the_last_accepted_state(land, run):
     accepted = [row for row in seen if all(row[name] is not None for name in required)]
     expected = [(row["id"], row["wb_status"], row["captured_at"]) for row in latest(accepted)]
     assert_same_rows(values(table.read(), "id", "wb_status", "update_date"), expected)
-    assert table.quarantined().count() == len({(row["id"], row["captured_at"]) for row in seen if row not in accepted}) > 0
+    rejected = {(row["id"], row["captured_at"]) for row in seen if row not in accepted}
+    assert table.quarantined().count() == len(rejected) > 0
 
 
 def test_markings_equal_the_batch_load_when_each_file_is_a_batch(land, landing, tmp_path):
@@ -103,11 +104,12 @@ def test_children_wait_for_their_header_and_rows_without_a_basis_are_withdrawn(l
         return values(stream_fact(run).read(), "order_number", "type_id", "position_id")
 
     lines = [line(1, 1), line(2, 2), line(3, 3), line(4, 4), line(5, 5)]
-    land(ozon_order=[header(id) for id in (2, 3, 4, 5)], ozon_order_position=lines, ozon_order_return=[claim(1, 1, "1")])
+    land(ozon_order=[header(id) for id in (2, 3, 4, 5)])
+    land(ozon_order_position=lines, ozon_order_return=[claim(1, 1, "1")])
     assert fact() == [("N2", 15, 100), ("N3", 15, 100), ("N4", 15, 100), ("N5", 15, 100)]
     land(
         ozon_order=[header(1), header(2, ozon_status="cancelled", captured_at="2021-04-01")],
-        ozon_order_position=[line(3, 3, good_id=101, captured_at="2021-04-01"), line(4, None, captured_at="2021-04-01")],
+        ozon_order_position=[line(3, 3, 101, captured_at="2021-04-01"), line(4, None, captured_at="2021-04-01")],
     )
     assert fact() == [("N1", 15, 100), ("N1", 16, 100), ("N3", 15, 101), ("N5", 15, 100)]
 
@@ -154,7 +156,8 @@ def test_stuck_orders_equal_a_search_of_all_states(land, run):
 
 def test_an_alert_comes_one_microsecond_after_it_is_due(land, run):
     start = at("2021-03-22 00:00:00.000500")
-    land(wb_order=[header(id, to_d=None, captured_at=start) for id in (1, 2)], ozon_order=[header(1, captured_at=start + WEEK)])
+    land(wb_order=[header(id, to_d=None, captured_at=start) for id in (1, 2)])
+    land(ozon_order=[header(1, captured_at=start + WEEK)])
     assert values(stream_stuck_alerts(run)) == []
     land(wb_order=[header(2, captured_at=start + WEEK), header(1, captured_at=start + WEEK + TICK)])
     assert values(stream_stuck_alerts(run)) == [("WB", 1, start, start + WEEK, "sold")]
