@@ -24,6 +24,8 @@ DEFAULT_GROUP_LIMIT = 100_000
 # estimate only decides which way a group goes, never what comes out.
 _SAMPLED_AT_LIMIT = 200
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -31,7 +33,7 @@ class OrderedGroups:
 
     keys: Sequence[str]
     order: Sequence[str]
-    ordinary: DataFrame
+    ordinary: DataFrame | None
     crowded: DataFrame | None
 
     @classmethod
@@ -40,31 +42,29 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        merge_ties: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge_ties: Step = lambda rows: rows,
     ) -> OrderedGroups:
         """Size the groups and cut the crowded ones. ``rows`` are read more than once.
 
         ``order`` must be unique within a group, or be made so by ``merge_ties``. For ordinary
-        groups that step shares the window's shuffle.
+        groups that step shares the window's shuffle. Without keys, all rows are one crowded group.
         """
 
-        def gathered(ordinary: DataFrame) -> DataFrame:
-            return merge_ties(ordinary.repartition(*keys) if keys else ordinary)
+        def in_ranges(crowded: DataFrame) -> DataFrame:
+            ranges = merge_ties(crowded).repartitionByRange(*keys, *order)
+            return materialize(ranges.withColumn("_range", F.spark_partition_id()))
 
-        limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-        fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+        if not keys:
+            return cls(keys, order, None, in_ranges(rows.withColumn("_group", F.lit(0))))
 
-        # As a struct, null keys join like any other, and so does the single group of no keys at all.
-        grouped = rows.withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))
-        large = grouped.select("_group").sample(fraction, seed=0).groupBy("_group").count()
-        large = large.where(F.col("count") > limit * fraction).drop("count")
+        # As a struct, null keys join like any other.
+        grouped = rows.withColumn("_group", F.struct(*keys))
+        large = _large_groups(grouped)
         if large.isEmpty():
-            return cls(keys, order, gathered(rows), None)
-
+            return cls(keys, order, merge_ties(rows.repartition(*keys)), None)
         large = materialize(large)
-        ranges = merge_ties(lookup(grouped, large, ["_group"], "left_semi")).repartitionByRange(*keys, *order)
-        crowded = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-        return cls(keys, order, gathered(lookup(grouped, large, ["_group"], "left_anti").drop("_group")), crowded)
+        ordinary, crowded = (lookup(grouped, large, ["_group"], how) for how in ("left_anti", "left_semi"))
+        return cls(keys, order, merge_ties(ordinary.drop("_group").repartition(*keys)), in_ranges(crowded))
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the last non-null ``value`` among the earlier rows of the group."""
@@ -106,12 +106,12 @@ class OrderedGroups:
         return self._map(lambda rows: rows.drop(name))
 
     def rows(self) -> DataFrame:
-        if self.crowded is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.crowded.drop("_group", "_range"))
+        return union_all(part.drop("_group", "_range") for part in (self.ordinary, self.crowded) if part is not None)
 
-    def _map(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
-        return replace(self, ordinary=step(self.ordinary), crowded=None if self.crowded is None else step(self.crowded))
+    def _map(self, step: Step, crowded_step: Step | None = None) -> OrderedGroups:
+        ordinary = None if self.ordinary is None else step(self.ordinary)
+        crowded = None if self.crowded is None else (crowded_step or step)(self.crowded)
+        return replace(self, ordinary=ordinary, crowded=crowded)
 
     def _with(
         self,
@@ -122,16 +122,26 @@ class OrderedGroups:
         combine: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
         """Run ``scan`` within each range, run it again over the ranges' summaries, and combine the two."""
-        ordinary = self.ordinary.withColumn(name, scan(value, Window.partitionBy(*self.keys).orderBy(*self.order)))
-        if self.crowded is None:
-            return replace(self, ordinary=ordinary)
-        ranges = ["_group", "_range"]
-        across = scan(F.col("_summary"), Window.partitionBy("_group").orderBy("_range"))
-        carried = self.crowded.groupBy(*ranges).agg(summary.alias("_summary")).select(*ranges, across.alias("_carried"))
-        within = scan(value, Window.partitionBy(*ranges).orderBy(*self.order))
-        crowded = self.crowded.join(materialize(carried), ranges, "left")
-        crowded = crowded.withColumn(name, combine(within, F.col("_carried"))).drop("_carried")
-        return replace(self, ordinary=ordinary, crowded=crowded)
+
+        def whole(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(name, scan(value, Window.partitionBy(*self.keys).orderBy(*self.order)))
+
+        def by_range(rows: DataFrame) -> DataFrame:
+            ranges = ["_group", "_range"]
+            within = scan(value, Window.partitionBy(*ranges).orderBy(*self.order))
+            across = scan(F.col("_summary"), Window.partitionBy("_group").orderBy("_range"))
+            summaries = rows.groupBy(*ranges).agg(summary.alias("_summary"))
+            joined = rows.join(materialize(summaries.select(*ranges, across.alias("_carried"))), ranges, "left")
+            return joined.withColumn(name, combine(within, F.col("_carried"))).drop("_carried")
+
+        return self._map(whole, by_range)
+
+
+def _large_groups(grouped: DataFrame) -> DataFrame:
+    limit = int(grouped.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    sizes = grouped.select("_group").sample(fraction, seed=0).groupBy("_group").count()
+    return sizes.where(F.col("count") > limit * fraction).drop("count")
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:

@@ -1,20 +1,21 @@
-WITH captures(table_name, id, captured_at, state) AS (
-    SELECT 'wb_order', id, captured_at, json_array(*COLUMNS(* EXCLUDE (captured_at))) FROM wb_order
-    UNION ALL
-    SELECT 'wb_order_position', id, captured_at, json_array(*COLUMNS(* EXCLUDE (captured_at))) FROM wb_order_position
-    UNION ALL
-    SELECT 'ozon_order', id, captured_at, json_array(*COLUMNS(* EXCLUDE (captured_at))) FROM ozon_order
-    UNION ALL
-    SELECT 'ozon_order_position', id, captured_at,
-        json_array(*COLUMNS(* EXCLUDE (captured_at))) FROM ozon_order_position
-    UNION ALL
-    SELECT 'ozon_order_return', id, captured_at, json_array(*COLUMNS(* EXCLUDE (captured_at))) FROM ozon_order_return
+WITH sources AS (
+    SELECT 'wb_order' AS table_name, * FROM wb_order
+    UNION ALL BY NAME
+    SELECT 'wb_order_position' AS table_name, * FROM wb_order_position
+    UNION ALL BY NAME
+    SELECT 'ozon_order' AS table_name, * FROM ozon_order
+    UNION ALL BY NAME
+    SELECT 'ozon_order_position' AS table_name, * FROM ozon_order_position
+    UNION ALL BY NAME
+    SELECT 'ozon_order_return' AS table_name, * FROM ozon_order_return
+), captures AS (
+    SELECT table_name, id, captured_at, row(*COLUMNS(* EXCLUDE (captured_at))) AS state FROM sources
 ), kinds AS (
     SELECT table_name, date_trunc('month', captured_at)::DATE AS capture_month,
         CASE
             WHEN lag(captured_at) OVER record IS NULL THEN 'insert'
             WHEN lag(captured_at) OVER record = captured_at THEN 'repeat'
-            WHEN lag(state) OVER record = state THEN 'unchanged'
+            WHEN lag(state) OVER record IS NOT DISTINCT FROM state THEN 'unchanged'
             ELSE 'update'
         END AS kind
     FROM captures

@@ -4,43 +4,36 @@
 -- uses: stage_ozon_order, replayed_ozon_order
 -- uses: stage_ozon_order_position, replayed_ozon_order_position
 -- uses: stage_ozon_order_return, replayed_ozon_order_return
-WITH due(table_name, id, marketplace, order_id, state) AS (
-    SELECT 'wb_order', id, 'WB', id, json_array(*COLUMNS(* EXCLUDE (update_date)))
-    FROM stage_wb_order
-    UNION ALL
-    SELECT 'wb_order_position', id, 'WB', order_id, json_array(*COLUMNS(* EXCLUDE (update_date)))
-    FROM stage_wb_order_position
-    UNION ALL
-    SELECT 'ozon_order', id, 'OZON', id, json_array(*COLUMNS(* EXCLUDE (update_date)))
-    FROM stage_ozon_order
-    UNION ALL
-    SELECT 'ozon_order_position', id, 'OZON', order_id, json_array(*COLUMNS(* EXCLUDE (update_date)))
-    FROM stage_ozon_order_position
-    UNION ALL
-    SELECT 'ozon_order_return', id, 'OZON', order_id, json_array(*COLUMNS(* EXCLUDE (update_date)))
-    FROM stage_ozon_order_return
-), written(table_name, id, update_date, state) AS (
-    SELECT 'wb_order', id, update_date, json_array(*COLUMNS(* EXCLUDE (update_date)))
-    FROM replayed_wb_order
-    UNION ALL
-    SELECT 'wb_order_position', id, update_date, json_array(*COLUMNS(* EXCLUDE (update_date)))
-    FROM replayed_wb_order_position
-    UNION ALL
-    SELECT 'ozon_order', id, update_date, json_array(*COLUMNS(* EXCLUDE (update_date)))
-    FROM replayed_ozon_order
-    UNION ALL
-    SELECT 'ozon_order_position', id, update_date, json_array(*COLUMNS(* EXCLUDE (update_date)))
-    FROM replayed_ozon_order_position
-    UNION ALL
-    SELECT 'ozon_order_return', id, update_date, json_array(*COLUMNS(* EXCLUDE (update_date)))
-    FROM replayed_ozon_order_return
+WITH reloaded AS (
+    SELECT 'wb_order' AS table_name, * FROM stage_wb_order
+    UNION ALL BY NAME
+    SELECT 'wb_order_position' AS table_name, * FROM stage_wb_order_position
+    UNION ALL BY NAME
+    SELECT 'ozon_order' AS table_name, * FROM stage_ozon_order
+    UNION ALL BY NAME
+    SELECT 'ozon_order_position' AS table_name, * FROM stage_ozon_order_position
+    UNION ALL BY NAME
+    SELECT 'ozon_order_return' AS table_name, * FROM stage_ozon_order_return
+), written AS (
+    SELECT 'wb_order' AS table_name, * FROM replayed_wb_order
+    UNION ALL BY NAME
+    SELECT 'wb_order_position' AS table_name, * FROM replayed_wb_order_position
+    UNION ALL BY NAME
+    SELECT 'ozon_order' AS table_name, * FROM replayed_ozon_order
+    UNION ALL BY NAME
+    SELECT 'ozon_order_position' AS table_name, * FROM replayed_ozon_order_position
+    UNION ALL BY NAME
+    SELECT 'ozon_order_return' AS table_name, * FROM replayed_ozon_order_return
+), due AS (
+    SELECT table_name, id, order_id, row(*COLUMNS(* EXCLUDE (update_date))) AS state FROM reloaded
 ), stored AS (
-    SELECT table_name, id, arg_max(state, update_date) AS state FROM written GROUP BY ALL
+    SELECT table_name, id, row(*COLUMNS(* EXCLUDE (update_date))) AS state FROM written
+    QUALIFY update_date = max(update_date) OVER (PARTITION BY table_name, id)
 )
 SELECT table_name, date_trunc('month', from_d)::DATE AS order_month, count(*) AS records,
-    count(*) FILTER (stored.state IS NULL) AS missing,
-    count(*) FILTER (replace(stored.state, '-0.0,', '0.0,') <> replace(due.state, '-0.0,', '0.0,')) AS outdated
+    count(*) FILTER (stored.id IS NULL) AS missing,
+    count(stored.id) FILTER (stored.state IS DISTINCT FROM due.state) AS outdated
 FROM due
 LEFT JOIN stored USING (table_name, id)
-JOIN current_headers h ON h.marketplace = due.marketplace AND h.id = due.order_id
+JOIN current_headers h ON lower(h.marketplace) = split_part(table_name, '_', 1) AND h.id = coalesce(order_id, due.id)
 GROUP BY ALL

@@ -18,7 +18,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
@@ -27,11 +28,17 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The bytes of each entry that matches a glob pattern, by its path within this folder."""
-        depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._child(pattern)) or []
-        return {"/".join(each.getPath().toString().split("/")[-depth:]): each.getLen() for each in matches}
+    def size(self, name: str) -> int:
+        return self._system.getFileStatus(self._child(name)).getLen()
+
+    def glob(self, pattern: str) -> set[str]:
+        """The paths within this folder that match a pattern. They cross from the JVM as one text, however many."""
+        matches = self._system.globStatus(self._child(pattern))
+        if not matches:
+            return set()
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return {"/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in listing.splitlines()}
 
     def last_name(self, pattern: str) -> str | None:
         matches = self._system.globStatus(self._child(pattern))

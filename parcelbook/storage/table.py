@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ class Table:
         columns = dict(self.spec.columns)
         if self.spec.month_folders:
             columns[self.spec.month_folders[0]] = "date"
-        paths = [f"{self.data_path}/{piece}" for piece in pieces]
+        paths = [f"{self.data_path}/{piece}" for piece in sorted(pieces)]
         if not paths:
             return inline_rows(self.spark, columns)
         return self.spark.read.schema(ddl(columns)).option("basePath", self.data_path).parquet(*paths)
@@ -88,9 +89,9 @@ class Table:
 
     def superseded_paths(self) -> list[str]:
         """Pieces that the current manifest does not list, for a retention job to remove between loads."""
-        current = self.manifests.read().get("pieces", {})
-        found = Folder(self.spark, self.data_path).sizes(f"write=*/{_piece_pattern(self.spec)}")
-        return [f"{self.data_path}/{piece}" for piece in found if piece not in current]
+        found = Folder(self.spark, self.data_path).glob(f"write=*/{_piece_pattern(self.spec)}")
+        unlisted = found.difference(self.manifests.read().get("pieces", ()))
+        return [f"{self.data_path}/{piece}" for piece in sorted(unlisted)]
 
     @contextmanager
     def change(self, strict: bool = False) -> Iterator[Change]:
@@ -137,7 +138,7 @@ class Change:
         self._number, self._before = table.manifests.latest()
         if self._before and list(self._before["columns"].items()) != list(self._spec.columns.items()):
             raise BatchMismatch(f"{table.path} holds the columns {self._before['columns']}")
-        self.pieces: dict[str, int] = dict(self._before.get("pieces", {}))
+        self.pieces: set[str] = set(self._before.get("pieces", ()))
         self._quarantine: list[str] = list(self._before.get("quarantine", []))
         self._folders: list[OwnFolder] = []
 
@@ -155,7 +156,7 @@ class Change:
         return bool(added)
 
     def replace(self, rows: DataFrame) -> bool:
-        self.pieces = {}
+        self.pieces = set()
         return self.append(rows)
 
     def upsert(self, rows: DataFrame, *, unique: bool = False, withdraw: DataFrame | None = None) -> bool:
@@ -174,7 +175,7 @@ class Change:
         if self.pieces and (added or withdraw is not None):
             touched, merged = (self._merge_months if self._month_folder else self._merge_files)(added, withdraw)
             added = self._rewrite(merged) if touched else added
-        self.pieces = {piece: size for piece, size in self.pieces.items() if piece not in touched} | added
+        self.pieces = (self.pieces - touched) | added
         return bool(added or touched)
 
     def compact(self, files: int | None) -> None:
@@ -188,7 +189,7 @@ class Change:
 
     def commit(self) -> None:
         """Publish the writes, if they changed anything, and drop the folders that were only steps on the way."""
-        if self.pieces != self._before.get("pieces", {}) or self._quarantine != self._before.get("quarantine", []):
+        if any(paths != self._before.get(name, []) for name, paths in self._content.items()):
             self.publish()
         listed = {path.split("/")[0] for path in (*self.pieces, *self._quarantine)}
         for folder in self._folders:
@@ -198,13 +199,16 @@ class Change:
     def publish(self) -> None:
         spec = self._spec
         declaration = {"columns": dict(spec.columns), "key": spec.key, "version": spec.version}
-        content = {"pieces": self.pieces, "quarantine": self._quarantine}
-        self._table.manifests.write(declaration | content, after=self._number)
+        self._table.manifests.write(declaration | self._content, after=self._number)
 
     def abandon(self) -> None:
         for folder in self._folders:
             folder.discard()
 
+    @property
+    def _content(self) -> dict[str, list[str]]:
+        return {"pieces": sorted(self.pieces), "quarantine": self._quarantine}
+
     @property
     def _month_folder(self) -> tuple[str, ...]:
         return self._spec.month_folders[:1] if self._spec.month_folders else ()
@@ -223,10 +227,10 @@ class Change:
         self._folders.append(OwnFolder(self._table.spark, self._table.data_path, "write="))
         return self._folders[-1]
 
-    def _pieces_in(self, folder: OwnFolder) -> dict[str, int]:
-        return {f"{folder.name}/{path}": size for path, size in folder.sizes(_piece_pattern(self._spec)).items()}
+    def _pieces_in(self, folder: OwnFolder) -> set[str]:
+        return {f"{folder.name}/{path}" for path in folder.glob(_piece_pattern(self._spec))}
 
-    def _write_batch(self, batch: DataFrame) -> dict[str, int]:
+    def _write_batch(self, batch: DataFrame) -> set[str]:
         """Write accepted and rejected rows in one pass. A kind without rows gets no folder."""
         folder = self._new_folder()
         flagged = self._gather_months(batch).withColumn("rejected", F.col(REJECTION).isNotNull())
@@ -238,21 +242,22 @@ class Change:
             self._quarantine.append(f"{folder.name}/{_REJECTED}")
         return self._pieces_in(folder)
 
-    def _rewrite(self, rows: DataFrame) -> dict[str, int]:
+    def _rewrite(self, rows: DataFrame) -> set[str]:
         folder = self._new_folder()
         rows.write.partitionBy(*self._month_folder).parquet(f"{folder.path}/{_ACCEPTED}")
         return self._pieces_in(folder)
 
-    def _merge_files(self, added: Mapping[str, int], withdraw: DataFrame | None) -> tuple[set[str], DataFrame]:
+    def _merge_files(self, added: set[str], withdraw: DataFrame | None) -> tuple[set[str], DataFrame]:
         """The files that a written batch touches, and the rows that replace them and the batch."""
         incoming = self.rows(added)
-        if sum(self.pieces.values()) <= self._table.small_bytes:
+        sizes = map(Folder(self._table.spark, self._table.data_path).size, self.pieces)
+        if all(so_far <= self._table.small_bytes for so_far in accumulate(sizes)):
             return set(self.pieces), merge_latest(self.rows(), incoming, self._spec, withdraw)
         hits = self._hits(self.pieces, F.col("_metadata.file_name"), incoming, withdraw)
         touched = self._pieces_hit(hits)
         return touched, merge_latest(self.rows(touched), incoming, self._spec, withdraw, in_key_ranges=True)
 
-    def _merge_months(self, added: Mapping[str, int], withdraw: DataFrame | None) -> tuple[set[str], DataFrame]:
+    def _merge_months(self, added: set[str], withdraw: DataFrame | None) -> tuple[set[str], DataFrame]:
         """The months that a written batch touches, and the rows that replace them and the batch.
 
         A key says nothing about its month, so the other months are searched for the batch's keys.
@@ -261,7 +266,7 @@ class Change:
         incoming, key, [month] = self.rows(added), self._spec.key, self._month_folder
         shared = self._pieces_named({_base_name(piece) for piece in added})
         folder_name = F.concat(F.lit(f"{month}="), month)
-        hits = materialize(self._hits(self.pieces.keys() - shared, folder_name, incoming, withdraw))
+        hits = materialize(self._hits(self.pieces - shared, folder_name, incoming, withdraw))
         others = self._pieces_hit(hits)
         rivals, bystanders = (lookup(self.rows(others), hits, key, how) for how in ("left_semi", "left_anti"))
         merged = merge_latest(self.rows(shared).unionByName(rivals), incoming, self._spec, withdraw)

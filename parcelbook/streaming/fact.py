@@ -21,6 +21,7 @@ from parcelbook.operators.combine import lookup, union_all
 from parcelbook.periods import HISTORY_START, Load
 from parcelbook.plans.derived import DerivedWarehouse
 from parcelbook.plans.facts import fact_candidates
+from parcelbook.plans.staging import order_id_span
 from parcelbook.session import side_by_side
 from parcelbook.sources.landing import capture_columns, capture_table
 from parcelbook.storage.scratch import materialize
@@ -62,8 +63,7 @@ def _apply(run: StreamRun, arrived: Records, cursor: datetime) -> None:
         side_by_side(run.landing.spark, [partial(change.upsert, arrived[spec]) for spec, change in changes.items()])
         after = {spec: change.rows() for spec, change in changes.items()}
         if touched is not None:
-            for marketplace in MARKETPLACES:
-                after[marketplace.orders] = lookup(after[marketplace.orders], touched, _POSTING, "left_semi")
+            after = _records_of(touched, after, cursor)
 
         staged = DerivedWarehouse(run.landing, Load(cursor, load_time=cursor), after)
         with run.table(LIVE_FACT).change() as fact:
@@ -81,3 +81,13 @@ def _touched_postings(arrived: Records, before: Records) -> DataFrame:
         stored = before[marketplace.orders].join(union_all(orders).distinct(), "id", "left_semi")
         postings += [stored.select(*_POSTING), arrived[marketplace.orders].select(*_POSTING)]
     return union_all(postings).distinct()
+
+
+def _records_of(postings: DataFrame, records: Records, cursor: datetime) -> Records:
+    """The headers of these postings, stored so that Spark sees how few they are, and their possible children."""
+    narrowed = {}
+    for marketplace in MARKETPLACES:
+        headers = materialize(lookup(records[marketplace.orders], postings, _POSTING, "left_semi"))
+        span = order_id_span(headers, cursor)
+        narrowed |= {marketplace.orders: headers} | {spec: records[spec].where(span) for spec in marketplace.children}
+    return narrowed

@@ -18,7 +18,7 @@ from tests.records import LandingBuilder
 def spark():
     """A local session in a zone with daylight saving time, on which no result may depend."""
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.sql.ui.explainMode": "simple",
