@@ -26,7 +26,8 @@ from parcelbook.session import build_session
 from parcelbook.sources.database import Database
 from parcelbook.sources.feeds import FEEDS, MARKINGS, POSITIONS
 from parcelbook.sources.landing import Landing
-from parcelbook.storage.warehouse import Warehouse
+from parcelbook.storage.table import RejectedRows
+from parcelbook.storage.warehouse import NotStaged, Warehouse
 from parcelbook.streaming.daily_totals import stream_daily_totals
 from parcelbook.streaming.fact import stream_fact
 from parcelbook.streaming.returns import stream_return_matches
@@ -303,4 +304,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = parse_arguments(argv)
-    args.command(Commands(build_session(), args))
+    try:
+        args.command(Commands(build_session(), args))
+    except (NotStaged, RejectedRows) as refusal:
+        raise SystemExit(str(refusal)) from refusal

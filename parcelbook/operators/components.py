@@ -1,13 +1,18 @@
 """Connected components by randomised contraction.
 
-In each step every node merges into the member of its neighbourhood with the smallest hash, and the
-edges are renamed to match. Whatever its shape, the graph is expected to lose a constant share of
-its nodes, so even a chain takes a logarithmic number of steps (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020). A hub costs only a partial aggregate.
+In each step every node merges into the node with the smallest hash among those it is known to be
+connected to, and the edges are renamed to match. Knowing only its neighbours, the graph is expected
+to lose a constant share of its nodes, so even a chain takes a logarithmic number of steps (Bögeholz,
+Brand and Todor, "In-database connected component analysis", 2020). Each task also follows the paths
+within its batches of edges, which saves the many last steps. A hub costs only a partial aggregate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +23,9 @@ from parcelbook.storage.scratch import materialize
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with ``component``, the smallest node it is connected to, and that component's ``size``.
 
-    ``nodes`` has one column of distinct values, and ``edges`` has two columns of such values.
+    ``nodes`` has one column of distinct integers, and ``edges`` has two columns of them.
     """
-    edges = materialize(edges.toDF("a", "b").where("a <> b"))
+    edges = materialize(edges.toDF("a", "b"))
     steps = []
     while not edges.isEmpty():
         steps.append(materialize(_merge_targets(edges, seed=len(steps))))
@@ -39,9 +44,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
+    def best_offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """For each node of a batch, the node with the smallest draw that the batch connects it to."""
+        for batch in batches:
+            ends = np.concatenate([batch[["draw_a", "a"]], batch[["draw_b", "b"]]])
+            by_draw, places = np.unique(ends, axis=0, return_inverse=True)
+            places, roots = places.reshape(2, -1), np.arange(len(by_draw))
+            while (roots[places[0]] != roots[places[1]]).any():
+                np.minimum.at(roots, roots[places].max(axis=0), roots[places].min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            yield pd.DataFrame({"node": by_draw[:, 1], "draw": by_draw[roots, 0], "offer": by_draw[roots, 1]})
+
+    drawn = edges.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    offers = drawn.mapInPandas(best_offers, "node bigint, draw bigint, offer bigint")
+    return offers.groupBy("node").agg(F.min_by("offer", "draw").alias("target"))
 
 
 def _rename(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:

@@ -87,8 +87,13 @@ def _extend(occurrences: DataFrame) -> DataFrame:
         reserved.alias("other_reserved"),
     )
     formed_once = F.col("other_reserved") | (F.col("last") < F.col("other"))
+
+    # The join writes far more than it reads, so its tasks must not be sized by their input.
+    spark, block = occurrences.sparkSession, ["prefix", "basket", "block"]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
-        starters.join(partners, ["prefix", "basket", "block"])
+        starters.repartition(tasks, *block)
+        .join(partners.repartition(tasks, *block), block)
         .where(formed_once)
         .select(
             F.array_append("prefix", F.least("last", "other")).alias("prefix"),

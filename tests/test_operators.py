@@ -111,10 +111,12 @@ def test_giant_baskets_count_without_forming_their_combinations(spark):
     assert found_sets(spark, [everything, everything, *pairs], 3, 3) == [(tuple(pair), 3) for pair in pairs]
 
 
-def test_components_of_a_long_chain_a_hub_a_cycle_and_loners(spark):
+@pytest.mark.parametrize("edges_per_batch", ["2", "10000"])
+def test_components_of_a_long_chain_a_hub_a_cycle_and_loners(spark, settings, edges_per_batch):
     chain = random.Random(5).sample(range(100, 400), 300)
     edges = [*zip(chain, chain[1:]), *[(550, leaf) for leaf in range(500, 600)], (1, 2), (2, 3), (3, 1), (2, 1)]
     nodes = [*chain, *range(500, 600), 1, 2, 3, -7]
-    components = connected_components(numbers(spark, "n", [[node] for node in nodes]), numbers(spark, "x y", edges))
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        components = connected_components(numbers(spark, "n", [[node] for node in nodes]), numbers(spark, "x y", edges))
     expected = [range(-7, -6), range(1, 4), range(100, 400), range(500, 600)]
     assert values(components) == [(node, members[0], len(members)) for members in expected for node in members]
