@@ -16,7 +16,7 @@ from parcelbook.operators.latest import current_rows
 from parcelbook.operators.ordered import OrderedGroups
 from parcelbook.plans.derived import all_headers
 from parcelbook.plans.staging import current_states
-from parcelbook.sources.feeds import ARRIVAL_ORDER, FEEDS, accepted_elements, judge_responses
+from parcelbook.sources.feeds import ARRIVAL_ORDER, FEEDS, accepted_elements, check_responses
 from parcelbook.sources.landing import Landing, source_columns
 from parcelbook.storage.scratch import scratch_path
 from parcelbook.storage.table import Table
@@ -63,7 +63,7 @@ def erp_feed_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = Landing(spark, landing_dir)
     faulty = F.transform("elements", lambda element: element.isNull())
     return union_all(
-        judge_responses(landing.responses(feed), feed).select(
+        check_responses(landing.responses(feed), feed).select(
             F.lit(feed.name).alias("feed"),
             "response_id",
             "outcome",

@@ -65,7 +65,7 @@ FEEDS = (POSITIONS, MARKINGS)
 FEED_OF = {feed.table: feed for feed in FEEDS}
 
 
-def judge_responses(responses: DataFrame, feed: Feed) -> DataFrame:
+def check_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add ``elements``, typed and with a null in place of each faulty one, and an ``outcome``.
 
     The outcome is ``no_body``, ``invalid_json``, ``not_array``, ``empty``, ``bad_element`` or
@@ -121,7 +121,7 @@ def elements_and_rejections(responses: DataFrame, feed: Feed) -> DataFrame:
         F.array(rejected).alias(REJECTION),
     )
     return (
-        judge_responses(responses, feed)
+        check_responses(responses, feed)
         .select("fetched_at", "response_id", F.posexplode(items).alias("place", "item"))
         .select("item.element.*", *ARRIVAL_ORDER, f"item.{REJECTION}")
         .withColumns({name: F.coalesce(name, F.lit(label)) for name, label in feed.table.defaults.items()})

@@ -31,7 +31,7 @@ def typed(value, sql_type):
     raise ValueError(value)
 
 
-def judge(body, feed):
+def verdict(body, feed):
     """The outcome of a body and its elements, with None for each faulty one."""
 
     def element(item):
@@ -102,7 +102,7 @@ def test_verdicts_and_values_equal_those_of_a_strict_parser(spark, land, landing
 
     wrong = []
     for number, body in enumerate(bodies):
-        outcome, elements = judge(body, feed)
+        outcome, elements = verdict(body, feed)
         counts = (None, None) if elements is None else (len(elements), elements.count(None))
         first_bad = elements.index(None) + 1 if outcome == "bad_element" else None
         expected = (outcome, *counts, first_bad), elements if outcome == "accepted" else None
