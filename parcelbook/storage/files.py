@@ -25,6 +25,16 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme and authority."""
+        return self._system.makeQualified(self._to_path(self.path)).toString()
+
+    @property
+    def uri(self) -> str:
+        """The qualified path, escaped for readers other than Hadoop."""
+        return self._system.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
@@ -51,12 +61,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Add a file that appears complete or not at all. An existing file is never replaced."""
         draft, final = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
@@ -91,10 +101,11 @@ class Journal:
             return 0, {}
         return int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))
 
-    def read(self) -> dict[str, Any]:
-        return self.latest()[1]
+    def read(self, number: int | None = None) -> dict[str, Any]:
+        """The entry of that number, by default the current one."""
+        return self.latest()[1] if number is None else json.loads(self._folder.read_text(f"{number:010d}.json"))
 
     def write(self, entry: dict[str, Any], after: int | None = None) -> None:
         """Add an entry. With ``after``, fail if an entry has been added since that number."""
         number = self.latest()[0] if after is None else after
-        self._folder.publish_text(f"{number + 1:010d}.json", json.dumps(entry, indent=1, default=str))
+        self._folder.publish(f"{number + 1:010d}.json", json.dumps(entry, indent=1, default=str).encode())

@@ -34,7 +34,7 @@ def stop_before_commit(monkeypatch):
     """Run a job so that it fails just before the named table would be committed."""
 
     def run_and_stop(table: str, job, run) -> None:
-        publish = Folder.publish_text
+        publish = Folder.publish
 
         def failing(folder, name, text):
             if f"/{table}/" in folder.path:
@@ -42,7 +42,7 @@ def stop_before_commit(monkeypatch):
             publish(folder, name, text)
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-            patch.setattr(Folder, "publish_text", failing)
+            patch.setattr(Folder, "publish", failing)
             job(run)
 
     return run_and_stop
