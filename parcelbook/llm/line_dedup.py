@@ -159,6 +159,9 @@ class LineIndex:
 
     def _merged(self, names: list[str], buckets: int) -> DataFrame:
         runs = self._read_runs(names, buckets) or [inline_rows(self.spark, _RUN_COLUMNS)]
+        # Spark 4.1 plans a union of equal buckets without a shuffle, but lines the buckets up only if it
+        # runs on rows. Straight on the scans it would run on column batches and sum each run apart.
+        runs = [run.where("documents > 0") for run in runs]
         return union_all(runs).groupBy(_HASH).agg(F.sum("documents").alias("documents"))
 
     # Spark knows buckets only from its catalog. A run is an external table for the moment of writing or
