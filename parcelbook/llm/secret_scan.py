@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from parcelbook.llm.columns import replace_spans, valid_text, with_fields
 from parcelbook.llm.workers import batch_function
 
+_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+
 # The known shapes: a pattern, and the least length of its last group, or of the match if it has none.
 SHAPES = {
-    "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 6),
+    "assign": (re.compile(_ASSIGNMENT, re.ASCII | re.IGNORECASE), 6),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 24),
 }
@@ -138,4 +140,6 @@ def _marginal_bytes(candidate: str, priming: str) -> int:
         19, source_size=len(candidate), dict_size=len(dictionary), write_content_size=False
     )
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-    return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
+    # The padding bears the block's fixed cost, and moves the candidate out of the tail that is never matched.
+    padding = bytes(32)
+    return len(compressor.compress(candidate.encode() + padding)) - len(compressor.compress(padding))

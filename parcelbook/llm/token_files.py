@@ -150,7 +150,9 @@ def _read_part(folder: str, part: dict, packed: bool) -> Iterator[pa.RecordBatch
     system, path = _file_system(folder)
     open_file = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
     with ExitStack() as files:
-        tokens, offsets, documents = (files.enter_context(open_file(f"{path}/{part['name']}.{kind}")) for kind in _FILES)
+        tokens, offsets, documents = (
+            files.enter_context(open_file(f"{path}/{part['name']}.{kind}")) for kind in _FILES
+        )
         offsets = np.frombuffer(offsets.read_buffer(), "<u8").astype(np.int64)
         doc_ids = pa.array(np.frombuffer(documents.read(), "<i8"))
         doc_ids = pa.concat_arrays([doc_ids, pa.nulls(part["documents"] - len(doc_ids), pa.int64())])
