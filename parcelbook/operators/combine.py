@@ -3,25 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import reduce
+from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelbook.catalog import ddl
+from parcelbook.functions.time import moment
+
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
+    """A plain join of ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
     Spark broadcasts the table if its size allows. Otherwise adaptive execution splits the hot
-    partitions, but only of a join that reads straight from two shuffles of its own and whose
-    partitioning nothing downstream relies on. Passing the keys through an expression that the
-    optimizer does not see through keeps the join in that shape, whatever surrounds it.
+    partitions, but even when forced it cannot split a join that reuses the partitioning of an
+    aggregate or window on the key. The ``coalesce`` merges nothing and lets filters pass; it only
+    makes Spark forget such a partitioning.
+    """
+    return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(on), how)
+
+
+def span_of(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A test that each of ``columns`` lies between its least and its greatest value in ``rows``.
+
+    Unlike a join with ``rows``, it reaches a scan, where it skips the files that hold other ranges.
     """
-    detached = {key: F.expr(f"greatest(`{key}`, `{key}`)") for key in on}
-    return rows.join(table.withColumns(detached), list(on), how).withColumns(detached)
+    bounds = rows.agg(*[F.struct(F.min(name), F.max(name)) for name in columns]).first()
+    constants = [[moment(end) if isinstance(end, datetime) else F.lit(end) for end in ends] for ends in bounds]
+    return reduce(and_, [F.col(name).between(*ends) for name, ends in zip(columns, constants)])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

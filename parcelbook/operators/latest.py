@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelbook.catalog import TableSpec
-from parcelbook.operators.combine import lookup
 
 
 def greatest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -38,21 +37,16 @@ def current_rows(captures: DataFrame) -> DataFrame:
 
 
 def merge_latest(
-    stored: DataFrame,
-    incoming: DataFrame,
-    spec: TableSpec,
-    withdraw: DataFrame | None = None,
-    *,
-    in_key_ranges: bool = False,
+    stored: DataFrame, incoming: DataFrame, spec: TableSpec, withdraw: DataFrame | None = None
 ) -> DataFrame:
     """The greatest version of each key; on a tie an incoming row beats a stored one.
 
-    Stored rows that match a row of ``withdraw`` on its columns are left out. With ``in_key_ranges``
-    the one shuffle is by key range, so that later batches of recent keys touch few files.
+    Stored rows that match a row of ``withdraw`` on its columns are left out. Unless the table is laid
+    out by month, the one shuffle is by key range, so the result is sorted as its files should be.
     """
     if withdraw is not None:
-        stored = lookup(stored, withdraw, withdraw.columns, "left_anti")
+        stored = stored.join(withdraw, withdraw.columns, "left_anti")
     both = incoming.withColumn("_incoming", F.lit(True)).unionByName(stored.withColumn("_incoming", F.lit(False)))
-    if in_key_ranges:
+    if not spec.month_folders:
         both = both.repartitionByRange(*spec.key)
     return latest_by_key(both, spec.key, [*spec.precedence, "_incoming"]).drop("_incoming")

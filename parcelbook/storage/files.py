@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -38,9 +39,6 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
-    def size(self, name: str) -> int:
-        return self._system.getFileStatus(self._child(name)).getLen()
-
     def glob(self, pattern: str) -> set[str]:
         """The paths within this folder that match a pattern. They cross from the JVM as one text, however many."""
         matches = self._system.globStatus(self._child(pattern))
@@ -50,10 +48,6 @@ class Folder:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return {"/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in listing.splitlines()}
 
-    def last_name(self, pattern: str) -> str | None:
-        matches = self._system.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -95,11 +89,15 @@ class Journal:
         self._folder = Folder(spark, path)
 
     def latest(self) -> tuple[int, dict[str, Any]]:
-        """The current entry and its number; 0 and an empty entry before the first write."""
-        name = self._folder.last_name("*.json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))
+        """The current entry and its number; 0 and an empty entry before the first write.
+
+        Numbers have no gaps, so the highest is found by doubling and halving, without listing them all.
+        """
+        beyond = 1
+        while self._has(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda each: not self._has(each)) - 1
+        return number, self.read(number) if number else {}
 
     def read(self, number: int | None = None) -> dict[str, Any]:
         """The entry of that number, by default the current one."""
@@ -109,3 +107,6 @@ class Journal:
         """Add an entry. With ``after``, fail if an entry has been added since that number."""
         number = self.latest()[0] if after is None else after
         self._folder.publish(f"{number + 1:010d}.json", json.dumps(entry, indent=1, default=str).encode())
+
+    def _has(self, number: int) -> bool:
+        return self._folder.exists(f"{number:010d}.json")

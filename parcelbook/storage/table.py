@@ -8,30 +8,30 @@ is assumed::
     _manifests/0000000007.json
     data/write=<random>/rejected=false/part-....parquet     rows; in month folders if declared
     data/write=<random>/rejected=true/part-....parquet      the quarantine of the same batch
+
+Upserts write month folders where declared, and otherwise files that each hold a sorted range of keys,
+so that a batch of recent keys reads and rewrites few of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from datetime import date
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelbook.catalog import TableSpec, ddl
 from parcelbook.functions.time import month_of
-from parcelbook.operators.combine import inline_rows, lookup, union_all
+from parcelbook.operators.combine import inline_rows, span_of, union_all
 from parcelbook.operators.conform import REJECTION, REJECTION_FIELDS, BatchMismatch, bind_by_position, mark_rejections
 from parcelbook.operators.latest import latest_by_key, merge_latest
 from parcelbook.session import side_by_side
 from parcelbook.storage.files import Folder, Journal, OwnFolder
 from parcelbook.storage.scratch import materialize
 
-# Up to this size, rewriting a whole table is cheaper than finding the files that a batch touches.
-SMALL_TABLE_BYTES = 128 << 20
-
 _ACCEPTED, _REJECTED = "rejected=false", "rejected=true"
 
 
@@ -42,8 +42,8 @@ class RejectedRows(ValueError):
 class Table:
     """A stored table. Its writing methods return whether they wrote any rows."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, small_bytes: int = SMALL_TABLE_BYTES):
-        self.spark, self.path, self.spec, self.small_bytes = spark, str(path), spec, small_bytes
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+        self.spark, self.path, self.spec = spark, str(path), spec
         self.data_path = f"{self.path}/data"
         self.manifests = Journal(spark, f"{self.path}/_manifests")
 
@@ -114,10 +114,14 @@ class Table:
         with self.change(strict) as change:
             return change.upsert(rows, unique=unique)
 
-    def insert_missing(self, rows: DataFrame) -> bool:
-        """Add the rows, one per key, whose key is not stored. Stored rows are never altered."""
+    def insert_missing(self, rows: DataFrame, among: Column | None = None) -> bool:
+        """Add the rows, one per key, whose key is not stored. Stored rows are never altered.
+
+        ``among`` may narrow the search to the stored rows that can have those keys.
+        """
         with self.change() as change:
-            return change.append(rows.join(change.rows(), list(self.spec.key), "left_anti"))
+            stored = change.rows() if among is None else change.rows().where(among)
+            return change.append(rows.join(stored, list(self.spec.key), "left_anti"))
 
     def replace(self, rows: DataFrame) -> bool:
         """Make ``rows`` the table's whole content."""
@@ -151,7 +155,7 @@ class Change:
         return self._table.scan(self.pieces if pieces is None else pieces).select(*self._spec.columns)
 
     def append(self, rows: DataFrame) -> bool:
-        added = self._write_batch(mark_rejections(rows, self._spec))
+        added = self._write_batch(self._gather_months(mark_rejections(rows, self._spec)))
         self.pieces.update(added)
         return bool(added)
 
@@ -159,21 +163,34 @@ class Change:
         self.pieces = set()
         return self.append(rows)
 
-    def upsert(self, rows: DataFrame, *, unique: bool = False, withdraw: DataFrame | None = None) -> bool:
+    def upsert(
+        self,
+        rows: DataFrame,
+        *,
+        unique: bool = False,
+        withdraw: DataFrame | None = None,
+        months: Iterable[date] | None = None,
+    ) -> bool:
         """Merge a batch, rewriting only the pieces that it touches.
 
         The greatest version of a key wins, and on a tie an incoming row beats a stored one.
         ``unique`` promises one row per key and saves a shuffle. Nothing is deleted, except stored
-        rows that match a row of ``withdraw`` on its columns.
+        rows that match a row of ``withdraw`` on its columns. ``months`` promises that only these
+        month folders hold rows to replace or withdraw.
         """
         spec = self._spec
         batch = mark_rejections(rows, spec)
         if not unique:
             batch = latest_by_key(batch, [*spec.key, REJECTION], spec.precedence)
-        added = self._write_batch(batch)
+        if self._month_folder:
+            added = self._write_batch(self._gather_months(batch))
+        else:
+            # Rejected rows may all lack a key, so their mark is part of the range.
+            added = self._write_batch(batch.repartitionByRange(*spec.key, F.xxhash64(REJECTION)), spec.key)
         touched: set[str] = set()
         if self.pieces and (added or withdraw is not None):
-            touched, merged = (self._merge_months if self._month_folder else self._merge_files)(added, withdraw)
+            merge = partial(self._merge_months, months=months) if self._month_folder else self._merge_files
+            touched, merged = merge(added, withdraw)
             added = self._rewrite(merged) if touched else added
         self.pieces = (self.pieces - touched) | added
         return bool(added or touched)
@@ -230,11 +247,11 @@ class Change:
     def _pieces_in(self, folder: OwnFolder) -> set[str]:
         return {f"{folder.name}/{path}" for path in folder.glob(_piece_pattern(self._spec))}
 
-    def _write_batch(self, batch: DataFrame) -> set[str]:
+    def _write_batch(self, batch: DataFrame, order: Sequence[str] = ()) -> set[str]:
         """Write accepted and rejected rows in one pass. A kind without rows gets no folder."""
         folder = self._new_folder()
-        flagged = self._gather_months(batch).withColumn("rejected", F.col(REJECTION).isNotNull())
-        flagged.write.partitionBy("rejected", *self._month_folder).parquet(folder.path)
+        flagged, folders = batch.withColumn("rejected", F.col(REJECTION).isNotNull()), ["rejected", *self._month_folder]
+        flagged.sortWithinPartitions(*folders, *order).write.partitionBy(*folders).parquet(folder.path)
         if folder.exists(_REJECTED):
             if self._strict:
                 reason, record = self._table.spark.read.parquet(f"{folder.path}/{_REJECTED}").first()[REJECTION]
@@ -250,33 +267,35 @@ class Change:
     def _merge_files(self, added: set[str], withdraw: DataFrame | None) -> tuple[set[str], DataFrame]:
         """The files that a written batch touches, and the rows that replace them and the batch."""
         incoming = self.rows(added)
-        sizes = map(Folder(self._table.spark, self._table.data_path).size, self.pieces)
-        if all(so_far <= self._table.small_bytes for so_far in accumulate(sizes)):
-            return set(self.pieces), merge_latest(self.rows(), incoming, self._spec, withdraw)
         hits = self._hits(self.pieces, F.col("_metadata.file_name"), incoming, withdraw)
         touched = self._pieces_hit(hits)
-        return touched, merge_latest(self.rows(touched), incoming, self._spec, withdraw, in_key_ranges=True)
+        return touched, merge_latest(self.rows(touched), incoming, self._spec, withdraw)
 
-    def _merge_months(self, added: set[str], withdraw: DataFrame | None) -> tuple[set[str], DataFrame]:
+    def _merge_months(
+        self, added: set[str], withdraw: DataFrame | None, months: Iterable[date] | None
+    ) -> tuple[set[str], DataFrame]:
         """The months that a written batch touches, and the rows that replace them and the batch.
 
         A key says nothing about its month, so the other months are searched for the batch's keys.
         They rarely hold many. Only those rows join the merge, and the rest is copied unshuffled.
         """
-        incoming, key, [month] = self.rows(added), self._spec.key, self._month_folder
+        incoming, key, [month] = self.rows(added), list(self._spec.key), self._month_folder
         shared = self._pieces_named({_base_name(piece) for piece in added})
-        folder_name = F.concat(F.lit(f"{month}="), month)
-        hits = materialize(self._hits(self.pieces - shared, folder_name, incoming, withdraw))
+        searched = self.pieces if months is None else self._pieces_named({f"{month}={each}" for each in months})
+        hits = materialize(self._hits(searched - shared, F.concat(F.lit(f"{month}="), month), incoming, withdraw))
         others = self._pieces_hit(hits)
-        rivals, bystanders = (lookup(self.rows(others), hits, key, how) for how in ("left_semi", "left_anti"))
+        rivals, bystanders = (self.rows(others).join(hits, key, how) for how in ("left_semi", "left_anti"))
         merged = merge_latest(self.rows(shared).unionByName(rivals), incoming, self._spec, withdraw)
         return shared | others, self._gather_months(merged).unionByName(self._with_month(bystanders))
 
     def _hits(self, pieces: Iterable[str], name: Column, incoming: DataFrame, withdraw: DataFrame | None) -> DataFrame:
         """The key and the piece's name of each row in ``pieces`` that is contested or withdrawn."""
-        stored, key = self._table.scan(pieces).withColumn("_piece", name), self._spec.key
-        wanted = [incoming.select(*key), *([] if withdraw is None else [withdraw])]
-        return union_all(lookup(stored, each, each.columns, "left_semi").select(*key, "_piece") for each in wanted)
+        stored, key = self._table.scan(pieces).withColumn("_piece", name), list(self._spec.key)
+        in_reach = stored if self._month_folder else stored.where(span_of(incoming, key))
+        hits = [in_reach.join(incoming, key, "left_semi")]
+        if withdraw is not None:
+            hits.append(stored.join(withdraw, withdraw.columns, "left_semi"))
+        return union_all(hits).select(*key, "_piece")
 
     def _pieces_hit(self, hits: DataFrame) -> set[str]:
         """Collects at most one name per entry of the manifest."""

@@ -61,7 +61,7 @@ class Warehouse:
         return Journal(self.spark, f"{self.location}/{self.staging_layer}/_progress/{job}")
 
     @contextmanager
-    def staging(self, source: str, load_time: datetime) -> Iterator[None]:
+    def staging(self, source: str, load_time: datetime | None = None) -> Iterator[None]:
         """Mark a source as unfinished until the block has succeeded."""
         journal = self.progress(f"staged_{source.lower()}")
         journal.write({"load_time": load_time, "finished": False})

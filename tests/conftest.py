@@ -19,6 +19,8 @@ def spark():
     """A local session in a zone with daylight saving time, on which no result may depend."""
     settings = {
         "spark.driver.memory": "3g",
+        # Thousands of tiny jobs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.sql.ui.explainMode": "simple",
