@@ -22,9 +22,6 @@ LAST_QUARTER = first_of_month(HISTORY_END, -3)
 # The weight of a month's sales relative to the month after it.
 _DECAY = 0.85
 
-# A wholesale line is not expected to repeat, so it teaches as a line at this quantile of size would.
-_USUAL_LINE_QUANTILE = 0.95
-
 # Growth compares this many months with the same months a year earlier, if those sold enough units.
 _GROWTH_MONTHS = 6
 _MIN_UNITS_YEAR_AGO = 50
@@ -72,21 +69,17 @@ def demand_forecast(
 ) -> DataFrame:
     """Each good's forecast units per month from ``first_month`` on, beside what has actually sold."""
     tables = open_tables(spark, source)
-    sizes = (
+    monthly = (
         sold_rows(tables)
         .where("quantity > 0")
-        .groupBy("position_id", month_of("order_date").alias("order_month"), "quantity")
-        .agg(F.count("*").alias("lines"))
+        .groupBy("position_id", month_of("order_date").alias("order_month"))
+        .agg(F.sum("quantity").alias("units"))
     )
     season = F.coalesce(season_label(), F.lit(UNKNOWN_LABEL))
-    sizes = materialize(with_labels(sizes, tables.read(MARKING), "season").withColumn("season", season))
+    monthly = materialize(with_labels(monthly, tables.read(MARKING), "season").withColumn("season", season))
 
-    past = sizes.where(F.col("order_month") < month_of(moment(first_month)))
-    usual_size = past.agg(F.percentile("quantity", _USUAL_LINE_QUANTILE, F.col("lines"))).first()[0]
-    history = past.withColumn("units", F.least("quantity", F.lit(usual_size)) * F.col("lines"))
-    actual = sizes.groupBy("position_id", F.col("order_month").alias("forecast_month")).agg(
-        F.sum(F.col("quantity") * F.col("lines")).alias("units")
-    )
+    history = monthly.where(F.col("order_month") < month_of(moment(first_month)))
+    actual = monthly.selectExpr("position_id", "order_month AS forecast_month", "units")
     return (
         forecast_units(history, first_month, months)
         .join(actual, ["position_id", "forecast_month"], "left")

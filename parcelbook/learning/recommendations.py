@@ -1,15 +1,15 @@
-"""Goods to offer each customer, from what the buyers of their goods also bought.
+"""Goods to offer each customer, from what customers with a similar history bought.
 
-A good's score is the share of a bought good's buyers who also bought it, averaged over the
-customer's history (Deshpande and Karypis, "Item-based top-N recommendation algorithms", 2004).
-Where no rule shows that share to be clearly above the good's share of all customers, the latter
-stands in. So the scores of all goods follow from a ranking and a sparse table of rules, and the
-best are found exactly without scoring every good for every customer.
+Customers are clustered by MinHash (Das, Datar, Garg and Rajaram, "Google News personalization", 2007):
+under each of a few hash functions, a customer joins the cluster of their good with the least hash. Two
+customers then meet as often as their whole histories overlap. Each cluster ranks the goods by the
+share of its members who bought them, and a good scores its best share among the customer's clusters
+and among all customers. No pairs of goods are formed, so training and scoring are linear in purchases.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,84 +17,90 @@ from pyspark.sql import functions as F
 
 from parcelbook.functions.time import moment
 from parcelbook.operators.combine import lookup, union_all
-from parcelbook.operators.itemsets import frequent_sets
 from parcelbook.operators.ordered import OrderedGroups
 from parcelbook.periods import LAST_HALF_YEAR
 from parcelbook.plans.derived import Source
 from parcelbook.reports.customers import customer_sales
-from parcelbook.session import side_by_side
+from parcelbook.storage.files import Journal
 from parcelbook.storage.scratch import materialize, scratch_path
 
-# A rule needs this many customers who bought both goods, and must add this much to the share.
-_MIN_SHARED_BUYERS = 3
-_MIN_GAIN = 0.02
+# The cluster that every customer belongs to. The others are named by the id of a good.
+EVERYONE = "all"
 
-# A good counts as if it had this many more buyers of average taste, which damps rules from few.
-_PRIOR_BUYERS = 20
+
+@dataclass(frozen=True)
+class Clustering:
+    """A customer is in up to ``hashes`` clusters.
+
+    A cluster counts as if it had ``prior_members`` more members of average taste, and has a share of its
+    own only for goods that ``min_buyers`` of its members bought. Other goods keep their share of everyone.
+    """
+
+    hashes: int = 4
+    prior_members: int = 20
+    min_buyers: int = 3
+
+    def memberships(self, purchases: DataFrame) -> DataFrame:
+        """Each ``customer_id`` with the array of their ``clusters``."""
+        anchors = [F.min_by("position_id", F.xxhash64(F.lit(seed), "position_id")) for seed in range(self.hashes)]
+        clusters = F.array_distinct(F.array(F.lit(EVERYONE), *[anchor.cast("string") for anchor in anchors]))
+        return purchases.groupBy("customer_id").agg(clusters.alias("clusters"))
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """``goods`` ranks the goods by their ``share`` of customers; ``rules`` says what ``bought`` adds to it."""
+    """``rankings`` holds the ``score`` and ``rank`` of goods in each ``cluster``."""
 
-    goods: DataFrame
-    rules: DataFrame
+    clustering: Clustering
+    rankings: DataFrame
 
     @classmethod
-    def train(cls, purchases: DataFrame, location: str) -> Recommender:
+    def train(cls, purchases: DataFrame, location: str, clustering: Clustering = Clustering()) -> Recommender:
         """Learn from distinct pairs of ``customer_id`` and ``position_id``, and store at a new ``location``."""
-        spark = purchases.sparkSession
-        customers = purchases.select("customer_id").distinct().count() or 1
-
-        def store_goods() -> None:
-            goods = purchases.groupBy("position_id").agg((F.count("*") / customers).alias("share"))
-            ranked = OrderedGroups.of(goods.withColumn("behind", -F.col("share")), [], ["behind", "position_id"])
-            ranked.with_row_number("rank").rows().drop("behind").write.parquet(f"{location}/goods")
-
-        def store_rules() -> None:
-            contents = purchases.selectExpr("customer_id AS basket", "position_id AS item")
-            pairs = frequent_sets(contents, _MIN_SHARED_BUYERS, max_size=2).selectExpr(
-                "baskets AS shared", "stack(2, items[0], items[1], items[1], items[0]) AS (given, offered)"
-            )
-            share, buyers = F.col("offered.baskets") / customers, F.col("given.baskets")
-            rules = pairs.select(
-                F.col("given.item").alias("bought"),
-                F.col("offered.item").alias("position_id"),
-                share.alias("share"),
-                ((F.col("shared") - share * buyers) / (buyers + _PRIOR_BUYERS)).alias("gain"),
-            )
-            rules.where(F.col("gain") >= _MIN_GAIN).write.parquet(f"{location}/rules")
-
-        side_by_side(spark, [store_goods, store_rules])
+        spark, cluster = purchases.sparkSession, F.explode("clusters").alias("cluster")
+        customers = materialize(clustering.memberships(purchases))
+        members = customers.select(cluster).groupBy("cluster").agg(F.count("*").alias("members"))
+        shares = purchases.groupBy("position_id").agg((F.count("*") / (customers.count() or 1)).alias("share"))
+        buyers = purchases.join(customers, "customer_id").select(cluster, "position_id")
+        buyers = buyers.groupBy("cluster", "position_id").agg(F.count("*").alias("buyers"))
+
+        prior = clustering.prior_members
+        score = F.round((F.col("buyers") + prior * F.col("share")) / (F.col("members") + prior), 12)
+        supported = buyers.where((F.col("cluster") == EVERYONE) | (F.col("buyers") >= clustering.min_buyers))
+        scored = lookup(lookup(supported, members, ["cluster"]), shares, ["position_id"])
+        scored = materialize(scored.select("cluster", "position_id", score.alias("score"), (-score).alias("behind")))
+        ranked = OrderedGroups.of(scored, ["cluster"], ["behind", "position_id"]).with_row_number("rank")
+        ranked.rows().drop("behind").write.parquet(f"{location}/rankings")
+        Journal(spark, f"{location}/clustering").write(asdict(clustering))
         return cls.load(spark, location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Recommender:
-        return cls(spark.read.parquet(f"{location}/goods"), spark.read.parquet(f"{location}/rules"))
+        clustering = Clustering(**Journal(spark, f"{location}/clustering").read())
+        return cls(clustering, spark.read.parquet(f"{location}/rankings"))
 
     def recommend(self, purchases: DataFrame, places: int = 10) -> DataFrame:
         """Each customer's best ``places`` goods among those they have not bought."""
-        histories = purchases.groupBy("customer_id").agg(F.count("*").alias("history"))
-        by_rule = lookup(purchases.withColumnRenamed("position_id", "bought"), self.rules, ["bought"])
-
-        # Without a rule a good scores its share, so it can only place if at most ``places`` - 1 goods
-        # that the customer lacks rank above it.
-        ranks = histories.selectExpr("customer_id", f"explode(sequence(1, history + {places})) AS rank")
-        by_rank = lookup(ranks, self.goods, ["rank"])
-
         offers = (
-            union_all([by_rule, by_rank, purchases.withColumn("owned", F.lit(True))])
+            union_all([self.candidates(purchases, places), purchases.withColumn("owned", F.lit(True))])
             .groupBy("customer_id", "position_id")
-            .agg(F.max("share").alias("share"), F.sum("gain").alias("gain"), F.max("owned").alias("owned"))
+            .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
             .where(F.isnull("owned"))
         )
-        best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "position_id")
-        return (
-            lookup(offers, histories, ["customer_id"])
-            .withColumn("score", F.round(F.col("share") + F.zeroifnull("gain") / F.col("history"), 12))
-            .select("customer_id", F.row_number().over(best_first).alias("place"), "position_id", "score")
-            .where(F.col("place") <= places)
-        )
+        place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "position_id"))
+        placed = offers.select("customer_id", place.alias("place"), "position_id", "score")
+        return placed.where(F.col("place") <= places)
+
+    def candidates(self, purchases: DataFrame, places: int) -> DataFrame:
+        """From each of a customer's clusters, its best ``places`` goods and one more for each purchase.
+
+        No other good can place. Numbering the purchases gives those ranks without one task holding a history.
+        """
+        numbered = OrderedGroups.of(purchases, ["customer_id"], ["position_id"]).with_row_number("number").rows()
+        rank = F.expr(f"explode(sequence(if(number = 1, 1, number + {places}), number + {places}))")
+        wanted = lookup(numbered.withColumn("rank", rank), self.clustering.memberships(purchases), ["customer_id"])
+        wanted = wanted.select("customer_id", "rank", F.explode("clusters").alias("cluster"))
+        return wanted.join(self.rankings, ["cluster", "rank"])
 
 
 def good_recommendations(

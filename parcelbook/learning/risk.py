@@ -78,12 +78,19 @@ def _with_record(examples: DataFrame, records: DataFrame, record: Column) -> Dat
     return lookup(examples, records, ["subject"], "left").withColumn("track_record", F.zeroifnull(record))
 
 
-def _log_price() -> Column:
-    """Amounts can be negative or absurd, so they are clamped first."""
-    return F.log(F.least(F.greatest("total_price", F.lit(1.0)), F.lit(1e9))).alias("log_price")
+@dataclass(frozen=True)
+class FeatureBounds:
+    """Amounts can be negative or absurd. Beyond these bounds a feature takes the bound; no example is dropped."""
+
+    price: tuple[float, float] = (1.0, 1e9)
+    discount: tuple[float, float] = (0.0, 1.0)
+
+
+def _clamped(value: Column, bounds: tuple[float, float]) -> Column:
+    return F.least(F.greatest(value, F.lit(bounds[0])), F.lit(bounds[1]))
 
 
-def return_examples(spark: SparkSession, source: Source) -> DataFrame:
+def return_examples(spark: SparkSession, source: Source, bounds: FeatureBounds = FeatureBounds()) -> DataFrame:
     """The priced lines of delivered Ozon orders, and whether a return names their order and good."""
     read = fact_inputs(spark, source)
     delivered = read(OZON.orders).where("ozon_status = 'delivered'").selectExpr("id AS order_id", "from_d")
@@ -96,13 +103,13 @@ def return_examples(spark: SparkSession, source: Source) -> DataFrame:
         F.col("returned").isNotNull().alias("outcome"),
         F.col("position_id").alias("subject"),
         "type_code",
-        _log_price(),
-        F.expr("least(greatest(1 - sale_price / total_price, 0), 1)").alias("discount"),
+        F.log(_clamped(F.col("total_price"), bounds.price)).alias("log_price"),
+        _clamped(F.expr("1 - sale_price / total_price"), bounds.discount).alias("discount"),
         (F.col("quantity") > 1).alias("several_units"),
     )
 
 
-def cancellation_examples(spark: SparkSession, source: Source) -> DataFrame:
+def cancellation_examples(spark: SparkSession, source: Source, bounds: FeatureBounds = FeatureBounds()) -> DataFrame:
     """The settled orders with what was known when they were placed, and whether they were cancelled."""
     status = F.col("buyer_status")
     headers = all_headers(open_tables(spark, source).read)
@@ -112,7 +119,7 @@ def cancellation_examples(spark: SparkSession, source: Source) -> DataFrame:
         "from_d",
         status.isin(*CANCELLED_STATUSES).alias("outcome"),
         F.nullif("customer_id", F.lit(UNKNOWN_ID)).alias("subject"),
-        _log_price(),
+        F.log(_clamped(F.col("total_price"), bounds.price)).alias("log_price"),
         F.expr("CAST(hour(from_d) DIV 3 AS string)").alias("part_of_day"),
         (F.col("customer_id") == UNKNOWN_ID).alias("anonymous"),
     )

@@ -80,6 +80,14 @@ def test_the_forecast_repeats_a_yearly_peak_and_stays_level_without_a_year_of_hi
     assert [row[2] for row in values(forecast)] == [100, 500, 100, 100, 100, 100]
 
 
+def test_a_good_that_always_sells_in_bulk_is_forecast_in_bulk(spark, land):
+    orders = {month: header(month, from_d=f"2021-0{month}-05") for month in range(1, 10)}
+    lines = [line(100 * id + good, id, good, quantity=100 if good == 0 else 1) for id in orders for good in range(40)]
+    land(wb_order=orders.values(), wb_order_position=lines)
+    forecast = demand.demand_forecast(spark, land.location)
+    assert values(forecast.groupBy("forecast_units").agg(F.min("position_id"))) == [(1, 1), (100, 0)]
+
+
 def test_proposed_seasons_err_far_less_than_the_commonest_season(spark, sample, tmp_path):
     markings = frame(sample, "dim_marking").set_index("id")
     labels = markings.season.str.strip(" ").str.lower()
@@ -151,3 +159,14 @@ def test_a_companion_of_a_bought_good_beats_a_better_seller(spark, tmp_path):
     stored = recommendations.Recommender.load(spark, str(tmp_path))
     offers = stored.recommend(purchases.where(F.col("customer_id") >= 70))
     assert values(offers.drop("score")) == [(70, 1, 2), (70, 2, 3), (70, 3, 4), (71, 1, 3), (71, 2, 1), (71, 3, 2)]
+
+
+def test_wholesale_buyers_cost_no_more_than_their_purchases(spark, tmp_path):
+    """Pairing the goods of their histories would give a million rules."""
+    purchases = spark.range(5 * 1500).selectExpr("id % 5 AS customer_id", "id DIV 5 + id % 5 AS position_id")
+    model = recommendations.Recommender.train(purchases, str(tmp_path))
+    linear = (model.clustering.hashes + 1) * 5 * (1500 + 10)
+    assert model.rankings.count() <= linear and model.candidates(purchases, 10).count() <= linear
+    assert values(model.recommend(purchases).where("customer_id = 0"), "place", "position_id") == [
+        (place, 1499 + place) for place in range(1, 5)
+    ]
