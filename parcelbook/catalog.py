@@ -146,12 +146,10 @@ FACT_VALUES = {
     "quantity": "int",
 }
 
-# The marketplaces share this table and can produce the same id. Rows of one load time are compared
-# by value, so the result does not depend on which marketplace is loaded first.
+# The marketplaces share this table and can produce the same id; the fact load settles that within its batch.
 FACT = TableSpec(
     "order",
     {"id": "string", **FACT_VALUES, "update_date": "timestamp_ntz"},
-    tie_breakers=tuple(FACT_VALUES),
     required=("order_number", "posting_number", "order_date", "price", "sale_price", "market_price", "quantity"),
     defaults=dict.fromkeys(("type_id", "customer_id", "position_id"), UNKNOWN_ID),
     month_folders=("order_month", "order_date"),

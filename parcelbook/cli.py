@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelbook.catalog import CORE_TABLES, MARKETPLACES, OZON, STAGING_TABLES, WB
 from parcelbook.history import goods as good_history
 from parcelbook.history import orders as order_history
-from parcelbook.jobs import loads, maintenance, monthly, transfers
+from parcelbook.jobs import catch_up, loads, maintenance, monthly, transfers
 from parcelbook.learning import demand, recommendations, risk, seasons, segments
 from parcelbook.operators.combine import inline_rows
 from parcelbook.periods import HISTORY_START, Load
@@ -23,6 +23,7 @@ from parcelbook.quality import loads as load_audits
 from parcelbook.quality import sources as source_audits
 from parcelbook.reports import baskets, customers, estimates, goods, sales, star
 from parcelbook.session import build_session
+from parcelbook.sources.columnar import CLICKHOUSE, ColumnarDatabase, clickhouse_client
 from parcelbook.sources.database import Database
 from parcelbook.sources.feeds import FEEDS, MARKINGS, POSITIONS
 from parcelbook.sources.landing import Landing
@@ -32,7 +33,7 @@ from parcelbook.streaming.daily_totals import stream_daily_totals
 from parcelbook.streaming.fact import stream_fact
 from parcelbook.streaming.returns import stream_return_matches
 from parcelbook.streaming.run import StreamRun
-from parcelbook.streaming.staging import stream_feed, stream_headers
+from parcelbook.streaming.staging import stream_feed, stream_headers, stream_marketplace
 from parcelbook.streaming.stuck_orders import stream_stuck_alerts
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -96,15 +97,17 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     )
 }
 
-STREAMS: dict[str, Callable[[StreamRun], object]] = {
-    "wb-headers": lambda run: stream_headers(run, WB),
-    "ozon-headers": lambda run: stream_headers(run, OZON),
-    "positions": lambda run: stream_feed(run, POSITIONS),
-    "markings": lambda run: stream_feed(run, MARKINGS),
-    "fact": stream_fact,
-    "daily-totals": stream_daily_totals,
-    "stuck-orders": stream_stuck_alerts,
-    "return-matches": stream_return_matches,
+STREAMS: dict[str, Callable[[StreamRun, Commands], object]] = {
+    "wb": lambda run, call: stream_marketplace(run, WB, call.warehouse),
+    "ozon": lambda run, call: stream_marketplace(run, OZON, call.warehouse),
+    "wb-headers": lambda run, _: stream_headers(run, WB),
+    "ozon-headers": lambda run, _: stream_headers(run, OZON),
+    "positions": lambda run, call: stream_feed(run, POSITIONS, call.args.warehouse and call.warehouse),
+    "markings": lambda run, call: stream_feed(run, MARKINGS, call.args.warehouse and call.warehouse),
+    "fact": lambda run, _: stream_fact(run),
+    "daily-totals": lambda run, _: stream_daily_totals(run),
+    "stuck-orders": lambda run, call: stream_stuck_alerts(run, final=call.args.final),
+    "return-matches": lambda run, call: stream_return_matches(run, final=call.args.final),
 }
 
 _MARKETPLACES = {marketplace.name.lower(): marketplace for marketplace in MARKETPLACES}
@@ -117,6 +120,7 @@ def _month(text: str) -> datetime:
 
 _OPTIONS: dict[str, dict] = {
     "marketplace": {"choices": _MARKETPLACES},
+    "loads": {"choices": ["all", "erp", *_MARKETPLACES], "help": "all six, feeds and dimensions, or one staging"},
     "table": {"choices": _TABLES},
     "stream": {"choices": STREAMS},
     "report": {"choices": REPORTS},
@@ -134,6 +138,9 @@ _OPTIONS: dict[str, dict] = {
     "--location": {"required": True, "help": "the stream's own folder, for its tables and progress"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--bytes-per-batch": {"help": "such as 500g"},
+    "--final": {"action": "store_true", "help": "nothing more will land: settle the rows that still wait"},
+    "--server": {"required": True, "help": "the URL of ClickHouse's HTTP interface; the login is as for --url"},
+    "--exchange": {"required": True, "help": "a folder that the executors and the database both reach"},
     "--set": {"nargs": 2, "action": "append", "default": [], "metavar": ("PARAMETER", "VALUE")},
     "--output": {"help": "a new folder for the result as Parquet; without it, the first rows are shown"},
 }
@@ -172,10 +179,13 @@ class Commands:
         return Load(cursor, self.load_time, getattr(self.args, "strict", False))
 
     @property
-    def database(self) -> Database:
+    def login(self) -> dict[str, str]:
         names = {"user": "PARCELBOOK_DB_USER", "password": "PARCELBOOK_DB_PASSWORD"}
-        login = {key: os.environ[name] for key, name in names.items() if name in os.environ}
-        return Database(self.spark, self.args.url, login, self.args.namespace, self.args.connections)
+        return {key: os.environ[name] for key, name in names.items() if name in os.environ}
+
+    @property
+    def database(self) -> Database:
+        return Database(self.spark, self.args.url, self.login, self.args.namespace, self.args.connections)
 
     @_takes()
     def init(self) -> None:
@@ -193,8 +203,8 @@ class Commands:
         """land the ERP feeds' changes since the stored cursor"""
         urls = inline_rows(self.spark, {"name": "string", "base_url": "string"}, [(u, u) for u in self.args.endpoints])
         endpoints = dict.fromkeys(FEEDS, urls)
-        if unanswered := transfers.fetch_feeds(endpoints, self.landing, self.warehouse, self.load_time):
-            raise SystemExit(f"{unanswered} requests were not answered")
+        if failures := transfers.fetch_feeds(endpoints, self.landing, self.warehouse, self.load_time):
+            raise SystemExit(f"{failures} requests failed; see failed_requests in the landing folder")
 
     @_takes("--load-time", "--strict")
     def monthly(self) -> None:
@@ -221,11 +231,20 @@ class Commands:
         """load the fact from staging"""
         loads.load_fact(self.warehouse, self.load, [_MARKETPLACES[self.args.only]] if self.args.only else MARKETPLACES)
 
-    @_takes("marketplace", "first_month", "last_month")
+    @_takes("loads", "first_month", "last_month")
     def catch_up(self) -> None:
-        """make up for the staging runs that were due in a range of months"""
-        marketplace, last = _MARKETPLACES[self.args.marketplace], self.args.last_month or self.load_time
-        monthly.catch_up(self.landing, self.warehouse, marketplace, self.args.first_month, last)
+        """make up for the monthly runs that were due in a range of months"""
+        months = self.args.first_month, self.args.last_month or self.load_time
+        if marketplace := _MARKETPLACES.get(self.args.loads):
+            catch_up.catch_up_staging(self.landing, self.warehouse, marketplace, *months)
+        else:
+            job = catch_up.catch_up_erp if self.args.loads == "erp" else catch_up.catch_up_warehouse
+            job(self.landing, self.warehouse, *months)
+
+    @_takes("--load-time")
+    def apply_status_edits(self) -> None:
+        """write the landed status edits into the dictionary and retype the staged orders, however old"""
+        maintenance.apply_status_edits(self.warehouse, self.landing.status_edits(), self.load_time)
 
     @_takes("marketplace", "first_month", "last_month", "--load-time")
     def backfill(self) -> None:
@@ -259,11 +278,18 @@ class Commands:
         """upsert the fact and the dimensions into the reporting database"""
         transfers.publish_core(self.warehouse, self.database, self.args.loaded_since)
 
-    @_takes("stream", "--location", "--every", "--bytes-per-batch")
+    @_takes("--server", "--exchange", "--namespace", "--loaded-since")
+    def publish_dashboards(self) -> None:
+        """upsert the fact and the dimensions into the dashboards' ClickHouse database"""
+        client = clickhouse_client(self.args.server, self.login)
+        database = ColumnarDatabase(CLICKHOUSE, client, self.args.exchange, self.args.namespace)
+        transfers.publish_to_dashboards(self.warehouse, database, self.args.loaded_since)
+
+    @_takes("stream", "--location", "--every", "--bytes-per-batch", "--final")
     def stream(self) -> None:
         """run a streaming job over the landing folder"""
         run = StreamRun(self.landing, self.args.location, self.args.every, self.args.bytes_per_batch)
-        STREAMS[self.args.stream](run)
+        STREAMS[self.args.stream](run, self)
 
     @_takes("report", "--set", "--output")
     def report(self) -> None:

@@ -26,16 +26,18 @@ from parcelbook.catalog import (
     Marketplace,
     TableSpec,
 )
+from parcelbook.jobs.catch_up import catch_up_erp, catch_up_staging, catch_up_warehouse
 from parcelbook.jobs.loads import (
     initialise,
     load_dimensions,
+    load_fact,
     run_loads,
     stage_feeds,
     stage_marketplace,
     update_dictionary,
 )
-from parcelbook.jobs.maintenance import repair_fact, stored_layout
-from parcelbook.jobs.monthly import backfill, catch_up, run_month
+from parcelbook.jobs.maintenance import apply_status_edits, repair_fact, stored_layout
+from parcelbook.jobs.monthly import backfill, run_month
 from parcelbook.operators.combine import union_all
 from parcelbook.periods import FULL_LOAD, HISTORY_END, HISTORY_START, LAST_HALF_YEAR, Load, cursor_after, first_of_month
 from parcelbook.plans.derived import DerivedWarehouse
@@ -50,6 +52,8 @@ FIRST_RUN = Load(HISTORY_START, LAST_HALF_YEAR)
 SECOND_RUN = Load(cursor_after(LAST_HALF_YEAR), HISTORY_END)
 HOUR_AFTER_STAGING = Load(HISTORY_START, HISTORY_END + timedelta(hours=1))
 
+_SHARED_ERP_COLUMNS = POSITION.columns.keys() & MARKING.columns.keys()
+
 
 def loaded_once(spark: SparkSession, landing_dir: str) -> Warehouse:
     """A temporary warehouse after one run of all loads over the whole history."""
@@ -205,10 +209,36 @@ def monthly_warehouse_run(spark: SparkSession, landing_dir: str) -> DataFrame:
 def monthly_catch_up(spark: SparkSession, landing_dir: str) -> DataFrame:
     """A summary of Ozon staging after catching up on every monthly run of the history."""
     warehouse = Warehouse.temporary(spark)
-    catch_up(Landing(spark, landing_dir), warehouse, OZON, first_of_month(HISTORY_START, 1), HISTORY_END)
+    catch_up_staging(Landing(spark, landing_dir), warehouse, OZON, first_of_month(HISTORY_START, 1), HISTORY_END)
     return _staging_summary(warehouse, OZON)
 
 
+def erp_catch_up(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Both ERP staging tables and both dimensions after catching up on every monthly run of the history."""
+    warehouse = Warehouse.temporary(spark)
+    catch_up_erp(Landing(spark, landing_dir), warehouse, first_of_month(HISTORY_START, 1), HISTORY_END)
+    values = [name for spec in (POSITION, MARKING) for name in spec.columns if name not in _SHARED_ERP_COLUMNS]
+    rows = _named_rows(warehouse, [*DIMENSION_SOURCES.values(), *DIMENSION_SOURCES])
+    return rows.select("table_name", "id", *values, "last_date", "update_date")
+
+
+def warehouse_catch_up(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The fact after catching up on every monthly run of all six loads."""
+    warehouse = Warehouse.temporary(spark)
+    catch_up_warehouse(Landing(spark, landing_dir), warehouse, first_of_month(HISTORY_START, 1), HISTORY_END)
+    return warehouse.read(FACT)
+
+
+def fact_after_status_edits(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The fact when it is loaded with the built-in statuses alone, and the edits are applied a day later."""
+    landing, warehouse = Landing(spark, landing_dir), Warehouse.temporary(spark)
+    staging = [partial(stage_marketplace, landing, warehouse, each, FULL_LOAD) for each in MARKETPLACES]
+    side_by_side(spark, [*staging, partial(update_dictionary, warehouse)])
+    load_fact(warehouse, FULL_LOAD)
+    apply_status_edits(warehouse, landing.status_edits(), FULL_LOAD.load_time + timedelta(days=1))
+    return warehouse.read(FACT)
+
+
 def backfill_months(
     spark: SparkSession, landing_dir: str, first_month: date = date(2021, 2, 1), last_month: date = date(2021, 5, 1)
 ) -> DataFrame:
@@ -283,6 +313,9 @@ def _staging_summary(warehouse: Warehouse, marketplace: Marketplace) -> DataFram
     return union_all(parts)
 
 
+def _named_rows(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
+    return union_all(warehouse.read(spec).withColumn("table_name", F.lit(spec.name)) for spec in specs)
+
+
 def _erp_summary(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
-    rows = union_all(warehouse.read(spec).withColumn("table_name", F.lit(spec.name)) for spec in specs)
-    return rows.select("table_name", "id", "last_date", "total_price", "weight", "update_date")
+    return _named_rows(warehouse, specs).select("table_name", "id", "last_date", "total_price", "weight", "update_date")

@@ -11,6 +11,8 @@ from datetime import datetime
 from functools import partial
 
 from parcelbook.catalog import DIMENSION_SOURCES, FACT, MARKETPLACES, ORDER_TYPE, Marketplace, TableSpec
+from parcelbook.operators.combine import lookup, union_all
+from parcelbook.operators.conform import acceptable_rows
 from parcelbook.periods import Load
 from parcelbook.plans.dimensions import built_in_types, dimension_batch, last_edits
 from parcelbook.plans.facts import fact_candidates
@@ -18,6 +20,7 @@ from parcelbook.plans.staging import current_states, feed_batch, marketplace_bat
 from parcelbook.session import side_by_side
 from parcelbook.sources.feeds import FEED_OF, FEEDS, Feed
 from parcelbook.sources.landing import Landing
+from parcelbook.storage.scratch import materialize
 from parcelbook.storage.table import upsert_together
 from parcelbook.storage.warehouse import Warehouse
 
@@ -83,17 +86,26 @@ def load_dimensions(warehouse: Warehouse, load: Load, dimensions: Sequence[Table
 def load_fact(warehouse: Warehouse, load: Load, marketplaces: Sequence[Marketplace] = MARKETPLACES) -> None:
     """Upsert the sales and returns of the staged orders placed since the cursor.
 
-    Incomplete candidates go to quarantine. Nothing is deleted, so an Ozon order that is cancelled
-    after it was loaded keeps its rows.
+    They replace stored rows of the same load time, so a repeated load brings corrections in. Where
+    another staged marketplace has a candidate for one of their ids, the greater wins, so the order in
+    which marketplaces are loaded does not matter. Incomplete candidates go to quarantine. Nothing is
+    deleted, so an Ozon order that is cancelled after it was loaded keeps its rows.
     """
     warehouse.require_staged(marketplace.name for marketplace in marketplaces)
+    others = [each for each in MARKETPLACES if each not in marketplaces and warehouse.table(each.orders).has_files()]
     fact, staged = warehouse.table(FACT), {ORDER_TYPE: warehouse.read(ORDER_TYPE)}
-    for marketplace in marketplaces:
+    for marketplace in (*marketplaces, *others):
         staged |= {spec: warehouse.read(spec) for spec in marketplace.tables}
         if fact.has_files():
             recent = order_id_span(staged[marketplace.orders], load.cursor)
             staged |= {spec: staged[spec].where(recent) for spec in marketplace.children}
-    fact.upsert(fact_candidates(staged.get, load, marketplaces), strict=load.strict)
+    candidates = fact_candidates(staged.get, load, marketplaces)
+    if others:
+        candidates = materialize(candidates)
+        rivals = acceptable_rows(fact_candidates(staged.get, load, others), FACT)
+        own_ids = acceptable_rows(candidates, FACT).select("id").distinct()
+        candidates = union_all([candidates, lookup(rivals, own_ids, ["id"], "left_semi")])
+    fact.upsert(candidates, strict=load.strict)
 
 
 def run_loads(

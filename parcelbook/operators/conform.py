@@ -13,6 +13,9 @@ from parcelbook.catalog import TableSpec
 REJECTION = "rejection"
 REJECTION_FIELDS = {"reason": "string", "record": "string"}
 
+# A batch may also say in this column which source records a row was made from. Only the quarantine keeps it.
+ORIGIN = "origin"
+
 _RECORD_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -37,13 +40,14 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     An omitted column takes its default, or null if it has none. A supplied null stays null.
     """
     supplied = rows.columns
-    if unknown := [name for name in supplied if name not in spec.columns and name != REJECTION]:
+    notes = [name for name in (REJECTION, ORIGIN) if name in supplied]
+    if unknown := [name for name in supplied if name not in (*spec.columns, *notes)]:
         raise BatchMismatch(f"{spec.name} has no columns {unknown}")
     if lacking := [name for name in spec.never_null if name not in supplied and name not in spec.defaults]:
         raise BatchMismatch(f"{spec.name} requires the columns {lacking}")
     if omitted := {name: F.lit(spec.defaults.get(name)) for name in spec.columns if name not in supplied}:
         rows = rows.withColumns(omitted)
-    return cast_columns(rows, spec.columns, *[name for name in supplied if name == REJECTION])
+    return cast_columns(rows, spec.columns, *notes)
 
 
 def cast_columns(rows: DataFrame, columns: Mapping[str, str], *others: str) -> DataFrame:
@@ -81,12 +85,13 @@ def mark_rejections(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Conform a batch and reject, besides the rows it has marked itself, those with forbidden nulls."""
     reason = F.concat(F.lit("null: "), null_columns(spec.never_null))
     marks = [REJECTION] if REJECTION in rows.columns else []
-    incomplete = F.when(~_is_complete(spec), rejection(reason, spec.columns))
-    return conform(rows, spec).withColumn(REJECTION, F.coalesce(*marks, incomplete))
+    record = [*spec.columns, *([ORIGIN] if ORIGIN in rows.columns else [])]
+    incomplete = F.when(~_is_complete(spec), rejection(reason, record))
+    return conform(rows, spec).withColumn(REJECTION, F.coalesce(*marks, incomplete)).drop(ORIGIN)
 
 
 def acceptable_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The conformed rows of a batch that the table would take."""
     if REJECTION in rows.columns:
         rows = rows.where(F.col(REJECTION).isNull()).drop(REJECTION)
-    return conform(rows, spec).where(_is_complete(spec))
+    return conform(rows.drop(ORIGIN), spec).where(_is_complete(spec))

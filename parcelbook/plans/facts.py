@@ -1,7 +1,11 @@
 """From staged orders, lines and returns to candidate rows of the order fact.
 
 Candidates may share an id or lack a required value. The fact table rejects the incomplete ones and
-keeps the greatest of each id; ``fact_rows`` does the same without storing anything.
+keeps the greatest of each id; ``fact_rows`` does the same without storing anything. Each candidate
+names its source records in ``origin``, for whoever has to repair a rejected one.
+
+The staged rows may have the column ``run``: the load time of one of several runs, each with the rows
+that staging held for it. Rows then meet only within their run, and its time stamps their candidates.
 """
 
 from __future__ import annotations
@@ -11,16 +15,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelbook.catalog import FACT, MARKETPLACES, ORDER_TYPE, OZON, Marketplace, TableSpec
+from parcelbook.catalog import FACT, FACT_VALUES, MARKETPLACES, ORDER_TYPE, OZON, Marketplace, TableSpec
 from parcelbook.functions.keys import return_key, sale_key
 from parcelbook.functions.time import moment
 from parcelbook.operators.combine import lookup, union_all
-from parcelbook.operators.conform import acceptable_rows
+from parcelbook.operators.conform import ORIGIN, acceptable_rows
 from parcelbook.operators.latest import greatest_by_key, latest_by_key
 from parcelbook.periods import Load
 from parcelbook.plans.dimensions import RETURN_TYPE, UNLISTED_OZON_TYPE
 from parcelbook.plans.staging import placed_since
 
+RUN = "run"
+
 _SALE_KEY = ("order_number", "posting_number", "position_id")
 
 
@@ -48,67 +54,76 @@ def sale_type(marketplace: Marketplace) -> Column:
 
 
 def sale_candidates(
-    headers: DataFrame,
-    lines: DataFrame,
-    types: DataFrame,
-    marketplace: Marketplace,
-    load: Load,
-    keep: Sequence[str] = (),
+    headers: DataFrame, lines: DataFrame, types: DataFrame, marketplace: Marketplace, load: Load
 ) -> DataFrame:
-    """One candidate per priced line of each order in the window whose status lets it in.
-
-    ``keep`` may name ``order_id``, for audits that trace a candidate back to its header.
-    """
+    """One candidate per priced line of each order in the window whose status lets it in."""
     typed = with_listed_type(headers, types, marketplace).withColumn("type_id", sale_type(marketplace))
     postings = _postings(typed.where(F.col("type_id").isNotNull()), load, "type_id")
-    sales = lookup(_priced(lines), postings, ["order_id"]).select("*", "posting.*")
-    return _as_candidates(sales, sale_key(*_SALE_KEY), load, *keep)
+    sales = lookup(_priced(lines), postings, _order(lines)).select("*", "posting.*")
+    origin = _origin(marketplace, F.col("order_id"), F.col("line_id"), F.lit(None))
+    return _as_candidates(sales, sale_key(*_SALE_KEY), origin)
 
 
 def return_candidates(headers: DataFrame, lines: DataFrame, returns: DataFrame, load: Load) -> DataFrame:
-    """One candidate per posting, returned good, market price of the return and price of the line.
+    """The groups by posting, returned good, market price of the return and price of the line.
+
+    A group's quantity is the number of pairs of a return record and a line, not of returned units, its
+    key holds its greatest claim number, and its origin is its first pair. Both sides are counted before
+    they meet, so those pairs are multiplied out and never formed.
 
-    Its quantity is the number of pairs of a return record and a line, not of returned units, and
-    its key holds the group's greatest claim number. Both sides are counted before they meet, so
-    those pairs are multiplied out and never formed.
+    Every group that the fact rejects is there. Of sound groups that differ only in the line's price and
+    must share their id, only the dearest is, which is the one that the fact would keep.
     """
-    order_good = ["order_id", "position_id"]
-    claims = returns.groupBy("order_id", F.col("good_id").alias("position_id"), "market_price").agg(
-        F.count("*").alias("records"), F.max("return_id").alias("return_id")
+    postings, order_good = _postings(headers, load), [*_order(lines), "position_id"]
+    returns = returns.withColumnRenamed("good_id", "position_id")
+    claims = returns.groupBy(*order_good, "market_price").agg(
+        F.count("*").alias("records"), F.max("return_id").alias("return_id"), F.min("id").alias("record_id")
     )
-    returned_goods = returns.select("order_id", F.col("good_id").alias("position_id")).distinct()
-    returned_postings = lookup(returned_goods, _postings(headers, load), ["order_id"])
+    returned = lookup(returns.select(order_good).distinct(), postings, _order(lines))
 
     # The prices are used twice but shuffled once, as long as both uses need the same rows and columns.
     # No key is null after the join; saying so keeps Spark from adding null checks to just one use.
     prices = (
-        lookup(_priced(lines), returned_postings, order_good)
+        lookup(_priced(lines), returned, order_good)
         .fillna(0, order_good)
         .withColumn("sale", F.struct("posting.*", "position_id", "price", "sale_price"))
-        .groupBy("order_id", "sale")
-        .agg(F.count("*").alias("lines"))
+        .groupBy(*_order(lines), "sale")
+        .agg(F.count("*").alias("lines"), F.min("line_id").alias("line_id"))
     )
+    claims = _with_doubts(lookup(claims, postings, _order(lines)))
     groups = (
-        lookup(claims, _prices_that_can_win(prices).select("*", "sale.position_id"), order_good)
+        claims.join(_by_doubt(prices).select("*", "sale.position_id"), [*order_good, "doubtful"])
         .groupBy("sale", "market_price")
-        .agg(F.expr("try_cast(sum(records * lines) AS int) AS quantity"), F.max("return_id").alias("return_id"))
+        .agg(
+            F.expr("try_cast(sum(records * lines) AS int) AS quantity"),
+            F.max("return_id").alias("return_id"),
+            F.min(F.struct("order_id", "line_id", "record_id")).alias("pair"),
+        )
         .select("*", "sale.*", F.lit(RETURN_TYPE).alias("type_id"))
     )
-    return _as_candidates(groups, return_key(*_SALE_KEY, "return_id"), load)
+    origin = _origin(OZON, F.col("pair.order_id"), F.col("pair.line_id"), F.col("pair.record_id"))
+    return _as_candidates(groups, return_key(*_SALE_KEY, "return_id"), origin)
+
 
+def _with_doubts(claims: DataFrame) -> DataFrame:
+    """Mark as ``doubtful`` the claims of a posting, good and market price of which some group can be rejected."""
+    claims = claims.withColumn("claimed", F.struct("posting", "position_id", "market_price"))
+    doubts = claims.where("market_price IS NULL OR return_id IS NULL").select("claimed").distinct()
+    return lookup(claims, doubts.withColumn("doubtful", F.lit(True)), ["claimed"], "left").fillna(False, ["doubtful"])
 
-def _prices_that_can_win(prices: DataFrame) -> DataFrame:
-    """Drop the line prices whose groups would lose their id to a dearer line in any case.
 
-    Prices of a good that stand on the same headers meet the same claims, so their groups get the
-    same ids and only the highest is stored. Without this, an order with many prices and many claims
-    for one good would pair each with each. A posting has one header, or two if it was entered
-    twice; a price that stands on more than two is simply kept.
+def _by_doubt(prices: DataFrame) -> DataFrame:
+    """All prices for the doubtful claims, and the highest of each class for the others.
+
+    A class holds the prices of a good that stand on the same set of headers, of whatever size. They meet
+    the same claims, so their groups get the same ids. The set is named by its ends and a 128-bit hash.
     """
-    apart = "if(count_if(lines > 0) > 2, sale, NULL)"
-    rivalry = f"struct(sale.position_id, min(order_id), max(order_id), {apart}) AS rivalry"
-    highest = greatest_by_key(prices.groupBy("sale").agg(F.expr(rivalry)), ["rivalry"], ["sale"])
-    return lookup(prices, highest.select("sale"), ["sale"], "left_semi")
+    hashes = [f"bit_xor(xxhash64({seed}, order_id))" for seed in (1, 2)]
+    headers = f"count_if(lines > 0 AND line_id IS NOT NULL), min(order_id), max(order_id), {', '.join(hashes)}"
+    classes = prices.groupBy("sale").agg(F.expr(f"struct(sale.update_date, sale.position_id, {headers}) AS class"))
+    highest = greatest_by_key(classes, ["class"], ["sale"]).select("sale", F.lit([True, False]).alias("meets"))
+    marked = lookup(prices, highest, ["sale"], "left")
+    return marked.withColumn("doubtful", F.explode(F.coalesce("meets", F.lit([True]))))
 
 
 def fact_candidates(
@@ -142,20 +157,32 @@ def sale_rows(candidates: DataFrame) -> DataFrame:
     A report that does not show ids then never computes them. A cheap hash leads, to keep the sort fast.
     """
     complete = candidates.dropna(subset=[*_SALE_KEY, *FACT.required]).withColumn("_hash", F.xxhash64(*_SALE_KEY))
-    return greatest_by_key(complete, ["_hash", *_SALE_KEY], FACT.tie_breakers).drop("_hash")
+    return greatest_by_key(complete, ["_hash", *_SALE_KEY], list(FACT_VALUES)).drop("_hash", ORIGIN)
+
+
+def _order(rows: DataFrame) -> list[str]:
+    """The columns that tie a line or return to its header."""
+    return ["order_id", RUN] if RUN in rows.columns else ["order_id"]
 
 
 def _postings(headers: DataFrame, load: Load, *extra: str) -> DataFrame:
     """The headers in the window, with what a fact row takes from them in one struct."""
-    posting = "struct(order_number, posting_number, from_d AS order_date, to_d AS end_date, customer_id) AS posting"
-    return headers.where(placed_since(load.cursor)).selectExpr("id AS order_id", posting, *extra)
+    dates = F.col("from_d").alias("order_date"), F.col("to_d").alias("end_date")
+    stamp = F.col(RUN) if RUN in headers.columns else moment(load.load_time)
+    posting = F.struct("order_number", "posting_number", *dates, "customer_id", stamp.alias("update_date"))
+    in_window = headers.where(placed_since(load.cursor)).withColumnRenamed("id", "order_id")
+    return in_window.select(*_order(headers), posting.alias("posting"), *extra)
 
 
 def _priced(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("total_price") > 0).selectExpr(
-        "order_id", "good_id AS position_id", "total_price AS price", "sale_price", "market_price", "quantity"
-    )
+    renamed = "id AS line_id", "good_id AS position_id", "total_price AS price"
+    return lines.where("total_price > 0").selectExpr(*_order(lines), *renamed, "sale_price", "market_price", "quantity")
+
+
+def _origin(marketplace: Marketplace, order_id: Column, line_id: Column, record_id: Column) -> Column:
+    ids = order_id.alias("order_id"), line_id.alias("line_id"), record_id.cast("bigint").alias("return_record_id")
+    return F.struct(F.lit(marketplace.name).alias("marketplace"), *ids)
 
 
-def _as_candidates(rows: DataFrame, key: Column, load: Load, *extra: str) -> DataFrame:
-    return rows.withColumns({"id": key, "update_date": moment(load.load_time)}).selectExpr(*FACT.columns, *extra)
+def _as_candidates(rows: DataFrame, key: Column, origin: Column) -> DataFrame:
+    return rows.withColumns({"id": key, ORIGIN: origin}).selectExpr(*FACT.columns, ORIGIN)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelbook.catalog import MARKETPLACE_OF, UNKNOWN_ID, Marketplace, TableSpec
 from parcelbook.functions.time import moment, whole_seconds
-from parcelbook.operators.combine import lookup, union_all
+from parcelbook.operators.combine import lookup, span_of, union_all
 from parcelbook.operators.conform import REJECTION, cast_columns
 from parcelbook.operators.latest import current_rows, greatest_by_key
 from parcelbook.periods import Load
@@ -18,8 +18,8 @@ from parcelbook.sources.feeds import ARRIVAL_ORDER, Feed, elements_and_rejection
 from parcelbook.sources.landing import Landing
 
 
-def to_staging(states: DataFrame, spec: TableSpec, update_date: Column) -> DataFrame:
-    """Map source states to the columns and types of their staging table.
+def to_staging(states: DataFrame, spec: TableSpec, update_date: Column, *others: str) -> DataFrame:
+    """Map source states to the columns and types of their staging table, followed by the ``others``.
 
     Headers get whole seconds and the unknown customer; a line without a discount sells at its
     total price. Amounts are narrowed to 32-bit floats, and all else is copied.
@@ -32,7 +32,7 @@ def to_staging(states: DataFrame, spec: TableSpec, update_date: Column) -> DataF
         values["customer_id"] = F.coalesce("customer_id", F.lit(UNKNOWN_ID))
     elif spec is marketplace.lines:
         values["sale_price"] = F.coalesce("sale_price", "total_price")
-    return cast_columns(states.withColumns(values), spec.columns)
+    return cast_columns(states.withColumns(values), spec.columns, *others)
 
 
 def placed_since(cursor: datetime) -> Column:
@@ -58,27 +58,28 @@ def current_states(landing: Landing, marketplace: Marketplace) -> dict[TableSpec
 
 
 def recent_states(landing: Landing, marketplace: Marketplace, cursor: datetime) -> dict[TableSpec, DataFrame]:
-    """As ``current_states`` for a recurring load, without shuffling the whole landed history.
+    """The ``current_states`` that a load from this cursor stages or rejects, without shuffling all history.
 
-    A state that the load stages belongs to an order in the window, and only a later capture can
-    replace it. So everything captured before the first such state is skipped in the scan. Undated
-    headers are kept from the cursor on; older ones went to quarantine in earlier runs.
+    Only a later capture can replace a state of an order in the window, so everything captured before
+    the first such state is skipped in the scan. An undated header is rejected however old it is, so
+    the records that ever had one are read in full.
     """
     captures = {spec: landing.captures(spec) for spec in marketplace.tables}
     headers, span = captures[marketplace.orders], order_id_span(captures[marketplace.orders], cursor)
     stageable = [headers.where(placed_since(cursor)), *[captures[spec].where(span) for spec in marketplace.children]]
     first = union_all(rows.select("captured_at") for rows in stageable).agg(F.min("captured_at")).first()[0]
-    recent = F.col("captured_at") >= moment(min(first or cursor, cursor))
-    return {spec: current_rows(rows.where(recent)) for spec, rows in captures.items()}
+    recent = F.col("captured_at") >= moment(first or datetime.max)
 
+    captures = {spec: rows.where(recent) for spec, rows in captures.items()}
+    undated = headers.where(~recent & F.isnull("from_d")).select("id").distinct()
+    once_undated = lookup(headers.where(~recent), undated, ["id"], "left_semi")
+    captures[marketplace.orders] = captures[marketplace.orders].unionByName(once_undated)
+    return {spec: current_rows(rows) for spec, rows in captures.items()}
 
-def order_id_span(headers: DataFrame, cursor: datetime) -> Column:
-    """A range test on ``order_id`` that every child of an order in the window passes.
 
-    Unlike the join that follows, it reaches the scan. Where ids grow with time it skips most files.
-    """
-    low, high = headers.where(placed_since(cursor)).agg(F.min("id"), F.max("id")).first()
-    return F.col("order_id").between(F.lit(low), F.lit(high))
+def order_id_span(headers: DataFrame, cursor: datetime) -> Column:
+    """A range test on ``order_id`` that every child of an order in the window passes."""
+    return span_of(headers.where(placed_since(cursor)).select(F.col("id").alias("order_id")), ["order_id"])
 
 
 def marketplace_batches(

@@ -101,8 +101,8 @@ def fact_key_collisions(spark: SparkSession, source: Source, load: Load = FULL_L
 
     def accepted_lines(marketplace: Marketplace) -> DataFrame:
         headers, lines = read(marketplace.orders), read(marketplace.lines)
-        candidates = sale_candidates(headers, lines, types, marketplace, load, keep=["order_id"])
-        return candidates.dropna(subset=FACT.never_null).withColumn("marketplace", F.lit(marketplace.name))
+        candidates = sale_candidates(headers, lines, types, marketplace, load)
+        return candidates.dropna(subset=FACT.never_null).select("*", "origin.*")
 
     by_header = (
         union_all(map(accepted_lines, MARKETPLACES))

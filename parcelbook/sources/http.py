@@ -7,7 +7,6 @@ from collections.abc import Callable
 from datetime import datetime
 from http.client import HTTPException
 from urllib.error import HTTPError
-from urllib.parse import quote
 from urllib.request import urlopen
 
 from pyspark.sql import DataFrame
@@ -15,46 +14,56 @@ from pyspark.sql import functions as F
 
 from parcelbook.functions.time import moment
 
+# From a URL to the body that came, if any, and to what went wrong, if anything.
+Download = Callable[[str], tuple[str | None, str | None]]
 
-def downloader(timeout: float = 60, attempts: int = 3, pause: float = 1) -> Callable[[str], str | None]:
-    """A function that returns the body at a URL, or ``None`` if there was no answer.
 
-    Connection failures and server errors are tried again, with doubling pauses. The body of a last
-    error response is returned like any other, so that staging quarantines it for someone to read.
+def downloader(timeout: float = 60, attempts: int = 3, pause: float = 1, open_url: Callable = urlopen) -> Download:
+    """A ``Download`` whose failures are ``no_answer``, ``undecodable``, and ``http_404`` and the like.
+
+    Connection failures and server errors are tried again, with doubling pauses.
     """
 
-    def download(url: str) -> str | None:
-        body = None
-        for attempt in range(attempts):
-            time.sleep(pause * (2**attempt // 2))
+    def attempt(url: str) -> tuple[str | None, str | None, bool]:
+        try:
             try:
-                try:
-                    response, try_again = urlopen(url, timeout=timeout), False
-                except HTTPError as error:
-                    response, try_again = error, error.code == 429 or error.code >= 500
-                with response:
-                    body = response.read().decode(response.headers.get_content_charset() or "utf-8", "replace")
-            except (OSError, HTTPException) as error:
-                try_again = not isinstance(getattr(error, "reason", None), FileNotFoundError)
-            if not try_again:
+                response, failure, passing = open_url(url, timeout=timeout), None, False
+            except HTTPError as error:
+                response, failure, passing = error, f"http_{error.code}", error.code == 429 or error.code >= 500
+            with response:
+                content, charset = response.read(), response.headers.get_content_charset() or "utf-8"
+        except (OSError, HTTPException) as error:
+            return None, "no_answer", not isinstance(getattr(error, "reason", None), FileNotFoundError)
+        try:
+            return content.decode(charset).removeprefix("\N{BYTE ORDER MARK}"), failure, passing
+        except (UnicodeError, LookupError):
+            return content.decode(errors="backslashreplace"), failure or "undecodable", passing
+
+    def download(url: str) -> tuple[str | None, str | None]:
+        for number in range(attempts):
+            time.sleep(pause * (2**number // 2))
+            body, failure, passing = attempt(url)
+            if not passing:
                 break
-        return body and body.removeprefix("\N{BYTE ORDER MARK}")
+        return body, failure
 
     return download
 
 
-def fetch_responses(
-    endpoints: DataFrame, feed_name: str, since: datetime, fetched_at: datetime, download: Callable[[str], str | None]
-) -> DataFrame:
-    """Ask every ERP installation, a row of ``name`` and ``base_url``, for a feed's changes since the cursor.
+def fetch_responses(requests: DataFrame, feed_name: str, fetched_at: datetime, download: Download) -> DataFrame:
+    """Ask ERP installations for a feed's changes, and give each request its ``body`` and ``failure``.
 
-    A response's id follows from who was asked and when, so a task that is retried gives the same id.
+    A request has the installation's ``name`` and ``base_url``, and the cursor as ``requested_since``. A
+    response's id follows from who was asked what and when, so a task that is retried gives the same id.
     """
-    url = F.concat(F.rtrim("base_url", F.lit("/")), F.lit(f"/{feed_name}?date={quote(since.isoformat(' '))}"))
-    body = F.udf(download, "string", useArrow=True).asNondeterministic()
-    return endpoints.repartition(endpoints.sparkSession.sparkContext.defaultParallelism, "name").select(
-        F.shiftrightunsigned(F.xxhash64("name", moment(fetched_at)), 1).alias("response_id"),
+    cursor = F.replace(F.url_encode(F.col("requested_since").cast("string")), F.lit("+"), F.lit("%20"))
+    url = F.concat(F.rtrim("base_url", F.lit("/")), F.lit(f"/{feed_name}?date="), cursor)
+    answer = F.udf(download, "body string, failure string", useArrow=True).asNondeterministic()
+    spread = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "name", "requested_since")
+    return spread.withColumn("answer", answer(url)).select(
+        F.shiftrightunsigned(F.xxhash64("name", "requested_since", moment(fetched_at)), 1).alias("response_id"),
         moment(fetched_at).alias("fetched_at"),
-        moment(since).alias("requested_since"),
-        body(url).alias("body"),
+        "requested_since",
+        "name",
+        "answer.*",
     )

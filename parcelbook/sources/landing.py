@@ -29,6 +29,9 @@ STATUS_EDIT_COLUMNS = {
     "src": "string",
 }
 
+_FAILED_REQUESTS = "failed_requests"
+FAILED_REQUEST_COLUMNS = {**RESPONSE_COLUMNS, "name": "string", "failure": "string"}
+
 # The only source that orders its columns differently from its staging table.
 _RETURN_COLUMNS = ("id", "good_id", "market_price", "order_id", "quantity", "return_id")
 
@@ -106,9 +109,11 @@ class Landing:
 
     def status_edits(self) -> DataFrame:
         """The rows that staff have written into the status dictionary, if they have written any."""
-        if not Folder(self.spark, self.location).exists(_STATUS_EDITS):
-            return inline_rows(self.spark, STATUS_EDIT_COLUMNS)
-        return self.spark.read.schema(ddl(STATUS_EDIT_COLUMNS)).parquet(f"{self.location}/{_STATUS_EDITS}")
+        return self._optional(_STATUS_EDITS, STATUS_EDIT_COLUMNS)
+
+    def failed_requests(self, feed: Feed) -> DataFrame:
+        """Each request that failed, with the installation's ``name``, the ``failure`` and any body."""
+        return self._optional(f"{_FAILED_REQUESTS}/{feed.name}", FAILED_REQUEST_COLUMNS)
 
     def stream(self, source: TableSpec | Feed, bytes_per_batch: str | None = None) -> DataFrame:
         """A source's files as they land. A pattern names them, so the stream can start before the first."""
@@ -126,8 +131,17 @@ class Landing:
         rows = responses.select(*RESPONSE_COLUMNS, month_of("requested_since").alias("cursor_month"))
         rows.hint("rebalance", "cursor_month").write.mode("append").partitionBy("cursor_month").parquet(self.path(feed))
 
+    def log_failed_requests(self, feed: Feed, failed: DataFrame) -> None:
+        path = f"{self.location}/{_FAILED_REQUESTS}/{feed.name}"
+        failed.select(*FAILED_REQUEST_COLUMNS).write.mode("append").parquet(path)
+
     def land_status_edits(self, edits: DataFrame) -> None:
         edits.select(*STATUS_EDIT_COLUMNS).write.mode("append").parquet(f"{self.location}/{_STATUS_EDITS}")
 
+    def _optional(self, name: str, columns: dict[str, str]) -> DataFrame:
+        if not Folder(self.spark, self.location).exists(name):
+            return inline_rows(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(f"{self.location}/{name}")
+
     def _visible(self, rows: DataFrame, landed_at: str) -> DataFrame:
         return rows.where(F.col(landed_at) < moment(self.landed_before)) if self.landed_before else rows

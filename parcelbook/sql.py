@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what the jobs and reports return, as an independent check of them.
 
 Each ``sql/<name>.sql`` file beside a package's code is one ``SELECT`` over the landed tables. It may
-select from other such files by listing their names in a line that starts with ``-- uses:``.
+select from other such files by listing their names in a line that starts with ``-- uses:``. An entry
+``name=other`` puts the file ``other`` in the place of ``name``, in all the files that this one uses.
 """
 
 from __future__ import annotations
@@ -15,13 +16,20 @@ _USES = re.compile(r"^-- uses:(.*)$", re.MULTILINE)
 def statement(name: str, *folders: Path) -> str:
     """The file ``name`` with everything that it uses, looked up in the library and in ``folders``."""
     files = {path.stem: path for folder in (Path(__file__).parent, *folders) for path in folder.rglob("*.sql")}
-    texts: dict[str, str] = {}
 
-    def add(each: str) -> None:
-        text = files[each].read_text(encoding="utf-8")
-        for used in re.findall(r"\w+", " ".join(_USES.findall(text))):
-            add(used)
-        texts.setdefault(each, text)
+    def read(source: str) -> tuple[str, list[tuple[str, str]]]:
+        text = files[source].read_text(encoding="utf-8")
+        return text, re.findall(r"(\w+)(?:=(\w+))?", " ".join(_USES.findall(text)))
+
+    def add(each: str, source: str) -> None:
+        text, uses = read(source)
+        if each != name and any(other for _, other in uses):
+            text, uses = statement(source, *folders), []
+        for used, other in uses:
+            if used not in texts:
+                add(used, other or used)
+        texts[each] = text
 
-    add(name)
+    texts: dict[str, str] = {}
+    add(name, name)
     return "WITH " + ",\n".join(f"{each} AS (\n{text})" for each, text in texts.items()) + f"\nSELECT * FROM {name}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelbook.catalog import MARKETPLACES, TableSpec
 from parcelbook.functions.time import day_of
-from parcelbook.operators.combine import union_all
+from parcelbook.operators.combine import lookup, span_of, union_all
 from parcelbook.storage.table import Table
 from parcelbook.streaming.run import StreamRun
 
@@ -50,7 +50,8 @@ def stream_daily_totals(run: StreamRun) -> Table:
     def apply(headers: DataFrame) -> None:
         # The orders commit after the totals, so a repeated batch still finds the days they left.
         with counted.change() as change:
-            replaced = change.rows().join(headers.select(*key).distinct(), key, "left_semi")
+            in_reach = change.rows().where(span_of(headers, key))
+            replaced = lookup(in_reach, headers.select(key).distinct(), key, "left_semi")
             first, last = replaced.unionByName(headers).agg(F.min("order_day"), F.max("order_day")).first()
             change.upsert(headers)
             if first:

@@ -2,12 +2,13 @@
 
 A record can be corrected at any time, so no watermark could ever release the state of a
 stream-to-stream join. The last state of each record is kept in a table instead, where a line waits
-for its header as long as it takes, and each batch rebuilds only the postings that it touches.
+for its header as long as it takes, and each batch rebuilds only the postings that it touches. Every
+scan of those tables carries the range of the keys it looks for, and of the fact only the months that
+the touched postings have ever been dated in are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from contextlib import ExitStack
 from dataclasses import replace
 from datetime import datetime
@@ -16,78 +17,86 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelbook.catalog import FACT, FACT_VALUES, MARKETPLACE_OF, MARKETPLACES, TableSpec
-from parcelbook.operators.combine import lookup, union_all
+from parcelbook.catalog import FACT, FACT_VALUES, MARKETPLACE_OF, MARKETPLACES, Marketplace, TableSpec
+from parcelbook.functions.time import month_of
+from parcelbook.operators.combine import lookup, span_of, union_all
 from parcelbook.periods import HISTORY_START, Load
-from parcelbook.plans.derived import DerivedWarehouse
+from parcelbook.plans.derived import DerivedWarehouse, all_headers
 from parcelbook.plans.facts import fact_candidates
-from parcelbook.plans.staging import order_id_span
 from parcelbook.session import side_by_side
-from parcelbook.sources.landing import capture_columns, capture_table
+from parcelbook.sources.landing import capture_table
 from parcelbook.storage.scratch import materialize
 from parcelbook.storage.table import Table
-from parcelbook.streaming.run import StreamRun
+from parcelbook.streaming.run import Records, StreamRun
 
 LIVE_FACT = replace(FACT, columns={"id": "string", **FACT_VALUES}, version=None)
 
 # All candidates for one fact id agree in these columns, whichever marketplace they come from.
 _POSTING = ["order_number", "posting_number"]
 
-Records = Mapping[TableSpec, DataFrame]
+# Every header that has ever stood for a posting, with each month that it was dated in.
+_ENTRY = {**dict.fromkeys(_POSTING, "string"), "marketplace": "string", "order_id": "bigint", "order_month": "date"}
+POSTING_HEADERS = TableSpec("posting_headers", _ENTRY, key=(*_ENTRY,), version=None)
 
 
 def stream_fact(run: StreamRun, cursor: datetime = HISTORY_START) -> Table:
     """Keep the fact equal to a full rebuild: unlike the monthly load, withdraw rows that lose their basis."""
-    records = union_all(run.source(spec).withColumn("source", F.lit(spec.name)) for spec in MARKETPLACE_OF)
-    run.for_each_batch(records, lambda batch: _apply(run, _by_source(materialize(batch)), cursor))
+    run.for_each_delivery([*MARKETPLACE_OF], partial(_apply, run, cursor))
     return run.table(LIVE_FACT)
 
 
-def _by_source(batch: DataFrame) -> Records:
-    return {spec: batch.where(F.col("source") == spec.name).select(*capture_columns(spec)) for spec in MARKETPLACE_OF}
-
-
-def _apply(run: StreamRun, arrived: Records, cursor: datetime) -> None:
+def _apply(run: StreamRun, cursor: datetime, arrived: Records) -> None:
     """Merge a batch into the record tables and the fact.
 
     The record tables commit after the fact. Until they do, a repeated batch still finds the old
     states, and with them the postings that its records have left.
     """
+    spark = run.landing.spark
     with ExitStack() as stack:
         changes = {spec: stack.enter_context(run.table(capture_table(spec)).change()) for spec in arrived}
-        touched = None
-        if any(change.pieces for change in changes.values()):
+        postings = stack.enter_context(run.table(POSTING_HEADERS).change())
+        fact = stack.enter_context(run.table(LIVE_FACT).change())
+
+        touched = months = None
+        if fact.pieces:
             before = {spec: change.rows() for spec, change in changes.items()}
-            touched = materialize(_touched_postings(arrived, before))
+            found = side_by_side(spark, [partial(_touched_postings, each, arrived, before) for each in MARKETPLACES])
+            touched = materialize(union_all(found).distinct())
 
-        side_by_side(run.landing.spark, [partial(change.upsert, arrived[spec]) for spec, change in changes.items()])
-        after = {spec: change.rows() for spec, change in changes.items()}
+        entries = all_headers(arrived.get).withColumn("order_month", month_of("from_d")).select(*_ENTRY).dropna()
+        upserts = [partial(change.upsert, arrived[spec]) for spec, change in changes.items()]
+        side_by_side(spark, [*upserts, partial(postings.upsert, entries.distinct(), unique=True)])
+
+        records = {spec: change.rows() for spec, change in changes.items()}
         if touched is not None:
-            after = _records_of(touched, after, cursor)
+            members = materialize(_matching(postings.rows(), touched))
+            months = [month for (month,) in members.select("order_month").distinct().collect()]
+            for marketplace in MARKETPLACES:
+                records |= _records_of(marketplace, members, records)
+                records[marketplace.orders] = records[marketplace.orders].join(touched, _POSTING, "left_semi")
+
+        staged = DerivedWarehouse(run.landing, Load(cursor, load_time=cursor), records)
+        candidates = fact_candidates(staged.fact_input, staged.load).drop("update_date")
+        fact.upsert(candidates, withdraw=touched, months=months)
+
 
-        staged = DerivedWarehouse(run.landing, Load(cursor, load_time=cursor), after)
-        with run.table(LIVE_FACT).change() as fact:
-            fact.upsert(fact_candidates(staged.fact_input, staged.load).drop("update_date"), withdraw=touched)
+def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup(stored.where(span_of(keys, keys.columns)), keys.distinct(), keys.columns, "left_semi")
 
 
-def _touched_postings(arrived: Records, before: Records) -> DataFrame:
+def _touched_postings(marketplace: Marketplace, arrived: Records, before: Records) -> DataFrame:
     """The postings that the arrived records belong to now, or belonged to until now."""
-    postings = []
-    for marketplace in MARKETPLACES:
-        orders = [arrived[marketplace.orders].select("id")]
-        for spec in marketplace.children:
-            replaced = before[spec].join(arrived[spec].select("id").distinct(), "id", "left_semi")
-            orders += [rows.select(F.col("order_id").alias("id")) for rows in (arrived[spec], replaced)]
-        stored = before[marketplace.orders].join(union_all(orders).distinct(), "id", "left_semi")
-        postings += [stored.select(*_POSTING), arrived[marketplace.orders].select(*_POSTING)]
-    return union_all(postings).distinct()
-
-
-def _records_of(postings: DataFrame, records: Records, cursor: datetime) -> Records:
-    """The headers of these postings, stored so that Spark sees how few they are, and their possible children."""
-    narrowed = {}
-    for marketplace in MARKETPLACES:
-        headers = materialize(lookup(records[marketplace.orders], postings, _POSTING, "left_semi"))
-        span = order_id_span(headers, cursor)
-        narrowed |= {marketplace.orders: headers} | {spec: records[spec].where(span) for spec in marketplace.children}
-    return narrowed
+    orders = [arrived[marketplace.orders].select("id")]
+    for spec in marketplace.children:
+        replaced = _matching(before[spec], arrived[spec].select("id"))
+        orders += [rows.select(F.col("order_id").alias("id")) for rows in (arrived[spec], replaced)]
+    stored = _matching(before[marketplace.orders], materialize(union_all(orders).distinct()))
+    return stored.select(_POSTING).union(arrived[marketplace.orders].select(_POSTING))
+
+
+def _records_of(marketplace: Marketplace, members: DataFrame, records: Records) -> Records:
+    """A marketplace's records in the range of the orders among ``members``."""
+    own = members.where(F.col("marketplace") == marketplace.name)
+    low, high = own.agg(F.min("order_id"), F.max("order_id")).first()
+    links = {marketplace.orders: "id"} | dict.fromkeys(marketplace.children, "order_id")
+    return {spec: records[spec].where(F.col(link).between(F.lit(low), F.lit(high))) for spec, link in links.items()}

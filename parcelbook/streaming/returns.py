@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelbook.catalog import OZON, TableSpec
 from parcelbook.functions.time import epoch_micros, moment
-from parcelbook.operators.combine import union_all
+from parcelbook.operators.combine import span_of, union_all
 from parcelbook.operators.ordered import as_of_join
 from parcelbook.storage.table import Table
 from parcelbook.streaming.run import StreamRun
@@ -65,7 +65,8 @@ def stream_return_matches(run: StreamRun, window: timedelta = timedelta(hours=72
 
     def settle(rows: DataFrame) -> None:
         deliveries = rows.where(kind == "delivery").select("order_id", "captured_at", "customer_id").distinct()
-        verdicts.insert_missing(match_returns(rows.where(is_return).select(*_RETURN).distinct(), deliveries, window))
+        returns = rows.where(is_return).select(*_RETURN).distinct()
+        verdicts.insert_missing(match_returns(returns, deliveries, window), among=span_of(returns, ["captured_at"]))
 
     def apply(arrived: DataFrame) -> None:
         with waiting.change() as change:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from parcelbook.catalog import TableSpec
+from parcelbook.operators.combine import union_all
 from parcelbook.sources.feeds import Feed
-from parcelbook.sources.landing import Landing
-from parcelbook.storage.scratch import scratch_scope
+from parcelbook.sources.landing import Landing, capture_columns
+from parcelbook.storage.scratch import materialize, scratch_scope
 from parcelbook.storage.table import Table
 
+Records = dict[TableSpec, DataFrame]
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -48,3 +52,13 @@ class StreamRun:
                 apply(batch)
 
         self.run(rows.writeStream.foreachBatch(apply_batch))
+
+    def for_each_delivery(self, sources: Sequence[TableSpec], apply: Callable[[Records], object]) -> None:
+        """As ``for_each_batch`` over several marketplace sources, with each batch's rows by source."""
+
+        def apply_by_source(batch: DataFrame) -> None:
+            rows, source = materialize(batch), F.col("source")
+            apply({spec: rows.where(source == spec.name).select(*capture_columns(spec)) for spec in sources})
+
+        tagged = [self.source(spec).withColumn("source", F.lit(spec.name)) for spec in sources]
+        self.for_each_batch(union_all(tagged), apply_by_source)

@@ -2,6 +2,8 @@
 
 Versions come from the landed rows and not from the clock, so a late old row never overwrites a
 newer one and a batch that is delivered twice changes nothing. Nothing is dropped for being late.
+A stream that feeds a warehouse marks its source as staged after each batch, so that the fact and
+dimension loads can follow it.
 """
 
 from __future__ import annotations
@@ -13,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelbook.catalog import WB, Marketplace
+from parcelbook.operators.combine import span_of
 from parcelbook.periods import HISTORY_START
-from parcelbook.plans.staging import header_batch, last_sent_elements
+from parcelbook.plans.staging import header_batch, last_sent_elements, to_staging
 from parcelbook.sources.feeds import MARKINGS, Feed
-from parcelbook.storage.table import Table
-from parcelbook.streaming.run import StreamRun
+from parcelbook.storage.scratch import materialize
+from parcelbook.storage.table import Table, upsert_together
+from parcelbook.storage.warehouse import Warehouse
+from parcelbook.streaming.run import Records, StreamRun
 
 
 def stream_headers(run: StreamRun, marketplace: Marketplace = WB, cursor: datetime = HISTORY_START) -> Table:
@@ -28,14 +33,42 @@ def stream_headers(run: StreamRun, marketplace: Marketplace = WB, cursor: dateti
     return table
 
 
-def stream_feed(run: StreamRun, feed: Feed = MARKINGS) -> Table:
-    """Keep the element of each id that was fetched last. Unsound responses go to quarantine."""
+def stream_marketplace(
+    run: StreamRun, marketplace: Marketplace, warehouse: Warehouse, cursor: datetime = HISTORY_START
+) -> None:
+    """Keep a marketplace's headers, lines and returns current in the warehouse's staging tables.
+
+    Lines and returns may land before their header, so all are staged; the fact load applies the cursor.
+    """
+
+    def stage(arrived: Records) -> None:
+        orders, stamp = marketplace.orders, F.col("captured_at")
+        batches = {spec: to_staging(arrived[spec], spec, stamp) for spec in marketplace.children}
+        batches[orders] = header_batch(arrived[orders], orders, cursor, stamp)
+        with warehouse.staging(marketplace.name):
+            upsert_together({warehouse.table(spec): rows for spec, rows in batches.items()})
+
+    run.for_each_delivery(marketplace.tables, stage)
+
+
+def stream_feed(run: StreamRun, feed: Feed = MARKINGS, warehouse: Warehouse | None = None) -> Table:
+    """Keep the element of each id that was fetched last. Unsound responses go to quarantine.
+
+    The stream's own table also holds the ``response_id`` that breaks ties, and the quarantine. With a
+    ``warehouse``, its row for each id of a batch is then copied to the feed's staging table.
+    """
     columns = {**feed.table.columns, "response_id": "bigint"}
     table = run.table(replace(feed.table, columns=columns, tie_breakers=("response_id",)))
 
     def stage(responses: DataFrame) -> None:
-        elements = last_sent_elements(responses, feed)
-        table.upsert(elements.drop("place").withColumnRenamed("fetched_at", "update_date"), unique=True)
+        elements = last_sent_elements(responses, feed).drop("place").withColumnRenamed("fetched_at", "update_date")
+        elements = materialize(elements) if warehouse else elements
+        table.upsert(elements, unique=True)
+        if warehouse:
+            ids = elements.select("id").distinct()
+            winners = table.read().where(span_of(ids, ["id"])).join(ids, "id", "left_semi")
+            with warehouse.staging(feed.name):
+                warehouse.table(feed.table).upsert(winners.drop("response_id"), unique=True)
 
     run.for_each_batch(run.source(feed), stage)
     return table

@@ -1,4 +1,9 @@
-"""Alerts for open orders of which nothing has been heard for a week."""
+"""Alerts for open orders of which nothing has been heard for a week.
+
+One watermark over both marketplaces would let the faster make the other's rows late. So each
+marketplace keeps its own time, its newest capture, and the open states wait in a table until that
+time has passed their due time or a later state has come.
+"""
 
 from __future__ import annotations
 
@@ -7,49 +12,58 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelbook.functions.time import epoch_micros
+from parcelbook.catalog import TableSpec
+from parcelbook.functions.time import moment
+from parcelbook.operators.ordered import OrderedGroups
 from parcelbook.plans.derived import all_headers
+from parcelbook.storage.scratch import materialize
+from parcelbook.storage.table import Table
 from parcelbook.streaming.run import StreamRun
 
-# Watermarks count milliseconds and captures microseconds. On a clock that runs this much faster,
-# the watermark is exact.
-_CLOCK_RATE = 1000
+_STATE = {"marketplace": "string", "order_id": "bigint", "captured_at": "timestamp_ntz"}
+_COLUMNS = {**_STATE, "due_at": "timestamp_ntz", "status": "string"}
 
-# Merges an order's states within each input partition, so a hot order does not flood one task.
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# A closed state has no ``due_at``.
+WAITING_STATES = TableSpec("waiting_states", _COLUMNS, key=(), version=None)
+STUCK_ORDERS = TableSpec("stuck_orders", _COLUMNS, key=(*_STATE,), version=None)
 
 
-def stuck_states(headers: DataFrame, hours: int) -> DataFrame:
-    """From a stream of headers in capture order, each open state that nothing follows within ``hours``.
+def stream_stuck_alerts(run: StreamRun, hours: int = 168, *, final: bool = False) -> Table:
+    """Write one alert for each open state that nothing follows within ``hours``.
 
-    An order's states form a session that ends after that long a silence. Spark emits the session
-    once any later capture has moved the watermark past its end, and forgets it.
+    Each marketplace must land in its own capture order. ``final`` declares that nothing more will land,
+    so that the newest capture of either marketplace settles the states of both.
     """
-    state = F.struct("captured_at", F.isnull("to_d").alias("is_open"), "buyer_status")
-    return (
-        headers.withColumn("clock", F.timestamp_micros(epoch_micros("captured_at") * _CLOCK_RATE))
-        .withWatermark("clock", "1 millisecond")
-        .groupBy("marketplace", "order_id", F.session_window("clock", f"{hours * _CLOCK_RATE} hours"))
-        .agg(F.max(state).alias("last"))
-        .where("last.is_open")
-        .select(
-            "marketplace",
-            "order_id",
-            "last.captured_at",
-            (F.col("last.captured_at") + timedelta(hours=hours)).alias("due_at"),
-            F.col("last.buyer_status").alias("status"),
-        )
-    )
-
-
-def stream_stuck_alerts(run: StreamRun, hours: int = 168) -> DataFrame:
-    """Append each alert exactly once, and return all so far. Headers must land in capture order."""
-    spark, path = run.landing.spark, f"{run.location}/stuck_orders"
-    alerts = stuck_states(all_headers(run.landing.stream), hours)
-    setting = spark.conf.get(_MERGE_BEFORE_SHUFFLE)
-    spark.conf.set(_MERGE_BEFORE_SHUFFLE, "true")
-    try:
-        run.run(alerts.writeStream.format("parquet").option("path", path))
-    finally:
-        spark.conf.set(_MERGE_BEFORE_SHUFFLE, setting)
-    return spark.read.schema(alerts.schema).parquet(path)
+    waiting, alerts = run.table(WAITING_STATES), run.table(STUCK_ORDERS)
+
+    def apply(arrived: DataFrame) -> None:
+        with waiting.change() as change:
+            change.append(arrived)
+            change.replace(_settle(change.rows(), alerts, final=False))
+
+    due_at = F.when(F.isnull("to_d"), F.col("captured_at") + timedelta(hours=hours))
+    states = all_headers(run.landing.stream).withColumns({"due_at": due_at, "status": F.col("buyer_status")})
+    run.for_each_batch(states.select(*_COLUMNS), apply)
+    if final:
+        _settle(waiting.read(), alerts, final=True)
+    return alerts
+
+
+def _settle(states: DataFrame, alerts: Table, final: bool) -> DataFrame:
+    """Add the alerts that are due, and return the states that the next batch needs."""
+    times = states.groupBy("marketplace").agg(F.min("captured_at"), F.max("captured_at")).collect()
+    if not times:
+        return states
+    names, oldest, newest = zip(*times)
+    clocks = [F.when(F.col("marketplace") == name, moment(time)) for name, time in zip(names, newest)]
+    now = moment(max(newest)) if final else F.coalesce(*clocks)
+
+    captured_at, due_at = F.col("captured_at"), F.col("due_at")
+    timelines = OrderedGroups.of(states, ["marketplace", "order_id"], ["captured_at"], lambda rows: rows.distinct())
+    unanswered = F.expr("due_at IS NOT NULL AND (next_at IS NULL OR next_at > due_at)")
+
+    # The newest states of a marketplace stay in any case, to tell the next batch its time.
+    left = timelines.with_next("next_at", captured_at).where(unanswered | (captured_at == now)).drop("next_at")
+    left, is_due = materialize(left.rows()), (due_at < now).eqNullSafe(True)
+    alerts.insert_missing(left.where(is_due), among=captured_at >= moment(min(oldest)))
+    return left.where(~is_due)

@@ -9,12 +9,13 @@ import pytest
 from parcelbook.catalog import CORE_TABLES, ERP_MARKING, ERP_POSITION, FACT, ORDER_TYPE, OZON, STAGING_TABLES, WB
 from parcelbook.jobs import dry_runs, loads
 from parcelbook.jobs.loads import initialise, load_dimensions, load_fact, run_loads, stage_feeds, stage_marketplace
-from parcelbook.jobs.monthly import backfill, catch_up, run_month, stored_cursor
-from parcelbook.periods import HISTORY_START, Load, first_of_month
+from parcelbook.jobs.maintenance import apply_status_edits, repair_fact
+from parcelbook.jobs.monthly import backfill, run_month, stored_cursor
+from parcelbook.periods import HISTORY_START, Load
 from parcelbook.quality.drift import quarantine_summary
 from parcelbook.sources.landing import Landing
 from parcelbook.sql import statement
-from parcelbook.storage.table import RejectedRows
+from parcelbook.storage.table import RejectedRows, Table
 from parcelbook.storage.warehouse import NotStaged, Warehouse
 from tests.compare import assert_matches_sql, duckdb_over
 from tests.records import at, claim, data_files, edit, header, line, marking, position, response, values
@@ -170,19 +171,78 @@ def test_a_stopped_monthly_run_keeps_its_cursor_and_can_be_restarted(spark, awkw
         run_month(landing, warehouse, at("2021-12-01"))
 
 
-def test_catching_up_in_two_calls_equals_running_each_month(spark, awkward, tmp_path):
-    landing, start = Landing(spark, awkward), at("2021-05-01")
-    on_time, late = Warehouse(spark, str(tmp_path / "on_time")), Warehouse(spark, str(tmp_path / "late"))
-    for due in (first_of_month(start, months) for months in range(1, 5)):
-        stage_marketplace(landing.before(due), on_time, OZON, Load(max(first_of_month(due, -2), start), due))
-    for last_due in (date(2021, 7, 1), date(2021, 9, 1)):
-        catch_up(landing, late, OZON, date(2021, 6, 1), last_due, history_start=start)
-    for spec in OZON.tables:
-        assert values(late.read(spec)) == values(on_time.read(spec)) != []
+def test_a_price_corrected_downward_reaches_the_fact_at_the_same_load_time(land, landing, warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    land(wb_order=[header(1)], wb_order_position=[line(1, 1, total_price=1000.0)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(loads, "load_dimensions", stop)
+        run_month(landing, warehouse, APRIL.load_time)
+    assert values(warehouse.read(FACT), "price") == [(1000,)]
+
+    land(wb_order_position=[line(1, 1, total_price=10.0, captured_at="2021-03-22")])
+    run_month(landing, warehouse, APRIL.load_time)
+    assert values(warehouse.read(FACT), "price") == [(10,)]
+    land(wb_order_position=[line(1, 1, total_price=5.0, captured_at="2021-03-23")])
+    repair_fact(landing, warehouse, APRIL)
+    assert values(warehouse.read(FACT), "price") == [(5,)]
 
-    files = data_files(late.location)
-    catch_up(landing, late, OZON, date(2021, 6, 1), date(2021, 9, 1), history_start=start)
-    assert data_files(late.location) == files
+
+def test_every_rejected_group_and_line_is_quarantined_with_its_source_records(spark, land, landing, warehouse):
+    """Headers 2 and 3 are one posting, so the numbered claim of one completes the other's."""
+    twin = {"order_number": "N2", "posting_number": "P2"}
+    priced = [line(10 * order + n, order, total_price=10.0 * n) for order in (1, 2, 3) for n in (1, 2, 3)]
+    land(
+        wb_order=[header(1)],
+        wb_order_position=[line(id, 1, quantity=None) for id in (5, 6)],
+        ozon_order=[header(1), header(2), header(3, **twin)],
+        ozon_order_position=priced,
+        ozon_order_return=[claim(7, 1, None), claim(8, 2, None), claim(9, 3, "1")],
+    )
+    for _ in range(2):
+        run_loads(landing, warehouse, APRIL, feeds=())
+
+    summary = values(quarantine_summary(spark, land.location, warehouse))
+    assert summary == [("order", "null: id", 3), ("order", "null: quantity", 2)]
+    origins = [json.loads(record)["origin"] for _, record in values(warehouse.table(FACT).quarantined())]
+    expected = [("OZON", 1, id, 7) for id in (11, 12, 13)] + [("WB", 1, id, None) for id in (5, 6)]
+    assert origins == [dict(zip(("marketplace", "order_id", "line_id", "return_record_id"), ids)) for ids in expected]
+    assert values(warehouse.read(FACT).where("type_id = 16"), "order_number", "price", "quantity") == [("N2", 30, 2)]
+
+
+@pytest.mark.parametrize("filled", [False, True])
+def test_an_old_undated_header_is_quarantined_whether_or_not_the_table_has_files(land, landing, warehouse, filled):
+    land(wb_order=[header(1)])
+    if filled:
+        stage_marketplace(landing, warehouse, WB, APRIL)
+    undated = [header(id, from_d=None, captured_at="2020-05-01") for id in (2, 3)]
+    land(wb_order=[*undated, header(3, from_d="2020-05-01", captured_at="2020-05-02")])
+    stage_marketplace(landing, warehouse, WB, MAY)
+    assert [json.loads(record)["id"] for _, record in values(warehouse.table(WB.orders).quarantined())] == [2]
+
+
+def test_status_edits_add_retype_and_reassign_old_orders_across_a_stop(land, landing, warehouse, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    waiting = {"wb_status": "new", "wb_customer_status": "waiting"}
+    lines = [line(id, id) for id in range(1, 6)]
+    land(wb_order=[header(1, **waiting), header(2), header(3, from_d="2021-03-09")], wb_order_position=lines)
+    land(ozon_order=[header(3), header(4, ozon_status="on_hold"), header(5)], ozon_order_position=lines)
+    run_loads(landing, warehouse, APRIL, feeds=())
+    assert values(warehouse.read(FACT), "order_number", "type_id") == [("N2", 2), ("N3", 2), ("N4", 0), ("N5", 15)]
+
+    land(type_order_edit=[edit(1, 2, "new", "waiting", "WB"), edit(2, 30, "on_hold", None, "OZON")])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "upsert", stop)
+        apply_status_edits(warehouse, landing.status_edits(), at("2021-09-01"))
+    for load_time in ("2021-09-01", "2021-10-01"):
+        apply_status_edits(warehouse, landing.status_edits(), at(load_time))
+
+    stored = values(warehouse.read(FACT).selectExpr("order_number", "type_id", "month(update_date)"))
+    assert stored == [("N1", 2, 9), ("N2", 2, 4), ("N3", 15, 9), ("N4", 30, 9), ("N5", 15, 4)]
+    assert stored_cursor(warehouse) == HISTORY_START
 
 
 def test_a_backfill_takes_its_months_with_their_lines_and_leaves_the_cursor(land, landing, warehouse):

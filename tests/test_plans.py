@@ -60,20 +60,27 @@ def test_old_states_are_dropped_before_the_shuffle(landing):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan(current_rows(landing.captures(WB.lines))))
 
 
-def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark, settings):
+def test_a_key_filter_passes_through_a_lookup_to_both_scans(loaded, settings):
+    headers = loaded.read(WB.orders).selectExpr("id AS order_id", "order_number")
+    with settings(NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "2000"}):
+        text = plan(lookup(loaded.read(WB.lines), headers, ["order_id"]).where("order_id = 5"))
+    assert "EqualTo(order_id,5)" in text and "EqualTo(id,5)" in text and text.count("Exchange") == 2
+
+
+@pytest.mark.parametrize("join, is_split", [(lookup, True), (lambda rows, *rest: rows.join(*rest), False)])
+def test_only_a_lookup_splits_a_hot_key_between_two_aggregations_on_that_key(spark, settings, join, is_split):
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.shuffle.partitions": "32",
     }
     lines = spark.range(300_000, numPartitions=8)
     lines = lines.selectExpr("if(id % 3 = 0, 0, id % 9973) AS key", "xxhash64(id) AS noise")
     orders = spark.range(20_000).groupBy((F.col("id") % 9973).alias("key")).count()
     with settings(NO_BROADCAST | small_thresholds):
-        totals = lookup(lines, orders, ["key"]).groupBy("key").agg(F.max("noise"), F.sum("count"))
+        totals = join(lines, orders, ["key"]).groupBy("key").agg(F.max("noise"), F.sum("count"))
         assert len(totals.collect()) == 9973
-    assert "skew=true" in plan(totals)
+    assert ("skew=true" in plan(totals)) == is_split
 
 
 def test_returns_read_the_lines_once(loaded, settings):
@@ -83,15 +90,17 @@ def test_returns_read_the_lines_once(loaded, settings):
     assert len(re.findall(r"FileScan parquet \[[^\]]*sale_price", plan(candidates))) == 1
 
 
-def test_an_order_with_many_prices_and_claims_does_not_pair_them_all(spark, land, landing):
-    """Pairing would give 2.5 billion groups."""
-    land(ozon_order=[header(1)])
-    many = spark.range(1, 50_001).selectExpr(
-        "1L AS order_id",
+@pytest.mark.parametrize("headers", [1, 3, 10])
+def test_a_posting_with_many_prices_and_claims_does_not_pair_them_all(spark, land, landing, headers):
+    """Pairing would give 400 million groups."""
+    land(ozon_order=[header(id, order_number="N", posting_number="P") for id in range(headers)])
+    many = spark.range(20_000 * headers).selectExpr(
+        "id",
+        "id DIV 20000 AS order_id",
         "100L AS good_id",
         "1 AS quantity",
         "string(id) AS return_id",
-        *[f"float(id) AS {kind}_price" for kind in ("total", "sale", "market")],
+        *[f"float(1 + id % 20000) AS {kind}_price" for kind in ("total", "sale", "market")],
     )
     candidates = return_candidates(DerivedWarehouse(landing).read(OZON.orders), many, many, FULL_LOAD)
-    assert values(candidates.groupBy("price", "quantity").count()) == [(50_000, 1, 50_000)]
+    assert values(candidates.groupBy("price", "quantity").count()) == [(20_000, headers, 20_000)]

@@ -1,22 +1,34 @@
 """Landing, databases and endpoints. Derby runs inside the test's own JVM, and endpoints are files."""
 
 import io
+import re
 from email.message import Message
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from parcelbook.catalog import FACT, ORDER_TYPE, OZON, WB
-from parcelbook.jobs.transfers import CHILD_TABLES, extract_marketplace, fetch_feeds, publish_fact, published_fact
+from parcelbook.jobs.loads import initialise
+from parcelbook.jobs.transfers import (
+    CHILD_TABLES,
+    extract_marketplace,
+    fetch_feeds,
+    publish_fact,
+    publish_to_dashboards,
+    published_fact,
+)
 from parcelbook.operators.combine import inline_rows
 from parcelbook.operators.conform import BatchMismatch
-from parcelbook.sources import http
+from parcelbook.sources import columnar
+from parcelbook.sources.columnar import CLICKHOUSE, DUCKDB, ColumnarDatabase, clickhouse_client
 from parcelbook.sources.database import Database
 from parcelbook.sources.feeds import FEEDS, POSITIONS
+from parcelbook.sources.http import downloader
 from parcelbook.sources.landing import Landing
-from tests.records import at, claim, header, line, response, values
+from tests.records import at, claim, data_files, header, line, response, values
 
 ODD_TEXT = "Я📦 'q' \"q\"\r\n" * 4000 + "  "
 
@@ -117,7 +129,58 @@ def test_publishing_replaces_rows_and_survives_doubled_and_failed_writes(spark,
     assert values(published_fact(database)) == values(first.where("id = '0'").union(second))
 
 
-def test_a_batch_that_the_database_refuses_changes_nothing(spark, database):
+def test_publishing_commits_by_key_range_and_survives_a_stop_between_ranges(spark, database, monkeypatch):
+    def rows(note):
+        return spark.range(-50, 50).selectExpr("id * 1000000007 AS id", f"'{note}' AS note")
+
+    def stop_at_the_last_range(self, *statements):
+        if statements[0].startswith("DELETE") and f"<= {49 * 1000000007}" in statements[0]:
+            raise InterruptedError
+        execute(self, *statements)
+
+    execute = Database.execute
+    database.upsert(rows("old"), "notes")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Database, "execute", stop_at_the_last_range)
+        database.upsert(rows("new"), "notes", rows_per_transaction=20)
+    notes = [note for _, note in values(database.read('SELECT * FROM "notes"'))]
+    assert notes == sorted(notes) and len(notes) == 100 and 15 <= notes.count("old") <= 25
+
+    database.upsert(rows("new"), "notes", rows_per_transaction=20)
+    assert values(database.read('SELECT * FROM "notes"')) == values(rows("new"))
+
+
+def test_the_dashboards_get_their_own_names_and_keep_the_newest_rows(spark, warehouse, tmp_path):
+    initialise(warehouse)
+    rows = [fact_row(0, "edited later"), fact_row(2**64 - 1, ODD_TEXT)]
+    warehouse.table(FACT).upsert(inline_rows(spark, FACT.columns, rows))
+    connection = duckdb.connect()
+    dashboards = ColumnarDatabase(DUCKDB, connection.execute, str(tmp_path / "it's shared"))
+    publish_to_dashboards(warehouse, dashboards)
+    connection.execute("""UPDATE "order" SET count = 7, updateDate = if(id = 0, '2023-01-01', updateDate)""")
+    publish_to_dashboards(warehouse, dashboards)
+
+    held = connection.sql('SELECT id, orderNumber, orderDate, endDate, count FROM "order" ORDER BY id').fetchall()
+    assert held == [(int(row[0]), row[1], row[3], None, count) for row, count in zip(rows, (7, -1))]
+    assert connection.sql("SELECT name, status FROM type_order WHERE id = 4").fetchall() == [("cancel", "canceled")]
+    assert connection.table("position").columns == ["id", "goodId", "count", "totalPrice", "lastDate", "updateDate"]
+    assert not data_files(tmp_path / "it's shared")
+
+
+def test_the_statements_that_clickhouse_is_sent(warehouse, tmp_path, monkeypatch):
+    requests = []
+    monkeypatch.setattr(columnar, "urlopen", lambda request, timeout: requests.append(request) or io.BytesIO())
+    client = clickhouse_client("http://dashboards.example.com:8123", {"user": "loader"})
+    publish_to_dashboards(warehouse, ColumnarDatabase(CLICKHOUSE, client, str(tmp_path), ["dwh"]))
+
+    create, insert, merge = (request.data.decode() for request in requests[-3:])
+    assert create.startswith('CREATE TABLE IF NOT EXISTS "dwh"."order" ("id" UInt64, "orderNumber" String,')
+    assert '"endDate" Nullable(' in create and create.endswith('ReplacingMergeTree("updateDate") ORDER BY id')
+    assert re.search(rf"FROM file\('{tmp_path}/batch-\w+/\*.parquet', Parquet\)$", insert)
+    assert merge == 'OPTIMIZE TABLE "dwh"."order" FINAL' and requests[0].get_header("X-clickhouse-user") == "loader"
+
+
+def test_a_batch_with_a_null_key_changes_nothing(spark, database):
     database.upsert(inline_rows(spark, ORDER_TYPE.columns, [(1, "old", None, "WB")]), "types")
     with pytest.raises(Exception, match="NULL"):
         database.upsert(inline_rows(spark, ORDER_TYPE.columns, [(1, "new", "", ""), (None, "no id", "", "")]), "types")
@@ -134,6 +197,17 @@ def test_feeds_are_fetched_with_the_stored_cursor(spark, tmp_path, fresh_landing
     landed = fresh_landing.responses(POSITIONS)
     assert values(landed, "body", "requested_since") == [(None, at("2021-06-01")), (ODD_TEXT, at("2021-06-01"))]
     assert landed.select("response_id").distinct().count() == 2
+    assert values(fresh_landing.failed_requests(POSITIONS), "name", "failure") == [("down", "no_answer")]
+
+
+def test_an_error_with_an_empty_array_is_a_failure_and_not_a_quiet_feed(spark, fresh_landing, warehouse):
+    def not_found(url, timeout):
+        raise HTTPError(url, 404, "error", Message(), io.BytesIO(b"[]"))
+
+    endpoints = {POSITIONS: inline_rows(spark, {"name": "string", "base_url": "string"}, [("erp", "http://erp")])}
+    assert fetch_feeds(endpoints, fresh_landing, warehouse, at("2021-08-01"), downloader(open_url=not_found)) == 1
+    assert values(fresh_landing.responses(POSITIONS), "body") == [(None,)]
+    assert values(fresh_landing.failed_requests(POSITIONS), "failure", "body") == [("http_404", "[]")]
 
 
 def answer(code: int, body: bytes, charset: str = "utf-8"):
@@ -147,18 +221,18 @@ def answer(code: int, body: bytes, charset: str = "utf-8"):
 @pytest.mark.parametrize(
     "answers, expected",
     [
-        ([URLError("refused"), answer(503, b"busy"), answer(200, "ёж".encode("cp1251"), "cp1251")], "ёж"),
-        ([answer(500, b"a"), answer(429, b"b"), answer(502, b"gateway")], "gateway"),
-        ([answer(404, b"gone")], "gone"),
-        ([TimeoutError()] * 3, None),
+        ([URLError("refused"), answer(503, b"busy"), answer(200, "ёж".encode("cp1251"), "cp1251")], ("ёж", None)),
+        ([answer(500, b"a"), answer(429, b"b"), answer(502, b"gateway")], ("gateway", "http_502")),
+        ([answer(404, b"gone")], ("gone", "http_404")),
+        ([answer(200, b'["\xff"]')], ('["\\xff"]', "undecodable")),
+        ([TimeoutError()] * 3, (None, "no_answer")),
     ],
 )
-def test_only_passing_failures_are_tried_again(monkeypatch, answers, expected):
+def test_only_passing_failures_are_tried_again(answers, expected):
     def urlopen(url, timeout):
         if isinstance(answers[0], Exception):
             raise answers.pop(0)
         return answers.pop(0)
 
-    monkeypatch.setattr(http, "urlopen", urlopen)
-    assert http.downloader(pause=0)("url") == expected
+    assert downloader(pause=0, open_url=urlopen)("url") == expected
     assert not answers

@@ -3,22 +3,29 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from parcelbook.periods import HISTORY_START
+from parcelbook.catalog import FACT, MARKING, OZON, WB
+from parcelbook.jobs.loads import initialise, load_dimensions, load_fact
+from parcelbook.periods import FULL_LOAD, HISTORY_START
+from parcelbook.sources.feeds import MARKINGS
+from parcelbook.sources.landing import capture_table
 from parcelbook.sql import statement
 from parcelbook.storage.files import Folder
 from parcelbook.streaming.daily_totals import stream_daily_totals
 from parcelbook.streaming.fact import stream_fact
 from parcelbook.streaming.returns import WAITING, stream_return_matches
 from parcelbook.streaming.run import StreamRun
-from parcelbook.streaming.staging import stream_feed, stream_headers
+from parcelbook.streaming.staging import stream_feed, stream_headers, stream_marketplace
 from parcelbook.streaming.stuck_orders import stream_stuck_alerts
 from tests.awkward import awkward_records
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over
-from tests.records import at, claim, header, line, values
+from tests.records import at, claim, header, line, marking, response, values
 
 RECORDS = awkward_records(seed=2)
 WEEK, TICK = timedelta(hours=168), timedelta(microseconds=1)
@@ -114,6 +121,44 @@ def test_children_wait_for_their_header_and_rows_without_a_basis_are_withdrawn(l
     assert fact() == [("N1", 15, 100), ("N1", 16, 100), ("N3", 15, 101), ("N5", 15, 100)]
 
 
+def test_a_batch_of_one_order_needs_only_its_own_month_and_files(land, run, settings):
+    days = {id: f"2021-0{1 + id // 20}-05" for id in range(80)}
+    land(wb_order=[header(id, from_d=day) for id, day in days.items()], wb_order_position=[line(id, id) for id in days])
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        fact = stream_fact(run)
+
+    # Every other file keeps its footer, but its rows are overwritten for the test and can no longer be read.
+    tables = [run.table(capture_table(spec)) for spec in WB.tables]
+    elsewhere = [table.read_with_location().groupBy("file").max("id").where("`max(id)` < 79") for table in tables]
+    elsewhere.append(fact.read_with_location().where("order_date < '2021-04-01'"))
+    others = {Path(urlparse(file).path) for rows in elsewhere for (file,) in values(rows, "file")}
+    for path in others:
+        content, rows_end = path.read_bytes(), -pq.read_metadata(path).serialized_size - 8
+        path.write_bytes(content[:4] + bytes(len(content[4:rows_end])) + content[rows_end:])
+        path.with_name(f".{path.name}.crc").unlink()
+
+    land(wb_order_position=[line(79, 79, 101, captured_at="2021-05-01")])
+    april = stream_fact(run).read(with_month=True).where("order_month = '2021-04-01'")
+    assert len(others) == 7 + 7 + 3 and values(april.groupBy("position_id").count()) == [(100, 19), (101, 1)]
+
+
+def test_the_fact_and_dimension_loads_follow_the_staging_streams(land, landing, warehouse, tmp_path):
+    def stream_all():
+        stream_marketplace(StreamRun(landing, f"{tmp_path}/ozon"), OZON, warehouse)
+        stream_feed(StreamRun(landing, f"{tmp_path}/markings"), MARKINGS, warehouse)
+
+    land(ozon_order_position=[line(1, 1)], erp_marking_feed=[response(2, [marking(100, color="sent last")])])
+    stream_all()
+    land(ozon_order=[header(1)], ozon_order_return=[claim(1, 1, "1")], erp_marking_feed=[response(1, [marking(100)])])
+    stream_all()
+
+    initialise(warehouse)
+    load_dimensions(warehouse, FULL_LOAD, [MARKING])
+    load_fact(warehouse, FULL_LOAD, [OZON])
+    assert values(warehouse.read(MARKING), "id", "color") == [(100, "sent last")]
+    assert values(warehouse.read(FACT), "type_id") == [(15,), (16,)]
+
+
 def test_daily_totals_follow_corrections_across_a_stop(land, run, stop_before_commit):
     first, second = in_any_order("wb_order", "ozon_order", parts=2)
     lone_day = header(7777, from_d="2015-01-01")
@@ -133,10 +178,22 @@ def test_daily_totals_follow_corrections_across_a_stop(land, run, stop_before_co
     assert_same_rows(values(stream_daily_totals(run).read()), expected)
 
 
-def test_stuck_orders_equal_a_search_of_all_states(land, run):
-    for delivery in in_capture_order("wb_order", "ozon_order"):
+@pytest.mark.parametrize(
+    "deliveries",
+    [
+        in_capture_order("wb_order", "ozon_order"),
+        [{name: RECORDS[name]} for name in ("wb_order", "ozon_order")],
+        [{name: RECORDS[name]} for name in ("ozon_order", "wb_order")],
+    ],
+    ids=["together", "WB first", "Ozon first"],
+)
+def test_stuck_orders_equal_a_search_of_all_states(land, run, stop_before_commit, deliveries):
+    for delivery in deliveries[:-1]:
         land(**delivery)
-        alerts = stream_stuck_alerts(run)
+        stream_stuck_alerts(run)
+    land(**deliveries[-1])
+    stop_before_commit("waiting_states", stream_stuck_alerts, run)
+    alerts = stream_stuck_alerts(run, final=True).read()
 
     states = {
         (name, row["id"], row["captured_at"], row[status], row["to_d"])
@@ -158,9 +215,17 @@ def test_an_alert_comes_one_microsecond_after_it_is_due(land, run):
     start = at("2021-03-22 00:00:00.000500")
     land(wb_order=[header(id, to_d=None, captured_at=start) for id in (1, 2)])
     land(ozon_order=[header(1, captured_at=start + WEEK)])
-    assert values(stream_stuck_alerts(run)) == []
+    assert values(stream_stuck_alerts(run).read()) == []
     land(wb_order=[header(2, captured_at=start + WEEK), header(1, captured_at=start + WEEK + TICK)])
-    assert values(stream_stuck_alerts(run)) == [("WB", 1, start, start + WEEK, "sold")]
+    assert values(stream_stuck_alerts(run).read()) == [("WB", 1, start, start + WEEK, "sold")]
+
+
+def test_a_capture_centuries_ahead_makes_nothing_of_the_other_marketplace_late(land, run):
+    start = at("2021-03-22")
+    land(ozon_order=[header(1, captured_at="2300-01-01")], wb_order=[header(1, to_d=None, captured_at=start)])
+    assert values(stream_stuck_alerts(run).read()) == []
+    land(wb_order=[header(1, captured_at=start + TICK), header(2, to_d=None, captured_at=start + TICK)])
+    assert values(stream_stuck_alerts(run, final=True).read(), "marketplace", "order_id") == [("WB", 2)]
 
 
 def test_return_matches_equal_a_search_of_all_deliveries(land, run, stop_before_commit):
