@@ -60,7 +60,8 @@ class ByteBpe:
         Only the words that the edit touches are encoded again. A position that is null or beyond the
         text means the text's end.
         """
-        return rows.withColumn("ids", self.function(Codec.edit, "array<int>")(_ids(), start, end, valid_text(replacement)))
+        edited = self.function(Codec.edit, "array<int>")
+        return rows.withColumn("ids", edited(_ids(), start, end, valid_text(replacement)))
 
     def append(self, rows: DataFrame, more: Column) -> DataFrame:
         """Update ``ids`` as if each text had gone on with ``more``."""
@@ -149,10 +150,11 @@ class Codec:
         # A cut holds after the edit if its space and the two bytes before that are untouched.
         cuts = _word_cuts(data, np.array([0, len(data)]))
         left, right = cuts[cuts < start].max(initial=0), cuts[cuts >= end + 2].min(initial=len(data))
-        middle = (data[left:start].tobytes() + replacement.encode() + data[end:right].tobytes()).decode(errors="replace")
+        middle = data[left:start].tobytes() + replacement.encode() + data[end:right].tobytes()
+        new = np.array(self._encode_text(middle.decode(errors="replace")), np.int32)
         first, last = np.searchsorted(token_starts, [left, right])
         old = ids.fill_null(_NO_TOKEN).to_numpy()
-        return np.concatenate([old[:first], np.array(self._encode_text(middle), np.int32), old[last:]])
+        return np.concatenate([old[:first], new, old[last:]])
 
     def _encode_text(self, text: str) -> list[int]:
         return [token for piece in self._pieces(text) for token in self._table.encode(piece.encode())]

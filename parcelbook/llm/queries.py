@@ -7,15 +7,17 @@ outputs appear as digests, so that two runs or two implementations can be compar
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelbook.llm.byte_bpe import ByteBpe, Codec
-from parcelbook.llm.columns import with_fields
+from parcelbook.llm.columns import valid_text, with_fields
 from parcelbook.llm.decontamination import find_contamination
 from parcelbook.llm.language_id import LanguageModel, train_language_model
 from parcelbook.llm.line_dedup import drop_frequent_lines
@@ -113,16 +115,30 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Add each text's byte-level ``ids``, ``n_tokens``, and digests of the ids and of what they decode to."""
+def with_round_trip(docs: DataFrame, keep_ids: bool, tokenizer_dir: str | None = None) -> DataFrame:
+    """Add each text's byte-level ``n_tokens``, digests of its ids and of their decoding, and if wanted the ``ids``.
+
+    One function does it all, so that the ids leave the Python worker at most once.
+    """
+
+    def round_trip(codec: Codec, texts: pa.Array) -> pa.StructArray:
+        ids = codec.encode(texts)
+        fields = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": _digests(each.values.to_numpy().astype("<u4") for each in ids),
+            "decoded_sha256": _digests(each.as_buffer() for each in codec.decode(ids)),
+        }
+        fields |= {"ids": ids} if keep_ids else {}
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
+
     bpe = ByteBpe(docs.sparkSession, tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    digests = bpe.function(_round_trip_digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
-    return with_fields(bpe.encode(docs), digests("ids"))
+    returns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + (", ids array<int>" if keep_ids else "")
+    return with_fields(docs, bpe.function(round_trip, returns)(valid_text("text")))
 
 
 def bpe_round_trips(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document. ``decoded_sha256`` equals the digest of the text."""
-    encoded = with_round_trip(read_table(spark, folder, "documents"), tokenizer_dir)
+    encoded = with_round_trip(read_table(spark, folder, "documents"), keep_ids=False, tokenizer_dir=tokenizer_dir)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
@@ -150,8 +166,5 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def _round_trip_digests(codec: Codec, ids: pa.ListArray) -> pa.StructArray:
-    id_digests = [sha256(each.values.to_numpy().astype("<u4")).hexdigest() for each in ids]
-    text_digests = [sha256(each.as_buffer()).hexdigest() for each in codec.decode(ids)]
-    fields = [ids.value_lengths().cast(pa.int64()), pa.array(id_digests, pa.string()), pa.array(text_digests, pa.string())]
-    return pa.StructArray.from_arrays(fields, ["n_tokens", "ids_sha256", "decoded_sha256"])
+def _digests(contents: Iterable[np.ndarray | pa.Buffer]) -> pa.StringArray:
+    return pa.array([sha256(content).hexdigest() for content in contents], pa.string())

@@ -62,7 +62,8 @@ def batch_function(
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings, without a copy, and the offset at which each starts and the last one ends."""
-    _, offsets, data = texts.cast(pa.large_binary()).buffers()
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
