@@ -32,7 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that stand in ten documents, and update ``n_chars``. Every row stays, even if emptied."""
-    cleaned = drop_frequent_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    others = F.struct("*").withField("text", F.lit(""))
+    cleaned = drop_frequent_lines(docs.select("doc_id", "text", others.alias("row")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("bigint"))
@@ -51,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text, null as empty, by its ``ids``, their number, and digests of the ids and their decoding."""
-    return with_round_trip(docs).drop("text")
+    return with_round_trip(docs, keep_ids=True).drop("text")
 
 
 STAGES = [
