@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from datetime import datetime
@@ -115,6 +116,11 @@ def edit(write_seq: int, id: int, status_name: str, customer_status: str | None,
     return dict(zip(STATUS_EDIT_COLUMNS, (write_seq, id, status_name, customer_status, src)))
 
 
+def fact_id(*parts: object) -> str:
+    text = "".join(f"{len(str(part))}:{part}" for part in parts)
+    return str(int.from_bytes(hashlib.md5(text.encode()).digest()[:8]))
+
+
 def values(rows, *columns: str) -> list[tuple]:
     """The given columns of a DataFrame, or all, as sorted tuples."""
     selected = rows.select(*columns) if columns else rows
