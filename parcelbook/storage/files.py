@@ -48,10 +48,10 @@ class Folder:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return {"/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in listing.splitlines()}
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         stream = self._system.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -101,7 +101,7 @@ class Journal:
 
     def read(self, number: int | None = None) -> dict[str, Any]:
         """The entry of that number, by default the current one."""
-        return self.latest()[1] if number is None else json.loads(self._folder.read_text(f"{number:010d}.json"))
+        return self.latest()[1] if number is None else json.loads(self._folder.read(f"{number:010d}.json"))
 
     def write(self, entry: dict[str, Any], after: int | None = None) -> None:
         """Add an entry. With ``after``, fail if an entry has been added since that number."""

@@ -182,16 +182,15 @@ class Change:
         batch = mark_rejections(rows, spec)
         if not unique:
             batch = latest_by_key(batch, [*spec.key, REJECTION], spec.precedence)
-        if self._month_folder:
+        if self._month_folder or self.pieces:
             added = self._write_batch(self._gather_months(batch))
         else:
-            # Rejected rows may all lack a key, so their mark is part of the range.
+            # No merge will follow to form the ranges. Rejected rows may all lack a key, so their mark spreads them.
             added = self._write_batch(batch.repartitionByRange(*spec.key, F.xxhash64(REJECTION)), spec.key)
         touched: set[str] = set()
         if self.pieces and (added or withdraw is not None):
             merge = partial(self._merge_months, months=months) if self._month_folder else self._merge_files
-            touched, merged = merge(added, withdraw)
-            added = self._rewrite(merged) if touched else added
+            touched, added = merge(added, withdraw)
         self.pieces = (self.pieces - touched) | added
         return bool(added or touched)
 
@@ -264,17 +263,17 @@ class Change:
         rows.write.partitionBy(*self._month_folder).parquet(f"{folder.path}/{_ACCEPTED}")
         return self._pieces_in(folder)
 
-    def _merge_files(self, added: set[str], withdraw: DataFrame | None) -> tuple[set[str], DataFrame]:
-        """The files that a written batch touches, and the rows that replace them and the batch."""
+    def _merge_files(self, added: set[str], withdraw: DataFrame | None) -> tuple[set[str], set[str]]:
+        """The files that a written batch touches, and the new ones that replace them and the batch."""
         incoming = self.rows(added)
         hits = self._hits(self.pieces, F.col("_metadata.file_name"), incoming, withdraw)
         touched = self._pieces_hit(hits)
-        return touched, merge_latest(self.rows(touched), incoming, self._spec, withdraw)
+        return touched, self._rewrite(merge_latest(self.rows(touched), incoming, self._spec, withdraw))
 
     def _merge_months(
         self, added: set[str], withdraw: DataFrame | None, months: Iterable[date] | None
-    ) -> tuple[set[str], DataFrame]:
-        """The months that a written batch touches, and the rows that replace them and the batch.
+    ) -> tuple[set[str], set[str]]:
+        """The months that a written batch touches, and the new ones that replace them and the batch.
 
         A key says nothing about its month, so the other months are searched for the batch's keys.
         They rarely hold many. Only those rows join the merge, and the rest is copied unshuffled.
@@ -284,9 +283,11 @@ class Change:
         searched = self.pieces if months is None else self._pieces_named({f"{month}={each}" for each in months})
         hits = materialize(self._hits(searched - shared, F.concat(F.lit(f"{month}="), month), incoming, withdraw))
         others = self._pieces_hit(hits)
+        if not shared and not others:
+            return set(), added
         rivals, bystanders = (self.rows(others).join(hits, key, how) for how in ("left_semi", "left_anti"))
         merged = merge_latest(self.rows(shared).unionByName(rivals), incoming, self._spec, withdraw)
-        return shared | others, self._gather_months(merged).unionByName(self._with_month(bystanders))
+        return shared | others, self._rewrite(self._gather_months(merged).unionByName(self._with_month(bystanders)))
 
     def _hits(self, pieces: Iterable[str], name: Column, incoming: DataFrame, withdraw: DataFrame | None) -> DataFrame:
         """The key and the piece's name of each row in ``pieces`` that is contested or withdrawn."""
