@@ -8,19 +8,22 @@ trenches", 2013), and a temperature fitted on the rest of that sample calibrates
 
 from __future__ import annotations
 
+import io
+import json
 import sys
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelbook.llm.columns import uniform_draw, valid_text, with_fields
 from parcelbook.llm.workers import batch_function, ship_library
+from parcelbook.storage.files import Folder
 from parcelbook.storage.scratch import materialize
 
 UNDETERMINED = "und"
@@ -71,12 +74,26 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store the model in a folder that holds none yet."""
+        settings = {"training": asdict(self.training), "languages": self.languages, "temperature": self.temperature}
+        content = io.BytesIO()
+        np.savez(content, settings=json.dumps(settings), idf=self.idf, features=self.features, weights=self.weights)
+        Folder(spark, location).publish("model.npz", content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> LanguageModel:
+        arrays = dict(np.load(io.BytesIO(Folder(spark, location).read("model.npz"))))
+        settings = json.loads(arrays.pop("settings").item())
+        return cls(Training(**settings.pop("training")), **settings, **arrays)
+
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add the most probable language as ``lang_pred``, the first by name on a tie, and its ``score``.
 
         A text that is null or has no letter gets ``und`` and 0, as does any text if nothing was learned.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        # A copy leaves the dense weights behind. Its size follows from the features and languages, not the corpus.
+        model = docs.sparkSession.sparkContext.broadcast(replace(self))
 
         def identify_language(texts: pa.Array) -> pa.Array:
             guesses = [model.value.predict(each) for each in texts.to_pylist()]

@@ -16,14 +16,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelbook.llm.columns import uniform_draw
 from parcelbook.llm.routing import Router
 from parcelbook.llm.workers import batch_function
 from parcelbook.operators.latest import greatest_by_key
-from parcelbook.storage.scratch import materialize
+from parcelbook.storage.files import Journal
+from parcelbook.storage.scratch import materialize, scratch_path
 
 _CELL = ["part", "row_block", "query_block"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "probe": pa.int32()})
@@ -46,16 +47,19 @@ class PartitionIndex:
     def build(
         cls,
         vectors: DataFrame,
+        location: str | None = None,
         parts: int | None = None,
         sample_rows: int = 16_384,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> PartitionIndex:
-        """Learn the parts from at most ``sample_rows`` vectors, and index every row.
+        """Learn the parts from at most ``sample_rows`` vectors, and index every row at a new ``location``.
 
         There are by default half as many parts as the square root of the rows, and at most one for every
-        64 of ``sample_rows``.
+        64 of ``sample_rows``. Without a location the index lasts as long as the application.
         """
+        spark = vectors.sparkSession
+        location = location or scratch_path(spark, "index")
         lengths = _sound(vectors, id_column, vector_column).groupBy(F.size("vector").alias("length")).count()
         commonest = lengths.orderBy(F.desc("count"), "length").first()
         length, count = commonest or (1, 0)
@@ -66,8 +70,18 @@ class PartitionIndex:
         def best_part(vectors: pa.Array) -> pa.Array:
             return pa.array(router.logits(_unit(_matrix(vectors, length))).argmax(axis=1), pa.int32())
 
-        rows = materialize(rows.withColumn("part", batch_function(vectors.sparkSession, best_part, "int")("vector")))
-        return cls(router, rows, _part_sizes(rows, router), id_column, vector_column)
+        placed = rows.withColumn("part", batch_function(spark, best_part, "int")("vector"))
+        placed.sortWithinPartitions("part").write.parquet(f"{location}/rows")
+        sizes = _part_sizes(spark.read.parquet(f"{location}/rows"), router)
+        learned = {"weights": router.weights.tolist(), "bias": router.bias.tolist(), "sizes": sizes.tolist()}
+        Journal(spark, f"{location}/router").write(learned | {"columns": [id_column, vector_column]})
+        return cls.load(spark, location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> PartitionIndex:
+        rows, learned = spark.read.parquet(f"{location}/rows"), Journal(spark, f"{location}/router").read()
+        weights, bias, sizes = (np.array(learned[name]) for name in ("weights", "bias", "sizes"))
+        return cls(Router(weights, bias), rows, sizes, *learned["columns"])
 
     def search(self, queries: DataFrame, k: int, probes: int, block_rows: int = 32_768) -> DataFrame:
         """The ``k`` nearest rows in each query's ``probes`` most probable parts, other than that of its own id.
@@ -109,11 +123,13 @@ class PartitionIndex:
         route = batch_function(queries.sparkSession, likeliest_parts, "array<int>")
         routed = materialize(queries.withColumn("parts", route("vector")))
         visits = routed.select("id", "vector", F.posexplode("parts").alias("probe", "part"))
+        visitors = _part_sizes(visits, router)
+        visited_rows = self.rows.where(F.col("part").isin(np.flatnonzero(visitors).tolist()))
 
         # A part far above its share, as copies of one vector make it, is cut even if a task could hold it.
         row_blocks = _blocks(sizes, min(block_rows, 2 * sizes.mean() + 1))
-        query_blocks = _blocks(_part_sizes(visits, router), block_rows)
-        rows = _in_cells(self.rows, "row_block", row_blocks, "query_block", query_blocks)
+        query_blocks = _blocks(visitors, block_rows)
+        rows = _in_cells(visited_rows, "row_block", row_blocks, "query_block", query_blocks)
         visits = _in_cells(visits, "query_block", query_blocks, "row_block", row_blocks)
         cells = rows.groupBy(_CELL).cogroup(visits.groupBy(_CELL))
         found = cells.applyInArrow(rerank, "query_id bigint, vec_id bigint, score double, probe int")

@@ -46,7 +46,7 @@ def test_documents_encode_as_the_library_does_and_come_back(spark, corpus, docum
 @settings(deadline=None, max_examples=300)
 @given(st.lists(TRICKY | st.text(st.characters(exclude_categories=["Cn", "Cs"]))))
 def test_any_batch_of_texts(codec, encode, texts):
-    ids = codec.encode(pa.array(["skipped", *texts], pa.string())[1:])
+    ids = codec.encode(pa.array(["before the slice"] * 99 + texts, pa.string())[99:])
     assert ids.to_pylist() == [encode(text) for text in texts]
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 

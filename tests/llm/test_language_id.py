@@ -4,7 +4,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from parcelbook.llm.language_id import Training, fit_temperature, train_language_model
+from parcelbook.llm.language_id import LanguageModel, Training, fit_temperature, train_language_model
 from parcelbook.llm.queries import document_languages
 from tests.llm.corpus import bag, frame, odd_documents, prose, read_rows, write_tables
 
@@ -38,7 +38,7 @@ def test_odd_texts_are_undetermined_exactly_if_they_have_no_letter(spark, tmp_pa
     assert all(row.lang_pred in {*SYLLABLES, "und"} and 0 <= row.score <= 1 for row in result)
 
 
-def test_the_model_is_sparse_repeatable_and_reads_whole_texts(spark):
+def test_the_model_is_sparse_repeatable_and_reads_whole_texts(spark, tmp_path):
     docs, training = frame(spark, labelled(40)), Training(sample_rows=60)
     model, again = (train_language_model(rows, training) for rows in (docs, docs.repartition(5)))
     assert np.array_equal(model.weights, again.weights) and model.temperature == again.temperature
@@ -46,7 +46,10 @@ def test_the_model_is_sparse_repeatable_and_reads_whole_texts(spark):
     assert model.predict(prose(1, 5000, ["ba", "ter"]) + " " + prose(2, 500, SYLLABLES["xc"]))[0] == "xc"
 
     texts = [prose(3, 20, SYLLABLES["xb"]), "ελληνικά γράμματα", "42", None]
-    assert bag(model.keep_confident(frame(spark, enumerate(texts)))) == bag(frame(spark, [(0, texts[0])]))
+    model.save(spark, str(tmp_path))
+    stored = LanguageModel.load(spark, str(tmp_path))
+    assert stored.predict(texts[0]) == model.predict(texts[0])
+    assert bag(stored.keep_confident(frame(spark, enumerate(texts)))) == bag(frame(spark, [(0, texts[0])]))
 
 
 @pytest.mark.parametrize("label, expected", [(None, ("und", 0.0)), ("xa", ("xa", 1.0))])

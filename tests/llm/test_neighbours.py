@@ -39,10 +39,11 @@ def test_recall_and_exact_scores_on_the_sample(spark, sample):
     assert [row.score for row in found] == pytest.approx(exact, abs=1e-14)
 
 
-def test_clustered_vectors_need_few_probes_also_for_queries_that_tuning_never_saw(spark):
+def test_clustered_vectors_need_few_probes_also_for_queries_that_tuning_never_saw(spark, tmp_path):
     vectors = dict(enumerate(clustered(3000).tolist()))
     rows = frame(spark, vectors.items(), "embeddings")
-    index = PartitionIndex.build(rows, parts=24, sample_rows=1500)
+    PartitionIndex.build(rows, str(tmp_path), parts=24, sample_rows=1500)
+    index = PartitionIndex.load(spark, str(tmp_path))
     probes = index.probes_for(rows.where("vec_id % 20 = 1"), 5, recall=0.97)
     found = index.search(rows.where("vec_id % 20 = 0"), 5, probes).collect()
     assert index.sizes.sum() == 3000 and probes <= 4
