@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A monthly run compiles several hundred stages; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every stream's cloned session gets a class loader of its own and compiles all stages anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Each adaptive step describes the whole plan for the listeners, even without a web page.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
