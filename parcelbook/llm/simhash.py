@@ -71,13 +71,15 @@ def drop_near_duplicates(
 
     A hash of the text, and then of the whole row, decides between rows of one id.
     """
-    rank = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), hash128(text).alias("text"))
-    ranked = docs.select(rank.alias("rank"), F.struct("*").alias("document"), F.col(text).alias("text"))
-    prints = materialize(with_fingerprints(ranked, shingle_words).select("rank", "fingerprint"))
-    grouped = _least_per_fingerprint(prints, F.col("rank"), max_distance)
-    leaders = grouped.groupBy("component").agg(F.min("least").alias("rank"))
-    distinct = greatest_by_key(ranked.select("rank", "document", _row_hash("document").alias("tie")), ["rank"], ["tie"])
-    return distinct.join(leaders, "rank", "left_semi").select("document.*")
+    own = F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), hash128(doc_id, text).alias("key")
+    keyed, key = docs.select(*own, F.struct("*").alias("document")).select("*", "key.*"), ["high", "low"]
+    prints = materialize(with_fingerprints(keyed, shingle_words).select("doc_id", *key, "fingerprint"))
+    grouped = _least_per_fingerprint(prints, F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", *key), max_distance)
+    leaders = grouped.groupBy("component").agg(F.min("least").alias("least")).select("least.*")
+
+    # Plain key columns let the window and the join share one shuffle of the texts.
+    distinct = greatest_by_key(keyed.select(*key, "document", _row_hash("document", text).alias("tie")), key, ["tie"])
+    return distinct.join(leaders, key, "left_semi").select("document.*")
 
 
 def fingerprint_links(
@@ -163,6 +165,6 @@ def _least_per_fingerprint(prints: DataFrame, value: Column, max_distance: int)
     return materialize(distinct.join(components.select(F.col("node").alias("fingerprint"), "component"), "fingerprint"))
 
 
-def _row_hash(row: str) -> Column:
-    """Through JSON, because Spark neither hashes nor orders maps."""
-    return F.xxhash64(F.to_json(row))
+def _row_hash(row: str, text: str) -> Column:
+    """A hash of all but the text. It goes through JSON, because Spark neither hashes nor orders maps."""
+    return F.xxhash64(F.to_json(F.col(row).withField(text, F.lit(""))))
