@@ -18,6 +18,7 @@ from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,12 +129,18 @@ def train_language_model(
     labelled = docs.select(F.col(label).cast("string").alias("label"), valid_text(text).alias("text"))
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(labelled, training)
-    sample = _sample(labelled, training)
+    model = _fit_and_calibrate(_sample(labelled, training), idf, training)
+    pa.default_memory_pool().release_unused()
+    return model
 
-    languages, classes = np.unique(sample["label"].to_numpy(zero_copy_only=False), return_inverse=True)
-    counts = zip(*([row.values.to_numpy() for row in sample[name]] for name in ("features", "counts")))
+
+def _fit_and_calibrate(sample: pa.Table, idf: np.ndarray, training: Training) -> LanguageModel:
+    """The languages take turns by ``place``. The vectors point into ``sample`` instead of copying it."""
+    order = pc.sort_indices(sample, [("place", "ascending"), ("label", "ascending")]).to_pylist()
+    languages, classes = np.unique(sample["label"].to_numpy()[order], return_inverse=True)
+    counts = ([sample[name][row].values.to_numpy() for name in ("features", "counts")] for row in order)
     vectors = [_tf_idf(each, idf) for each in counts]
-    kept_back = sample["place"].to_numpy() % _CALIBRATION_STEP == 0
+    kept_back = sample["place"].to_numpy()[order] % _CALIBRATION_STEP == 0
 
     weights = np.zeros((len(idf), len(languages)), np.float32)
     if vectors:
@@ -182,7 +189,7 @@ def _inverse_document_frequencies(labelled: DataFrame, training: Training) -> np
 
 
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
-    """The n-gram counts of each language's texts with the least draws, the languages taking turns by ``place``."""
+    """The n-gram counts of each language's texts with the least draws, numbered by ``place``."""
     drawn = labelled.withColumn("draw", uniform_draw("text"))
     languages = materialize(drawn.groupBy("label").agg(F.approx_count_distinct("draw").alias("texts")))
     quota = max(1, training.sample_rows // max(languages.count(), 1))
@@ -196,8 +203,7 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
 
     counts = batch_function(labelled.sparkSession, count_ngrams, "features array<int>, counts array<int>")
     chosen = likely.dropDuplicates(["label", "draw"]).withColumn("place", place).where(F.col("place") <= quota)
-    table = with_fields(chosen, counts("text")).select("label", "place", "features", "counts").toArrow()
-    return table.sort_by([("place", "ascending"), ("label", "ascending")])
+    return with_fields(chosen, counts("text")).select("label", "place", "features", "counts").toArrow()
 
 
 def _fit(examples: list[tuple[Vector, int]], shape: tuple[int, int], training: Training) -> np.ndarray:
