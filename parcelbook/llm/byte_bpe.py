@@ -10,6 +10,7 @@ the length of a piece, and a piece that starts like the one before it reuses the
 from __future__ import annotations
 
 import base64
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 from os.path import commonprefix
@@ -20,6 +21,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from parcelbook.llm.columns import valid_text
 from parcelbook.llm.word_memo import ID_LISTS, SLICE_BYTES, WordMemo
@@ -32,6 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 _NO_TOKEN = -1
+_QUICK_SPLIT, _TOKENIZER_SPLIT = regex.compile(SPLIT_PATTERN), Split(Regex(SPLIT_PATTERN), "isolated")
 
 
 class ByteBpe:
@@ -124,7 +128,7 @@ class Codec:
     """What a worker does with a batch."""
 
     def __init__(self, tokens: list[bytes]):
-        self._table, self._pieces = PrefixTable(tokens), regex.compile(SPLIT_PATTERN).findall
+        self._table = PrefixTable(tokens)
         self._tokens = pa.array([*tokens, b""], pa.binary())
         self._memo = WordMemo(lambda words: [self._encode_text(word) for word in words])
 
@@ -157,7 +161,7 @@ class Codec:
         return np.concatenate([old[:first], new, old[last:]])
 
     def _encode_text(self, text: str) -> list[int]:
-        return [token for piece in self._pieces(text) for token in self._table.encode(piece.encode())]
+        return [token for piece in split_pieces(text) for token in self._table.encode(piece.encode())]
 
     def _spell(self, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # Seen as unsigned, every unknown id is at or beyond the empty token that ends the list.
@@ -165,6 +169,16 @@ class Codec:
         return joined_bytes(self._tokens.take(known))
 
 
+def split_pieces(text: str) -> list[str]:
+    """The matches of ``SPLIT_PATTERN``, with letters and digits as the tokenizer libraries know them.
+
+    ``regex`` is quick but follows a newer Unicode, so it splits only texts of long-assigned characters.
+    """
+    if text.isascii() or "Cn" not in map(unicodedata.category, text):
+        return _QUICK_SPLIT.findall(text)
+    return [piece for piece, _ in _TOKENIZER_SPLIT.pre_tokenize_str(text)]
+
+
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Offsets that no piece reaches across: the edges of the texts, and spaces that follow no white space."""
     spaces = np.flatnonzero(data[2:] == 0x20) + 2

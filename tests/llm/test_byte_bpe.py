@@ -1,9 +1,11 @@
 import base64
 import random
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,13 +46,21 @@ def test_documents_encode_as_the_library_does_and_come_back(spark, corpus, docum
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(TRICKY | st.text(st.characters(exclude_categories=["Cn", "Cs"]))))
+@given(st.lists(TRICKY | st.text(st.characters(exclude_categories=["Cs"]))))
 def test_any_batch_of_texts(codec, encode, texts):
     ids = codec.encode(pa.array(["before the slice"] * 99 + texts, pa.string())[99:])
     assert ids.to_pylist() == [encode(text) for text in texts]
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_letter_and_digit_of_the_newest_unicode_splits_as_in_the_library(codec, encode):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # After a letter or digit the apostrophe starts a piece; after a symbol it joins that symbol.
+    texts = [f"{character}'s" for character in characters]
+    found = codec.encode(pa.array(texts)).to_pylist()
+    assert sum(ids != encode(text) for text, ids in zip(texts, found)) == 0
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_prefix_table_holds_for_any_order_of_ranks(seed):
     draw = random.Random(seed)
