@@ -44,15 +44,3 @@ def hash128(*columns: Column | str) -> Column:
 def uniform_draw(*columns: Column | str) -> Column:
     """A number from 0 to 1 that depends on the values alone, so that a repeated task draws the same rows."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
-
-
-def replace_spans(text: Column, spans: Column, filler: str) -> Column:
-    """Put ``filler`` in place of each span. Spans have ``start`` and ``end``, ascend by start, and may overlap."""
-
-    def skip(done: Column, span: Column) -> Column:
-        before = F.substr(text, done["end"] + 1, span["start"] - done["end"])
-        grown = F.when(span["start"] >= done["end"], F.concat(done["text"], before, F.lit(filler)))
-        return F.struct(grown.otherwise(done["text"]).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(spans, nothing, skip, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))

@@ -21,7 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelbook.llm.columns import replace_spans, valid_text, with_fields
+from parcelbook.llm.columns import valid_text, with_fields
+from parcelbook.llm.spans import replace_spans
 from parcelbook.llm.workers import batch_function
 from parcelbook.storage.scratch import materialize
 
@@ -86,7 +87,7 @@ def decontaminate(
     if remove == "documents":
         return found.where(~F.col("contaminated")).select("document.*")
     if remove == "spans":
-        cut = replace_spans(F.make_valid_utf8("text"), F.col("hit_spans"), "")
+        cut = replace_spans(docs.sparkSession, "text", "hit_spans", "")
         return found.withColumn("document", F.col("document").withField(text, cut)).select("document.*")
     raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
 

@@ -18,7 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelbook.llm.columns import replace_spans, valid_text, with_fields
+from parcelbook.llm.columns import valid_text, with_fields
+from parcelbook.llm.spans import replace_spans
 from parcelbook.llm.workers import batch_function
 
 _ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -118,7 +119,7 @@ def redact_secrets(
     docs: DataFrame, rule: NoveltyRule = NoveltyRule(), filler: str = "[SECRET]", text: str = "text"
 ) -> DataFrame:
     """``find_secrets``, with ``filler`` in place of the findings. Overlapping ones share it; null stays null."""
-    redacted = replace_spans(F.make_valid_utf8(text), F.col("secrets"), filler)
+    redacted = replace_spans(docs.sparkSession, text, "secrets", filler)
     return find_secrets(docs, rule, text).withColumn(text, redacted)
 
 
