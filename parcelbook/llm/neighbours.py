@@ -20,15 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelbook.llm.columns import uniform_draw
-from parcelbook.llm.routing import Router
+from parcelbook.llm.routing import Router, RouterTree
 from parcelbook.llm.workers import batch_function
 from parcelbook.operators.latest import greatest_by_key
-from parcelbook.storage.files import Journal
+from parcelbook.storage.files import Folder, Journal
 from parcelbook.storage.scratch import materialize, scratch_path
 
 _CELL = ["part", "row_block", "query_block"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "probe": pa.int32()})
 _SCORES_AT_ONCE = 1 << 21
+_SAMPLED_PER_PART = 64
 # Well above the rounding error of a matrix product of unit vectors.
 _ROUNDING = 1e-12
 
@@ -37,7 +38,7 @@ _ROUNDING = 1e-12
 class PartitionIndex:
     """All usable ``rows`` as ``id``, ``vector`` and ``part``, and the number of rows in each part."""
 
-    router: Router
+    router: RouterTree
     rows: DataFrame
     sizes: np.ndarray
     id_column: str
@@ -53,10 +54,12 @@ class PartitionIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> PartitionIndex:
-        """Learn the parts from at most ``sample_rows`` vectors, and index every row at a new ``location``.
+        """Learn about ``parts`` parts, and index every row at a new ``location``.
 
-        There are by default half as many parts as the square root of the rows, and at most one for every
-        64 of ``sample_rows``. Without a location the index lasts as long as the application.
+        There are by default half as many parts as the square root of the rows. Each router is learned by a
+        task from at most ``sample_rows`` vectors, and has one outcome for every 64 of those at most. So the
+        tree that goes to the executors has at most ``(sample_rows / 64) ** 2`` parts, each a vector of weights,
+        however many rows there are. Without a location the index lasts as long as the application.
         """
         spark = vectors.sparkSession
         location = location or scratch_path(spark, "index")
@@ -64,24 +67,22 @@ class PartitionIndex:
         commonest = lengths.orderBy(F.desc("count"), "length").first()
         length, count = commonest or (1, 0)
         rows = materialize(_usable(vectors, id_column, vector_column, length))
-        sample = _matrix(_sample(rows, count, sample_rows).toArrow()["vector"], length)
-        router = Router.learn(_unit(sample), parts or min(math.isqrt(count) // 2, sample_rows // 64))
-
-        def best_part(vectors: pa.Array) -> pa.Array:
-            return pa.array(router.logits(_unit(_matrix(vectors, length))).argmax(axis=1), pa.int32())
-
-        placed = rows.withColumn("part", batch_function(spark, best_part, "int")("vector"))
-        placed.sortWithinPartitions("part").write.parquet(f"{location}/rows")
-        sizes = _part_sizes(spark.read.parquet(f"{location}/rows"), router)
-        learned = {"weights": router.weights.tolist(), "bias": router.bias.tolist(), "sizes": sizes.tolist()}
-        Journal(spark, f"{location}/router").write(learned | {"columns": [id_column, vector_column]})
+        router = _learn_tree(rows, count, parts or math.isqrt(count) // 2, sample_rows, length)
+
+        _placed(rows, router, length).sortWithinPartitions("part").write.parquet(f"{location}/rows")
+        sizes = _part_sizes(spark.read.parquet(f"{location}/rows"), router.parts)
+        routers = Folder(spark, f"{location}/routers")
+        for name, each in [("top", router.top), *enumerate(router.regions)]:
+            routers.publish(f"{name}.npz", each.to_bytes())
+        Journal(spark, f"{location}/state").write({"sizes": sizes.tolist(), "columns": [id_column, vector_column]})
         return cls.load(spark, location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> PartitionIndex:
-        rows, learned = spark.read.parquet(f"{location}/rows"), Journal(spark, f"{location}/router").read()
-        weights, bias, sizes = (np.array(learned[name]) for name in ("weights", "bias", "sizes"))
-        return cls(Router(weights, bias), rows, sizes, *learned["columns"])
+        routers, state = Folder(spark, f"{location}/routers"), Journal(spark, f"{location}/state").read()
+        top = Router.from_bytes(routers.read("top.npz"))
+        tree = RouterTree(top, [Router.from_bytes(routers.read(f"{region}.npz")) for region in range(top.parts)])
+        return cls(tree, spark.read.parquet(f"{location}/rows"), np.array(state["sizes"]), *state["columns"])
 
     def search(self, queries: DataFrame, k: int, probes: int, block_rows: int = 32_768) -> DataFrame:
         """The ``k`` nearest rows in each query's ``probes`` most probable parts, other than that of its own id.
@@ -97,7 +98,7 @@ class PartitionIndex:
         """The recall at 1, 2, ... probes, from comparing at most ``sample_queries`` queries with all rows."""
         queries = materialize(self._usable(queries))
         truth = self._search(_sample(queries, queries.count(), sample_queries), k, self.router.parts)
-        found = _part_sizes(truth.select((F.col("probe") - 1).alias("part")), self.router)
+        found = _part_sizes(truth.select((F.col("probe") - 1).alias("part")), self.router.parts)
         return found.cumsum() / found.sum() if found.any() else np.ones(len(found))
 
     def probes_for(self, queries: DataFrame, k: int, recall: float = 0.95) -> int:
@@ -105,13 +106,13 @@ class PartitionIndex:
         return int(np.searchsorted(self.recall_by_probes(queries, k), recall)) + 1
 
     def _usable(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries, self.id_column, self.vector_column, len(self.router.weights))
+        return _usable(queries, self.id_column, self.vector_column, self.router.vector_length)
 
     def _search(self, queries: DataFrame, k: int, probes: int, block_rows: int = 32_768) -> DataFrame:
-        router, sizes, length = self.router, self.sizes, len(self.router.weights)
+        router, sizes, length = self.router, self.sizes, self.router.vector_length
 
         def likeliest_parts(vectors: pa.Array) -> pa.Array:
-            ranking = np.argsort(-router.logits(_unit(_matrix(vectors, length))), axis=1, kind="stable")
+            ranking = np.argsort(-router.log_chances(_unit(_matrix(vectors, length))), axis=1, kind="stable")
             enough = (sizes[ranking].cumsum(axis=1) <= k).sum(axis=1) + 1
             visits = np.clip(enough, min(probes, router.parts), router.parts)
             visited = ranking[np.arange(router.parts) < visits[:, None]].astype(np.int32)
@@ -120,11 +121,12 @@ class PartitionIndex:
         def rerank(rows: pa.Table, queries: pa.Table) -> pa.Table:
             return _rerank(rows, queries, k, length) if len(rows) and len(queries) else _FOUND.empty_table()
 
-        route = batch_function(queries.sparkSession, likeliest_parts, "array<int>")
+        queries_at_once = _SCORES_AT_ONCE // max(router.parts, length)
+        route = batch_function(queries.sparkSession, likeliest_parts, "array<int>", 4 * length * queries_at_once)
         routed = materialize(queries.withColumn("parts", route("vector")))
         visits = routed.select("id", "vector", F.posexplode("parts").alias("probe", "part"))
-        visitors = _part_sizes(visits, router)
-        visited_rows = self.rows.where(F.col("part").isin(np.flatnonzero(visitors).tolist()))
+        visitors = _part_sizes(visits, router.parts)
+        visited_rows = self.rows.where(f"part IN ({', '.join(map(str, np.flatnonzero(visitors))) or 'NULL'})")
 
         # A part far above its share, as copies of one vector make it, is cut even if a task could hold it.
         row_blocks = _blocks(sizes, min(block_rows, 2 * sizes.mean() + 1))
@@ -153,8 +155,43 @@ def _sample(rows: DataFrame, count: int, size: int) -> DataFrame:
     return rows.where(uniform_draw("id") * count < 1.25 * size).orderBy(uniform_draw("id")).limit(size)
 
 
-def _part_sizes(rows: DataFrame, router: Router) -> np.ndarray:
-    sizes = np.zeros(router.parts, np.int64)
+def _placed(rows: DataFrame, router: Router | RouterTree, length: int) -> DataFrame:
+    def best_part(vectors: pa.Array) -> pa.Array:
+        return pa.array(router.best(_unit(_matrix(vectors, length))), pa.int32())
+
+    return rows.withColumn("part", batch_function(rows.sparkSession, best_part, "int")("vector"))
+
+
+def _subdivide(rows: DataFrame, sizes: np.ndarray, pieces: np.ndarray, sample_rows: int, length: int) -> list[Router]:
+    """For each ``part`` a router that cuts it into its ``pieces``, learned by one task from a sample of that part."""
+
+    def learn(sample: pa.Table) -> pa.Table:
+        part, vectors = sample["part"][0].as_py(), sample.sort_by("draw")["vector"][:sample_rows]
+        router = Router.learn(_unit(_matrix(vectors, length)), int(pieces[part]))
+        return pa.table({"part": [part], "router": [router.to_bytes()]})
+
+    routers = [Router.learn(np.zeros((0, length)), 1)] * len(sizes)
+    shares = np.where(pieces > 1, 1.25 * sample_rows / np.maximum(sizes, 1), 0)
+    if shares.any():
+        likely = rows.withColumn("draw", uniform_draw("id")).where(F.col("draw") < _of_part(shares, "double"))
+        for part, router in likely.groupBy("part").applyInArrow(learn, "part bigint, router binary").collect():
+            routers[part] = Router.from_bytes(router)
+    return routers
+
+
+def _learn_tree(rows: DataFrame, count: int, parts: int, sample_rows: int, length: int) -> RouterTree:
+    """As few regions as can hold the ``parts``, which are shared out by the regions' numbers of rows."""
+    fan_out = max(sample_rows // _SAMPLED_PER_PART, 1)
+    regions = min(math.ceil(parts / fan_out), fan_out)
+    [top] = _subdivide(rows.withColumn("part", F.lit(0)), np.array([count]), np.array([regions]), sample_rows, length)
+    in_regions = _placed(rows, top, length)
+    sizes = _part_sizes(in_regions, top.parts)
+    pieces = np.rint(parts * sizes / max(sizes.sum(), 1)).clip(1, fan_out)
+    return RouterTree(top, _subdivide(in_regions, sizes, pieces, sample_rows, length))
+
+
+def _part_sizes(rows: DataFrame, parts: int) -> np.ndarray:
+    sizes = np.zeros(parts, np.int64)
     for part, count in rows.groupBy("part").count().collect():
         sizes[part] = count
     return sizes
@@ -162,8 +199,11 @@ def _part_sizes(rows: DataFrame, router: Router) -> np.ndarray:
 
 def _blocks(sizes: np.ndarray, limit: float) -> Column:
     """The number of blocks into which a row's part is cut."""
-    blocks = np.maximum(np.ceil(sizes / limit), 1).astype(int).tolist()
-    return F.get(F.from_json(F.lit(json.dumps(blocks)), "array<int>"), "part")
+    return _of_part(np.maximum(np.ceil(sizes / limit), 1).astype(int), "int")
+
+
+def _of_part(values: np.ndarray, sql_type: str) -> Column:
+    return F.get(F.from_json(F.lit(json.dumps(values.tolist())), f"array<{sql_type}>"), "part")
 
 
 def _in_cells(side: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:

@@ -2,11 +2,13 @@
 
 The sample's neighbour graph is cut into parts of nearly equal size with few edges between them, and a
 small classifier extends those parts to the whole space (Dong, Indyk, Razenshteyn and Wagner, "Learning
-space partitions for nearest neighbor search", 2020).
+space partitions for nearest neighbor search", 2020). One sample supports only so many parts, so the
+space is first cut into regions in this way, and each region into parts from a sample of its own.
 """
 
 from __future__ import annotations
 
+import io
 import math
 from dataclasses import dataclass
 
@@ -35,12 +37,54 @@ class Router:
         graph = neighbour_graph(points)
         return _fit_classifier(points, graph, balanced_parts(points, graph, parts), parts)
 
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Router:
+        return cls(**np.load(io.BytesIO(content)))
+
+    def to_bytes(self) -> bytes:
+        content = io.BytesIO()
+        np.savez(content, weights=self.weights, bias=self.bias)
+        return content.getvalue()
+
     @property
     def parts(self) -> int:
         return len(self.bias)
 
-    def logits(self, points: np.ndarray) -> np.ndarray:
-        return points @ self.weights + self.bias
+    def best(self, points: np.ndarray) -> np.ndarray:
+        return (points @ self.weights + self.bias).argmax(axis=1)
+
+    def log_chances(self, points: np.ndarray) -> np.ndarray:
+        logits = points @ self.weights + self.bias
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+@dataclass(frozen=True)
+class RouterTree:
+    """A router to regions, and one within each region. Parts are numbered through, region after region."""
+
+    top: Router
+    regions: list[Router]
+
+    @property
+    def parts(self) -> int:
+        return sum(region.parts for region in self.regions)
+
+    @property
+    def vector_length(self) -> int:
+        return len(self.top.weights)
+
+    def best(self, points: np.ndarray) -> np.ndarray:
+        """The best part of the best region, at the cost of two routers per point."""
+        chosen = self.top.best(points)
+        parts = np.cumsum([0, *(region.parts for region in self.regions)])[chosen]
+        for number in np.unique(chosen):
+            parts[chosen == number] += self.regions[number].best(points[chosen == number])
+        return parts
+
+    def log_chances(self, points: np.ndarray) -> np.ndarray:
+        above = self.top.log_chances(points)
+        return np.hstack([above[:, [number]] + each.log_chances(points) for number, each in enumerate(self.regions)])
 
 
 def neighbour_graph(points: np.ndarray) -> np.ndarray:

@@ -50,6 +50,19 @@ def test_clustered_vectors_need_few_probes_also_for_queries_that_tuning_never_sa
     assert recall(found, brute_force(vectors, range(0, 3000, 20))) >= 0.9
 
 
+def test_regions_give_more_parts_than_one_sample_could_teach(spark):
+    vectors = dict(enumerate(clustered(4000).tolist()))
+    rows = frame(spark, vectors.items(), "embeddings")
+    index = PartitionIndex.build(rows, parts=48, sample_rows=512)
+    assert index.router.top.parts == 6 and index.router.parts >= 40
+    assert index.sizes.sum() == 4000 and index.sizes.max() <= 3 * index.sizes.mean()
+
+    probes = index.probes_for(rows.where("vec_id % 20 = 1"), 5, recall=0.97)
+    found = index.search(rows.where("vec_id % 20 = 0"), 5, probes).collect()
+    assert probes <= index.router.parts / 5
+    assert recall(found, brute_force(vectors, range(0, 4000, 20))) >= 0.9
+
+
 def test_blocks_and_a_third_of_copies_change_nothing(spark):
     points = clustered(300).tolist()
     vectors = {row: points[0] if row % 3 == 0 else point for row, point in enumerate(points)}
