@@ -32,12 +32,13 @@ EVERYONE = "all"
 class Clustering:
     """A customer is in up to ``hashes`` clusters.
 
-    A cluster counts as if it had ``prior_members`` more members of average taste, and has a share of its
-    own only for goods that ``min_buyers`` of its members bought. Other goods keep their share of everyone.
+    For each good, a cluster counts as if it also had as many members of average taste as it takes to find
+    ``prior_buyers`` of that good, so a few chance buyers cannot lift a rare one. It has a share of its own
+    only for goods that ``min_buyers`` of its members bought. Other goods keep their share of everyone.
     """
 
     hashes: int = 4
-    prior_members: int = 20
+    prior_buyers: int = 6
     min_buyers: int = 3
 
     def memberships(self, purchases: DataFrame) -> DataFrame:
@@ -64,8 +65,8 @@ class Recommender:
         buyers = purchases.join(customers, "customer_id").select(cluster, "position_id")
         buyers = buyers.groupBy("cluster", "position_id").agg(F.count("*").alias("buyers"))
 
-        prior = clustering.prior_members
-        score = F.round((F.col("buyers") + prior * F.col("share")) / (F.col("members") + prior), 12)
+        prior = clustering.prior_buyers
+        score = F.round((F.col("buyers") + prior) / (F.col("members") + prior / F.col("share")), 12)
         supported = buyers.where((F.col("cluster") == EVERYONE) | (F.col("buyers") >= clustering.min_buyers))
         scored = lookup(lookup(supported, members, ["cluster"]), shares, ["position_id"])
         scored = materialize(scored.select("cluster", "position_id", score.alias("score"), (-score).alias("behind")))

@@ -161,6 +161,14 @@ def test_a_companion_of_a_bought_good_beats_a_better_seller(spark, tmp_path):
     assert values(offers.drop("score")) == [(70, 1, 2), (70, 2, 3), (70, 3, 4), (71, 1, 3), (71, 2, 1), (71, 3, 2)]
 
 
+def test_three_chance_buyers_do_not_lift_a_rare_good_over_a_steady_seller(spark, tmp_path):
+    pairs = [(customer, 1) for customer in range(10)] + [(customer, 2) for customer in range(3)]
+    pairs += [(customer, 3 if customer < 50 else customer) for customer in range(10, 1000)]
+    purchases = inline_rows(spark, {"customer_id": "bigint", "position_id": "bigint"}, pairs)
+    model = recommendations.Recommender.train(purchases, str(tmp_path))
+    assert values(model.recommend(purchases.where("customer_id = 9"), 2), "place", "position_id") == [(1, 3), (2, 2)]
+
+
 def test_wholesale_buyers_cost_no_more_than_their_purchases(spark, tmp_path):
     """Pairing the goods of their histories would give a million rules."""
     purchases = spark.range(5 * 1500).selectExpr("id % 5 AS customer_id", "id DIV 5 + id % 5 AS position_id")
