@@ -12,7 +12,8 @@ from __future__ import annotations
 import base64
 import unicodedata
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache, lru_cache
+from itertools import pairwise
 from os.path import commonprefix
 from pathlib import Path
 
@@ -35,6 +36,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 _NO_TOKEN = -1
+# The rank of a merge that the vocabulary does not have.
+_NEVER = 1 << 29
 _QUICK_SPLIT, _TOKENIZER_SPLIT = regex.compile(SPLIT_PATTERN), Split(Regex(SPLIT_PATTERN), "isolated")
 
 
@@ -90,6 +93,7 @@ class PrefixTable:
         if not all(bytes([byte]) in self._ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._piece, self._last = b"", [_NO_TOKEN]
+        self._history = cache(self._merges_of)
         self._may_follow = lru_cache(maxsize=1 << 18)(self._stay_as_they_are)
 
     def encode(self, piece: bytes) -> list[int]:
@@ -112,16 +116,38 @@ class PrefixTable:
         return ids[::-1]
 
     def _stay_as_they_are(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank and then leftmost first, gives those tokens."""
-        wanted = [self._tokens[token] for token in (left, right) if token != _NO_TOKEN]
-        parts, never = [bytes([byte]) for byte in b"".join(wanted)], len(self._tokens)
+        """Whether merging the bytes of two tokens, lowest rank and then leftmost first, gives those tokens.
+
+        Each side merges as it would alone until a merge across the seam comes first, so it is enough
+        to play both histories in turn and watch the two parts at the seam.
+        """
+        if left == _NO_TOKEN or not self._history(right):
+            return bool(self._history(right))
+        lefts, rights = iter(self._history(left)), iter(self._history(right))
+        (left_rank, _, tail), (right_rank, head, _) = next(lefts), next(rights)
+        while (across := self._ranks.get(tail + head, _NEVER)) >= left_rank or across > right_rank:
+            if left_rank > right_rank:
+                right_rank, head, _ = next(rights)
+            elif left_rank == _NEVER:
+                return True
+            else:
+                left_rank, _, tail = next(lefts)
+        return False
+
+    def _merges_of(self, token: int) -> tuple[tuple[int, bytes, bytes], ...]:
+        """The states from a token's bytes to the token: the next merge's rank, the first part and the last.
+
+        There are none for a token that merging never forms.
+        """
+        parts, states = [bytes([byte]) for byte in self._tokens[token]], []
         while len(parts) > 1:
-            merges = [self._ranks.get(first + second, never) for first, second in zip(parts, parts[1:])]
-            if min(merges) == never:
-                break
-            place = merges.index(min(merges))
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == wanted
+            merges = [self._ranks.get(first + second, _NEVER) for first, second in pairwise(parts)]
+            if (rank := min(merges)) == _NEVER:
+                return ()
+            states.append((rank, parts[0], parts[-1]))
+            place = merges.index(rank)
+            parts[place : place + 2] = [self._tokens[rank]]
+        return (*states, (_NEVER, parts[0], parts[0]))
 
 
 class Codec:
