@@ -243,6 +243,8 @@ def _has_letter(text: str) -> bool:
 @cache
 def _folded_code_points() -> np.ndarray:
     """Letters and combining marks in lower case, and a space for everything else."""
-    characters = map(chr, range(sys.maxunicode + 1))
-    folded = (ord(each.lower()[0]) if unicodedata.category(each)[0] in "LM" else _SPACE for each in characters)
-    return np.fromiter(folded, np.uint32)
+    folded = np.full(sys.maxunicode + 1, _SPACE, np.uint32)
+    for character in filter(str.isprintable, map(chr, range(len(folded)))):
+        if unicodedata.category(character)[0] in "LM":
+            folded[ord(character)] = ord(character.lower()[0])
+    return folded
