@@ -6,6 +6,7 @@ outputs appear as digests, so that two runs or two implementations can be compar
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterable
 from hashlib import sha256
@@ -40,11 +41,25 @@ URL_RULES = [
 WORD_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+_USUAL_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All ``documents``, dealt out to the cores if their files would leave half of those idle.
+
+    One task reads a whole Parquet row group, and working on a text costs far more than moving it.
+    A corpus with enough row groups is not shuffled.
+    """
+    docs, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    sizes = spark.read.format("binaryFile").load(f"{folder}/documents.parquet").select("length").take(cores)
+    row_groups = sum(math.ceil(size / _USUAL_ROW_GROUP_BYTES) for (size,) in sizes)
+    return docs.repartition(cores) if 2 * row_groups <= cores else docs
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     """A vocabulary file in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names."""
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
@@ -81,7 +96,7 @@ def token_file_digests(spark: SparkSession, folder: str, tokenizer_dir: str | No
 
 def kept_line_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its lines, how many of them stand in ten documents or more, and a digest of the others."""
-    cleaned = drop_frequent_lines(read_table(spark, folder, "documents"))
+    cleaned = drop_frequent_lines(read_documents(spark, folder))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
 
@@ -93,7 +108,7 @@ def language_model(docs: DataFrame) -> LanguageModel:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language and score. Those marked ``held_out`` measure the model's accuracy."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     held_out = F.coalesce(_is_held_out(), F.lit(False)).alias("held_out")
     return language_model(docs).identify(docs).select("doc_id", held_out, "lang_pred", "score")
 
@@ -107,7 +122,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_secrets(read_table(spark, folder, "documents")).select(
+    return find_secrets(read_documents(spark, folder)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in SHAPES),
         F.sha2(listed(of_kind(*SHAPES)), 256).alias("base_sha256"),
@@ -138,20 +153,20 @@ def with_round_trip(docs: DataFrame, keep_ids: bool, tokenizer_dir: str | None =
 
 def bpe_round_trips(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document. ``decoded_sha256`` equals the digest of the text."""
-    encoded = with_round_trip(read_table(spark, folder, "documents"), keep_ids=False, tokenizer_dir=tokenizer_dir)
+    encoded = with_round_trip(read_documents(spark, folder), keep_ids=False, tokenizer_dir=tokenizer_dir)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its words, those in 13-word benchmark windows, the items met, and whether it is contaminated."""
-    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    found = find_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
     items = {"n_items": F.size("item_ids").cast("bigint"), "items_sha256": F.sha2(F.array_join("item_ids", ","), 256)}
     return found.withColumns(items).select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint of 4-word shingles, in hexadecimal, and its group at up to 4 differing bits."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, folder))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

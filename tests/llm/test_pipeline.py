@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from parcelbook.llm import queries
 from parcelbook.storage.scratch import materialize
-from tests.llm.corpus import CLASHING, bag, frame, odd_documents, prose, sha256, write_tables
+from tests.llm.corpus import CLASHING, bag, frame, odd_documents, plan, prose, sha256, write_tables
 
 COLUMNS = {
     queries.url_verdicts: "page_id bigint, host string, path string, rule string, verdict string",
@@ -35,6 +35,15 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, empty, query):
     assert result.collect() == [] and ", ".join(map(" ".join, result.dtypes)) == COLUMNS[query]
 
 
+def test_one_file_is_dealt_out_to_all_cores_and_many_files_are_not_shuffled(spark, corpus, documents, tmp_path):
+    dealt = queries.read_documents(spark, corpus).select("doc_id", "text")
+    assert dealt.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+    dealt.write.parquet(f"{tmp_path}/documents.parquet")
+    in_place = queries.read_documents(spark, str(tmp_path))
+    assert "Exchange" not in plan(in_place) and bag(in_place) == bag(documents)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, empty):
     assert corpus_pipeline.run(spark, empty).collect() == []
 
