@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelbook.llm.decontamination import decontaminate
 from parcelbook.llm.line_dedup import drop_frequent_lines
-from parcelbook.llm.queries import language_model, read_table, with_round_trip
+from parcelbook.llm.queries import language_model, read_documents, read_table, with_round_trip
 from parcelbook.llm.simhash import drop_near_duplicates
 from parcelbook.session import build_session
 from parcelbook.storage.scratch import materialize
@@ -66,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of the folder ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
