@@ -33,16 +33,19 @@ SHAPES = {
 NOVEL = "novel"
 
 # Sensitive places, in lower-case text. The group is the candidate.
-_PLACES = [
-    re.compile(
-        r"(?:pass|pwd|secret|token|key|credential|auth|bearer|signature|session|cookie|salt)[a-z0-9_-]{0,32}+"
-        r"""["'`\] \t]{0,8}(?:is|=>|:=|[:=,(>])?[ \t]{0,8}["'`]?(?:bearer |basic )?"""
-        r"([a-z0-9+/_~!@#$%^*-][a-z0-9+/_.=~!@#$%^*-]*[a-z0-9+/_=~!@#$%^*-])"
-    ),
+_NAMED = re.compile(
+    r"(?:pass|pwd|secret|token|key|credential|auth|bearer|signature|session|cookie|salt)[a-z0-9_-]{0,32}+"
+    r"""["'`\] \t]{0,8}(?:is|=>|:=|[:=,(>])?[ \t]{0,8}["'`]?(?:bearer |basic )?"""
+    r"([a-z0-9+/_~!@#$%^*-][a-z0-9+/_.=~!@#$%^*-]*[a-z0-9+/_=~!@#$%^*-])"
+)
+_ENCLOSED = [
     re.compile(r"://[^\s:/@]{0,128}:([^\s/@]+)@"),
     re.compile(r"private key-----\s++([a-z0-9+/=][a-z0-9+/=\s]*[a-z0-9+/=])"),
 ]
 
+# An assignment, an opening quote or an HTTP scheme: what follows is a value, not the next word of a sentence.
+_VALUE_MARK = re.compile(r"""[:=>]|(?:["'`]|(?:bearer|basic)[ \t]++)\Z""")
+
 # Digits beside letters, or a capital after a small letter: what sets a generated value apart from a word.
 _MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
 
@@ -69,6 +72,10 @@ class NoveltyRule:
     Its marginal bytes are those that it adds to a primed stream. They must reach ``min_bytes``, and
     ``min_bytes_per_character`` so that repetitions stay out. Its novelty, their share of the bytes it
     takes without priming, must reach ``min_novelty``. ``context`` characters on each side prime it.
+
+    These bytes alone decide for a value that is quoted, assigned, after ``Bearer`` or ``Basic``, in a URL's
+    login or in a key block. A rare word compresses no better than random letters, so a bare word in prose
+    ("the key is ...") must also have a digit beside a letter, or a capital after a small letter.
     """
 
     identifiers: Sequence[str] = IDENTIFIER_WORDS
@@ -83,10 +90,9 @@ class NoveltyRule:
 
     def novel_spans(self, text: str) -> Iterator[tuple[int, int, float]]:
         """The start, end and novelty of each incompressible candidate."""
-        folded = text.encode().lower().decode()
-        for start, end in {match.span(1) for place in _PLACES for match in place.finditer(folded)}:
+        for start, end in set(_candidates(text)):
             candidate = text[start:end]
-            if len(candidate) < self.min_bytes or not _MIXED.search(candidate):
+            if len(candidate) < self.min_bytes:
                 continue
             # A secret that is pasted twice must not explain itself.
             reach = self.context + len(candidate)
@@ -134,6 +140,15 @@ def secret_spans(text: str, rule: NoveltyRule) -> list[tuple[str, int, int, floa
     return sorted(spans, key=lambda span: span[1])
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    folded = text.encode().lower().decode()
+    for match in _NAMED.finditer(folded):
+        start, end = match.span(1)
+        if _VALUE_MARK.search(folded, match.start(), start) or _MIXED.search(text, start, end):
+            yield start, end
+    yield from (match.span(1) for place in _ENCLOSED for match in place.finditer(folded))
+
+
 def _marginal_bytes(candidate: str, priming: str) -> int:
     dictionary = zstandard.ZstdCompressionDict(priming.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     # Optimal parsing finds matches from three bytes up, and small tables keep the priming cheap.
