@@ -32,14 +32,20 @@ SHAPES = {
 }
 NOVEL = "novel"
 
-# Sensitive places, in lower-case text. The group is the candidate.
-_NAMED = re.compile(
-    r"(?:pass|pwd|secret|token|key|credential|auth|bearer|signature|session|cookie|salt)[a-z0-9_-]{0,32}+"
-    r"""["'`\] \t]{0,8}(?:is|=>|:=|[:=,(>])?[ \t]{0,8}["'`]?(?:bearer |basic )?"""
-    r"([a-z0-9+/_~!@#$%^*-][a-z0-9+/_.=~!@#$%^*-]*[a-z0-9+/_=~!@#$%^*-])"
+# A sensitive name, in lower-case text. Its value is only looked ahead at, since it may hold the next name.
+_NAME = re.compile(
+    r"(?:pass|pwd|secret|token|key|credential|auth|bearer|signature|session|cookie|salt)(?P<rest>[a-z0-9_-]*+)"
+    r"""(?=["'`\] \t]*+(?:is(?=[ \t:"'`])[ \t]*+:?|=>|:=|[:=,(>])?[ \t]*+["'`]?(?:(?:bearer|basic)[ \t]++)?"""
+    r"(?P<value>[a-z0-9+/_~!@#$%^*-])|)"
 )
+_VALUE = re.compile(r"[a-z0-9+/_.=~!@#$%^*-]*[a-z0-9+/_=~!@#$%^*-]")
+
+# A name that runs on for more characters than this may itself be a token, with a prefix such as ``secret_``.
+_LONG_NAME = 32
+
+# A URL's login and a private key block, in lower-case text. The group is the candidate.
 _ENCLOSED = [
-    re.compile(r"://[^\s:/@]{0,128}:([^\s/@]+)@"),
+    re.compile(r"://[^\s:/@]*+:([^\s/@]+)@"),
     re.compile(r"private key-----\s++([a-z0-9+/=][a-z0-9+/=\s]*[a-z0-9+/=])"),
 ]
 
@@ -47,7 +53,11 @@ _ENCLOSED = [
 _VALUE_MARK = re.compile(r"""[:=>]|(?:["'`]|(?:bearer|basic)[ \t]++)\Z""")
 
 # Digits beside letters, or a capital after a small letter: what sets a generated value apart from a word.
-_MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
+# The group is the last such pair.
+_MIXED = re.compile(r".*([A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z])")
+
+# The tail of a string compresses to no more bytes than all of it, give or take these for Zstandard's tables.
+_TABLE_BYTES = 128
 
 # Words that identifiers and placeholders are commonly made of.
 IDENTIFIER_WORDS = tuple(
@@ -89,20 +99,24 @@ class NoveltyRule:
         return "".join("_".join(map(spell, self.identifiers)) for spell in (str.upper, str.capitalize, str))
 
     def novel_spans(self, text: str) -> Iterator[tuple[int, int, float]]:
-        """The start, end and novelty of each incompressible candidate."""
-        for start, end in set(_candidates(text)):
-            candidate = text[start:end]
-            if len(candidate) < self.min_bytes:
+        """The start, end and novelty of each incompressible candidate that is not part of an earlier one."""
+        reported, most_bytes = 0, {}
+        for start, end in sorted(set(_candidates(text))):
+            needed = max(self.min_bytes, self.min_bytes_per_character * (end - start))
+            # Names within a value give tails of it. Those of a repetitive one are too long for the bytes it has.
+            if end - start < self.min_bytes or end <= reported or needed > most_bytes.get(end, needed):
                 continue
+            candidate = text[start:end]
             # A secret that is pasted twice must not explain itself.
             reach = self.context + len(candidate)
             before = text[max(start - reach, 0) : start].replace(candidate, " " * len(candidate))[-self.context :]
             after = text[end : end + reach].replace(candidate, " " * len(candidate))[: self.context]
             marginal = _marginal_bytes(candidate, self._dictionary + after + before)
-            novelty = marginal / _marginal_bytes(candidate, "")
-            if marginal >= max(self.min_bytes, self.min_bytes_per_character * len(candidate)):
-                if novelty >= self.min_novelty:
-                    yield start, end, novelty
+            unprimed = _marginal_bytes(candidate, "")
+            most_bytes[end] = unprimed + _TABLE_BYTES
+            if marginal >= needed and (novelty := marginal / unprimed) >= self.min_novelty:
+                reported = end
+                yield start, end, novelty
 
 
 def find_secrets(docs: DataFrame, rule: NoveltyRule = NoveltyRule(), text: str = "text") -> DataFrame:
@@ -142,10 +156,18 @@ def secret_spans(text: str, rule: NoveltyRule) -> list[tuple[str, int, int, floa
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
     folded = text.encode().lower().decode()
-    for match in _NAMED.finditer(folded):
-        start, end = match.span(1)
-        if _VALUE_MARK.search(folded, match.start(), start) or _MIXED.search(text, start, end):
-            yield start, end
+    end, mixed = 0, None
+    for name in _NAME.finditer(folded):
+        starts = [name.start("rest")] if len(name["rest"]) > _LONG_NAME else []
+        if name["value"]:
+            starts.append(name.start("value"))
+        for start in starts:
+            # Values within a value share its end, so each is read only once.
+            if start >= end:
+                end = _VALUE.match(folded, start).end()
+                mixed = _MIXED.match(text, start, end)
+            if _VALUE_MARK.search(folded, name.start(), start) or (mixed and mixed.start(1) >= start):
+                yield start, end
     yield from (match.span(1) for place in _ENCLOSED for match in place.finditer(folded))
 
 
