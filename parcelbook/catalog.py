@@ -16,7 +16,8 @@ class TableSpec:
     Among rows of one ``key``, the greatest ``version`` and then ``tie_breakers`` win. Rows with a
     null in the key, the version or a ``required`` column are rejected. ``defaults`` fill columns
     that a batch omits. ``month_folders`` is a pair of a folder name and a date column: the table
-    is then stored in one folder per calendar month of that column.
+    is then stored in one folder per calendar month of that column, and upserts sort a month's rows
+    by the ``together`` columns, which should rarely differ between rows of one key.
     """
 
     name: str
@@ -27,6 +28,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     month_folders: tuple[str, str] | None = None
+    together: tuple[str, ...] = ()
 
     @property
     def precedence(self) -> tuple[str, ...]:
@@ -153,6 +155,7 @@ FACT = TableSpec(
     required=("order_number", "posting_number", "order_date", "price", "sale_price", "market_price", "quantity"),
     defaults=dict.fromkeys(("type_id", "customer_id", "position_id"), UNKNOWN_ID),
     month_folders=("order_month", "order_date"),
+    together=("order_number", "posting_number"),
 )
 
 STAGING_TABLES = (

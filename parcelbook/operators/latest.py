@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from parcelbook.catalog import TableSpec
 
+INCOMING = "_incoming"
+
 
 def greatest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by ``order``, whole. Nulls are lowest and NaN is highest.
@@ -36,17 +38,21 @@ def current_rows(captures: DataFrame) -> DataFrame:
     return greatest_by_key(captures, ["id"], ["captured_at"])
 
 
+def contenders(stored: DataFrame, incoming: DataFrame, withdraw: DataFrame | None = None) -> DataFrame:
+    """Both kinds of rows, told apart by ``INCOMING``, less the stored ones that match a row of ``withdraw``."""
+    if withdraw is not None:
+        stored = stored.join(withdraw, withdraw.columns, "left_anti")
+    stored = stored.withColumn(INCOMING, F.lit(False))
+    return incoming.withColumn(INCOMING, F.lit(True)).unionByName(stored, allowMissingColumns=True)
+
+
 def merge_latest(
     stored: DataFrame, incoming: DataFrame, spec: TableSpec, withdraw: DataFrame | None = None
 ) -> DataFrame:
     """The greatest version of each key; on a tie an incoming row beats a stored one.
 
-    Stored rows that match a row of ``withdraw`` on its columns are left out. Unless the table is laid
-    out by month, the one shuffle is by key range, so the result is sorted as its files should be.
+    Stored rows that match a row of ``withdraw`` on its columns are left out. The one shuffle is by
+    key range, so the result is sorted as its files should be.
     """
-    if withdraw is not None:
-        stored = stored.join(withdraw, withdraw.columns, "left_anti")
-    both = incoming.withColumn("_incoming", F.lit(True)).unionByName(stored.withColumn("_incoming", F.lit(False)))
-    if not spec.month_folders:
-        both = both.repartitionByRange(*spec.key)
-    return latest_by_key(both, spec.key, [*spec.precedence, "_incoming"]).drop("_incoming")
+    both = contenders(stored, incoming, withdraw).repartitionByRange(*spec.key)
+    return latest_by_key(both, spec.key, [*spec.precedence, INCOMING]).drop(INCOMING)

@@ -9,9 +9,16 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelbook.storage.files import OwnFolder
 
+# Keys and order numbers are digits, which Parquet's default codec hardly shrinks.
+COMPRESSION = "zstd"
+
+# So many 64-bit keys are about what Spark broadcasts by default.
+BROADCAST_KEYS = 1_000_000
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -46,11 +53,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+    """Compute ``rows`` once, into scratch space or a new ``folder``, and cut their lineage.
 
     Unlike a checkpoint, a Parquet table keeps column pruning and gives later joins a true size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    path = folder.path if folder else scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def key_set(keys: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+    """Materialize 64-bit keys to filter or mark rows by. If they are few, a join with them shuffles nothing."""
+    keys = materialize(keys, folder)
+    count = keys.count()
+    if not count:
+        return keys.limit(0)
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys

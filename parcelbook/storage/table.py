@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,16 @@ from parcelbook.catalog import TableSpec, ddl
 from parcelbook.functions.time import month_of
 from parcelbook.operators.combine import inline_rows, span_of, union_all
 from parcelbook.operators.conform import REJECTION, REJECTION_FIELDS, BatchMismatch, bind_by_position, mark_rejections
-from parcelbook.operators.latest import latest_by_key, merge_latest
+from parcelbook.operators.latest import INCOMING, contenders, latest_by_key, merge_latest
 from parcelbook.session import side_by_side
 from parcelbook.storage.files import Folder, Journal, OwnFolder
-from parcelbook.storage.scratch import materialize
+from parcelbook.storage.scratch import COMPRESSION, key_set, materialize
 
 _ACCEPTED, _REJECTED = "rejected=false", "rejected=true"
 
+# Months that hold over this many times the rows of a batch are copied around it, not sorted anew with it.
+_STORED_PER_INCOMING = 8
+
 
 class RejectedRows(ValueError):
     """A strict load met rows that would have gone to quarantine."""
@@ -168,29 +172,34 @@ class Change:
         rows: DataFrame,
         *,
         unique: bool = False,
+        in_ranges: bool = False,
         withdraw: DataFrame | None = None,
         months: Iterable[date] | None = None,
+        outline: DataFrame | None = None,
     ) -> bool:
         """Merge a batch, rewriting only the pieces that it touches.
 
         The greatest version of a key wins, and on a tie an incoming row beats a stored one.
-        ``unique`` promises one row per key and saves a shuffle. Nothing is deleted, except stored
+        ``unique`` promises one row per key, and ``in_ranges`` moreover that each partition holds a range
+        of keys; each saves a shuffle in a table without month folders. Nothing is deleted, except stored
         rows that match a row of ``withdraw`` on its columns. ``months`` promises that only these
-        month folders hold rows to replace or withdraw.
+        month folders hold rows to replace or withdraw. An ``outline`` saves work in a first load of month
+        folders: rows, cheaper than the batch, that hold all its values of the ``together`` and date columns.
         """
         spec = self._spec
         batch = mark_rejections(rows, spec)
-        if not unique:
+        if not (unique or self._month_folder):
             batch = latest_by_key(batch, [*spec.key, REJECTION], spec.precedence)
-        if self._month_folder or self.pieces:
-            added = self._write_batch(self._gather_months(batch))
+        if self._month_folder and outline is not None and not self.pieces:
+            touched, added = set(), self._fill_months(batch, outline)
+        elif self._month_folder:
+            touched, added = self._merge_months(materialize(batch, self._new_folder()), withdraw, months)
+        elif self.pieces:
+            touched, added = self._merge_files(self._write_batch(batch), withdraw)
         else:
             # No merge will follow to form the ranges. Rejected rows may all lack a key, so their mark spreads them.
-            added = self._write_batch(batch.repartitionByRange(*spec.key, F.xxhash64(REJECTION)), spec.key)
-        touched: set[str] = set()
-        if self.pieces and (added or withdraw is not None):
-            merge = partial(self._merge_months, months=months) if self._month_folder else self._merge_files
-            touched, added = merge(added, withdraw)
+            ranges = batch if unique and in_ranges else batch.repartitionByRange(*spec.key, F.xxhash64(REJECTION))
+            touched, added = set(), self._write_batch(ranges, spec.key)
         self.pieces = (self.pieces - touched) | added
         return bool(added or touched)
 
@@ -250,7 +259,8 @@ class Change:
         """Write accepted and rejected rows in one pass. A kind without rows gets no folder."""
         folder = self._new_folder()
         flagged, folders = batch.withColumn("rejected", F.col(REJECTION).isNotNull()), ["rejected", *self._month_folder]
-        flagged.sortWithinPartitions(*folders, *order).write.partitionBy(*folders).parquet(folder.path)
+        writer = flagged.sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
+        writer.parquet(folder.path, compression=COMPRESSION)
         if folder.exists(_REJECTED):
             if self._strict:
                 reason, record = self._table.spark.read.parquet(f"{folder.path}/{_REJECTED}").first()[REJECTION]
@@ -260,57 +270,114 @@ class Change:
 
     def _rewrite(self, rows: DataFrame) -> set[str]:
         folder = self._new_folder()
-        rows.write.partitionBy(*self._month_folder).parquet(f"{folder.path}/{_ACCEPTED}")
+        rows.write.partitionBy(*self._month_folder).parquet(f"{folder.path}/{_ACCEPTED}", compression=COMPRESSION)
         return self._pieces_in(folder)
 
     def _merge_files(self, added: set[str], withdraw: DataFrame | None) -> tuple[set[str], set[str]]:
         """The files that a written batch touches, and the new ones that replace them and the batch."""
-        incoming = self.rows(added)
-        hits = self._hits(self.pieces, F.col("_metadata.file_name"), incoming, withdraw)
-        touched = self._pieces_hit(hits)
+        if not added and withdraw is None:
+            return set(), added
+        incoming, key = self.rows(added), list(self._spec.key)
+        stored = self._table.scan(self.pieces).withColumn("_piece", F.col("_metadata.file_name"))
+        hits = [stored.where(span_of(incoming, key)).join(incoming, key, "left_semi")]
+        if withdraw is not None:
+            hits.append(stored.join(withdraw, withdraw.columns, "left_semi"))
+        touched = self._pieces_named({name for (name,) in union_all(hits).select("_piece").distinct().collect()})
         return touched, self._rewrite(merge_latest(self.rows(touched), incoming, self._spec, withdraw))
 
+    def _fill_months(self, batch: DataFrame, outline: DataFrame) -> set[str]:
+        """The pieces of a first batch, written straight from its one shuffle.
+
+        Rows that belong together but lie in several months are gathered apart from all months. Should a
+        key still be written twice, the written rows are merged like any other batch.
+        """
+        spec, [month] = self._spec, self._month_folder
+        group = F.xxhash64(*spec.together).alias("_group")
+        spans = self._with_month(outline).groupBy(group).agg((F.min(month) < F.max(month)).alias("_straddles"))
+        straddling = key_set(spans.where("_straddles"), self._new_folder())
+        rows = self._with_month(batch).select("*", group).join(straddling, "_group", "left")
+        rows = rows.withColumn("_home", F.when(F.isnull("_straddles"), F.col(month))).drop("_group", "_straddles")
+        order = [*spec.together, *spec.key]
+        place = ["_home", *order, REJECTION]
+        latest = latest_by_key(rows.drop(month).repartitionByRange(*place), place, spec.precedence)
+        added = self._write_batch(self._with_month(latest.drop("_home")), order)
+        if self.rows(added).groupBy(self._key_hash).count().where("count > 1").isEmpty():
+            return added
+        return self._merge_months(mark_rejections(self.rows(added), spec), None, None)[1]
+
     def _merge_months(
-        self, added: set[str], withdraw: DataFrame | None, months: Iterable[date] | None
+        self, batch: DataFrame, withdraw: DataFrame | None, months: Iterable[date] | None
     ) -> tuple[set[str], set[str]]:
-        """The months that a written batch touches, and the new ones that replace them and the batch.
+        """The months that a materialized batch touches, and the new ones that replace them.
 
-        A key says nothing about its month, so the other months are searched for the batch's keys.
-        They rarely hold many. Only those rows join the merge, and the rest is copied unshuffled.
+        One shuffle both gathers the months and picks each key's winner. It keeps rows that belong
+        ``together`` side by side, where they compress well. The few keys whose rows would not meet in it
+        are settled apart beforehand, as are all keys of a batch that is small beside its months. Months
+        that are touched by such keys alone are copied unshuffled.
         """
-        incoming, key, [month] = self.rows(added), list(self._spec.key), self._month_folder
-        shared = self._pieces_named({_base_name(piece) for piece in added})
-        searched = self.pieces if months is None else self._pieces_named({f"{month}={each}" for each in months})
-        hits = materialize(self._hits(searched - shared, F.concat(F.lit(f"{month}="), month), incoming, withdraw))
-        others = self._pieces_hit(hits)
-        if not shared and not others:
-            return set(), added
-        rivals, bystanders = (self.rows(others).join(hits, key, how) for how in ("left_semi", "left_anti"))
-        merged = merge_latest(self.rows(shared).unionByName(rivals), incoming, self._spec, withdraw)
-        return shared | others, self._rewrite(self._gather_months(merged).unionByName(self._with_month(bystanders)))
-
-    def _hits(self, pieces: Iterable[str], name: Column, incoming: DataFrame, withdraw: DataFrame | None) -> DataFrame:
-        """The key and the piece's name of each row in ``pieces`` that is contested or withdrawn."""
-        stored, key = self._table.scan(pieces).withColumn("_piece", name), list(self._spec.key)
-        in_reach = stored if self._month_folder else stored.where(span_of(incoming, key))
-        hits = [in_reach.join(incoming, key, "left_semi")]
+        spec, accepted = self._spec, batch.where(F.isnull(REJECTION))
+        sizes = self._month_sizes(accepted)
+        if not sizes and withdraw is None:
+            return set(), self._write_batch(self._gather_months(batch))
+        shared = self._pieces_named(set(sizes))
+        named = self._pieces_named({f"{self._month_folder[0]}={each}" for each in months or ()})
+        elsewhere = (self.pieces if months is None else named) - shared
+
+        if shared and sum(sizes.values()) * _STORED_PER_INCOMING < self.rows(shared).count():
+            sorted_anew, hashes = set(), accepted.select(self._key_hash)
+        else:
+            sorted_anew, hashes = shared, self._scattered_keys(union_all([accepted, self.rows(shared)]), elsewhere)
         if withdraw is not None:
-            hits.append(stored.join(withdraw, withdraw.columns, "left_semi"))
-        return union_all(hits).select(*key, "_piece")
+            withdrawn = self.rows(elsewhere).join(withdraw, withdraw.columns, "left_semi")
+            hashes = hashes.union(withdrawn.select(self._key_hash))
+        hashes = key_set(hashes.distinct(), self._new_folder())
+
+        def apart(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return rows.select("*", self._key_hash).join(hashes, "_key_hash", how).drop("_key_hash")
+
+        rest = partial(apart, how="left_anti")
+        hit = self._month_sizes(apart(self.rows(elsewhere))) if elsewhere else ()
+        touched = shared | self._pieces_named(set(hit))
+        order, precedence = [*spec.together, *spec.key], [*spec.precedence, INCOMING]
+        rivals = contenders(apart(self.rows(touched)), apart(batch), withdraw)
+        settled = latest_by_key(rivals, [*spec.key, REJECTION], precedence)
+        rows = self._with_month(contenders(rest(self.rows(sorted_anew)), rest(batch), withdraw).unionByName(settled))
+        place = [*self._month_folder, *order, REJECTION]
+        merged = latest_by_key(rows.repartitionByRange(*place), place, precedence).drop(INCOMING)
+        copied = self._with_month(rest(self.rows(touched - sorted_anew)))
+        return touched, self._write_batch(union_all([merged, copied]), order)
 
-    def _pieces_hit(self, hits: DataFrame) -> set[str]:
-        """Collects at most one name per entry of the manifest."""
-        return self._pieces_named({row["_piece"] for row in hits.select("_piece").distinct().collect()})
+    @property
+    def _key_hash(self) -> Column:
+        """Narrower than the key. Keys that share a hash only go the same way; each still gets its own winner."""
+        return F.xxhash64(*self._spec.key).alias("_key_hash")
+
+    def _scattered_keys(self, rows: DataFrame, elsewhere: set[str]) -> DataFrame:
+        """The hashes of the keys of ``rows`` that lie in several places, counting the pieces ``elsewhere``."""
+        both = union_all([rows.withColumn("_wanted", F.lit(True)), self.rows(elsewhere)])
+        place = F.xxhash64(*self._month_folder, *self._spec.together)
+        is_scattered = F.bool_or("_wanted") & (F.min(place) < F.max(place))
+        by_key = self._with_month(both).groupBy(self._key_hash).agg(is_scattered.alias("_scattered"))
+        return by_key.where("_scattered").drop("_scattered")
+
+    def _month_sizes(self, rows: DataFrame) -> dict[str, int]:
+        """The number of rows for each month, by the name of its folder."""
+        [month] = self._month_folder
+        sizes = self._with_month(rows).groupBy(month).count().select(F.col(month).cast("string"), "count")
+        return {f"{month}={value or '__HIVE_DEFAULT_PARTITION__'}": size for value, size in sizes.collect()}
 
     def _pieces_named(self, names: set[str]) -> set[str]:
         return {piece for piece in self.pieces if _base_name(piece) in names}
 
 
-def upsert_together(batches: Mapping[Table, DataFrame], *, strict: bool = False, unique: bool = False) -> None:
-    """Upsert several tables side by side, and commit none unless all have been written."""
+def upsert_together(batches: Mapping[Table, DataFrame], *, strict: bool = False, **options: Any) -> None:
+    """Upsert several tables side by side, with the ``options`` of ``Change.upsert``.
+
+    None is committed unless all have been written.
+    """
     with ExitStack() as stack:
         steps = [
-            partial(stack.enter_context(table.change(strict)).upsert, rows, unique=unique)
+            partial(stack.enter_context(table.change(strict)).upsert, rows, **options)
             for table, rows in batches.items()
         ]
         side_by_side(next(iter(batches)).spark, steps)
