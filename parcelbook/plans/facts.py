@@ -146,6 +146,14 @@ def fact_candidates(
     return union_all(parts)
 
 
+def fact_outline(
+    read: Callable[[TableSpec], DataFrame], marketplaces: Sequence[Marketplace] = MARKETPLACES
+) -> DataFrame:
+    """The postings and dates that candidates can have, from the headers alone."""
+    columns = "order_number", "posting_number", "from_d AS order_date"
+    return union_all(read(marketplace.orders).selectExpr(*columns) for marketplace in marketplaces)
+
+
 def fact_rows(candidates: DataFrame) -> DataFrame:
     """The greatest complete candidate of each id. Quantities are never added."""
     return latest_by_key(acceptable_rows(candidates, FACT), FACT.key, FACT.precedence)

@@ -22,7 +22,7 @@ from parcelbook.functions.time import month_of
 from parcelbook.operators.combine import lookup, span_of, union_all
 from parcelbook.periods import HISTORY_START, Load
 from parcelbook.plans.derived import DerivedWarehouse, all_headers
-from parcelbook.plans.facts import fact_candidates
+from parcelbook.plans.facts import fact_candidates, fact_outline
 from parcelbook.session import side_by_side
 from parcelbook.sources.landing import capture_table
 from parcelbook.storage.scratch import materialize
@@ -77,7 +77,7 @@ def _apply(run: StreamRun, cursor: datetime, arrived: Records) -> None:
 
         staged = DerivedWarehouse(run.landing, Load(cursor, load_time=cursor), records)
         candidates = fact_candidates(staged.fact_input, staged.load).drop("update_date")
-        fact.upsert(candidates, withdraw=touched, months=months)
+        fact.upsert(candidates, withdraw=touched, months=months, outline=fact_outline(records.get))
 
 
 def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:

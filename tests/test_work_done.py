@@ -105,3 +105,7 @@ def test_a_key_in_several_months_or_groups_is_stored_once(spark, tmp_path, outli
     assert values(table.read()) == winners
     table.upsert(inline_rows(spark, table.spec.columns, losers))
     assert values(table.read()) == [*losers, winners[-1]]
+
+
+def test_a_streamed_fact_row_is_shuffled_once(orders, landing, tmp_path, shuffles):
+    assert shuffles(stream_fact, StreamRun(landing, str(tmp_path / "job"))).rows_with(*FACT_ROW) == ORDERS
