@@ -7,6 +7,7 @@ its own, and one summary row per range carries the result across the cuts. Resul
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -24,9 +25,31 @@ DEFAULT_GROUP_LIMIT = 100_000
 # estimate only decides which way a group goes, never what comes out.
 _SAMPLED_AT_LIMIT = 200
 
+# Spark sizes tasks by compressed bytes, which gives one task many millions of narrow rows to hold.
+ROWS_PER_TASK = 500_000
+
 Step = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """An estimate of the number of ``rows``, and each ``_group`` that is too large for a task, if there is one."""
+
+    rows: float
+    crowded: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+        limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+        fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+
+        # As a struct, null keys join like any other.
+        sizes = rows.select(F.struct(*keys).alias("_group")).sample(fraction, seed=0).groupBy("_group").count()
+        is_crowded = F.col("count") > limit * fraction
+        sampled, crowded = sizes.agg(F.sum("count"), F.count_if(is_crowded)).first()
+        return cls((sampled or 0) / fraction, sizes.where(is_crowded).drop("count") if crowded else None)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups of equal ``keys``, each ascending in ``order``."""
@@ -57,14 +80,18 @@ class OrderedGroups:
         if not keys:
             return cls(keys, order, None, in_ranges(rows.withColumn("_group", F.lit(0))))
 
-        # As a struct, null keys join like any other.
-        grouped = rows.withColumn("_group", F.struct(*keys))
-        large = _large_groups(grouped)
-        if large.isEmpty():
-            return cls(keys, order, merge_ties(rows.repartition(*keys)), None)
-        large = materialize(large)
+        sizes = GroupSizes.of(rows, keys)
+        tasks = math.ceil(sizes.rows / ROWS_PER_TASK)
+
+        def by_group(ordinary: DataFrame) -> DataFrame:
+            is_large = tasks > rows.sparkSession.sparkContext.defaultParallelism
+            return merge_ties(ordinary.repartition(tasks, *keys) if is_large else ordinary.repartition(*keys))
+
+        if sizes.crowded is None:
+            return cls(keys, order, by_group(rows), None)
+        grouped, large = rows.withColumn("_group", F.struct(*keys)), materialize(sizes.crowded)
         ordinary, crowded = (lookup(grouped, large, ["_group"], how) for how in ("left_anti", "left_semi"))
-        return cls(keys, order, merge_ties(ordinary.drop("_group").repartition(*keys)), in_ranges(crowded))
+        return cls(keys, order, by_group(ordinary.drop("_group")), in_ranges(crowded))
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the last non-null ``value`` among the earlier rows of the group."""
@@ -137,13 +164,6 @@ class OrderedGroups:
         return self._map(whole, by_range)
 
 
-def _large_groups(grouped: DataFrame) -> DataFrame:
-    limit = int(grouped.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    sizes = grouped.select("_group").sample(fraction, seed=0).groupBy("_group").count()
-    return sizes.where(F.col("count") > limit * fraction).drop("count")
-
-
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -109,3 +109,11 @@ def test_a_key_in_several_months_or_groups_is_stored_once(spark, tmp_path, outli
 
 def test_a_streamed_fact_row_is_shuffled_once(orders, landing, tmp_path, shuffles):
     assert shuffles(stream_fact, StreamRun(landing, str(tmp_path / "job"))).rows_with(*FACT_ROW) == ORDERS
+
+
+def test_the_rows_in_a_task_of_ordered_groups_do_not_grow_with_the_input(spark):
+    total = 750_000 * spark.sparkContext.defaultParallelism
+    states = spark.range(total).selectExpr("id DIV 3 AS key", "id % 3 AS time")
+    rows = OrderedGroups.of(states, ["key"], ["time"]).rows()
+    sizes = [size for (size,) in values(rows.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == total and max(sizes) < 600_000
