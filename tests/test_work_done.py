@@ -117,3 +117,14 @@ def test_the_rows_in_a_task_of_ordered_groups_do_not_grow_with_the_input(spark):
     rows = OrderedGroups.of(states, ["key"], ["time"]).rows()
     sizes = [size for (size,) in values(rows.groupBy(F.spark_partition_id()).count(), "count")]
     assert sum(sizes) == total and max(sizes) < 600_000
+
+
+def test_missed_runs_form_an_unchanged_sale_once_and_reject_a_faulty_one_each(land, landing, warehouse):
+    corrected = [line(3, 1, 102), line(3, 1, 103, captured_at="2021-04-10")]
+    land(wb_order=[header(1)], wb_order_position=[line(1, 1), line(2, 1, 101, quantity=None), *corrected])
+    initialise(warehouse)
+    runs, writes = MissedRuns(at("2021-01-01"), at("2021-09-01"), HISTORY_START), {}
+    for marketplace in MARKETPLACES:
+        writes |= runs.marketplace_writes(landing.captures, marketplace)
+    candidates = runs.fact_batch(warehouse.read, writes).select("position_id", F.month("update_date"))
+    assert values(candidates) == [(100, 5), (101, 4), (101, 5), (102, 4), (103, 5)]
