@@ -128,3 +128,10 @@ def test_missed_runs_form_an_unchanged_sale_once_and_reject_a_faulty_one_each(la
         writes |= runs.marketplace_writes(landing.captures, marketplace)
     candidates = runs.fact_batch(warehouse.read, writes).select("position_id", F.month("update_date"))
     assert values(candidates) == [(100, 5), (101, 4), (101, 5), (102, 4), (103, 5)]
+
+
+def test_a_repair_shuffles_sound_rows_only_to_compare_them(orders, land, landing, warehouse, shuffles):
+    run_loads(landing, warehouse, FULL_LOAD, marketplaces=[WB], feeds=())
+    land(wb_order_position=[line(0, 0, 0, quantity=2, captured_at="2021-04-01")])
+    assert shuffles(repair_fact, landing, warehouse, FULL_LOAD).rows_with(*FACT_ROW) <= 2 * ORDERS + 3
+    assert values(warehouse.read(FACT).groupBy("quantity").count()) == [(1, ORDERS - 1), (2, 1)]
