@@ -16,6 +16,7 @@ from parcelbook.operators.latest import current_rows, greatest_by_key
 from parcelbook.periods import Load
 from parcelbook.sources.feeds import ARRIVAL_ORDER, Feed, elements_and_rejections
 from parcelbook.sources.landing import Landing
+from parcelbook.storage.scratch import key_set
 
 
 def to_staging(states: DataFrame, spec: TableSpec, update_date: Column, *others: str) -> DataFrame:
@@ -71,8 +72,8 @@ def recent_states(landing: Landing, marketplace: Marketplace, cursor: datetime)
     recent = F.col("captured_at") >= moment(first or datetime.max)
 
     captures = {spec: rows.where(recent) for spec, rows in captures.items()}
-    undated = headers.where(~recent & F.isnull("from_d")).select("id").distinct()
-    once_undated = lookup(headers.where(~recent), undated, ["id"], "left_semi")
+    undated = key_set(headers.where(~recent & F.isnull("from_d")).select("id").distinct())
+    once_undated = headers.where(~recent).join(undated, "id", "left_semi")
     captures[marketplace.orders] = captures[marketplace.orders].unionByName(once_undated)
     return {spec: current_rows(rows) for spec, rows in captures.items()}
 

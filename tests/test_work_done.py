@@ -135,3 +135,11 @@ def test_a_repair_shuffles_sound_rows_only_to_compare_them(orders, land, landing
     land(wb_order_position=[line(0, 0, 0, quantity=2, captured_at="2021-04-01")])
     assert shuffles(repair_fact, landing, warehouse, FULL_LOAD).rows_with(*FACT_ROW) <= 2 * ORDERS + 3
     assert values(warehouse.read(FACT).groupBy("quantity").count()) == [(1, ORDERS - 1), (2, 1)]
+
+
+def test_a_later_load_does_not_shuffle_old_headers_to_find_the_undated(orders, land, landing, warehouse, shuffles):
+    stage_marketplace(landing, warehouse, WB, Load(HISTORY_START, at("2021-07-01")))
+    land(wb_order=[header(100, from_d=None), header(101, from_d="2021-08-02", captured_at="2021-08-03")])
+    later = Load(at("2021-08-01"), at("2021-09-01"))
+    assert shuffles(stage_marketplace, landing, warehouse, WB, later).rows_with("order_number") <= 3
+    assert (warehouse.read(WB.orders).count(), warehouse.table(WB.orders).quarantined().count()) == (ORDERS + 1, 1)
