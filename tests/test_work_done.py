@@ -143,3 +143,11 @@ def test_a_later_load_does_not_shuffle_old_headers_to_find_the_undated(orders, l
     later = Load(at("2021-08-01"), at("2021-09-01"))
     assert shuffles(stage_marketplace, landing, warehouse, WB, later).rows_with("order_number") <= 3
     assert (warehouse.read(WB.orders).count(), warehouse.table(WB.orders).quarantined().count()) == (ORDERS + 1, 1)
+
+
+def test_a_status_edit_shuffles_only_the_orders_that_it_concerns(orders, land, landing, warehouse, shuffles):
+    land(wb_order=[header(100, wb_status="packed")], wb_order_position=[line(100, 100)])
+    run_loads(landing, warehouse, FULL_LOAD, marketplaces=[WB], feeds=())
+    land(type_order_edit=[edit(1, 50, "packed", "sold", "WB")])
+    assert shuffles(apply_status_edits, warehouse, landing.status_edits(), at("2022-01-02")).rows_with("price") <= 4
+    assert values(warehouse.read(FACT).groupBy(F.col("type_id") == 50).count()) == [(False, ORDERS), (True, 1)]
