@@ -5,15 +5,16 @@ Without a warehouse, each audits a temporary one that a replay of the loads has
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelbook.catalog import FACT, FACT_VALUES, MARKETPLACE_OF, STAGING_TABLES, TableSpec
 from parcelbook.functions.time import month_of
 from parcelbook.jobs.dry_runs import loaded_once, loaded_twice, staged_twice
-from parcelbook.operators.combine import lookup, union_all
-from parcelbook.operators.conform import names_where
+from parcelbook.operators.combine import union_all
+from parcelbook.operators.conform import acceptable_rows, names_where
 from parcelbook.plans.derived import DerivedWarehouse
+from parcelbook.plans.staging import placed_since
 from parcelbook.sources.landing import Landing, source_columns
 from parcelbook.storage.warehouse import Warehouse
 
@@ -32,26 +33,29 @@ def staging_gaps(spark: SparkSession, landing_dir: str, warehouse: Warehouse | N
     """Which months need a backfill: the records that a reload would stage, and how many are missing or outdated."""
     warehouse = warehouse or staged_twice(spark, landing_dir)
     reloaded = DerivedWarehouse(Landing(spark, landing_dir))
+    agrees = F.col("agrees")
+    counts = {"records": F.count("*"), "missing": F.count_if(agrees.isNull()), "outdated": F.count_if(~agrees)}
+    order_month = month_of("from_d").alias("order_month")
 
-    def compared(spec: TableSpec) -> DataFrame:
-        orders, state = MARKETPLACE_OF[spec].orders, F.struct(*source_columns(spec))
-        due = reloaded.read(spec)
-        if spec is not orders:
-            due = lookup(due, reloaded.current(orders).selectExpr("id AS order_id", "from_d"), ["order_id"])
-        return due.join(warehouse.read(spec).select("id", state.alias("stored")), "id", "left").select(
-            F.lit(spec.name).alias("table_name"),
-            month_of("from_d").alias("order_month"),
-            (state == F.col("stored")).alias("agrees"),
-        )
+    def compared(spec: TableSpec, due: DataFrame, by: Column) -> DataFrame:
+        state = F.struct(*source_columns(spec))
+        both = due.join(warehouse.read(spec).select("id", state.alias("stored")), "id", "left")
+        groups = both.withColumn("agrees", state == F.col("stored")).groupBy(by)
+        return groups.agg(*[count.alias(name) for name, count in counts.items()])
+
+    def by_month(spec: TableSpec) -> DataFrame:
+        """Children are compared while they lie by id, and only each order's counts go to meet its header."""
+        orders = MARKETPLACE_OF[spec].orders
+        if spec is orders:
+            return compared(spec, reloaded.read(spec), order_month)
+        by_order = compared(spec, acceptable_rows(reloaded.fact_input(spec), spec), F.col("order_id"))
+        in_window = reloaded.current(orders).where(placed_since(reloaded.load.cursor))
+        return by_order.join(in_window.select(F.col("id").alias("order_id"), order_month), "order_id")
 
     return (
-        union_all(map(compared, MARKETPLACE_OF))
+        union_all(by_month(spec).withColumn("table_name", F.lit(spec.name)) for spec in MARKETPLACE_OF)
         .groupBy("table_name", "order_month")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(F.isnull("agrees")).alias("missing"),
-            F.count_if(~F.col("agrees")).alias("outdated"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in counts])
     )
 
 

@@ -151,3 +151,8 @@ def test_a_status_edit_shuffles_only_the_orders_that_it_concerns(orders, land, l
     land(type_order_edit=[edit(1, 50, "packed", "sold", "WB")])
     assert shuffles(apply_status_edits, warehouse, landing.status_edits(), at("2022-01-02")).rows_with("price") <= 4
     assert values(warehouse.read(FACT).groupBy(F.col("type_id") == 50).count()) == [(False, ORDERS), (True, 1)]
+
+
+def test_gaps_are_found_with_one_shuffle_of_landed_and_staged_lines(spark, orders, landing, warehouse, shuffles):
+    stage_marketplace(landing, warehouse, WB, FULL_LOAD)
+    assert shuffles(staging_gaps, spark, landing.location, warehouse).rows_with("currency_code") == 2 * ORDERS
