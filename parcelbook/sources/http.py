@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
+from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import urlopen
+from urllib.response import addinfourl
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from parcelbook.functions.time import moment
 # From a URL to the body that came, if any, and to what went wrong, if anything.
 Download = Callable[[str], tuple[str | None, str | None]]
 
+# A worker hands its responses on as soon as they hold this many characters.
+HELD_CHARACTERS = 2**20
+
 
 def downloader(timeout: float = 60, attempts: int = 3, pause: float = 1, open_url: Callable = urlopen) -> Download:
     """A ``Download`` whose failures are ``no_answer``, ``undecodable``, and ``http_404`` and the like.
@@ -24,14 +30,19 @@ def downloader(timeout: float = 60, attempts: int = 3, pause: float = 1, open_ur
     Connection failures and server errors are tried again, with doubling pauses.
     """
 
+    def read(response: addinfourl) -> tuple[bytes, str]:
+        with response:
+            return response.read(), response.headers.get_content_charset() or "utf-8"
+
     def attempt(url: str) -> tuple[str | None, str | None, bool]:
+        failure, passing = None, False
         try:
             try:
-                response, failure, passing = open_url(url, timeout=timeout), None, False
+                content, charset = read(open_url(url, timeout=timeout))
             except HTTPError as error:
-                response, failure, passing = error, f"http_{error.code}", error.code == 429 or error.code >= 500
-            with response:
-                content, charset = response.read(), response.headers.get_content_charset() or "utf-8"
+                # Kept beyond this block, the error and its traceback would hold each other, and the body with them.
+                failure, passing = f"http_{error.code}", error.code == 429 or error.code >= 500
+                content, charset = read(error)
         except (OSError, HTTPException) as error:
             return None, "no_answer", not isinstance(getattr(error, "reason", None), FileNotFoundError)
         try:
@@ -58,12 +69,23 @@ def fetch_responses(requests: DataFrame, feed_name: str, fetched_at: datetime, d
     """
     cursor = F.replace(F.url_encode(F.col("requested_since").cast("string")), F.lit("+"), F.lit("%20"))
     url = F.concat(F.rtrim("base_url", F.lit("/")), F.lit(f"/{feed_name}?date="), cursor)
-    answer = F.udf(download, "body string, failure string", useArrow=True).asNondeterministic()
+    response_id = F.shiftrightunsigned(F.xxhash64("name", "requested_since", moment(fetched_at)), 1)
     spread = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "name", "requested_since")
-    return spread.withColumn("answer", answer(url)).select(
-        F.shiftrightunsigned(F.xxhash64("name", "requested_since", moment(fetched_at)), 1).alias("response_id"),
-        moment(fetched_at).alias("fetched_at"),
-        "requested_since",
-        "name",
-        "answer.*",
-    )
+    asked = spread.withColumns({"response_id": response_id, "fetched_at": moment(fetched_at), "url": url})
+    asked = asked.select("response_id", "fetched_at", "requested_since", "name", "url")
+    schema = asked.drop("url").schema.add("body", "string").add("failure", "string")
+    return asked.mapInArrow(partial(_answered, download), schema)
+
+
+def _answered(download: Download, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put ``body`` and ``failure`` in place of each ``url``, without holding a whole batch's responses."""
+    for batch in batches:
+        urls, answers, held = batch.column("url"), [], 0
+        for done, url in enumerate(urls, start=1):
+            answers.append(download(url.as_py()))
+            held += len(answers[-1][0] or "")
+            if held >= HELD_CHARACTERS or done == len(urls):
+                part = batch.drop_columns("url").take(list(range(done - len(answers), done)))
+                texts = [pa.array(column, urls.type) for column in zip(*answers)]
+                answers, held = [], 0
+                yield pa.record_batch([*part.columns, *texts], names=[*part.schema.names, "body", "failure"])

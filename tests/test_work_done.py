@@ -156,3 +156,21 @@ def test_a_status_edit_shuffles_only_the_orders_that_it_concerns(orders, land, l
 def test_gaps_are_found_with_one_shuffle_of_landed_and_staged_lines(spark, orders, landing, warehouse, shuffles):
     stage_marketplace(landing, warehouse, WB, FULL_LOAD)
     assert shuffles(staging_gaps, spark, landing.location, warehouse).rows_with("currency_code") == 2 * ORDERS
+
+
+def test_a_worker_hands_large_responses_on_as_they_come(spark):
+    held = set()
+
+    class Body(str):
+        def __del__(self):
+            held.discard(id(self))
+
+    def download(url):
+        held.add(id(body := Body("x" * 400_000)))
+        return body, str(len(held))
+
+    count = 12 * spark.sparkContext.defaultParallelism
+    columns = "string(id) AS name", "'https://erp.invalid' AS base_url", "TIMESTAMP_NTZ '2021-01-01' AS requested_since"
+    responses = fetch_responses(spark.range(count).selectExpr(*columns), "positions", at("2021-02-01"), download)
+    measures = F.count_distinct("name"), F.min(F.length("body")), F.max(F.col("failure").cast("int"))
+    assert values(responses.agg(*measures)) == [(count, 400_000, 3)]
