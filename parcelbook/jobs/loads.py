@@ -15,8 +15,8 @@ from parcelbook.operators.combine import lookup, union_all
 from parcelbook.operators.conform import acceptable_rows
 from parcelbook.periods import Load
 from parcelbook.plans.dimensions import built_in_types, dimension_batch, last_edits
-from parcelbook.plans.facts import fact_candidates
-from parcelbook.plans.staging import current_states, feed_batch, marketplace_batches, order_id_span, recent_states
+from parcelbook.plans.facts import fact_candidates, fact_outline
+from parcelbook.plans.staging import batches_in_ranges, feed_batch, marketplace_batches, order_id_span, recent_states
 from parcelbook.session import side_by_side
 from parcelbook.sources.feeds import FEED_OF, FEEDS, Feed
 from parcelbook.sources.landing import Landing
@@ -46,13 +46,13 @@ def stage_marketplace(landing: Landing, warehouse: Warehouse, marketplace: Marke
     is empty, and no table is written.
     """
     with warehouse.staging(marketplace.name, load.load_time):
-        if warehouse.table(marketplace.orders).has_files():
-            states = recent_states(landing, marketplace, load.cursor)
+        is_first = not warehouse.table(marketplace.orders).has_files()
+        if is_first:
+            batches = batches_in_ranges(landing, marketplace, load)
         else:
-            states = current_states(landing, marketplace)
-        batches = marketplace_batches(states, marketplace, load)
+            batches = marketplace_batches(recent_states(landing, marketplace, load.cursor), marketplace, load)
         tables = {warehouse.table(spec): rows for spec, rows in batches.items()}
-        upsert_together(tables, strict=load.strict, unique=True)
+        upsert_together(tables, strict=load.strict, unique=True, in_ranges=is_first)
 
 
 def stage_feeds(
@@ -105,7 +105,8 @@ def load_fact(warehouse: Warehouse, load: Load, marketplaces: Sequence[Marketpla
         rivals = acceptable_rows(fact_candidates(staged.get, load, others), FACT)
         own_ids = acceptable_rows(candidates, FACT).select("id").distinct()
         candidates = union_all([candidates, lookup(rivals, own_ids, ["id"], "left_semi")])
-    fact.upsert(candidates, strict=load.strict)
+    with fact.change(load.strict) as change:
+        change.upsert(candidates, outline=fact_outline(staged.get, [*marketplaces, *others]))
 
 
 def run_loads(

@@ -13,6 +13,7 @@ from parcelbook.functions.time import moment, whole_seconds
 from parcelbook.operators.combine import lookup, span_of, union_all
 from parcelbook.operators.conform import REJECTION, cast_columns
 from parcelbook.operators.latest import current_rows, greatest_by_key
+from parcelbook.operators.ordered import GroupSizes
 from parcelbook.periods import Load
 from parcelbook.sources.feeds import ARRIVAL_ORDER, Feed, elements_and_rejections
 from parcelbook.sources.landing import Landing
@@ -95,6 +96,31 @@ def marketplace_batches(
     return batches
 
 
+def batches_in_ranges(landing: Landing, marketplace: Marketplace, load: Load) -> dict[TableSpec, DataFrame]:
+    """The ``marketplace_batches`` of all current states, with a range of ids in each partition.
+
+    Lines and returns are shuffled whole only once: the shuffle that forms the ranges also picks each one's
+    last state. Only their keys meet the headers. A state whose order is not in the window comes back from
+    there as a marker, which beats that state and is then dropped.
+    """
+    states, stamp = current_states(landing, marketplace), moment(load.load_time)
+    headers = states[marketplace.orders]
+    orders = headers.where(placed_since(load.cursor)).select(F.col("id").alias("order_id"))
+    staged_headers = header_batch(headers, marketplace.orders, load.cursor, stamp)
+    batches = {marketplace.orders: staged_headers.repartitionByRange("id")}
+    for spec in marketplace.children:
+        captures = landing.captures(spec)
+        if GroupSizes.of(captures, ["id"]).crowded is not None:
+            # A range takes all states of an id, and these are too many for one task.
+            captures = states[spec]
+        outside = lookup(captures.select("id", "order_id", "captured_at"), orders, ["order_id"], "left_anti")
+        markers = outside.select("id", "captured_at", F.lit(True).alias("outside"))
+        ranges = union_all([to_staging(captures, spec, stamp, "captured_at"), markers]).repartitionByRange("id")
+        last = greatest_by_key(ranges, ["id"], ["captured_at", "outside"])
+        batches[spec] = last.where(F.isnull("outside")).select(*spec.columns)
+    return batches
+
+
 def table_batch(landing: Landing, spec: TableSpec, load: Load) -> DataFrame:
     """A load's batch for one marketplace staging table, reading no source that it does not need."""
     marketplace = MARKETPLACE_OF[spec]

@@ -174,3 +174,18 @@ def test_a_worker_hands_large_responses_on_as_they_come(spark):
     responses = fetch_responses(spark.range(count).selectExpr(*columns), "positions", at("2021-02-01"), download)
     measures = F.count_distinct("name"), F.min(F.length("body")), F.max(F.col("failure").cast("int"))
     assert values(responses.agg(*measures)) == [(count, 400_000, 3)]
+
+
+def test_a_first_load_shuffles_whole_lines_and_fact_rows_once(orders, landing, warehouse, shuffles):
+    found = shuffles(lambda: run_loads(landing, warehouse, FULL_LOAD, marketplaces=[WB], feeds=()))
+    assert found.rows_with("currency_code") == found.rows_with(*FACT_ROW) == warehouse.read(FACT).count() == ORDERS
+
+
+@pytest.mark.parametrize("limit", ["2", "100000"], ids=["crowded", "ordinary"])
+def test_the_order_of_a_lines_last_state_decides_whether_it_is_staged(land, landing, warehouse, settings, limit):
+    moved = [line(id, order, captured_at="2021-04-01") for id, order in ((1, 2), (2, 1), (3, None), (4, 9))]
+    lines = [line(1, 1), line(2, 2), line(3, 1), line(4, 1), line(5, 1), *moved, *moved]
+    land(wb_order=[header(1), header(2, from_d="2019-11-01")], wb_order_position=lines)
+    with settings({GROUP_LIMIT_SETTING: limit}):
+        stage_marketplace(landing, warehouse, WB, FULL_LOAD)
+    assert values(warehouse.read(WB.lines), "id", "order_id") == [(2, 1), (5, 1)]
