@@ -47,19 +47,38 @@ def monthly_net_sales(spark: SparkSession, source: Source) -> DataFrame:
 def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Sales by product type, season and country with every subtotal; null stands for all values.
 
-    Rows are summed per customer first, so that the cube's eight copies are made of fewer rows.
+    A customer counts in a cell by the first of their rows there. Those rows are marked beforehand for each
+    subset of the labels, so the cube only adds up one row per combination of labels.
     """
     tables = open_tables(spark, source)
-    labels = ["type_name", "season", "country"]
-    return (
+    labels, totals = ["type_name", "season", "country"], ["sold_rows", "units", "amount"]
+    rows = (
         with_labels(sold_rows(tables), tables.read(MARKING), *labels)
         .groupBy(*labels, F.nullif("customer_id", F.lit(UNKNOWN_ID)).alias("customer"))
         .agg(F.count("*").alias("sold_rows"), F.sum("quantity").alias("units"), F.sum("sale_price").alias("amount"))
+    )
+
+    def mark(subset: Sequence[str]) -> str:
+        grouping_id = sum(2**bit for bit, label in enumerate(reversed(labels)) if label not in subset)
+        return f"firsts_{grouping_id}"
+
+    # Every subset of three labels is the start of one of their three rotations. No label is null.
+    for turn in range(len(labels)):
+        order = labels[turn:] + labels[:turn]
+        window = Window.partitionBy("customer").orderBy(*order)
+        is_first = F.lag(order[0]).over(window).isNull()
+        firsts = {} if turn else {mark([]): is_first}
+        for size, label in enumerate(order, start=1):
+            is_first = firsts[mark(order[:size])] = is_first | (F.lag(label).over(window) != F.col(label))
+        rows = rows.withColumns(firsts)
+
+    marks = [f"firsts_{grouping_id}" for grouping_id in range(2 ** len(labels))]
+    sums = [F.sum(name).alias(name) for name in totals]
+    return (
+        rows.groupBy(*labels)
+        .agg(*sums, *[F.count_if(F.col(name) & F.isnotnull("customer")).alias(name) for name in marks])
         .cube(*labels)
-        .agg(
-            *[F.sum(name).alias(name) for name in ("sold_rows", "units", "amount")],
-            F.count_distinct("customer").alias("customers"),
-        )
+        .agg(*sums, F.array(*map(F.sum, marks))[F.grouping_id().cast("int")].alias("customers"))
     )
 
 

@@ -189,3 +189,9 @@ def test_the_order_of_a_lines_last_state_decides_whether_it_is_staged(land, land
     with settings({GROUP_LIMIT_SETTING: limit}):
         stage_marketplace(landing, warehouse, WB, FULL_LOAD)
     assert values(warehouse.read(WB.lines), "id", "order_id") == [(2, 1), (5, 1)]
+
+
+def test_the_cube_does_not_shuffle_a_customer_once_per_subtotal(spark, orders, land, shuffles):
+    land(erp_marking_feed=[response(1, [marking(id, season=str(id % 2)) for id in range(ORDERS)])])
+    assert 0 < shuffles(sales_cube, spark, land.location).rows_with("customer") <= 2 * ORDERS
+    assert set(values(sales_cube(spark, land.location), "season", "customers")) == {(None, 60), ("0", 30), ("1", 30)}
