@@ -28,6 +28,8 @@ from parcelbook.storage.scratch import materialize
 LARGE_BASKET = 32
 BLOCK_ITEMS = 256
 
+_BASKET = ("basket", "size", "number")
+
 
 def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Every set of two to ``max_size`` items that at least ``min_baskets`` baskets contain.
@@ -35,7 +37,10 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int, large_ba
     ``contents`` has one row per ``basket`` and ``item``, and is read several times. The result has
     ``items``, an array of each ``item`` with its own number of ``baskets``, and the set's ``baskets``.
     """
-    occurrences = materialize(_single_items(contents, min_baskets, large_basket))
+    # Reserves travel with every occurrence, so they name their baskets by a plain number.
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > large_basket).withColumn("number", F.monotonically_increasing_id()))
+    occurrences = materialize(_single_items(contents, large, min_baskets))
     levels = []
     for size in range(2, max_size + 1):
         formed = _extend(occurrences)
@@ -44,39 +49,39 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int, large_ba
         if size < max_size:
             frequent = materialize(frequent)
             outside = lookup(formed, frequent.select("prefix", "last"), ["prefix", "last"], "left_semi")
-            inside = frequent.select("prefix", "last", "reserve", F.explode("reserve").alias("basket"))
-            occurrences = materialize(outside.unionByName(inside))
+            inside = frequent.select("prefix", "last", "reserve", F.explode("reserve").alias("number"))
+            occurrences = materialize(outside.unionByName(lookup(inside, large, ["number"])))
         levels.append(frequent.select(F.array_append("prefix", F.col("last")).alias("items"), "baskets"))
     return union_all(levels)
 
 
-def _single_items(contents: DataFrame, min_baskets: int, large_basket: int) -> DataFrame:
-    """An occurrence is a set, as ``prefix`` and ``last`` item, its ``reserve``, and one ``basket`` with it."""
-    items = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    large = contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > large_basket)
-    sized_basket = F.struct(F.coalesce("size", F.lit(1)).alias("size"), F.col("basket").alias("id")).alias("basket")
+def _single_items(contents: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+    """An occurrence is a set, as ``prefix`` and ``last`` item, its ``reserve``, and one ``basket`` with it.
 
-    largest_first = Window.partitionBy("item").orderBy(F.desc("basket"))
+    A ``large`` basket also has its ``size`` and ``number``.
+    """
+    items = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("number"))
     reserves = (
         lookup(contents, large, ["basket"])
-        .select("item", sized_basket)
         .withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list("basket")).alias("reserve"))
+        .agg(F.sort_array(F.collect_list("number")).alias("reserve"))
     )
-    return lookup(lookup(contents, large, ["basket"], "left"), items.join(reserves, "item", "left"), ["item"]).select(
+    items = materialize(items.join(reserves, "item", "left"))
+    return lookup(lookup(contents, large, ["basket"], "left"), items, ["item"]).select(
         F.array_repeat(F.struct("baskets", "item"), 0).alias("prefix"),
         F.struct("baskets", "item").alias("last"),
         F.coalesce("reserve", F.array()).alias("reserve"),
-        sized_basket,
+        *_BASKET,
     )
 
 
 def _extend(occurrences: DataFrame) -> DataFrame:
     """The occurrences, outside their reserve, of the sets that are one item larger."""
-    blocks = F.ceil(F.col("basket.size") / BLOCK_ITEMS)
-    reserved = F.array_contains("reserve", F.col("basket"))
+    blocks = F.ceil(F.coalesce("size", F.lit(1)) / BLOCK_ITEMS)
+    reserved = F.isnotnull("number") & F.array_contains("reserve", F.col("number"))
     starters = occurrences.where(~reserved).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     partners = occurrences.select(
         "prefix",
@@ -89,16 +94,20 @@ def _extend(occurrences: DataFrame) -> DataFrame:
     formed_once = F.col("other_reserved") | (F.col("last") < F.col("other"))
 
     # The join writes far more than it reads, so its tasks must not be sized by their input.
-    spark, block = occurrences.sparkSession, ["prefix", "basket", "block"]
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    # A hash leads the keys: Spark sorts by a number in place, but by an array only through the whole rows.
+    block = ["hash", "prefix", "basket", "block"]
+    starters, partners = (
+        side.withColumn("hash", F.hash(*block[1:])).repartition(tasks, *block) for side in (starters, partners)
+    )
     return (
-        starters.repartition(tasks, *block)
-        .join(partners.repartition(tasks, *block), block)
+        starters.join(partners, block)
         .where(formed_once)
         .select(
             F.array_append("prefix", F.least("last", "other")).alias("prefix"),
             F.greatest("last", "other").alias("last"),
             F.array_intersect("reserve", "other_reserve").alias("reserve"),
-            "basket",
+            *_BASKET,
         )
     )

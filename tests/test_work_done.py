@@ -195,3 +195,9 @@ def test_the_cube_does_not_shuffle_a_customer_once_per_subtotal(spark, orders, l
     land(erp_marking_feed=[response(1, [marking(id, season=str(id % 2)) for id in range(ORDERS)])])
     assert 0 < shuffles(sales_cube, spark, land.location).rows_with("customer") <= 2 * ORDERS
     assert set(values(sales_cube(spark, land.location), "season", "customers")) == {(None, 60), ("0", 30), ("1", 30)}
+
+
+def test_basket_contents_are_shuffled_only_to_be_paired(spark, tmp_path, shuffles):
+    spark.range(6_000).selectExpr("id DIV 2 AS basket", "id % 6 AS item").write.parquet(f"{tmp_path}/contents")
+    contents = spark.read.parquet(f"{tmp_path}/contents")
+    assert shuffles(frequent_sets, contents, 3, 2, broadcast="4k").rows_with("basket", "item") == 2 * 6_000
