@@ -38,6 +38,9 @@ _ACCEPTED, _REJECTED = "rejected=false", "rejected=true"
 # Months that hold over this many times the rows of a batch are copied around it, not sorted anew with it.
 _STORED_PER_INCOMING = 8
 
+# Months that a first load has cut into files of fewer rows than this, on average, are put together again.
+_TINY_FILE_ROWS = 1_000
+
 
 class RejectedRows(ValueError):
     """A strict load met rows that would have gone to quarantine."""
@@ -301,9 +304,13 @@ class Change:
         place = ["_home", *order, REJECTION]
         latest = latest_by_key(rows.drop(month).repartitionByRange(*place), place, spec.precedence)
         added = self._write_batch(self._with_month(latest.drop("_home")), order)
-        if self.rows(added).groupBy(self._key_hash).count().where("count > 1").isEmpty():
-            return added
-        return self._merge_months(mark_rejections(self.rows(added), spec), None, None)[1]
+        written = self.rows(added)
+        if not written.groupBy(self._key_hash).count().where("count > 1").isEmpty():
+            return self._merge_months(mark_rejections(written, spec), None, None)[1]
+        files = len(written.inputFiles())
+        if files > len(added) and written.count() < files * _TINY_FILE_ROWS:
+            return self._rewrite(self._gather_months(written))
+        return added
 
     def _merge_months(
         self, batch: DataFrame, withdraw: DataFrame | None, months: Iterable[date] | None
@@ -328,7 +335,7 @@ class Change:
         else:
             sorted_anew, hashes = shared, self._scattered_keys(union_all([accepted, self.rows(shared)]), elsewhere)
         if withdraw is not None:
-            withdrawn = self.rows(elsewhere).join(withdraw, withdraw.columns, "left_semi")
+            withdrawn = self.rows((shared - sorted_anew) | elsewhere).join(withdraw, withdraw.columns, "left_semi")
             hashes = hashes.union(withdrawn.select(self._key_hash))
         hashes = key_set(hashes.distinct(), self._new_folder())
 
