@@ -191,6 +191,14 @@ def test_the_order_of_a_lines_last_state_decides_whether_it_is_staged(land, land
     assert values(warehouse.read(WB.lines), "id", "order_id") == [(2, 1), (5, 1)]
 
 
+def test_rejected_sales_share_the_one_shuffle_of_the_accepted(spark, orders, land, landing, warehouse, shuffles):
+    land(wb_order_position=[line(100, 1, None), line(101, 1, None), line(102, 2, 2, quantity=None)])
+    found = shuffles(lambda: run_loads(landing, warehouse, FULL_LOAD, marketplaces=[WB], feeds=()))
+    assert found.rows_with(*FACT_ROW) == ORDERS + 3
+    summary = quarantine_summary(spark, land.location, warehouse)
+    assert values(summary) == [("order", "null: id", 2), ("order", "null: quantity", 1)]
+
+
 def test_the_cube_does_not_shuffle_a_customer_once_per_subtotal(spark, orders, land, shuffles):
     land(erp_marking_feed=[response(1, [marking(id, season=str(id % 2)) for id in range(ORDERS)])])
     assert 0 < shuffles(sales_cube, spark, land.location).rows_with("customer") <= 2 * ORDERS
