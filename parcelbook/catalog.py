@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, replace
 
 UNKNOWN_ID = -1
 UNKNOWN_LABEL = "-1"
+BLANK_KEY = ""
 
 
 @dataclass(frozen=True, eq=False)
@@ -17,7 +18,8 @@ class TableSpec:
     null in the key, the version or a ``required`` column are rejected. ``defaults`` fill columns
     that a batch omits. ``month_folders`` is a pair of a folder name and a date column: the table
     is then stored in one folder per calendar month of that column, and upserts sort a month's rows
-    by the ``together`` columns, which should rarely differ between rows of one key.
+    by the ``together`` columns, which should rarely differ between rows of one key. With
+    ``key_parts``, an upsert gives each row with a ``BLANK_KEY`` the ``unsigned_key`` of those columns.
     """
 
     name: str
@@ -29,6 +31,7 @@ class TableSpec:
     defaults: Mapping[str, object] = field(default_factory=dict)
     month_folders: tuple[str, str] | None = None
     together: tuple[str, ...] = ()
+    key_parts: tuple[str, ...] = ()
 
     @property
     def precedence(self) -> tuple[str, ...]:
@@ -156,6 +159,7 @@ FACT = TableSpec(
     defaults=dict.fromkeys(("type_id", "customer_id", "position_id"), UNKNOWN_ID),
     month_folders=("order_month", "order_date"),
     together=("order_number", "posting_number"),
+    key_parts=("order_number", "posting_number", "position_id"),
 )
 
 STAGING_TABLES = (

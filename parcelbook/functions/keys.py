@@ -15,15 +15,16 @@ def digest(*parts: str) -> Column:
     return F.md5(F.expr(" || ".join(f"CAST(length({text}) AS string) || ':' || {text}" for text in texts)))
 
 
-def _unsigned_key(*parts: str) -> Column:
+def unsigned_key(*parts: str) -> Column:
+    """The first 64 bits of the ``digest`` of the named columns, in decimal digits."""
     return F.conv(F.substring(digest(*parts), 1, 16), 16, 10)
 
 
 def sale_key(order_number: str, posting_number: str, good_id: str) -> Column:
     """The key of a sale. It holds no marketplace and no line id, so lines of one good share it."""
-    return _unsigned_key(order_number, posting_number, good_id)
+    return unsigned_key(order_number, posting_number, good_id)
 
 
 def return_key(order_number: str, posting_number: str, good_id: str, return_id: str) -> Column:
     """The key of a return: that of its sale with the claim number as a fourth part."""
-    return _unsigned_key(order_number, posting_number, good_id, return_id)
+    return unsigned_key(order_number, posting_number, good_id, return_id)

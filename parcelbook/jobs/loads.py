@@ -99,7 +99,7 @@ def load_fact(warehouse: Warehouse, load: Load, marketplaces: Sequence[Marketpla
         if fact.has_files():
             recent = order_id_span(staged[marketplace.orders], load.cursor)
             staged |= {spec: staged[spec].where(recent) for spec in marketplace.children}
-    candidates = fact_candidates(staged.get, load, marketplaces)
+    candidates = fact_candidates(staged.get, load, marketplaces, keyed_sales=bool(others))
     if others:
         candidates = materialize(candidates)
         rivals = acceptable_rows(fact_candidates(staged.get, load, others), FACT)

@@ -7,7 +7,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelbook.catalog import TableSpec
+from parcelbook.catalog import BLANK_KEY, TableSpec
+from parcelbook.functions.keys import unsigned_key
 
 # A batch may carry this extra column. Where it is set, the row belongs in quarantine.
 REJECTION = "rejection"
@@ -77,6 +78,17 @@ def rejection(reason: Column, record: Iterable[str]) -> Column:
     return F.struct(reason.alias("reason"), record_json(record).alias("record"))
 
 
+def fill_blank_keys(rows: DataFrame, spec: TableSpec, *, only_incomplete: bool = False) -> DataFrame:
+    """Derive the blank keys from the table's ``key_parts``: all, or those of rows that a null will get rejected."""
+    if not spec.key_parts:
+        return rows
+    [key] = spec.key
+    is_due = F.col(key) == BLANK_KEY
+    if only_incomplete:
+        is_due &= F.expr(" OR ".join(f"`{name}` IS NULL" for name in (*spec.key_parts, *spec.never_null)))
+    return conform(rows, spec).withColumn(key, F.when(is_due, unsigned_key(*spec.key_parts)).otherwise(F.col(key)))
+
+
 def _is_complete(spec: TableSpec) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in spec.never_null) or "true")
 

@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelbook.catalog import FACT, FACT_VALUES, MARKETPLACES, ORDER_TYPE, OZON, Marketplace, TableSpec
+from parcelbook.catalog import BLANK_KEY, FACT, FACT_VALUES, MARKETPLACES, ORDER_TYPE, OZON, Marketplace, TableSpec
 from parcelbook.functions.keys import return_key, sale_key
 from parcelbook.functions.time import moment
 from parcelbook.operators.combine import lookup, union_all
@@ -29,7 +29,7 @@ from parcelbook.plans.staging import placed_since
 RUN = "run"
 SPAN = ("first_run", "last_run")
 
-_SALE_KEY = ("order_number", "posting_number", "position_id")
+_SALE_KEY = FACT.key_parts
 
 
 def with_listed_type(headers: DataFrame, types: DataFrame, marketplace: Marketplace) -> DataFrame:
@@ -56,16 +56,20 @@ def sale_type(marketplace: Marketplace) -> Column:
 
 
 def sale_candidates(
-    headers: DataFrame, lines: DataFrame, types: DataFrame, marketplace: Marketplace, load: Load
+    headers: DataFrame, lines: DataFrame, types: DataFrame, marketplace: Marketplace, load: Load, keyed: bool = True
 ) -> DataFrame:
-    """One candidate per priced line of each order in the window whose status lets it in."""
+    """One candidate per priced line of each order in the window whose status lets it in.
+
+    Unless ``keyed``, the ids are left blank for an upsert into the fact to derive.
+    """
     typed = with_listed_type(headers, types, marketplace).withColumn("type_id", sale_type(marketplace))
     span = [name for name in SPAN if name in lines.columns and RUN not in lines.columns]
     header_span = [F.col(name).alias(f"header_{name}") for name in span]
     postings = _postings(typed.where(F.col("type_id").isNotNull()), load, "type_id", *header_span)
     sales = lookup(_priced(lines, *span), postings, _order(lines)).select("*", "posting.*")
     origin = _origin(marketplace, F.col("order_id"), F.col("line_id"), F.lit(None))
-    return _as_candidates(_in_shared_runs(sales) if span else sales, sale_key(*_SALE_KEY), origin)
+    key = sale_key(*_SALE_KEY) if keyed else F.lit(BLANK_KEY)
+    return _as_candidates(_in_shared_runs(sales) if span else sales, key, origin)
 
 
 def runs_between(first: Column, last: Column) -> Column:
@@ -112,9 +116,9 @@ def return_candidates(headers: DataFrame, lines: DataFrame, returns: DataFrame,
         .groupBy(*_order(lines), "sale")
         .agg(F.count("*").alias("lines"), F.min("line_id").alias("line_id"))
     )
-    claims = _with_doubts(lookup(claims, postings, _order(lines)))
+    claims = _by_doubt(lookup(claims, postings, _order(lines)))
     groups = (
-        claims.join(_by_doubt(prices).select("*", "sale.position_id"), [*order_good, "doubtful"])
+        claims.join(_with_highest(prices).select("*", "sale.position_id"), [*order_good, "highest"])
         .groupBy("sale", "market_price")
         .agg(
             F.expr("try_cast(sum(records * lines) AS int) AS quantity"),
@@ -127,15 +131,20 @@ def return_candidates(headers: DataFrame, lines: DataFrame, returns: DataFrame,
     return _as_candidates(groups, return_key(*_SALE_KEY, "return_id"), origin)
 
 
-def _with_doubts(claims: DataFrame) -> DataFrame:
-    """Mark as ``doubtful`` the claims of a posting, good and market price of which some group can be rejected."""
-    claims = claims.withColumn("claimed", F.struct("posting", "position_id", "market_price"))
+def _by_doubt(claims: DataFrame) -> DataFrame:
+    """Every claim for the ``highest`` prices, and the doubtful ones once more for the other prices.
+
+    Doubtful are the claims of a posting, good and market price of which some group can be rejected. A hash
+    stands for those three: a claim that shares it by chance only gets further sound groups, which lose.
+    """
+    claims = claims.withColumn("claimed", F.xxhash64("posting", "position_id", "market_price"))
     doubts = claims.where("market_price IS NULL OR return_id IS NULL").select("claimed").distinct()
-    return lookup(claims, doubts.withColumn("doubtful", F.lit(True)), ["claimed"], "left").fillna(False, ["doubtful"])
+    marked = lookup(claims, doubts.withColumn("meets", F.lit([True, False])), ["claimed"], "left")
+    return marked.withColumn("highest", F.explode(F.coalesce("meets", F.lit([True]))))
 
 
-def _by_doubt(prices: DataFrame) -> DataFrame:
-    """All prices for the doubtful claims, and the highest of each class for the others.
+def _with_highest(prices: DataFrame) -> DataFrame:
+    """Say of each price whether it is the ``highest`` of its class.
 
     A class holds the prices of a good that stand on the same set of headers, of whatever size. They meet
     the same claims, so their groups get the same ids. The set is named by its ends and a 128-bit hash.
@@ -143,9 +152,8 @@ def _by_doubt(prices: DataFrame) -> DataFrame:
     hashes = [f"bit_xor(xxhash64({seed}, order_id))" for seed in (1, 2)]
     headers = f"count_if(lines > 0 AND line_id IS NOT NULL), min(order_id), max(order_id), {', '.join(hashes)}"
     classes = prices.groupBy("sale").agg(F.expr(f"struct(sale.update_date, sale.position_id, {headers}) AS class"))
-    highest = greatest_by_key(classes, ["class"], ["sale"]).select("sale", F.lit([True, False]).alias("meets"))
-    marked = lookup(prices, highest, ["sale"], "left")
-    return marked.withColumn("doubtful", F.explode(F.coalesce("meets", F.lit([True]))))
+    highest = greatest_by_key(classes, ["class"], ["sale"]).select("sale", F.lit(True).alias("highest"))
+    return lookup(prices, highest, ["sale"], "left").fillna(False, ["highest"])
 
 
 def fact_candidates(
@@ -155,6 +163,7 @@ def fact_candidates(
     *,
     sales: bool = True,
     returns: bool = True,
+    keyed_sales: bool = True,
 ) -> DataFrame:
     """The candidates of the marketplaces, from the staging tables and dictionary that ``read`` gives."""
     types = read(ORDER_TYPE) if sales else None
@@ -162,7 +171,7 @@ def fact_candidates(
     for marketplace in marketplaces:
         headers, lines = read(marketplace.orders), read(marketplace.lines)
         if sales:
-            parts.append(sale_candidates(headers, lines, types, marketplace, load))
+            parts.append(sale_candidates(headers, lines, types, marketplace, load, keyed_sales))
         if returns and marketplace.returns:
             parts.append(return_candidates(headers, lines, read(marketplace.returns), load))
     return union_all(parts)

@@ -27,7 +27,14 @@ from pyspark.sql import functions as F
 from parcelbook.catalog import TableSpec, ddl
 from parcelbook.functions.time import month_of
 from parcelbook.operators.combine import inline_rows, span_of, union_all
-from parcelbook.operators.conform import REJECTION, REJECTION_FIELDS, BatchMismatch, bind_by_position, mark_rejections
+from parcelbook.operators.conform import (
+    REJECTION,
+    REJECTION_FIELDS,
+    BatchMismatch,
+    bind_by_position,
+    fill_blank_keys,
+    mark_rejections,
+)
 from parcelbook.operators.latest import INCOMING, contenders, latest_by_key, merge_latest
 from parcelbook.session import side_by_side
 from parcelbook.storage.files import Folder, Journal, OwnFolder
@@ -190,10 +197,11 @@ class Change:
         folders: rows, cheaper than the batch, that hold all its values of the ``together`` and date columns.
         """
         spec = self._spec
-        batch = mark_rejections(rows, spec)
+        fills_months = bool(self._month_folder) and outline is not None and not self.pieces
+        batch = mark_rejections(fill_blank_keys(rows, spec, only_incomplete=fills_months), spec)
         if not (unique or self._month_folder):
             batch = latest_by_key(batch, [*spec.key, REJECTION], spec.precedence)
-        if self._month_folder and outline is not None and not self.pieces:
+        if fills_months:
             touched, added = set(), self._fill_months(batch, outline)
         elif self._month_folder:
             touched, added = self._merge_months(materialize(batch, self._new_folder()), withdraw, months)
@@ -291,8 +299,9 @@ class Change:
     def _fill_months(self, batch: DataFrame, outline: DataFrame) -> set[str]:
         """The pieces of a first batch, written straight from its one shuffle.
 
-        Rows that belong together but lie in several months are gathered apart from all months. Should a
-        key still be written twice, the written rows are merged like any other batch.
+        Rows that belong together but lie in several months are gathered apart from all months. Rows with
+        a blank key meet by its parts and get it after the shuffle, because a hash does not compress. Should
+        a key still be written twice, the written rows are merged like any other batch.
         """
         spec, [month] = self._spec, self._month_folder
         group = F.xxhash64(*spec.together).alias("_group")
@@ -301,9 +310,9 @@ class Change:
         rows = self._with_month(batch).select("*", group).join(straddling, "_group", "left")
         rows = rows.withColumn("_home", F.when(F.isnull("_straddles"), F.col(month))).drop("_group", "_straddles")
         order = [*spec.together, *spec.key]
-        place = ["_home", *order, REJECTION]
+        place = list(dict.fromkeys(["_home", *spec.together, *spec.key_parts, *spec.key, REJECTION]))
         latest = latest_by_key(rows.drop(month).repartitionByRange(*place), place, spec.precedence)
-        added = self._write_batch(self._with_month(latest.drop("_home")), order)
+        added = self._write_batch(self._with_month(fill_blank_keys(latest.drop("_home"), spec)), order)
         written = self.rows(added)
         if not written.groupBy(self._key_hash).count().where("count > 1").isEmpty():
             return self._merge_months(mark_rejections(written, spec), None, None)[1]

@@ -1,12 +1,14 @@
 """How many rows the jobs shuffle or hold at once, counted on small made-up records."""
 
+import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from parcelbook.catalog import FACT, MARKETPLACES, WB, TableSpec
+from parcelbook.catalog import FACT, MARKETPLACES, OZON, WB, TableSpec
 from parcelbook.jobs.loads import initialise, run_loads, stage_marketplace
 from parcelbook.jobs.maintenance import apply_status_edits, repair_fact
 from parcelbook.operators.combine import inline_rows
@@ -14,13 +16,14 @@ from parcelbook.operators.itemsets import frequent_sets
 from parcelbook.operators.ordered import GROUP_LIMIT_SETTING, OrderedGroups
 from parcelbook.periods import FULL_LOAD, HISTORY_START, Load
 from parcelbook.plans.catch_up import MissedRuns
+from parcelbook.plans.facts import return_candidates
 from parcelbook.quality.drift import quarantine_summary, staging_gaps
 from parcelbook.reports.sales import sales_cube
 from parcelbook.sources.http import fetch_responses
 from parcelbook.storage.table import Table
 from parcelbook.streaming.fact import stream_fact
 from parcelbook.streaming.run import StreamRun
-from tests.records import at, edit, header, line, marking, response, values
+from tests.records import at, claim, edit, fact_id, header, line, marking, response, values
 
 ORDERS = 60
 FACT_ROW = ("id", "order_date", "price")
@@ -28,10 +31,10 @@ JANUARY, FEBRUARY, MARCH = (date(2021, month, 1) for month in (1, 2, 3))
 
 
 class Shuffles:
-    """The schema and the number of rows of every shuffle in the plans that were recorded."""
+    """The schema and the number of rows and bytes of every shuffle in the plans that were recorded."""
 
     def __init__(self):
-        self.found = []
+        self.found, self.sizes = [], []
 
     def record(self, rows) -> None:
         plan = rows.select("*")._jdf.queryExecution().executedPlan()
@@ -46,12 +49,16 @@ class Shuffles:
             elif name.endswith("QueryStage"):
                 waiting.append(node.plan())
             elif name == "Exchange":
-                written = node.metrics().apply("shuffleRecordsWritten").value()
-                self.found.append((node.schema().catalogString().replace("<", ","), written))
+                schema, metrics = node.schema().catalogString().replace("<", ","), node.metrics()
+                self.found.append((schema, metrics.apply("shuffleRecordsWritten").value()))
+                self.sizes.append((schema, metrics.apply("dataSize").value()))
 
     def rows_with(self, *columns: str) -> int:
         return sum(rows for schema, rows in self.found if all(f",{name}:" in schema for name in columns))
 
+    def bytes_with(self, *columns: str) -> int:
+        return sum(size for schema, size in self.sizes if all(f",{name}:" in schema for name in columns))
+
 
 @pytest.fixture
 def shuffles(monkeypatch, settings):
@@ -199,6 +206,39 @@ def test_rejected_sales_share_the_one_shuffle_of_the_accepted(spark, orders, lan
     assert values(summary) == [("order", "null: id", 2), ("order", "null: quantity", 1)]
 
 
+def test_a_first_load_gives_sales_their_ids_after_the_shuffle(orders, landing, warehouse, shuffles):
+    """A row has 8 bytes of null marks, 15 fields of 8 bytes and two short texts. An id would add 24 bytes."""
+    found = shuffles(lambda: run_loads(landing, warehouse, FULL_LOAD, marketplaces=[WB], feeds=()))
+    assert 0 < found.bytes_with(*FACT_ROW) <= 144 * ORDERS
+    assert values(warehouse.read(FACT), "id") == sorted((fact_id(f"N{id}", f"P{id}", id),) for id in range(ORDERS))
+
+
+@pytest.mark.parametrize("outlined", [False, True])
+def test_a_blank_key_counts_as_the_key_of_its_parts(spark, tmp_path, outlined):
+    columns = {"id": "string", "text": "string", "topic": "string", "day": "date"}
+    spec = TableSpec("notes", columns, version=None, required=("text",), month_folders=("month", "day"))
+    table = Table(spark, tmp_path, replace(spec, together=("topic",), key_parts=("topic",)))
+    rows = [("", "a", "x"), ("", "c", "x"), (fact_id("x"), "b", "x"), ("7", "a", "x"), ("", None, "y"), ("", "a", None)]
+    batch = inline_rows(spark, columns, [(*row, JANUARY) for row in rows])
+    with table.change() as change:
+        change.upsert(batch, outline=batch if outlined else None)
+    assert values(table.read(), "text", "id") == [("a", "7"), ("c", fact_id("x"))]
+    rejected = [(reason, json.loads(record)["id"]) for reason, record in values(table.quarantined())]
+    assert rejected == [("null: id", None), ("null: text", fact_id("y"))]
+
+
+def test_claims_travel_without_their_posting_and_prices_meet_them_once(land, landing, warehouse, shuffles):
+    ids = range(ORDERS)
+    land(ozon_order=[header(id) for id in ids], ozon_order_position=[line(id, id) for id in ids])
+    land(ozon_order_return=[claim(id, id, str(id), market_price=11.0 if id else None) for id in ids])
+    stage_marketplace(landing, warehouse, OZON, FULL_LOAD)
+    candidates = return_candidates(*map(warehouse.read, OZON.tables), FULL_LOAD)
+    found = shuffles(lambda: candidates)
+    assert found.rows_with("records", "order_number") == 0
+    assert 0 < found.rows_with("sale_price", "lines") <= 2 * ORDERS
+    assert values(candidates, "id") == sorted((fact_id(f"N{id}", f"P{id}", 100, id),) for id in ids)
+
+
 def test_the_cube_does_not_shuffle_a_customer_once_per_subtotal(spark, orders, land, shuffles):
     land(erp_marking_feed=[response(1, [marking(id, season=str(id % 2)) for id in range(ORDERS)])])
     assert 0 < shuffles(sales_cube, spark, land.location).rows_with("customer") <= 2 * ORDERS
