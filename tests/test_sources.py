@@ -2,6 +2,7 @@
 
 import io
 import re
+from dataclasses import replace
 from email.message import Message
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
@@ -167,6 +168,51 @@ def test_the_dashboards_get_their_own_names_and_keep_the_newest_rows(spark, ware
     assert not data_files(tmp_path / "it's shared")
 
 
+def test_a_columnar_batch_is_loaded_in_bounded_key_ranges_and_survives_a_stop_between_them(spark, tmp_path):
+    def rows(note):
+        ids = f"CAST({2**64 - 1} - id * 37 % 100 * {2**56} AS decimal(20,0)) AS id"
+        return spark.range(100).selectExpr(ids, f"'{note}' AS note")
+
+    def execute(statement):
+        if statement.startswith("MERGE") and len(merged) == stop_after:
+            raise InterruptedError
+        merged.extend(count for (count,) in connection.execute(statement).fetchall())
+
+    connection, merged, stop_after = duckdb.connect(), [], None
+    dashboards = ColumnarDatabase(replace(DUCKDB, rows_per_load=20), execute, str(tmp_path))
+    dashboards.upsert(rows("old"), "notes", None, ["id"])
+    assert max(merged) <= 20 and connection.table("notes").fetchall() == values(rows("old"))
+
+    merged, stop_after = [], 2
+    with pytest.raises(InterruptedError):
+        dashboards.upsert(rows("new"), "notes", None, ["id"])
+    notes = [note for _, note in connection.table("notes").order("id").fetchall()]
+    assert notes == ["new"] * sum(merged) + ["old"] * (100 - sum(merged))
+
+    stop_after = None
+    dashboards.upsert(rows("new"), "notes", None, ["id"])
+    assert connection.table("notes").order("id").fetchall() == values(rows("new"))
+    assert not data_files(tmp_path)
+
+
+def test_a_columnar_table_keeps_one_row_per_id_without_an_index(spark, tmp_path):
+    def upsert(*rows):
+        batch = spark.createDataFrame(rows, "id bigint, version int, note string")
+        dashboards.upsert(batch, "notes", "version", ["id"])
+        return connection.table("notes").order("id").fetchall()
+
+    connection = duckdb.connect()
+    dashboards = ColumnarDatabase(replace(DUCKDB, rows_per_load=2), connection.execute, str(tmp_path))
+    assert upsert() == []
+    upsert((1, 5, "old"), (1, 5, "old"), (2, 5, "old"), (3, None, "old"))
+    held = upsert((1, 4, "stale"), (2, 7, "latest"), (2, 6, "later"), (3, 1, "dated"), (4, 1, "new"), (4, 1, "new"))
+    assert held == [(1, 5, "old"), (2, 7, "latest"), (3, 1, "dated"), (4, 1, "new")]
+    with pytest.raises(duckdb.ConstraintException):
+        upsert(*[(id, 9, "refused") for id in (1, 2, 3, None)])
+    assert upsert() == held
+    assert connection.sql("SELECT index_count FROM duckdb_tables()").fetchall() == [(0,)]
+
+
 def test_the_statements_that_clickhouse_is_sent(warehouse, tmp_path, monkeypatch):
     requests = []
     monkeypatch.setattr(columnar, "urlopen", lambda request, timeout: requests.append(request) or io.BytesIO())
